@@ -1,0 +1,33 @@
+"""Predicates on doubles. Spark orders NaN above every number, so ``x > 0`` alone lets it through."""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+RANKING_DECIMALS = 6
+
+
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def is_finite(value: ColumnOrName) -> Column:
+    """False for NaN and the infinities, null for null."""
+    return F.abs(value) < math.inf
+
+
+def is_positive_finite(value: ColumnOrName) -> Column:
+    value = as_column(value)
+    return (value > 0) & (value < math.inf)
+
+
+def largest_first(total: ColumnOrName) -> Column:
+    """The sort order of every ranking: NaN, then descending, then null.
+
+    The last bits of a distributed sum depend on the order of addition. Comparing rounded totals
+    leaves near-ties to the caller's tie-breakers, so that a ranking is the same on every run.
+    """
+    return F.round(total, RANKING_DECIMALS).desc_nulls_last()
