@@ -1,4 +1,4 @@
-"""Predicates on doubles. Spark orders NaN above every number, so ``x > 0`` alone lets it through."""
+"""Small helpers for any column."""
 
 import math
 
@@ -14,12 +14,22 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def once(costly: Column) -> Column:
+    """``costly`` as a column of its own that is computed once per row, however it is used later.
+
+    Through a plain projection the optimizer copies an expression into every later filter and join
+    condition. It cannot push those through a generator, even one that yields a single row.
+    """
+    return F.explode(F.array(costly))
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.abs(value) < math.inf
 
 
 def is_positive_finite(value: ColumnOrName) -> Column:
+    """Spark orders NaN above every number, so ``value > 0`` alone would let it through."""
     value = as_column(value)
     return (value > 0) & (value < math.inf)
 

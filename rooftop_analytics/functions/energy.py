@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 
-from rooftop_analytics.functions.numeric import ColumnOrName, as_column
+from rooftop_analytics.functions.columns import ColumnOrName, as_column
 
 WH_PER_GWH = 1e9
 

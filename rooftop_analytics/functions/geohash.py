@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rooftop_analytics.functions.numeric import ColumnOrName, as_column
+from rooftop_analytics.functions.columns import ColumnOrName, as_column
 from rooftop_analytics.functions.sphere import is_valid_point
 
 DEFAULT_PRECISION = 4

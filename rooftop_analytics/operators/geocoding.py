@@ -1,5 +1,7 @@
 """Conversions among points, outlines, ZIP codes and grid cells, a table at a time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,12 @@ def points_to_cells(points: DataFrame, precision: int = DEFAULT_PRECISION, name:
     return points.withColumn(name, geohash(precision=precision))
 
 
+def at_precisions(rows: DataFrame, precisions: Sequence[int], cell: str = "geohash") -> DataFrame:
+    """Repeat each row per ``cell_precision``, with ``geohash`` cut to that length from ``cell``."""
+    repeated = rows.withColumn("cell_precision", F.explode(F.lit(sorted(set(precisions)))))
+    return repeated.withColumn("geohash", F.left(cell, "cell_precision"))
+
+
 def usable_zip_points(zip_points: DataFrame) -> DataFrame:
     """``zip``, ``latitude`` and ``longitude`` of the gazetteer's rows that have a valid point."""
     return zip_points.where(is_valid_point()).select("zip", "latitude", "longitude")

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftop_analytics.functions import series
 from rooftop_analytics.functions.geohash import DEFAULT_PRECISION, geohash
 from rooftop_analytics.functions.sphere import is_valid_point
 
@@ -41,21 +40,15 @@ def site_totals(matrix: DataFrame, files: DataFrame) -> DataFrame:
     Samples are added as 64-bit integers and scaled once, so totals are exact. Nothing is cleaned:
     see ``operators.series_quality`` for that.
     """
-    if matrix.isStreaming:
-        # A fold within the row needs no streaming state.
-        present = F.array_compact("ghi_raw")
-        sums = matrix.withColumns({"n_samples": F.size(present), "raw_sum": series.total(present)})
-    else:
-        # Unlike a fold this runs in generated code, about three times as fast. The samples are added
-        # up in the task that reads them, so one short row per site and year is shuffled.
-        sums = (
-            matrix.selectExpr("site_id", "year", "explode_outer(ghi_raw) AS sample")
-            .groupBy("site_id", "year")
-            .agg(F.expr("int(count(sample)) AS n_samples"), F.expr("sum(sample) AS raw_sum"))
-        )
-    return with_scale_factor(sums, files).selectExpr(
-        "site_id", "year", "n_samples", "if(n_samples > 0, raw_sum / psm_scale_factor, NULL) AS ghi"
+    # Unlike a fold over the array, this runs in generated code. The samples are still added up in the
+    # task that reads them, so only one short row per site and year is shuffled.
+    sums = (
+        matrix.selectExpr("site_id", "year", "explode_outer(ghi_raw) AS sample")
+        .groupBy("site_id", "year")
+        .agg(F.expr("int(count(sample)) AS n_samples"), F.expr("sum(sample) AS raw_sum"))
     )
+    scaled = with_scale_factor(sums, files)
+    return scaled.selectExpr("site_id", "year", "n_samples", "raw_sum / psm_scale_factor AS ghi")
 
 
 def attach_site_metadata(

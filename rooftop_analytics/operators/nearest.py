@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftop_analytics.functions.columns import once
 from rooftop_analytics.functions.sphere import SearchGrid, distance_km, is_valid_point, position_km
 from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.operators.ranking import top_per_group
@@ -77,7 +78,7 @@ def with_nearest(
         candidates = checkpoint(_possible_winners(pending, candidates, by, target_id, within_km, k))
         pending = pending.drop("_parent")
 
-    nearest = _scan_list(details, within_km, k).alias("nearest")
+    nearest = once(_scan_list(details, within_km, k)).alias("nearest")
     return reduce(DataFrame.unionByName, answered).select(*points.columns, nearest)
 
 
@@ -91,7 +92,7 @@ def with_closest(
 ) -> DataFrame:
     """As ``with_nearest`` for one target, added as the struct ``closest``; null if none is in reach."""
     found = with_nearest(points, targets, target_id, within_km, 1, by, list_length)
-    return found.select(*points.columns, F.explode_outer("nearest").alias("closest"))
+    return found.select(*points.columns, F.get("nearest", 0).alias("closest"))
 
 
 def _short_lists(candidates: DataFrame, tile_keys: list[str], target_id: str, length: int) -> Measured:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftop_analytics.functions import wkt
+from rooftop_analytics.functions.columns import once
 from rooftop_analytics.functions.sphere import METRES_PER_DEGREE
 
 OUTLINE = "the_geom_4326"
@@ -11,12 +12,15 @@ OUTLINE = "the_geom_4326"
 
 def with_measures(frame: DataFrame, *names: str, outline: str = OUTLINE) -> DataFrame:
     """Read each row's outline once and add the named fields of ``functions.wkt.measures``."""
-    # Through a plain projection the optimizer would copy the parsing into every later filter and join
-    # condition. It cannot push those through a generator, even one that yields a single row.
-    measured = frame.select("*", F.explode(F.array(wkt.measures(outline))).alias("_shape"))
+    measured = frame.withColumn("_shape", once(wkt.measures(outline)))
     return measured.select(*frame.columns, *(f"_shape.{name}" for name in names))
 
 
+def with_rings(frame: DataFrame, outline: str = OUTLINE) -> DataFrame:
+    """Add the ``rings`` of each polygon or multipolygon; null for any other outline."""
+    return frame.withColumn("rings", once(wkt.rings(outline)))
+
+
 def with_centroids(frame: DataFrame, outline: str = OUTLINE) -> DataFrame:
     """Add the planar centroid as ``latitude`` and ``longitude``, whether in range or not."""
     return with_measures(frame, "latitude", "longitude", outline=outline)

@@ -69,7 +69,7 @@ def estimate_totals(totals: DataFrame, cell_years: DataFrame, keep: Sequence[str
     area = developable_area("tot_flatarea_m2", "tot_slopearea_m2")
     derived = {"country": F.lit(COUNTRY), "tot_developable_area": area, "solar_power": solar_energy(area)}
     return (
-        totals.join(cell_years.select("geohash", "year", "avg_ghi"), ["geohash", "year"], "left")
+        totals.join(cell_years.drop("n_sites"), ["geohash", "year"], "left")
         .withColumns(derived)
         .select(*schemas.ZIP_ESTIMATES.names, *keep)
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftop_analytics.functions.numeric import ColumnOrName
+from rooftop_analytics.functions.columns import ColumnOrName
 from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.workspace import checkpoint
 
