@@ -20,10 +20,18 @@ class Folder:
     """A folder, which need not exist yet, addressed through the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = join(path)
+        self._spark, self.path = spark, join(path)
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._child().getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._child()).toString()
+
+    def below(self, name: str) -> "Folder":
+        return Folder(self._spark, join(self.path, name))
+
     def exists(self) -> bool:
         return self._fs.exists(self._child())
 

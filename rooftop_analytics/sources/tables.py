@@ -7,6 +7,16 @@ from pyspark.sql.types import StructType
 
 from rooftop_analytics import filesystem, schemas
 
+TABLE_SCHEMAS = {
+    "rooftop_planes": schemas.ROOFTOP_PLANES,
+    "sites": schemas.SITES,
+    "ghi_matrix": schemas.GHI_MATRIX,
+    "readings": schemas.READINGS,
+    "irradiance_files": schemas.IRRADIANCE_FILES,
+    "zip_points": schemas.ZIP_POINTS,
+    "zip_directory": schemas.ZIP_DIRECTORY,
+}
+
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read files, folders or globs as ``schema``, raising if a column is missing.
@@ -25,9 +35,9 @@ def stream_parquet(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if filesystem.Folder(spark, path).is_file():
         # The file source takes a plain path for a folder, but lets a pattern match a file.
-        parent, _, name = filesystem.escape_glob(path).rpartition("/")
-        path = filesystem.join(parent, f"{{{name}}}")
-    return reader.parquet(str(path))
+        parent, slash, name = filesystem.escape_glob(path).rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return reader.parquet(str(path)).select(*schema.names)
 
 
 class Tables:
@@ -39,39 +49,39 @@ class Tables:
 
     @cached_property
     def planes(self) -> DataFrame:
-        return self._read("rooftop_planes", schemas.ROOFTOP_PLANES)
+        return self.read("rooftop_planes")
 
     @cached_property
     def sites(self) -> DataFrame:
-        return self._read("sites", schemas.SITES)
+        return self.read("sites")
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return self._read("ghi_matrix", schemas.GHI_MATRIX)
+        return self.read("ghi_matrix")
 
     @cached_property
     def readings(self) -> DataFrame:
-        return self._read("readings", schemas.READINGS)
+        return self.read("readings")
 
     @cached_property
     def files(self) -> DataFrame:
-        return self._read("irradiance_files", schemas.IRRADIANCE_FILES)
+        return self.read("irradiance_files")
 
     @cached_property
     def zip_points(self) -> DataFrame:
-        return self._read("zip_points", schemas.ZIP_POINTS)
+        return self.read("zip_points")
 
     @cached_property
     def zip_directory(self) -> DataFrame:
-        return self._read("zip_directory", schemas.ZIP_DIRECTORY)
+        return self.read("zip_directory")
 
-    def stream(self, table: str, schema: StructType) -> DataFrame:
-        """A table as a stream, after checking that the files already there have its columns."""
-        self._read(table, schema)
-        return stream_parquet(self.spark, schema, self._path(table))
+    def read(self, table: str) -> DataFrame:
+        return read_parquet(self.spark, TABLE_SCHEMAS[table], self._path(table))
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return read_parquet(self.spark, schema, self._path(table))
+    def stream(self, table: str) -> DataFrame:
+        """A table as a stream, after checking that the files already there have its columns."""
+        self.read(table)
+        return stream_parquet(self.spark, TABLE_SCHEMAS[table], self._path(table))
 
     def _path(self, table: str) -> str:
         return filesystem.join(self.data_dir, f"{table}.parquet")
