@@ -1,0 +1,12 @@
+-- uses: year_scan, zip_cells, cell_year_mean_ghi
+WITH totals AS (
+    SELECT survey_year, year, zip, city, state, 'United States' AS country, sum(footprint_m2) AS tot_footprint_m2,
+           sum(flatarea_m2) AS tot_flatarea_m2, sum(slopearea_m2) AS tot_slopearea_m2,
+           sum(flatarea_m2) + sum(slopearea_m2) AS tot_developable_area
+    FROM year_scan
+    GROUP BY ALL
+)
+SELECT z.geohash, t.* EXCLUDE (survey_year), tot_developable_area * avg_ghi / 1e9 AS solar_power, avg_ghi
+FROM totals t
+LEFT JOIN zip_cells z ON z.zip = $padded(t.zip)
+LEFT JOIN cell_year_mean_ghi c ON c.geohash = z.geohash AND c.year = t.year AND c.year = survey_year

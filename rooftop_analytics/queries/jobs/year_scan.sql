@@ -1,0 +1,3 @@
+SELECT * EXCLUDE (folder, delivered_at), 2000 + right(folder, 2)::INT AS survey_year
+FROM rooftop_planes
+WHERE regexp_matches(folder, '_(0[5-9]|1[0-4])$')
