@@ -54,10 +54,12 @@ def with_nearest(
     grid = SearchGrid(max(within_km, _MIN_BLOCK_KM))
     tile_keys = [*by, "_tile"]
     pending = points.withColumn("_tile", grid.block())
+    # Longitudes -180 and 180 are one place, and must tie exactly.
+    longitude = F.expr("if(longitude = -180, 180d, longitude) AS longitude")
     candidates = targets.where(is_valid_point()).select(
         *by,
         F.explode(grid.blocks_within(within_km)).alias("_tile"),
-        F.struct(*details, "latitude", "longitude").alias("_target"),
+        F.struct(*details, "latitude", longitude).alias("_target"),
     )
 
     answered, tile_degrees = [], grid.degrees

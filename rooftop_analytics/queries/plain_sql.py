@@ -13,7 +13,8 @@ _FORMULAS = {
     "valid": _VALID,
     "padded": "CASE WHEN regexp_full_match({0}, '[0-9]{{1,4}}') THEN lpad({0}, 5, '0') ELSE {0} END",
     "km": """(2 * 6371 * asin(least(1, sqrt(pow(sin(radians({2} - {0}) / 2), 2)
-        + cos(radians({0})) * cos(radians({2})) * pow(sin(radians({3} - {1}) / 2), 2)))))""",
+        + cos(radians({0})) * cos(radians({2}))
+          * pow(sin(radians(if({3} = -180, 180, {3}) - {1}) / 2), 2)))))""",
     "geohash": "CASE WHEN " + _VALID + """ THEN [
         array_to_string([
             '0123456789bcdefghjkmnpqrstuvwxyz'[1 + list_sum([
