@@ -16,6 +16,8 @@ from rooftop_analytics.sources.by_year import read_years
 
 log = logging.getLogger(__name__)
 
+YEARS_PER_STEP = 5
+
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -36,7 +38,7 @@ def refresh_years(
     irradiance_dir: str,
     estimates_dir: str,
     precision: int = DEFAULT_PRECISION,
-    years_per_step: int = 5,
+    years_per_step: int = YEARS_PER_STEP,
 ) -> RefreshReport:
     """Replace the stored irradiance and estimates of these years, and leave all others as they are.
 
