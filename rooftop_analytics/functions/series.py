@@ -15,6 +15,13 @@ def is_plausible(daily_ghi: ColumnOrName) -> Column:
     return as_column(daily_ghi).between(0.0, MAX_DAILY_GHI)
 
 
+def is_flawless(raw: ColumnOrName, scale_factor: ColumnOrName) -> Column:
+    """True if all raw samples are present and plausible. Far quicker than testing each in a lambda."""
+    # A search for an absent value gives null, not false, if the array holds a null.
+    is_whole = ~F.array_contains(raw, F.lit(-1).cast("short"))
+    return is_whole & (F.array_min(raw) >= 0) & is_plausible(F.array_max(raw) / as_column(scale_factor))
+
+
 def new_year(year: ColumnOrName = "year") -> Column:
     """The day of sample 0."""
     return F.make_date(year, F.lit(1), F.lit(1))
@@ -30,10 +37,22 @@ def total(values: ColumnOrName, zero: int | float = 0) -> Column:
     return F.aggregate(values, start, lambda so_far, value: so_far + value)
 
 
-def positions_where(samples: ColumnOrName, test: Callable[[Column, Column], Column]) -> Column:
-    """The ascending positions at which ``test(sample, position)`` is true."""
-    marked = F.transform(samples, lambda sample, i: F.when(test(sample, i), i).otherwise(-1))
-    return F.array_remove(marked, -1)
+def block_sum(samples: str, length: int, start: str = "0") -> Column:
+    """The sum of up to ``length`` 16-bit samples from position ``start``, skipping nulls.
+
+    Written out term by term it runs as generated code, where a fold is interpreted sample by sample.
+    """
+    return F.expr(" + ".join(f"coalesce(get({samples}, {start} + {i}), 0)" for i in range(length)))
+
+
+def block_count(samples: str, length: int, start: str = "0") -> Column:
+    """How many of the samples that ``block_sum`` covers are present."""
+    return F.expr(" + ".join(f"int(get({samples}, {start} + {i}) IS NOT NULL)" for i in range(length)))
+
+
+def positions_where(samples: ColumnOrName, test: Callable[[Column], Column]) -> Column:
+    """The ascending positions of the samples that pass ``test``."""
+    return F.array_remove(F.transform(samples, lambda sample, i: F.when(test(sample), i).otherwise(-1)), -1)
 
 
 def runs(positions: ColumnOrName) -> Column:

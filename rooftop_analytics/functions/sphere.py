@@ -1,4 +1,4 @@
-"""Points and distances on a spherical Earth, and a search grid that has no seams."""
+"""Points and distances on a spherical Earth."""
 
 import math
 
@@ -10,8 +10,6 @@ from rooftop_analytics.functions.columns import ColumnOrName, as_column
 EARTH_RADIUS_KM = 6371.0
 METRES_PER_DEGREE = 111_195.0
 
-_SLACK_DEGREES = 1e-9
-
 
 def is_valid_point(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> Column:
     """Whether both coordinates are present and in range; never null."""
@@ -29,62 +27,8 @@ def distance_km(
     return F.asin(half_chord) * (2 * EARTH_RADIUS_KM)
 
 
-def position_km(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
-    """Cartesian ``struct<x, y, z>``. Straight lines between these sort as great circles do."""
+def position_km(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> list[Column]:
+    """Cartesian x, y and z. Straight lines between these sort as great circles do."""
     north, east = F.radians(latitude), F.radians(longitude)
     from_axis = F.cos(north) * EARTH_RADIUS_KM
-    return F.struct(
-        (from_axis * F.cos(east)).alias("x"),
-        (from_axis * F.sin(east)).alias("y"),
-        (F.sin(north) * EARTH_RADIUS_KM).alias("z"),
-    )
-
-
-class SearchGrid:
-    """Numbered blocks of about ``block_km`` a side, which turn a distance search into an equi-join.
-
-    Rows nearer a pole have fewer blocks and every row wraps at longitude 180, so a circle touches
-    about the same number of blocks wherever it lies.
-    """
-
-    def __init__(self, block_km: float):
-        if not block_km >= 0.001:
-            raise ValueError(f"blocks must be at least a metre wide, not {block_km} km")
-        self.degrees = math.degrees(block_km / EARTH_RADIUS_KM)
-
-    def block(self, latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> Column:
-        """The block that holds a point; null for an invalid point."""
-        row = self._row(as_column(latitude))
-        number = self._number(row, self._column(row, as_column(longitude)))
-        return F.when(is_valid_point(latitude, longitude), number)
-
-    def blocks_within(
-        self, radius_km: float, latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude"
-    ) -> Column:
-        """Every block that may hold a point within ``radius_km`` of a valid point, each once."""
-        latitude, longitude = as_column(latitude), as_column(longitude)
-        reach = math.degrees(radius_km / EARTH_RADIUS_KM) + _SLACK_DEGREES
-        half_width = F.when(F.abs(latitude) + reach >= 90 - _SLACK_DEGREES, 180.0).otherwise(
-            F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians(latitude))))
-        )
-
-        def blocks_of_row(row: Column) -> Column:
-            first = self._column(row, longitude - half_width)
-            last = F.least(self._column(row, longitude + half_width), first + self._row_length(row) - 1)
-            return F.transform(F.sequence(first, last), lambda column: self._number(row, column))
-
-        south, north = F.greatest(latitude - reach, F.lit(-90.0)), F.least(latitude + reach, F.lit(90.0))
-        return F.flatten(F.transform(F.sequence(self._row(south), self._row(north)), blocks_of_row))
-
-    def _row(self, latitude: Column) -> Column:
-        return F.floor(latitude / self.degrees)
-
-    def _row_length(self, row: Column) -> Column:
-        shrink = F.cos((row + 0.5) * math.radians(self.degrees))
-        return F.greatest(F.floor(shrink * (360 / self.degrees)), F.lit(1))
-
-    def _column(self, row: Column, longitude: Column) -> Column:
-        return F.floor(longitude / 360 * self._row_length(row))
-
-    def _number(self, row: Column, column: Column) -> Column:
-        return row * 2**32 + F.pmod(column, self._row_length(row))
+    return [from_axis * F.cos(east), from_axis * F.sin(east), F.sin(north) * EARTH_RADIUS_KM]

@@ -15,9 +15,6 @@ from rooftop_analytics.workspace import checkpoint
 
 SEARCH_RADIUS_KM = 40.0
 
-# A few hundred ZIPs lie within reach of a large city. Scanning them costs less than splitting tiles.
-_ZIP_LIST_LENGTH = 768
-
 
 def points_to_cells(points: DataFrame, precision: int = DEFAULT_PRECISION, name: str = "geohash") -> DataFrame:
     """Add the cell of each row's ``latitude`` and ``longitude``; null for an invalid point."""
@@ -79,8 +76,7 @@ def with_nearest_zip(
     points: DataFrame, zip_points: DataFrame, within_km: float = SEARCH_RADIUS_KM, name: str = "zip"
 ) -> DataFrame:
     """Add the nearest ZIP and its ``distance_km``; null if none is in reach. Ties go to the lowest."""
-    targets = usable_zip_points(zip_points)
-    found = with_closest(points, targets, "zip", within_km, list_length=_ZIP_LIST_LENGTH)
+    found = with_closest(points, usable_zip_points(zip_points), "zip", within_km)
     return found.select(*points.columns, F.col("closest.zip").alias(name), "closest.distance_km")
 
 

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftop_analytics.functions import series
 from rooftop_analytics.functions.geohash import DEFAULT_PRECISION, geohash
 from rooftop_analytics.functions.sphere import is_valid_point
 
 COORDINATES = ("latitude", "longitude")
 MAX_YEAR = 9999
 
+_SAMPLES_PER_BLOCK = 8
 _HAS_USABLE_FACTOR = "psm_scale_factor > 0 AND NOT isnan(psm_scale_factor)"
 
 
@@ -40,15 +42,17 @@ def site_totals(matrix: DataFrame, files: DataFrame) -> DataFrame:
     Samples are added as 64-bit integers and scaled once, so totals are exact. Nothing is cleaned:
     see ``operators.series_quality`` for that.
     """
-    # Unlike a fold over the array, this runs in generated code. The samples are still added up in the
-    # task that reads them, so only one short row per site and year is shuffled.
+    # The blocks are added up in the task that reads them, so one short row per site and year is shuffled.
     sums = (
-        matrix.selectExpr("site_id", "year", "explode_outer(ghi_raw) AS sample")
+        matrix.selectExpr("*", f"explode(sequence(0, size(ghi_raw), {_SAMPLES_PER_BLOCK})) AS start")
         .groupBy("site_id", "year")
-        .agg(F.expr("int(count(sample)) AS n_samples"), F.expr("sum(sample) AS raw_sum"))
+        .agg(
+            F.sum(series.block_count("ghi_raw", _SAMPLES_PER_BLOCK, "start")).cast("int").alias("n_samples"),
+            F.sum(series.block_sum("ghi_raw", _SAMPLES_PER_BLOCK, "start")).alias("raw_sum"),
+        )
     )
-    scaled = with_scale_factor(sums, files)
-    return scaled.selectExpr("site_id", "year", "n_samples", "raw_sum / psm_scale_factor AS ghi")
+    total = "if(n_samples > 0, raw_sum / psm_scale_factor, NULL) AS ghi"
+    return with_scale_factor(sums, files).selectExpr("site_id", "year", "n_samples", total)
 
 
 def attach_site_metadata(

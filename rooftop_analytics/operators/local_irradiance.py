@@ -10,7 +10,7 @@ from rooftop_analytics.operators import geocoding, irradiance, potential
 from rooftop_analytics.operators.geocoding import SEARCH_RADIUS_KM
 from rooftop_analytics.operators.nearest import with_closest, with_nearest
 from rooftop_analytics.operators.spatial_joins import BOX, points_in_boxes
-from rooftop_analytics.workspace import checkpoint, measure
+from rooftop_analytics.workspace import measure
 
 MIN_WEIGHTED_KM = 0.1
 
@@ -26,7 +26,7 @@ def nearest_site_potential(
     points = geocoding.with_plane_points(planes, zip_points).select(
         "gid", "year", "latitude", "longitude", developable_area().alias("area")
     )
-    found = with_closest(points, checkpoint(_site_years(annual)), "site_id", within_km, by=["year"])
+    found = with_closest(points, _site_years(annual), "site_id", within_km, by=["year"])
     return found.select(
         "gid",
         "year",

@@ -1,35 +1,38 @@
 """An exact k-nearest-neighbour join on the sphere, for points and targets of any density.
 
-The ground is cut into tiles. Each tile gets a short list of the targets that could be nearest to
-some point in it, and each point scans the list of its own tile. Points are never multiplied or
-grouped, so any number of them may share a place.
+The ground is cut into tiles. Each tile is sent the targets within reach of it, and a task searches
+those for the tile's points. No task gets more than a bounded number of either:
 
-A tile whose list would be too long is split, and each part drops the targets that cannot win
-anywhere in it. That is the filtering algorithm of Kanungo et al., "An efficient k-means clustering
-algorithm" (2002), run level by level as joins and only where the targets are crowded.
+- The points of a busy tile are dealt out over several tasks, each with a copy of the targets.
+- A tile with too many targets is split, and each part drops those that cannot win anywhere in it.
+
+The splitting is the filtering algorithm of Kanungo et al., "An efficient k-means clustering
+algorithm" (2002). Its first levels run here as joins, and ``tile_search`` carries on within a task.
 """
 
-import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rooftop_analytics.functions.columns import once
-from rooftop_analytics.functions.sphere import SearchGrid, distance_km, is_valid_point, position_km
+from rooftop_analytics import schemas
+from rooftop_analytics.functions.sphere import position_km
 from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.operators.ranking import top_per_group
-from rooftop_analytics.workspace import Measured, checkpoint, measure
+from rooftop_analytics.operators.spatial_joins import SearchGrid
+from rooftop_analytics.operators.tile_search import SLACK_KM, nearest_lists
+from rooftop_analytics.workspace import Measured, checkpoint, measure, side_by_side
 
-DEFAULT_LIST_LENGTH = 128
+ROWS_PER_TASK = 100_000
 
-_AXES = "xyz"
-_MIN_BLOCK_KM = 0.025
+# Tiles far wider than the search radius leave few targets within reach of more than one.
+_RADII_PER_TILE, _MIN_TILE_KM = 12, 40.0
 _SPLIT = 4
-_MIN_TILE_DEGREES = 1e-9
-# Far more than the rounding error of a distance, so that rounding never drops a winner or a tie.
-_SLACK_KM = 1e-9
+_POINT = ("latitude", "longitude")
+_AXES = ("_x", "_y", "_z")
 
 
 def with_nearest(
@@ -39,7 +42,7 @@ def with_nearest(
     within_km: float,
     k: int = 1,
     by: Sequence[str] = (),
-    list_length: int = DEFAULT_LIST_LENGTH,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add ``nearest``: the up to ``k`` nearest targets within ``within_km``, nearest first.
 
@@ -47,147 +50,132 @@ def with_nearest(
     the ``by`` columns. Each element of the array holds ``distance_km``, ``target_id`` and the
     target's remaining columns. Equal distances go to the lowest id. Every point keeps its row; one
     that is invalid or out of reach gets an empty array.
-
-    ``list_length`` is how many targets a point may have to scan. It affects speed, not the result.
     """
-    details = [target_id, *(c for c in targets.columns if c not in {target_id, "latitude", "longitude", *by})]
-    grid = SearchGrid(max(within_km, _MIN_BLOCK_KM))
-    tile_keys = [*by, "_tile"]
-    pending = points.withColumn("_tile", grid.block())
-    # Longitudes -180 and 180 are one place, and must tie exactly.
-    longitude = F.expr("if(longitude = -180, 180d, longitude) AS longitude")
-    candidates = targets.where(is_valid_point()).select(
-        *by,
-        F.explode(grid.blocks_within(within_km)).alias("_tile"),
-        F.struct(*details, "latitude", longitude).alias("_target"),
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
+    details = [target_id, *(name for name in targets.columns if name not in {target_id, *_POINT, *by})]
+    grid = SearchGrid(max(_RADII_PER_TILE * within_km, _MIN_TILE_KM))
+    keys = [*by, "_tile"]
+    pending, candidates = side_by_side(
+        points.sparkSession,
+        lambda: checkpoint(grid.place(points).withColumn("_row", F.monotonically_increasing_id())),
+        lambda: checkpoint(grid.place_around(targets, within_km)),
     )
 
-    answered, tile_degrees = [], grid.degrees
+    found = []
     while True:
-        lists = _short_lists(candidates, tile_keys, target_id, max(list_length, k))
-        listed = lookup_join(pending, lists, tile_keys)
-        if not lists.metrics["any_crowded"]:
-            answered.append(listed)
-            break
-        crowded = measure(listed.where("_crowded").drop("_crowded", "_targets"))
-        answered.append(listed.where("_crowded IS NOT TRUE"))
-        if not crowded.rows:
-            break
-        if len(answered) == 1:
-            candidates = _first_per_place(candidates, tile_keys, target_id, k)
-        tile_degrees /= _SPLIT
-        pending = _split_tiles(crowded.frame, tile_degrees)
-        candidates = checkpoint(_possible_winners(pending, candidates, by, target_id, within_km, k))
-        pending = pending.drop("_parent")
-
-    nearest = once(_scan_list(details, within_km, k)).alias("nearest")
-    return reduce(DataFrame.unionByName, answered).select(*points.columns, nearest)
+        tiles = _tile_loads(pending, candidates, keys, rows_per_task, is_filtered=bool(found))
+        placed = lookup_join(pending, tiles, keys, null_safe=True)
+        offered = lookup_join(candidates, tiles, keys, "inner")
+        dealt = placed.where("NOT _crowded").selectExpr(*pending.columns, "pmod(hash(_row), _n_tasks) AS _task")
+        copied = offered.where("NOT _crowded").selectExpr(
+            *candidates.columns, "explode(sequence(0L, _n_tasks - 1)) AS _task"
+        )
+        found.append(_search_tasks(dealt, copied, [*keys, "_task"], details, within_km, k))
+        if not tiles.metrics["any_crowded"]:
+            return reduce(DataFrame.union, found).select(*points.columns, "nearest")
+
+        crowd = offered.where("_crowded").select(*candidates.columns)
+        if len(found) == 1:
+            # Of the targets at one place only the lowest ids can win, and no split would part them.
+            crowd = checkpoint(top_per_group(crowd, [*keys, *_POINT], [target_id], k, "_rank").drop("_rank"))
+        parts = checkpoint(_split_tiles(placed.where("_crowded")).select(*pending.columns, "_parent"))
+        candidates = checkpoint(_possible_winners(parts, crowd, by, target_id, within_km, k))
+        pending = parts.drop("_parent")
 
 
 def with_closest(
-    points: DataFrame,
-    targets: DataFrame,
-    target_id: str,
-    within_km: float,
-    by: Sequence[str] = (),
-    list_length: int = DEFAULT_LIST_LENGTH,
+    points: DataFrame, targets: DataFrame, target_id: str, within_km: float, by: Sequence[str] = ()
 ) -> DataFrame:
     """As ``with_nearest`` for one target, added as the struct ``closest``; null if none is in reach."""
-    found = with_nearest(points, targets, target_id, within_km, 1, by, list_length)
+    found = with_nearest(points, targets, target_id, within_km, 1, by)
     return found.select(*points.columns, F.get("nearest", 0).alias("closest"))
 
 
-def _short_lists(candidates: DataFrame, tile_keys: list[str], target_id: str, length: int) -> Measured:
-    """Per tile, either all of its ``_targets`` or the mark ``_crowded`` if they exceed ``length``."""
-    enough_to_tell = top_per_group(candidates, tile_keys, [F.col("_target")[target_id]], length + 1)
-    lists = (
-        enough_to_tell.groupBy(*tile_keys)
-        .agg(F.collect_list("_target").alias("_targets"), (F.count("*") > length).alias("_crowded"))
-        .withColumn("_targets", F.when(~F.col("_crowded"), F.col("_targets")))
+def _tile_loads(
+    points: DataFrame, candidates: DataFrame, keys: list[str], rows_per_task: int, is_filtered: bool
+) -> Measured:
+    """Per tile with points: their bounds, the tasks that they need, and whether it must be split."""
+    is_divisible = "min(latitude) < max(latitude) OR min(longitude) < max(longitude)" if is_filtered else "true"
+    loads = (
+        points.select(*keys, *_POINT, "_row")
+        .unionByName(candidates.select(*keys), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"ceil(count(_row) / {rows_per_task}) AS _n_tasks"),
+            F.expr(f"count(*) - count(_row) > {rows_per_task} AND ({is_divisible}) AS _crowded"),
+            *(F.expr(f"{bound}({name}) AS _{bound}_{name}") for name in _POINT for bound in ("min", "max")),
+        )
     )
-    return measure(lists, any_crowded=F.bool_or("_crowded"))
+    return measure(loads.where("_n_tasks > 0"), any_crowded=F.bool_or("_crowded"))
 
 
-def _first_per_place(candidates: DataFrame, tile_keys: list[str], target_id: str, k: int) -> DataFrame:
-    """Of the targets at one place only the ``k`` lowest ids can win, and no split would part them."""
-    placed = candidates.withColumn("_place", F.struct("_target.latitude", "_target.longitude"))
-    first = top_per_group(placed, [*tile_keys, "_place"], [F.col("_target")[target_id]], k)
-    return first.select(*candidates.columns)
+def _search_tasks(
+    points: DataFrame, targets: DataFrame, keys: list[str], details: list[str], within_km: float, k: int
+) -> DataFrame:
+    def search(tile_points: pa.Table, tile_targets: pa.Table) -> pa.Table:
+        return tile_points.append_column("nearest", nearest_lists(tile_points, tile_targets, details, within_km, k))
 
+    neighbour = schemas.schema_of(distance_km=T.DoubleType(), **{n: targets.schema[n].dataType for n in details})
+    schema = schemas.extended(points.schema, nearest=T.ArrayType(neighbour))
+    # New column identities, since a cogroup takes two sides drawn from one table for ambiguous.
+    targets = targets.toDF(*targets.columns)
+    return points.groupBy(*keys).cogroup(targets.groupBy(*keys)).applyInArrow(search, schema)
 
-def _split_tiles(points: DataFrame, degrees: float) -> DataFrame:
-    """Move each point to a smaller ``_tile`` within its ``_parent``; in the end, one per place."""
-    place = [F.col("latitude"), F.col("longitude")]
-    if degrees >= _MIN_TILE_DEGREES:
-        place = [F.floor(coordinate / degrees) for coordinate in place]
-    # Two tiles with the same hash would only share a longer list.
-    return points.withColumnRenamed("_tile", "_parent").withColumn("_tile", F.xxhash64("_parent", *place))
+
+def _split_tiles(points: DataFrame) -> DataFrame:
+    """Move each point to a ``_tile`` on a grid over the points of its ``_parent``."""
+    parts = (F.width_bucket(name, f"_min_{name}", f"_max_{name}", _SPLIT) for name in _POINT)
+    # Two tiles with the same hash would only share their candidates.
+    part = F.xxhash64("_parent", *(F.least(bucket, F.lit(_SPLIT)) for bucket in parts))
+    return points.withColumnRenamed("_tile", "_parent").withColumn("_tile", part)
 
 
 def _possible_winners(
     points: DataFrame, candidates: DataFrame, by: Sequence[str], target_id: str, within_km: float, k: int
 ) -> DataFrame:
-    """Hand each parent's candidates down to its tiles, less those that ``k`` others beat throughout."""
-    tile_keys = [*by, "_tile"]
-    inherited = candidates.withColumnRenamed("_tile", "_parent").withColumn(
-        "_at", position_km("_target.latitude", "_target.longitude")
-    )
-    pairs = lookup_join(inherited, _tile_boxes(points, by), [*by, "_parent"], "inner")
-    from_middle = distance_km("_latitude", "_longitude", "_target.latitude", "_target.longitude")
-    own_id = F.col("_target")[target_id]
-    leaders = (
-        top_per_group(pairs, tile_keys, [from_middle, own_id], k)
+    """Hand each parent's candidates down to its tiles, less those that ``k`` leaders beat throughout.
+
+    Any ``k`` different candidates will do as leaders. Taking the most central of each of ``k`` random
+    teams needs no sort, so the pairs of tile and candidate are only ever streamed.
+    """
+    cartesian = dict(zip(_AXES, position_km()))
+    boxes = (
+        points.withColumns(cartesian)
         .groupBy(*by, "_parent", "_tile")
-        .agg(F.collect_list("_at").alias("_leaders"), F.collect_list(own_id).alias("_leader_ids"))
+        .agg(*(F.expr(f"{bound}({axis}) AS _{bound}{axis}") for axis in _AXES for bound in ("min", "max")))
     )
-    is_contender = (_gap_to_box() <= within_km + _SLACK_KM) & ~F.forall("_leaders", _wins_throughout_box)
-    return (
-        lookup_join(pairs, leaders, [*by, "_parent", "_tile"], "inner")
-        .where(F.array_contains("_leader_ids", own_id) | (~F.col("_one_place") & is_contender))
-        .select(*tile_keys, "_target")
+    inherited = candidates.withColumnRenamed("_tile", "_parent").withColumns(
+        cartesian | {"_team": F.pmod(F.hash(target_id), F.lit(k))}
     )
-
-
-def _tile_boxes(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per tile, the middle of its points and the Cartesian box around them."""
-    return (
-        points.withColumn("_at", position_km("latitude", "longitude"))
-        .groupBy(*by, "_parent", "_tile")
-        .agg(
-            F.expr("(min(latitude) + max(latitude)) / 2 AS _latitude"),
-            F.expr("(min(longitude) + max(longitude)) / 2 AS _longitude"),
-            F.expr("min(latitude) = max(latitude) AND min(longitude) = max(longitude) AS _one_place"),
-            F.struct(*(F.min(f"_at.{axis}").alias(axis) for axis in _AXES)).alias("_low"),
-            F.struct(*(F.max(f"_at.{axis}").alias(axis) for axis in _AXES)).alias("_high"),
+    pairs = lookup_join(inherited, boxes, [*by, "_parent"], "inner")
+
+    off_centre = _sum_over_axes("pow(2 * {a} - _min{a} - _max{a}, 2)")
+    leaders = pairs.groupBy(*by, "_parent", "_tile").agg(
+        *(
+            F.expr(f"min_by({axis}, if(_team = {team}, {off_centre}, NULL)) AS _leader{team}{axis}")
+            for team in range(k)
+            for axis in _AXES
         )
     )
+    squared_gap = _sum_over_axes("pow(greatest(_min{a} - {a}, {a} - _max{a}, 0d), 2)")
+    is_beaten = " AND ".join(_wins_throughout_box(f"_leader{team}") for team in range(k))
+    return (
+        lookup_join(pairs, leaders, [*by, "_parent", "_tile"], "inner")
+        .where(f"sqrt({squared_gap}) <= {within_km + SLACK_KM}d AND ({is_beaten}) IS NOT TRUE")
+        .select(*candidates.columns)
+    )
 
 
-def _gap_to_box() -> Column:
-    """A lower bound on the distance from the candidate to any point of the tile."""
-    squares = (f"pow(greatest(_low.{a} - _at.{a}, _at.{a} - _high.{a}, 0d), 2)" for a in _AXES)
-    return F.expr(f"sqrt({' + '.join(squares)})")
-
-
-def _wins_throughout_box(leader: Column) -> Column:
-    """Whether ``leader`` is clearly nearer than the candidate to every point of the tile's box.
+def _wins_throughout_box(leader: str) -> str:
+    """SQL for whether a leader is clearly nearer than the candidate to every point of the tile's box.
 
     The difference of two squared distances is linear in the point, so it is least at a corner.
     """
-    leads, spans = [], []
-    for axis in _AXES:
-        ours, theirs = leader[axis], F.col(f"_at.{axis}")
-        corners = [F.col(f"_low.{axis}"), F.col(f"_high.{axis}")]
-        leads.append(F.least(*((ours - theirs) * ((at - ours) + (at - theirs)) for at in corners)))
-        spans.append(F.greatest(*(F.abs(at - theirs) for at in corners)))
-    return reduce(operator.add, leads) > reduce(operator.add, spans) * (2 * _SLACK_KM)
-
-
-def _scan_list(details: list[str], within_km: float, k: int) -> Column:
-    def measured(target: Column) -> Column:
-        distance = distance_km("latitude", "longitude", target["latitude"], target["longitude"])
-        return F.struct(distance.alias("distance_km"), *(target[name].alias(name) for name in details))
-
-    scanned = F.transform("_targets", measured)
-    best = F.array(F.array_min(scanned)) if k == 1 else F.slice(F.sort_array(scanned), 1, k)
-    return F.coalesce(F.filter(best, lambda target: target["distance_km"] <= within_km), F.array())
+    at_low, at_high = (f"({leader}{{a}} - {{a}}) * (2 * _{end}{{a}} - {leader}{{a}} - {{a}})" for end in ("min", "max"))
+    span = _sum_over_axes("greatest({a} - _min{a}, _max{a} - {a})")
+    return f"{_sum_over_axes(f'least({at_low}, {at_high})')} > {2 * SLACK_KM}d * {span}"
+
+
+def _sum_over_axes(term: str) -> str:
+    return "(" + " + ".join(term.format(a=axis) for axis in _AXES) + ")"

@@ -38,7 +38,9 @@ def with_positions(
     slices; each slice is numbered on its own and shifted by the totals of the slices before it.
     """
     # Range bounds come from a random sample, so the slices are fixed by a checkpoint before use.
-    sliced = checkpoint(frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    labels = {"_slice": F.spark_partition_id(), "_whole_table": F.lit(True)}
+    sliced = checkpoint(frame.repartitionByRange(*by, *order).withColumns(labels))
+    by = list(by) or ["_whole_table"]
     amount = F.col(accumulate) if accumulate else F.lit(0.0)
     slices = Window.partitionBy(*by).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)

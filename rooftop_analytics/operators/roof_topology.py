@@ -12,7 +12,7 @@ from rooftop_analytics.operators import deliveries, geocoding, hulls, outlines
 from rooftop_analytics.operators.components import with_component
 from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.operators.nearest import with_closest
-from rooftop_analytics.operators.spatial_joins import points_in_boxes
+from rooftop_analytics.operators.spatial_joins import points_in_boxes, spread
 from rooftop_analytics.workspace import checkpoint, measure
 
 # A year and a cell of up to this precision fit into one 64-bit node number.
@@ -112,7 +112,7 @@ def survey_extents(planes: DataFrame, zip_points: DataFrame) -> DataFrame:
     )
     filed = planes.select("folder", padded_zip().alias("zip"), F.lit(True).alias("has_roofs")).distinct()
     counts = (
-        points_in_boxes(geocoding.usable_zip_points(zip_points), boxes)
+        points_in_boxes(spread(geocoding.usable_zip_points(zip_points)), boxes)
         .where(hulls.hull_contains("hull", "longitude", "latitude"))
         .join(filed, ["folder", "zip"], "left")
         .groupBy("folder")

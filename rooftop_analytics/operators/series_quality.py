@@ -1,6 +1,7 @@
 """Faults and dark spells in the daily irradiance series.
 
-A site's year is one array, so most of this is done within the row and no samples are shuffled.
+A site's year is one array, in which every sample can see its neighbours. So the ordinary samples are
+told from the notable ones where they are read, and only the notable ones are ever shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,32 +19,41 @@ def _scaled(sample: Column) -> Column:
     return sample / F.col("psm_scale_factor")
 
 
+def _neighbour(offset: int) -> Column:
+    return F.get("ghi_raw", F.col("step") + offset)
+
+
 def profile_series(matrix: DataFrame, files: DataFrame) -> DataFrame:
     """Per site and year, counts of missing, impossible and good samples, and the longest bad runs."""
-    samples, impossible = F.col("ghi_raw"), F.col("impossible")
-    repeats = series.positions_where(samples, lambda sample, i: sample.eqNullSafe(F.get(samples, i - 1)))
-    found = irradiance.with_scale_factor(matrix, files).withColumns(
-        {
-            "n_present": F.size(F.array_compact(samples)),
-            "impossible": F.filter(samples, lambda sample: ~series.is_plausible(_scaled(sample))),
-            "repeats": series.runs(F.array_remove(repeats, 0)),
-        }
+    step, sample, length = F.col("step"), F.col("sample"), F.col("length")
+    starts_run, ends_run = F.col("starts_run"), F.col("ends_run")
+    is_bad = ~series.is_plausible(_scaled(sample)).eqNullSafe(True)
+    # A run of equal samples is known by its two ends. A good sample on its own is left out.
+    run_ends = (
+        irradiance.with_scale_factor(matrix, files)
+        .selectExpr("*", "size(ghi_raw) AS n_steps", "posexplode_outer(ghi_raw) AS (step, sample)")
+        .withColumn("starts_run", (step == 0) | ~sample.eqNullSafe(_neighbour(-1)))
+        .withColumn("ends_run", (step == F.col("n_steps") - 1) | ~sample.eqNullSafe(_neighbour(1)))
+        .where((F.zeroifnull(step) == 0) | (starts_run != ends_run) | (starts_run & is_bad))
     )
+    next_end = F.lead(step).over(Window.partitionBy("site_id", "year").orderBy(step))
+    runs = run_ends.withColumn("length", F.when(starts_run, F.when(ends_run, 1).otherwise(next_end - step + 1)))
 
-    def longest_run(of_nulls: bool, n_samples: Column) -> Column:
-        alike = F.filter("repeats", lambda run: F.get(samples, run["start"]).isNull() == of_nulls)
-        return F.coalesce(F.array_max(alike["length"]) + 1, F.least(n_samples, F.lit(1)))
+    def count(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, length))).cast("int")
 
-    n_missing = F.size(samples) - F.col("n_present")
-    return found.select(
-        "site_id",
-        "year",
-        n_missing.alias("n_missing"),
-        F.size(F.filter(impossible, lambda sample: sample < 0)).alias("n_negative"),
-        F.size(F.filter(impossible, lambda sample: sample > 0)).alias("n_too_high"),
-        (F.col("n_present") - F.size(impossible)).alias("n_good"),
-        longest_run(True, n_missing).alias("longest_gap"),
-        longest_run(False, F.col("n_present")).alias("longest_stuck"),
+    n_good = F.col("n_steps") - count(is_bad)
+    return (
+        runs.groupBy("site_id", "year", "n_steps")
+        .agg(
+            count(sample.isNull()).alias("n_missing"),
+            count(sample < 0).alias("n_negative"),
+            count(is_bad & (sample > 0)).alias("n_too_high"),
+            n_good.alias("n_good"),
+            F.zeroifnull(F.max(F.when(sample.isNull(), length))).alias("longest_gap"),
+            F.greatest(F.max(F.when(sample.isNotNull(), length)), F.least(n_good, F.lit(1))).alias("longest_stuck"),
+        )
+        .drop("n_steps")
     )
 
 
@@ -55,7 +65,8 @@ def fill_gaps(matrix: DataFrame, files: DataFrame) -> DataFrame:
     nothing to repair from, and the series and both totals hold nulls.
     """
     daily = F.col("daily")
-    bad = series.positions_where(daily, lambda ghi, _: ~series.is_plausible(ghi).eqNullSafe(True))
+    bad = series.positions_where(daily, lambda ghi: ~series.is_plausible(ghi).eqNullSafe(True))
+    bad = F.when(series.is_flawless("ghi_raw", "psm_scale_factor"), F.array()).otherwise(bad)
 
     def bridge(gap: Column) -> Column:
         left, right = F.get(daily, gap["start"] - 1), F.get(daily, gap["start"] + gap["length"])
@@ -64,19 +75,20 @@ def fill_gaps(matrix: DataFrame, files: DataFrame) -> DataFrame:
         values = F.transform(steps, lambda step: start + (end - start) * step / (gap["length"] + 1))
         return F.struct(gap["start"].alias("start"), values.alias("values"))
 
-    n_bad = F.size(F.flatten("patches.values"))
-    has_good = n_bad < F.size(daily)
+    filled = F.flatten("patches.values")
+    has_good = F.size(filled) < F.size(daily)
     return (
         irradiance.with_scale_factor(matrix, files)
         .withColumn("daily", F.transform("ghi_raw", _scaled))
         .withColumn("patches", F.transform(series.runs(bad), bridge))
-        .withColumn("ghi_daily", series.splice(daily, "patches"))
+        .withColumn("ghi_daily", F.when(F.size("patches") == 0, daily).otherwise(series.splice(daily, "patches")))
+        .withColumn("ghi_filled", F.when(has_good, series.total("ghi_daily", 0.0)))
         .select(
             "site_id",
             "year",
-            F.when(has_good, n_bad).otherwise(0).alias("n_filled"),
-            F.when(has_good, series.total(F.filter(daily, series.is_plausible), 0.0)).alias("ghi_good"),
-            F.when(has_good, series.total("ghi_daily", 0.0)).alias("ghi_filled"),
+            F.when(has_good, F.size(filled)).otherwise(0).alias("n_filled"),
+            (F.col("ghi_filled") - series.total(filled, 0.0)).alias("ghi_good"),
+            "ghi_filled",
             "ghi_daily",
         )
     )
@@ -85,32 +97,24 @@ def fill_gaps(matrix: DataFrame, files: DataFrame) -> DataFrame:
 def dark_spells(matrix: DataFrame, files: DataFrame, below: float = 1500.0, min_days: int = 3) -> DataFrame:
     """Every run of at least ``min_days`` days under ``below`` Wh/m2 at a site, across New Year too."""
 
-    def is_dark(sample: Column, _: Column) -> Column:
+    def is_dark(sample: Column) -> Column:
         return (_scaled(sample) < below) & (sample >= 0)
 
-    calendar = F.slice("ghi_raw", 1, series.days_in_year())
-    start, length = F.col("start"), F.col("length")
-    pieces = (
+    step, sample, last_step = F.col("step"), F.col("sample"), F.col("last_step")
+    may_go_on = is_dark(_neighbour(-1)) | is_dark(_neighbour(1)) | (step == 0) | (step == last_step)
+    dark_days = (
         irradiance.with_scale_factor(matrix, files)
-        .select("*", F.inline(series.runs(series.positions_where(calendar, is_dark))))
-        .where((length >= min_days) | (start == 0) | (start + length == series.days_in_year()))
-        .select(
-            "site_id",
-            F.date_add(series.new_year(), start).alias("first_day"),
-            length,
-            _scaled(series.total(F.slice("ghi_raw", start + 1, length))).alias("ghi"),
-        )
+        .withColumn("last_step", series.days_in_year() - 1)
+        .selectExpr("*", "posexplode(ghi_raw) AS (step, sample)")
+        .where(is_dark(sample) & (step <= last_step) & (may_go_on | F.lit(min_days < 2)))
+        .select("site_id", F.date_add(series.new_year(), step).alias("day"), _scaled(sample).alias("ghi"))
     )
-    # A piece's end less the dark days up to it stays the same until a day is skipped.
-    dark_days = F.sum(length).over(Window.partitionBy("site_id").orderBy("first_day"))
+    # A date less the number of dark days up to it stays the same until a day is skipped.
+    spell = F.date_sub("day", F.row_number().over(Window.partitionBy("site_id").orderBy("day")))
     return (
-        pieces.withColumn("spell", F.unix_date("first_day") + length - dark_days)
+        dark_days.withColumn("spell", spell)
         .groupBy("site_id", "spell")
-        .agg(
-            F.min("first_day").alias("first_day"),
-            F.sum(length).cast("int").alias("n_days"),
-            F.sum("ghi").alias("ghi"),
-        )
+        .agg(F.min("day").alias("first_day"), F.count("*").cast("int").alias("n_days"), F.sum("ghi").alias("ghi"))
         .where(F.col("n_days") >= min_days)
         .drop("spell")
     )

@@ -5,6 +5,7 @@ These operators work on one row per gazetteer point, so their size does not depe
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,9 @@ from rooftop_analytics.workspace import checkpoint, measure
 SERVICE_RADIUS_KM = 25.0
 
 _POINT = ["latitude", "longitude"]
+_PICKS = pa.schema(
+    dict(pick=pa.int32(), zip=pa.string(), n_markets=pa.int64(), solar_power=pa.float64(), served_share=pa.float64())
+)
 _CUT_DIRECTIONS = 12
 # How much a cut's imbalance counts against it, beside the share of the spread that it leaves.
 _IMBALANCE_COST = 4.0
@@ -66,18 +70,16 @@ def place_depots(
         )
     )
     gains = [F.sum("n_markets").alias("n_markets"), F.sum("solar_power").alias("solar_power")]
-    chosen, picks, served_power = [], [], 0.0
+    picks, served_power = [], 0.0
     for pick in range(1, n_depots + 1):
-        served = reach.where(F.col("zip").isin(chosen)).select("market")
-        open_gains = reach.join(served, "market", "left_anti").groupBy("zip").agg(*gains)
-        best = open_gains.orderBy(largest_first("solar_power"), "zip").first()
+        served = reach.where(F.col("zip").isin([earlier["zip"] for earlier in picks])).select("market")
+        still_open = reach.join(served.hint(markets.join_hint), "market", "left_anti")
+        best = still_open.groupBy("zip").agg(*gains).orderBy(largest_first("solar_power"), "zip").first()
         if best is None:
             break
-        chosen.append(best.zip)
         served_power += best.solar_power
-        picks.append((pick, *best, served_power / markets.metrics["power"]))
-    schema = "pick int, zip string, n_markets long, solar_power double, served_share double"
-    return market.sparkSession.createDataFrame(picks, schema)
+        picks.append({"pick": pick, **best.asDict(), "served_share": served_power / markets.metrics["power"]})
+    return market.sparkSession.createDataFrame(pa.Table.from_pylist(picks, _PICKS))
 
 
 def balanced_territories(market: DataFrame, zip_points: DataFrame, per_city: int = 4) -> DataFrame:

@@ -1,15 +1,67 @@
 """Range joins on the globe, run as equi-joins on grid cells."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftop_analytics.functions.sphere import SearchGrid, distance_km, is_valid_point
+from rooftop_analytics.functions.sphere import EARTH_RADIUS_KM, distance_km, is_valid_point
 from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.workspace import measure
 
 BOX = ("south", "north", "west", "east")
 
 _CELL_DEGREES = [0.125, 0.5, 2.0, 8.0, 32.0, 180.0]
+_SLACK_DEGREES = 1e-9
+
+
+class SearchGrid:
+    """Numbered tiles of about ``tile_km`` a side, which turn a distance search into an equi-join.
+
+    Bands nearer a pole have fewer tiles and every band wraps at longitude 180, so a circle touches
+    about the same number of tiles wherever it lies.
+    """
+
+    def __init__(self, tile_km: float):
+        if not tile_km >= 0.001:
+            raise ValueError(f"tiles must be at least a metre wide, not {tile_km} km")
+        self._size = f"{math.degrees(tile_km / EARTH_RADIUS_KM)}d"
+        self._n_across = f"greatest(floor(360 * cos(radians((_band + 0.5d) * {self._size})) / {self._size}), 1)"
+
+    def place(self, points: DataFrame) -> DataFrame:
+        """Add the ``_tile`` that holds each point; null for an invalid point."""
+        banded = points.withColumn("_band", F.when(is_valid_point(), F.expr(self._band("latitude"))))
+        across = f"nvl2(_band, {self._across('longitude')}, NULL)"
+        return banded.withColumn("_tile", F.expr(self._number(across))).drop("_band")
+
+    def place_around(self, points: DataFrame, radius_km: float) -> DataFrame:
+        """Repeat each valid point once for every ``_tile`` that may lie within ``radius_km`` of it."""
+        reach = f"{math.degrees(radius_km / EARTH_RADIUS_KM) + _SLACK_DEGREES}d"
+        half_width = f"""if(abs(latitude) + {reach} >= {90 - _SLACK_DEGREES}d, 180d,
+            degrees(asin(sin(radians({reach})) / cos(radians(latitude)))))"""
+        south, north = self._band(f"greatest(latitude - {reach}, -90)"), self._band(f"least(latitude + {reach}, 90)")
+        west, east = self._across("longitude - _half_width"), self._across("longitude + _half_width")
+        return (
+            points.where(is_valid_point())
+            .selectExpr("*", f"{half_width} AS _half_width", f"explode(sequence({south}, {north})) AS _band")
+            .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + {self._n_across} - 1))) AS _across")
+            .withColumn("_tile", F.expr(self._number("_across")))
+            .drop("_half_width", "_band", "_across")
+        )
+
+    def _band(self, latitude: str) -> str:
+        return f"floor(({latitude}) / {self._size})"
+
+    def _across(self, longitude: str) -> str:
+        return f"floor(({longitude}) / 360 * {self._n_across})"
+
+    def _number(self, across: str) -> str:
+        return f"shiftleft(_band, 32) + pmod({across}, {self._n_across})"
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small table out over all cores, ahead of a join that makes much work of each row."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -59,11 +111,9 @@ def points_within(points: DataFrame, others: DataFrame, radius_km: float) -> Dat
     The result has a row per pair, so merge the rows that share a place before calling this.
     """
     grid = SearchGrid(radius_km)
-    filed = others.where(is_valid_point()).select(
-        F.explode(grid.blocks_within(radius_km)).alias("_block"), F.struct(*others.columns).alias("other")
-    )
+    filed = grid.place_around(others, radius_km).select("_tile", F.struct(*others.columns).alias("other"))
     return (
-        lookup_join(points.withColumn("_block", grid.block()), filed, ["_block"], "inner")
+        lookup_join(grid.place(spread(points)), filed, ["_tile"], "inner")
         .where(distance_km("latitude", "longitude", "other.latitude", "other.longitude") <= radius_km)
-        .drop("_block")
+        .drop("_tile")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftop_analytics.functions import series
-from rooftop_analytics.functions.columns import ColumnOrName, as_column
+from rooftop_analytics.functions.columns import ColumnOrName, as_column, once
 from rooftop_analytics.functions.energy import developable_area, solar_energy
 from rooftop_analytics.functions.geohash import DEFAULT_PRECISION
 from rooftop_analytics.operators import irradiance, potential
@@ -18,24 +18,34 @@ def site_month_sums(matrix: DataFrame, files: DataFrame, clean: bool = False) ->
     """
     first_day = F.make_date("year", "month", F.lit(1))
     length = F.dayofmonth(F.last_day(first_day))
-    sample = F.col("sample")
+    samples = F.col("samples")
     if clean:
-        sample = F.when(series.is_plausible(sample / F.col("psm_scale_factor")), sample)
+        kept = F.filter(samples, lambda sample: series.is_plausible(sample / F.col("psm_scale_factor")))
     else:
+        kept = F.array_compact(samples)
         length = F.when(F.col("month") == 12, F.size("ghi_raw")).otherwise(length)
-    keys = ["site_id", "year", "month"]
+    raw_sum = F.when(F.size(samples) <= 31, series.block_sum("samples", 31)).otherwise(series.total(samples))
     return (
         irradiance.with_scale_factor(matrix, files)
         .withColumn("month", F.explode(F.expr("sequence(1, 12)")))
-        .withColumn("sample", F.explode_outer(F.slice("ghi_raw", F.dayofyear(first_day), length)))
-        .groupBy(*keys, "psm_scale_factor")
-        .agg(F.count(sample).alias("n_samples"), F.sum(sample).alias("raw_sum"))
-        .selectExpr(*keys, "n_samples", "coalesce(raw_sum, 0) / psm_scale_factor AS ghi")
+        .withColumn("samples", F.slice("ghi_raw", F.dayofyear(first_day), length))
+        .withColumn("is_flawless", once(series.is_flawless(samples, "psm_scale_factor")))
+        .withColumn("samples", F.when(F.col("is_flawless"), samples).otherwise(kept))
+        .select(
+            "site_id",
+            "year",
+            "month",
+            F.size(samples).alias("n_samples"),
+            (raw_sum / F.col("psm_scale_factor")).alias("ghi"),
+        )
     )
 
 
 def mean_of_sums(sums: ColumnOrName, counts: ColumnOrName) -> Column:
-    """An aggregate: the pooled mean, or null. It adds decimals, so the order of the rows cannot matter."""
+    """An aggregate: the pooled mean of sums below ten million, or null if nothing was counted.
+
+    It adds decimals, so that the order of the rows cannot change the result.
+    """
     return F.try_divide(F.sum(as_column(sums).cast("decimal(18, 11)")).cast("double"), F.sum(counts))
 
 

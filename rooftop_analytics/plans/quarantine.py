@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftop_analytics import filesystem
+from rooftop_analytics.filesystem import join
 from rooftop_analytics.functions.places import FIRST_YEAR, LAST_YEAR
 from rooftop_analytics.operators import deliveries, feed
 from rooftop_analytics.sinks.parquet import write_dataset
-from rooftop_analytics.workspace import checkpoint
+from rooftop_analytics.workspace import checkpoint, side_by_side
 
 
 @dataclass(frozen=True)
@@ -38,11 +38,13 @@ def validate_planes(
     counts = judged.groupBy("folder").agg(
         F.count_if(is_accepted).alias("n_accepted"), F.count_if(~is_accepted).alias("n_quarantined")
     )
-    return ValidatedPlanes(
-        write_dataset(judged.where(is_accepted).drop("reasons"), filesystem.join(output_dir, "accepted"), "year"),
-        write_dataset(judged.where(~is_accepted), filesystem.join(output_dir, "quarantine")),
-        write_dataset(counts, filesystem.join(output_dir, "counts")),
+    stored = side_by_side(
+        planes.sparkSession,
+        lambda: write_dataset(judged.where(is_accepted).drop("reasons"), join(output_dir, "accepted"), "year"),
+        lambda: write_dataset(judged.where(~is_accepted), join(output_dir, "quarantine")),
+        lambda: write_dataset(counts, join(output_dir, "counts")),
     )
+    return ValidatedPlanes(*stored)
 
 
 def merge_feed(
@@ -51,7 +53,9 @@ def merge_feed(
     """Write the ``matrix`` with the feed merged in, by year, and the ``quarantine`` of rejected readings."""
     judged = feed.with_rejection_reason(readings, sites, files)
     merged = feed.merge_samples(matrix, judged.where("reason IS NULL"), files)
-    return MergedFeed(
-        write_dataset(merged, filesystem.join(output_dir, "matrix"), "year"),
-        write_dataset(judged.where("reason IS NOT NULL"), filesystem.join(output_dir, "quarantine")),
+    stored = side_by_side(
+        readings.sparkSession,
+        lambda: write_dataset(merged, join(output_dir, "matrix"), "year"),
+        lambda: write_dataset(judged.where("reason IS NOT NULL"), join(output_dir, "quarantine")),
     )
+    return MergedFeed(*stored)

@@ -2,18 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rooftop_analytics import filesystem, schemas
 from rooftop_analytics.functions.geohash import DEFAULT_PRECISION
 from rooftop_analytics.operators import deliveries, irradiance, outlines, potential
-from rooftop_analytics.operators.joins import join_on, lookup_join
+from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.sinks.versioned import VersionedTable, id_bucket
-from rooftop_analytics.workspace import checkpoint, measure
+from rooftop_analytics.workspace import measure
 
-GIDS_PER_BUCKET = 2**20
+GIDS_PER_BUCKET = 2**17
 
 
 class PlaneStore:
@@ -52,7 +52,7 @@ class IncrementalZipEstimates:
         counted = schemas.extended(schemas.ZIP_ESTIMATES, n_planes=T.LongType())
         self.estimates = VersionedTable(spark, filesystem.join(path, "estimates"), counted)
         self._zip_points, self._precision = zip_points, precision
-        self._cell_years = checkpoint(irradiance.cell_year_means(annual, precision))
+        self._cell_years = measure(irradiance.cell_year_means(annual, precision))
 
     def update(self, delivered: DataFrame, before: datetime | None = None) -> None:
         """Take in the rows delivered since the last update and, if given, ``before`` an instant."""
@@ -66,24 +66,36 @@ class IncrementalZipEstimates:
         if before is not None:
             delivered = delivered.where(F.col("delivered_at") < before)
         if (reached := self.planes.table.progress) is not None:
-            # The last instant is read again, since more rows may have arrived with the same time.
-            delivered = delivered.where(F.col("delivered_at") >= F.timestamp_micros(F.lit(reached)))
+            delivered = delivered.where(_delivered_since(reached))
         latest = delivered.agg(F.unix_micros(F.max("delivered_at"))).first()[0]
         if latest is not None:
             self.planes.merge(delivered, progress=latest)
 
     def _merge_estimates(self) -> None:
-        group, version = potential.ZIP_GROUP, self.planes.table.version
-        changes = self.planes.table.changes_since(self.estimates.progress or 0)
-        touched = measure(changes.select(*group).distinct(), years=F.collect_set("year"))
+        group = potential.ZIP_GROUP
+        progress = {"planes_version": self.planes.table.version, "delivered": self.planes.table.progress}
+        touched = measure(self._changed_planes().select(*group).distinct(), years=F.collect_set("year"))
         in_years = F.col("year").isin(touched.metrics["years"]) | F.col("year").isNull()
         members = lookup_join(self.planes.read().where(in_years), touched, group, "left_semi", null_safe=True)
-        totals = potential.locate_totals(potential.area_totals(members), self._zip_points, self._precision)
-        fresh = potential.estimate_totals(totals, self._cell_years, keep=["n_planes"])
-        # A group that has lost all its planes comes out with null figures, which deletes its row.
-        self.estimates.merge(
-            join_on(touched.frame, fresh, group, "left", null_safe=True),
-            group,
-            lambda _, new: new.where("n_planes IS NOT NULL"),
-            progress=version,
-        )
+        # One blank row per touched group brings out those that have lost all their planes.
+        totals = potential.area_totals(members.unionByName(touched.frame, allowMissingColumns=True))
+        totals = totals.withColumn("n_planes", F.col("n_planes") - 1)
+        located = potential.locate_totals(totals, self._zip_points, self._precision)
+        fresh = potential.estimate_totals(located, self._cell_years.for_join(), keep=["n_planes"])
+        self.estimates.merge(fresh, group, lambda _, new: new.where("n_planes > 0"), progress)
+
+    def _changed_planes(self) -> DataFrame:
+        """The old and the new version of every plane that the estimates do not reflect yet."""
+        reflected = self.estimates.progress
+        if not (reflected and reflected["planes_version"]):
+            return self.planes.read()
+        before, after = self.planes.table.rewritten_since(reflected["planes_version"])
+        new = measure(after.where(_delivered_since(reflected["delivered"])))
+        old = before.join(new.for_join(), "gid", "left_semi")
+        versions = old.union(new.frame).groupBy("gid", *potential.ZIP_GROUP, *potential.AREAS).count()
+        return versions.where("count = 1")
+
+
+def _delivered_since(micros: int) -> Column:
+    # The instant itself is included, since more rows may have arrived with the same time.
+    return F.col("delivered_at") >= F.timestamp_micros(F.lit(micros))

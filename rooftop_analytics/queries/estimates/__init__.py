@@ -50,7 +50,7 @@ def monthly_zip_potential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ZIP's yearly energy split into calendar months."""
     inputs = Inputs(spark, data_dir)
     roofs = inputs.planes, inputs.zip_points
-    return weather.monthly_zip_potential(*roofs, inputs.matrix, inputs.sites, inputs.files)
+    return weather.monthly_zip_potential(*roofs, *inputs.sun())
 
 
 def weather_year_range(spark: SparkSession, data_dir: str) -> DataFrame:

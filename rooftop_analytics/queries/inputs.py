@@ -6,15 +6,22 @@ from rooftop_analytics.functions.geohash import DEFAULT_PRECISION
 from rooftop_analytics.operators import irradiance, market, potential
 from rooftop_analytics.sources.tables import Tables
 
+_SUN_TABLES = ("ghi_matrix", "sites", "irradiance_files")
+
 
 class Inputs(Tables):
+    def sun(self) -> list[DataFrame]:
+        """Matrix, sites and file headers."""
+        return self.read_all(*_SUN_TABLES)
+
     def annual(self) -> DataFrame:
         """Every site's annual irradiance, with its coordinates."""
-        return irradiance.annual_irradiance(self.matrix, self.sites, self.files)
+        return irradiance.annual_irradiance(*self.sun())
 
     def roofs_and_sun(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Planes, gazetteer and annual irradiance: the first three arguments of every estimate."""
-        return self.planes, self.zip_points, self.annual()
+        planes, zip_points, *sun = self.read_all("rooftop_planes", "zip_points", *_SUN_TABLES)
+        return planes, zip_points, irradiance.annual_irradiance(*sun)
 
     def zip_estimates(self, precision: int = DEFAULT_PRECISION) -> DataFrame:
         return potential.zip_potential(*self.roofs_and_sun(), precision)

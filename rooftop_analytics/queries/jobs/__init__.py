@@ -15,7 +15,7 @@ from rooftop_analytics.queries.inputs import Inputs
 from rooftop_analytics.sinks.database import Database
 from rooftop_analytics.sinks.parquet import write_survey_folders, write_years
 from rooftop_analytics.sources.by_year import read_survey_years, read_years
-from rooftop_analytics.workspace import output_folder
+from rooftop_analytics.workspace import output_folder, side_by_side
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def jdbc_sink(
     mode: str = "overwrite",
 ) -> DataFrame:
     """Write the per-ZIP estimates to a database table, by default in a database within this process."""
-    database = database or Database.in_process()
+    database = database or Database.in_process(spark)
     database.write(Inputs(spark, data_dir).zip_estimates(), table, mode)
     return database.read(spark, table, range(FIRST_YEAR, LAST_YEAR + 1))
 
@@ -75,7 +75,7 @@ def ingest_irradiance(
 ) -> DataFrame:
     """Check each yearly matrix, reduce it to one total per site and store it, up to the first bad year."""
     inputs = Inputs(spark, data_dir)
-    source = ingest.MatrixTables(inputs.matrix, inputs.sites, inputs.files)
+    source = ingest.MatrixTables(*inputs.sun())
     path = output_folder(spark, output_dir, "irradiance")
     return ingest.ingest_years(source, first_year, last_year, path, fields, mode).stored
 
@@ -92,15 +92,17 @@ def estimate_and_publish(
     mode: str = "append",
 ) -> DataFrame:
     """File the inputs by survey and year, then estimate each year from its files and publish it."""
-    inputs, years = Inputs(spark, data_dir), range(first_year, last_year + 1)
-    root = output_folder(spark, output_dir, "publish")
+    planes, zip_points, annual = Inputs(spark, data_dir).roofs_and_sun()
+    root, years = output_folder(spark, output_dir, "publish"), range(first_year, last_year + 1)
     surveys_dir, irradiance_dir = filesystem.join(root, "surveys"), filesystem.join(root, "irradiance")
-    write_survey_folders(inputs.planes, surveys_dir)
-    write_years(inputs.annual(), irradiance_dir, years)
-
-    database = database or Database.in_process()
+    side_by_side(
+        spark,
+        lambda: write_survey_folders(planes, surveys_dir),
+        lambda: write_years(annual, irradiance_dir, years),
+    )
+    database = database or Database.in_process(spark)
     publish.publish_years(
-        surveys_dir, irradiance_dir, inputs.zip_points, first_year, last_year, database, table, precision, mode
+        surveys_dir, irradiance_dir, zip_points, first_year, last_year, database, table, precision, mode
     )
     return database.read(spark, table, years)
 
@@ -114,7 +116,7 @@ def refresh_years(
 ) -> DataFrame:
     """Ingest, estimate and store each range of years in ``runs``, a later run replacing only its own."""
     inputs = Inputs(spark, data_dir)
-    source = ingest.MatrixTables(inputs.matrix, inputs.sites, inputs.files)
+    source = ingest.MatrixTables(*inputs.sun())
     root = output_folder(spark, output_dir, "refresh")
     irradiance_dir, estimates_dir = filesystem.join(root, "irradiance"), filesystem.join(root, "estimates")
     for first_year, last_year in runs:
@@ -160,4 +162,4 @@ def matrix_merge(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Store the yearly matrices with the feed's corrections and new samples merged in."""
     inputs = Inputs(spark, data_dir)
     path = output_folder(spark, output_dir, "merged")
-    return quarantine.merge_feed(inputs.readings, inputs.matrix, inputs.sites, inputs.files, path).matrix
+    return quarantine.merge_feed(inputs.readings, *inputs.sun(), path).matrix

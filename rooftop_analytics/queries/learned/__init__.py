@@ -44,4 +44,4 @@ def monthly_ghi_forecast(
     """Each cell's monthly sunshine forecast from the earlier years, beside what was then measured."""
     inputs = Inputs(spark, data_dir)
     report_dir = output_folder(spark, output_dir, "forecast")
-    return forecast.forecast_months(inputs.matrix, inputs.sites, inputs.files, year, report_dir).rows
+    return forecast.forecast_months(*inputs.sun(), year, report_dir).rows

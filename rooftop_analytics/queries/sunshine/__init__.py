@@ -11,15 +11,14 @@ from rooftop_analytics.workspace import output_folder
 
 def site_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, whether the matrix and the site metadata fit together, before any ingest is run."""
-    inputs = Inputs(spark, data_dir)
-    return irradiance.site_count_report(inputs.matrix, inputs.sites, inputs.files)
+    return irradiance.site_count_report(*Inputs(spark, data_dir).sun())
 
 
 def site_annual_ghi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's annual irradiance, with its id, position and number of samples."""
     inputs = Inputs(spark, data_dir)
     fields = ["latitude", "longitude", "elevation_m"]
-    annual = irradiance.annual_irradiance(inputs.matrix, inputs.sites, inputs.files, fields)
+    annual = irradiance.annual_irradiance(*inputs.sun(), fields)
     return annual.select("site_id", "year", *fields, "n_samples", "ghi")
 
 

@@ -92,13 +92,10 @@ class VersionedTable:
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         return self._read_folders(folders)
 
-    def changes_since(self, version: int) -> DataFrame:
-        """The distinct rows that have been added or removed since a version."""
+    def rewritten_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that have been written over since a version, and the rows written in their place."""
         then, now = set(self.folders(version)), set(self.folders())
-        removed = self._read_folders(then - now).withColumn("_sign", F.lit(-1))
-        added = self._read_folders(now - then).withColumn("_sign", F.lit(1))
-        balance = removed.union(added).groupBy(*self.schema.names).agg(F.sum("_sign").alias("_sign"))
-        return balance.where("_sign != 0").drop("_sign")
+        return self._read_folders(then - now), self._read_folders(now - then)
 
     def append(self, rows: DataFrame, progress: Any = None) -> None:
         self._commit(self.version, rows, [], progress)
@@ -122,7 +119,12 @@ class VersionedTable:
         changed_keys = changed.for_join().select(*keys)
         kept, matched = (join_on(stored, changed_keys, keys, how, True) for how in ("left_anti", "left_semi"))
         new = resolve(matched, changed.frame) if resolve else changed.frame
-        rows = kept.union(new.select(*self.schema.names).hint("rebalance", self.partition_by))
+        new = new.select(*self.schema.names)
+        # A broadcast join leaves the kept rows grouped by partition, so they need no shuffle.
+        if changed.fits_broadcast:
+            rows = kept.union(new.hint("rebalance", self.partition_by))
+        else:
+            rows = kept.union(new).hint("rebalance", self.partition_by)
         self._commit(version, rows, partitions, progress)
 
     def compact(self, max_folders: int = 1) -> None:

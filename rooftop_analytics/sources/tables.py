@@ -1,11 +1,12 @@
 """Parquet inputs, checked against their declared schemas."""
 
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rooftop_analytics import filesystem, schemas
+from rooftop_analytics.workspace import side_by_side
 
 TABLE_SCHEMAS = {
     "rooftop_planes": schemas.ROOFTOP_PLANES,
@@ -46,42 +47,49 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._opened: dict[str, DataFrame] = {}
 
-    @cached_property
+    @property
     def planes(self) -> DataFrame:
         return self.read("rooftop_planes")
 
-    @cached_property
+    @property
     def sites(self) -> DataFrame:
         return self.read("sites")
 
-    @cached_property
+    @property
     def matrix(self) -> DataFrame:
         return self.read("ghi_matrix")
 
-    @cached_property
+    @property
     def readings(self) -> DataFrame:
         return self.read("readings")
 
-    @cached_property
+    @property
     def files(self) -> DataFrame:
         return self.read("irradiance_files")
 
-    @cached_property
+    @property
     def zip_points(self) -> DataFrame:
         return self.read("zip_points")
 
-    @cached_property
+    @property
     def zip_directory(self) -> DataFrame:
         return self.read("zip_directory")
 
     def read(self, table: str) -> DataFrame:
-        return read_parquet(self.spark, TABLE_SCHEMAS[table], self._path(table))
+        if table not in self._opened:
+            self._opened[table] = read_parquet(self.spark, TABLE_SCHEMAS[table], self._path(table))
+        return self._opened[table]
 
-    def stream(self, table: str) -> DataFrame:
+    def read_all(self, *tables: str) -> list[DataFrame]:
+        """Several tables, with their files listed and checked at the same time."""
+        return side_by_side(self.spark, *(partial(self.read, table) for table in tables))
+
+    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream, after checking that the files already there have its columns."""
         self.read(table)
-        return stream_parquet(self.spark, TABLE_SCHEMAS[table], self._path(table))
+        return stream_parquet(self.spark, TABLE_SCHEMAS[table], self._path(table), files_per_batch)
 
     def _path(self, table: str) -> str:
         return filesystem.join(self.data_dir, f"{table}.parquet")

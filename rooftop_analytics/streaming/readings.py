@@ -61,7 +61,7 @@ class _RevisableSums(StreamJob):
             self.table.merge(
                 self._added_up(differences), self._group, lambda a, b: self._added_up(a.union(b)), batch_id
             )
-        self.ledger.append(revisions.select(*self._sample, "new.*").hint("rebalance", "year"), batch_id)
+        self.ledger.append(revisions.select(*self._sample, "new.*"), batch_id)
         self.ledger.compact(MAX_FOLDERS_PER_PARTITION)
 
     def _added_up(self, totals: DataFrame) -> DataFrame:

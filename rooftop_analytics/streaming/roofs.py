@@ -70,7 +70,7 @@ class PlaneEstimates(StreamJob):
         )
         seen = self.table.read(arrived.metrics["years"])
         seen = seen.where(F.col("delivered_micros").between(*arrived.metrics["span"]))
-        self.table.append(arrived.frame.join(seen, "digest", "left_anti").hint("rebalance", "year"), batch_id)
+        self.table.append(arrived.frame.join(seen, "digest", "left_anti"), batch_id)
         self.table.compact(MAX_FOLDERS_PER_PARTITION)
 
     def read(self) -> DataFrame:

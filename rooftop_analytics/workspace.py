@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,11 @@ BROADCAST_BYTES_SETTING = "spark.rooftop.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
 
@@ -25,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and context.master.split("[")[0] != "local":
+        if not (configured or is_local(spark)):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rooftop-analytics-"))
     return context.getCheckpointDir()
@@ -50,9 +58,13 @@ class Measured:
         limit = self.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return self.size_bytes <= int(limit)
 
+    @property
+    def join_hint(self) -> str:
+        """How to join this table or a part of it: by broadcast if its size allows, else by shuffle."""
+        return "broadcast" if self.fits_broadcast else "merge"
+
     def for_join(self) -> DataFrame:
-        """The table, hinted for a broadcast if its measured size allows one and for a shuffle if not."""
-        return self.frame.hint("broadcast" if self.fits_broadcast else "merge")
+        return self.frame.hint(self.join_hint)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -77,6 +89,13 @@ def measure(frame: DataFrame, **metrics: Column) -> Measured:
     return Measured(saved, figures.pop("_rows"), figures.pop("_bytes"), figures)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that none waits for another's last task."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]
+
+
 def _bytes(value: str, data_type: T.DataType) -> str:
     """SQL for roughly how many bytes a value takes up in a row."""
     if isinstance(data_type, (T.StringType, T.BinaryType)):
