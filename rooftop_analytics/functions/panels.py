@@ -60,7 +60,7 @@ def _lay_out(polygons: pa.Array, panel: Panel) -> pa.Array:
     n = len(polygons)
     rings = polygons.flatten()
     ring = np.asarray(pc.list_parent_indices(rings))
-    roof = np.asarray(pc.list_parent_indices(polygons))[ring]
+    roof = np.repeat(np.arange(n), pc.list_value_length(polygons).fill_null(0))[ring]
     x, y = (np.asarray(coordinate) for coordinate in rings.flatten().flatten())
 
     # Vertices become complex numbers: metres east and north of the roof's first vertex.

@@ -47,7 +47,7 @@ def learn_zones(profiles: DataFrame, model_dir: str, n_zones: int = 6, seed: int
             .sortWithinPartitions("profile")
             .withColumn("features", array_to_vector("profile"))
         )
-        fitted = KMeans(k=n_zones, seed=seed, weightCol="n_sites", maxIter=100, tol=1.0).fit(distinct)
+        fitted = KMeans(k=n_zones, seed=seed, weightCol="n_sites", maxIter=100, tol=1.0, solver="row").fit(distinct)
         centres = sorted(([repeatable(value) for value in centre] for centre in fitted.clusterCenters()), key=sum)
     filesystem.Folder(profiles.sparkSession, model_dir).create_text(_CENTRES_FILE, json.dumps(centres))
     return with_zone(saved.frame, model_dir)
