@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rooftop_analytics.functions.geohash import DEFAULT_PRECISION
 from rooftop_analytics.functions.places import padded_zip
 from rooftop_analytics.operators import geocoding, irradiance, potential
+from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.workspace import checkpoint
 
 
@@ -97,3 +98,25 @@ def precision_sweep(
             F.sum("solar_power").alias("solar_power"),
         )
     )
+
+
+def cell_mean_error(annual: DataFrame, precisions: Sequence[int] = (2, 3, 4, 5, 6)) -> DataFrame:
+    """Per precision, how far in Wh/m2 a site's total lies from the mean of the others in its cell.
+
+    That is the error to expect for a roof, which has no site of its own. A site that is alone in its
+    cell cannot be tested.
+    """
+    finest = geocoding.points_to_cells(irradiance.located_totals(annual), max(precisions))
+    totals = geocoding.at_precisions(checkpoint(finest.select("geohash", "year", "ghi")), precisions)
+    cells = totals.groupBy("geohash", "year").agg(F.count("*").alias("n"), F.sum("ghi").alias("ghi_sum"))
+    return (
+        lookup_join(totals, cells.where("n > 1"), ["geohash", "year"])
+        .withColumn("error", F.expr("(ghi_sum - ghi) / (n - 1) - ghi"))
+        .groupBy("cell_precision")
+        .agg(
+            F.count("*").alias("n_totals"),
+            F.count("error").alias("n_tested"),
+            F.expr("avg(abs(error)) AS mean_error"),
+            F.expr("sqrt(avg(error * error)) AS rms_error"),
+        )
+    )

@@ -81,25 +81,22 @@ def with_nearest_zip(
 
 
 def repair_zips(planes: DataFrame, zip_points: DataFrame, within_km: float = SEARCH_RADIUS_KM) -> DataFrame:
-    """Per plane, a ``repaired_zip`` and the ``outcome``: ``kept``, ``replaced`` or ``unresolved``.
+    """Swap each plane's outline for a ``repaired_zip`` and its ``outcome``.
 
-    A ZIP is kept if the gazetteer knows it and the outline does not lie too far from it. Otherwise
-    the ZIP nearest to the outline takes its place. Only those planes enter the search.
+    A ZIP is ``kept`` if the gazetteer knows it and the outline does not lie too far from it. Otherwise
+    it is ``replaced`` by the ZIP nearest to the outline, or is ``unresolved``. Only those planes enter
+    the search.
     """
+    columns = planes.drop(outlines.OUTLINE).columns
     is_near = distance_km("latitude", "longitude", "zip_latitude", "zip_longitude") <= within_km
     is_kept = F.col("zip_latitude").isNotNull() & (~is_valid_point() | is_near)
-    judged = checkpoint(
-        zips_to_cells(outlines.with_centroids(planes), zip_points, prefix="zip_").select(
-            "gid", "zip", "latitude", "longitude", is_kept.alias("kept")
-        )
-    )
-    kept = judged.where("kept").select(
-        "gid", "zip", padded_zip().alias("repaired_zip"), F.lit("kept").alias("outcome")
-    )
+    located = zips_to_cells(outlines.with_centroids(planes), zip_points, prefix="zip_")
+    judged = checkpoint(located.select(*columns, "latitude", "longitude", is_kept.alias("kept")))
+    kept = judged.where("kept").select(*columns, padded_zip(), F.lit("kept"))
     searched = with_nearest_zip(judged.where("NOT kept"), zip_points, within_km, "repaired_zip").selectExpr(
-        "gid", "zip", "repaired_zip", "nvl2(repaired_zip, 'replaced', 'unresolved') AS outcome"
+        *columns, "repaired_zip", "nvl2(repaired_zip, 'replaced', 'unresolved') AS outcome"
     )
-    return kept.unionByName(searched)
+    return searched.union(kept)
 
 
 def merge_gazetteers(

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from rooftop_analytics import schemas
 from rooftop_analytics.functions.sphere import position_km
@@ -113,11 +114,14 @@ def _tile_loads(
 def _search_tasks(
     points: DataFrame, targets: DataFrame, keys: list[str], details: list[str], within_km: float, k: int
 ) -> DataFrame:
+    detail_types = {name: targets.schema[name].dataType for name in details}
+    neighbour = schemas.schema_of(distance_km=T.DoubleType(), **detail_types)
+    schema = schemas.extended(points.schema, nearest=T.ArrayType(neighbour))
+
     def search(tile_points: pa.Table, tile_targets: pa.Table) -> pa.Table:
-        return tile_points.append_column("nearest", nearest_lists(tile_points, tile_targets, details, within_km, k))
+        lists = nearest_lists(tile_points, tile_targets, details, within_km, k)
+        return tile_points.append_column("nearest", lists).cast(to_arrow_schema(schema))
 
-    neighbour = schemas.schema_of(distance_km=T.DoubleType(), **{n: targets.schema[n].dataType for n in details})
-    schema = schemas.extended(points.schema, nearest=T.ArrayType(neighbour))
     # New column identities, since a cogroup takes two sides drawn from one table for ambiguous.
     targets = targets.toDF(*targets.columns)
     return points.groupBy(*keys).cogroup(targets.groupBy(*keys)).applyInArrow(search, schema)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftop_analytics.functions.columns import is_finite
 from rooftop_analytics.functions.energy import developable_area
 from rooftop_analytics.functions.geohash import GeohashGrid
-from rooftop_analytics.functions.columns import is_finite
 from rooftop_analytics.functions.places import padded_zip, survey_area
 from rooftop_analytics.functions.sphere import is_valid_point
 from rooftop_analytics.operators import deliveries, geocoding, hulls, outlines
@@ -13,7 +13,7 @@ from rooftop_analytics.operators.components import with_component
 from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.operators.nearest import with_closest
 from rooftop_analytics.operators.spatial_joins import points_in_boxes, spread
-from rooftop_analytics.workspace import checkpoint, measure
+from rooftop_analytics.workspace import Measured, checkpoint, measure
 
 # A year and a cell of up to this precision fit into one 64-bit node number.
 _MAX_REGION_PRECISION = 6
@@ -78,17 +78,50 @@ def resurvey_matches(planes: DataFrame, within_m: float = 3.0) -> DataFrame:
 
     ``prev_gid`` is null if no centroid lay within ``within_m``, which marks a new roof.
     """
-    centroids = checkpoint(
-        outlines.with_centroids(deliveries.current_planes(planes)).select(
-            "gid", "folder", "latitude", "longitude"
-        )
+    centroids = _current_centroids(planes)
+    return _match_surveys(centroids, _repeat_surveys(centroids), within_m)
+
+
+def roof_turnover(planes: DataFrame, within_m: float = 3.0) -> DataFrame:
+    """Per repeat survey, how many of its planes are known or new, and how many earlier ones are lost.
+
+    Only planes with a valid centroid can be matched, so only those are counted.
+    """
+    centroids = _current_centroids(planes)
+    surveys = _repeat_surveys(centroids)
+    matched = (
+        _match_surveys(centroids, surveys, within_m)
+        .groupBy("folder")
+        .agg(F.count("prev_gid").alias("n_known"), F.count_distinct("prev_gid").alias("n_found_again"))
     )
-    previous = F.lag("folder").over(Window.partitionBy(survey_area()).orderBy("folder"))
-    successions = measure(centroids.select("folder").distinct().withColumn("prev_folder", previous).dropna())
-    later = lookup_join(centroids.where(is_valid_point()), successions, ["folder"], "inner")
-    earlier = lookup_join(
-        centroids.withColumnRenamed("folder", "prev_folder"), successions, ["prev_folder"], "left_semi"
+    counts = surveys.frame.join(matched, "folder", "left").fillna(0)
+    return counts.selectExpr(
+        "folder",
+        "prev_folder",
+        "n_planes",
+        "n_known",
+        "n_planes - n_known AS n_new",
+        "n_earlier - n_found_again AS n_lost",
     )
+
+
+def _current_centroids(planes: DataFrame) -> DataFrame:
+    located = outlines.with_centroids(deliveries.current_planes(planes))
+    return checkpoint(located.select("gid", "folder", "latitude", "longitude"))
+
+
+def _repeat_surveys(centroids: DataFrame) -> Measured:
+    history = Window.partitionBy(survey_area()).orderBy("folder")
+    earlier = {"prev_folder": F.lag("folder").over(history), "n_earlier": F.lag("n_planes").over(history)}
+    surveys = centroids.groupBy("folder").agg(F.count_if(is_valid_point()).alias("n_planes"))
+    return measure(surveys.withColumns(earlier).dropna())
+
+
+def _match_surveys(centroids: DataFrame, surveys: Measured, within_m: float) -> DataFrame:
+    later = lookup_join(centroids.where(is_valid_point()), surveys, ["folder"], "inner")
+    later = later.select(*centroids.columns, "prev_folder")
+    earlier = centroids.withColumnRenamed("folder", "prev_folder")
+    earlier = lookup_join(earlier, surveys, ["prev_folder"], "left_semi")
     return with_closest(later, earlier, "gid", within_m / 1000, by=["prev_folder"]).selectExpr(
         "gid", "folder", "prev_folder", "closest.gid AS prev_gid", "closest.distance_km * 1000 AS distance_m"
     )

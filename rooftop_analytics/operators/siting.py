@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rooftop_analytics.functions.columns import is_positive_finite, largest_first
 from rooftop_analytics.operators import geocoding
+from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.operators.spatial_joins import points_within
 from rooftop_analytics.workspace import checkpoint, measure
 
@@ -51,7 +52,7 @@ def catchment_market(
         .groupBy(*_POINT)
         .agg(*(F.sum(f"other.{name}").alias(name) for name in figures))
     )
-    return zips.join(reached, _POINT, "left").select("zip", *(F.zeroifnull(n).alias(n) for n in figures))
+    return lookup_join(zips, reached, _POINT).select("zip", *(F.zeroifnull(n).alias(n) for n in figures))
 
 
 def place_depots(

@@ -6,6 +6,7 @@ from rooftop_analytics.functions import energy
 from rooftop_analytics.functions.geohash import DEFAULT_PRECISION
 from rooftop_analytics.operators import (
     buildings,
+    cleaning,
     diagnostics,
     geocoding,
     irradiance,
@@ -46,11 +47,16 @@ def neighbour_fill_potential(spark: SparkSession, data_dir: str, steps: int = 5)
     return local_irradiance.neighbour_fill_potential(*Inputs(spark, data_dir).roofs_and_sun(), steps=steps)
 
 
+def repaired_zip_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-ZIP estimate with repeats, bad ZIPs, misspellings, bad samples and empty cells repaired."""
+    inputs = Inputs(spark, data_dir)
+    return cleaning.repaired_zip_potential(inputs.planes, inputs.zip_points, *inputs.sun())
+
+
 def monthly_zip_potential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ZIP's yearly energy split into calendar months."""
     inputs = Inputs(spark, data_dir)
-    roofs = inputs.planes, inputs.zip_points
-    return weather.monthly_zip_potential(*roofs, *inputs.sun())
+    return weather.monthly_zip_potential(inputs.planes, inputs.zip_points, *inputs.sun())
 
 
 def weather_year_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftop_analytics.functions.geohash import DEFAULT_PRECISION
-from rooftop_analytics.operators import geocoding, outlines
+from rooftop_analytics.operators import cleaning, geocoding, outlines
 from rooftop_analytics.operators.geocoding import SEARCH_RADIUS_KM
 from rooftop_analytics.queries.inputs import Inputs
 from rooftop_analytics.sinks.parquet import write_dataset
@@ -44,7 +44,13 @@ def nearest_zip(spark: SparkSession, data_dir: str, within_km: float = SEARCH_RA
 def plane_zip_repair(spark: SparkSession, data_dir: str, within_km: float = SEARCH_RADIUS_KM) -> DataFrame:
     """A usable ZIP for roofs whose own is missing, unknown or far away, so that they can be estimated."""
     inputs = Inputs(spark, data_dir)
-    return geocoding.repair_zips(inputs.planes, inputs.zip_points, within_km)
+    planes = inputs.planes.select("gid", "zip", outlines.OUTLINE)
+    return geocoding.repair_zips(planes, inputs.zip_points, within_km)
+
+
+def place_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of each city that the reports count as separate markets, and the usual one."""
+    return cleaning.place_spellings(Inputs(spark, data_dir).planes)
 
 
 def gazetteer_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -27,6 +27,11 @@ def resurvey_matches(spark: SparkSession, data_dir: str, within_m: float = 3.0)
     return roof_topology.resurvey_matches(Inputs(spark, data_dir).planes, within_m)
 
 
+def roof_turnover(spark: SparkSession, data_dir: str, within_m: float = 3.0) -> DataFrame:
+    """How many roof planes each repeat survey found again, found for the first time, or no longer found."""
+    return roof_topology.roof_turnover(Inputs(spark, data_dir).planes, within_m)
+
+
 def survey_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ground that each survey covered, and the ZIPs within it that have no roofs on file."""
     inputs = Inputs(spark, data_dir)
@@ -39,6 +44,12 @@ def panel_layout(spark: SparkSession, data_dir: str, **panel: float) -> DataFram
     return panel_fitting.with_zip_panels(layouts.drop("runs"))
 
 
+def zip_panel_capacity(spark: SparkSession, data_dir: str, **panel: float) -> DataFrame:
+    """Installable panels and their peak power per year and ZIP."""
+    layouts = panel_fitting.plane_layouts(Inputs(spark, data_dir).planes, Panel(**panel))
+    return panel_fitting.zip_capacity(layouts)
+
+
 def approx_building_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many buildings have developable roofs, per state and year and in total."""
     return approximate.building_counts(Inputs(spark, data_dir).planes)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftop_analytics.functions.geohash import DEFAULT_PRECISION
-from rooftop_analytics.operators import irradiance, local_irradiance, series_quality
+from rooftop_analytics.operators import diagnostics, irradiance, local_irradiance, series_quality
 from rooftop_analytics.queries.inputs import Inputs
 from rooftop_analytics.sinks.parquet import write_dataset
 from rooftop_analytics.workspace import output_folder
@@ -43,6 +43,13 @@ def cell_ghi_trend(spark: SparkSession, data_dir: str, precision: int = DEFAULT_
     return irradiance.cell_trends(irradiance.cell_year_means(Inputs(spark, data_dir).annual(), precision))
 
 
+def cell_mean_error(
+    spark: SparkSession, data_dir: str, precisions: tuple[int, ...] = (2, 3, 4, 5, 6)
+) -> DataFrame:
+    """How well a cell's mean predicts a site left out of it, at each grid precision."""
+    return diagnostics.cell_mean_error(Inputs(spark, data_dir).annual(), precisions)
+
+
 def irradiance_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, impossible and stuck samples per site and year, all of which distort an annual total."""
     inputs = Inputs(spark, data_dir)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from rooftop_analytics.sources.tables import TABLE_SCHEMAS
@@ -20,6 +21,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def finite_or_null(table: pa.Table) -> pa.Table:
+    """A table as it comes back from a database that has no NaN or infinity."""
+    columns = [pc.if_else(pc.is_finite(c), c, None) if c.type == pa.float64() else c for c in table.columns]
+    return pa.table(columns, table.column_names)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert actual.column_names == expected.column_names

@@ -1,14 +1,17 @@
 """What the batch jobs store and report, and how they get over being repeated or stopped."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from rooftop_analytics import schemas
 from rooftop_analytics.plans import ingest, publish, quarantine, refresh
 from rooftop_analytics.plans.roof_store import GIDS_PER_BUCKET, IncrementalZipEstimates, PlaneStore
-from rooftop_analytics.queries import jobs, plain_sql, sunshine
+from rooftop_analytics.queries import plain_sql, sunshine
 from rooftop_analytics.queries.inputs import Inputs
 from rooftop_analytics.sinks.database import Database
+from rooftop_analytics.sinks.parquet import write_survey_folders, write_years
 from tests.builders import frame, header, instant, plane, reading, write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.stops import stopped_at_commit
@@ -41,15 +44,23 @@ def test_two_headers_for_a_year_do_not_double_its_rows(spark, tmp_path):
     assert [row.ghi for row in sunshine.site_annual_ghi(spark, data_dir).collect()] == [2.0]
 
 
-def test_publish_appends_or_overwrites_and_reports_empty_years(spark, inputs, tmp_path):
+def test_publish_goes_by_folder_and_appends_or_overwrites(spark, tmp_path):
+    planes = [plane(1), plane(2, folder="alder_qa_07"), plane(3, folder="alder_qa_09", year=2009)]
+    write_survey_folders(frame(spark, schemas.ROOFTOP_PLANES, planes), tmp_path / "surveys")
+    annual = frame(spark, schemas.ANNUAL_IRRADIANCE, [(39.75, -105.0, 1e9, year) for year in (2005, 2007)])
+    write_years(annual, tmp_path / "sun", [2005, 2007])
+    folders = tmp_path / "surveys", tmp_path / "sun"
+    zip_points = frame(spark, schemas.ZIP_POINTS, [("80202", 39.75, -105.0)])
     database = Database.in_process(spark)
-    n_rows = jobs.estimate_and_publish(spark, inputs.data_dir, tmp_path, database=database).count()
-    arguments = tmp_path / "surveys", tmp_path / "irradiance", inputs.zip_points, 2006, 2008, database
-    report = publish.publish_years(*arguments)
-    assert report.years_without_planes == [2006, 2008]
-    assert database.read(spark, "solar_power").count() == n_rows + report.n_rows
-    publish.publish_years(*arguments, mode="overwrite")
-    assert database.read(spark, "solar_power").count() == report.n_rows > 0
+
+    def published_after(mode: str) -> Counter:
+        report = publish.publish_years(*folders, zip_points, 2005, 2008, database, mode=mode)
+        assert report == publish.PublishReport(n_rows=2, years_without_planes=[2006, 2008])
+        return Counter((row.year, row.solar_power) for row in database.read(spark, "solar_power").collect())
+
+    assert published_after("append") == {(2005, 90): 1, (2005, None): 1}
+    assert published_after("append") == {(2005, 90): 2, (2005, None): 2}
+    assert published_after("overwrite") == {(2005, 90): 1, (2005, None): 1}
 
 
 def run_refresh(inputs: Inputs, root, first_year: int, last_year: int, planes=None) -> refresh.RefreshReport:

@@ -90,8 +90,9 @@ def test_every_panel_lies_on_its_roof_and_clear_of_the_others(spark, sample_dir,
         rings = [[complex(*map(float, vertex.split())) for vertex in ring.split(",")] for ring in rings]
         origin, turn = rings[0][0], cmath.rect(METRES_PER_DEGREE, -math.radians(layout.row_angle))
         starts = [complex(run.longitude, run.latitude) for run in layout.runs]
+        shrink = math.cos(math.radians(origin.imag))
         starts, *rings = (
-            [complex((at - origin).real * math.cos(math.radians(origin.imag)), (at - origin).imag) * turn for at in path]
+            [complex((at - origin).real * shrink, (at - origin).imag) * turn for at in path]
             for path in (starts, *rings)
         )
         edges = [edge for ring in rings for edge in itertools.pairwise(ring)]
@@ -117,6 +118,8 @@ def test_every_current_plane_counts_once_towards_its_zip(spark, request, tables)
     for row in rows:
         totals[row.year, row.zip] += row.n_panels or 0
     assert all((row.zip_panels or 0) == totals[row.year, row.zip] for row in rows)
+    capacities = roofs.zip_panel_capacity(spark, data_dir).collect()
+    assert {(row.year, row.zip): row.n_panels or 0 for row in capacities} == dict(totals)
 
 
 def test_panels_cover_most_of_the_roofs(spark, sample_dir):

@@ -51,5 +51,10 @@ def test_a_slice_of_stored_estimates_prunes_partitions(spark, sample_dir, plan_o
 
 
 @pytest.mark.parametrize("name", ["nearest_zip", "zip_bounds_ghi", "catchment_market", "survey_extents"])
-def test_spatial_joins_compare_no_two_tables_in_full(plan_of, name):
-    assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan_of(name))
+def test_no_step_of_a_spatial_join_compares_two_tables_in_full(spark, plan_of, monkeypatch, name):
+    frames = type(spark.range(1))
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda step: step.explain() or checkpoint(step))
+    plans = plan_of(name)
+    assert plans.count("Physical Plan") > 1
+    assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plans)

@@ -1,16 +1,13 @@
 """Every query against the SQL that restates it, and on tables with nothing in them."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from rooftop_analytics.functions.columns import is_finite
 from rooftop_analytics.queries import plain_sql
 from rooftop_analytics.queries.catalog import QUERIES
 from tests.builders import write_tables
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, finite_or_null, run_sql
 
 STATED = sorted(set(QUERIES).intersection(plain_sql.names()))
-THROUGH_A_DATABASE = ["estimate_and_publish", "jdbc_sink"]
 WITH_SKEWED_JOINS = [
     "contiguous_roofs",
     "market_concentration",
@@ -33,16 +30,14 @@ def test_sample_tables(spark, sample_dir, name):
     assert_matches_sql(spark, name, sample_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name not in THROUGH_A_DATABASE])
+@pytest.mark.parametrize("name", [name for name in STATED if name != "jdbc_sink"])
 def test_awkward_tables(spark, awkward_dir, name):
     assert_matches_sql(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", THROUGH_A_DATABASE)
-def test_awkward_tables_through_a_database_without_nan(spark, awkward_dir, name):
-    expected = spark.createDataFrame(run_sql(plain_sql.statement(name), awkward_dir))
-    storable = {c: F.when(is_finite(c), F.col(c)) for c, data_type in expected.dtypes if data_type == "double"}
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected.withColumns(storable))
+def test_awkward_tables_through_a_database_without_nan(spark, awkward_dir):
+    expected = run_sql(plain_sql.statement("jdbc_sink"), awkward_dir)
+    assert_same_rows(QUERIES["jdbc_sink"](spark, awkward_dir), finite_or_null(expected))
 
 
 @pytest.mark.parametrize("name", WITH_SKEWED_JOINS)

@@ -48,7 +48,8 @@ def test_a_small_town_gets_one_territory_per_zip(spark):
 
 def test_sample_cities_are_balanced_and_compact(spark, sample_dir):
     rows = markets.balanced_territories(spark, sample_dir).collect()
-    placeable = markets.latest_survey_market(spark, sample_dir).where("geohash IS NOT NULL AND tot_developable_area > 0")
+    market = markets.latest_survey_market(spark, sample_dir)
+    placeable = market.where("geohash IS NOT NULL AND tot_developable_area > 0")
     assert sorted(row.zip for row in rows) == sorted(row.zip for row in placeable.collect())
     cities = defaultdict(list)
     for row in rows:
