@@ -1,3 +1,10 @@
 """Rooftop solar energy estimates and market reports on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the few functions they need with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

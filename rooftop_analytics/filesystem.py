@@ -32,8 +32,9 @@ class Folder:
     def below(self, name: str) -> "Folder":
         return Folder(self._spark, join(self.path, name))
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._child())
+    def exists(self, *names: str) -> bool:
+        """Whether the folder itself exists or, given names, the entry that they lead to."""
+        return self._fs.exists(self._child(*names))
 
     def is_file(self) -> bool:
         """Whether the path turns out to name a single file."""

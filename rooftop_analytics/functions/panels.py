@@ -1,21 +1,16 @@
 """Fitting rows of rectangular panels into polygons, an Arrow batch at a time."""
 
 import itertools
-import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rooftop_analytics.functions.sphere import METRES_PER_DEGREE
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # An outline that reaches further than this from its first vertex is a data error, not a roof.
 MAX_ROOF_METRES = 5000.0
 

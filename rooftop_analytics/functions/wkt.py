@@ -8,18 +8,15 @@ one, with finite numbers, lines of two or more vertices and closed rings of four
 text gives null, never an error.
 """
 
-import sys
+import itertools
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _list_of(item: str, at_least: int = 1) -> str:
     return rf"\s*\({item}(?:,{item}){{{at_least - 1},}}\)\s*"
@@ -40,6 +37,7 @@ _BODIES = {
 }
 _WELL_FORMED = r"\A\s*(?:" + "|".join(keyword + body for keyword, body in _BODIES.items()) + r")\z"
 
+_BYTES_PER_PORTION = 2**20
 _MEASURES = "kind string, latitude double, longitude double, south double, west double, area double"
 
 
@@ -49,12 +47,23 @@ def measures(outline: Column | str) -> Column:
     ``kind`` is the upper-case keyword, ``latitude`` and ``longitude`` the planar centroid, ``south``
     and ``west`` the least y and x, and ``area`` the planar area in square degrees, 0 unless a polygon.
     """
-    return F.arrow_udf(_measure_outlines, _MEASURES)(outline)
+    return F.arrow_udf(_in_portions(_measure_outlines), _MEASURES)(outline)
 
 
 def rings(outline: Column | str) -> Column:
     """The closed rings of a readable polygon or multipolygon, holes included; otherwise null."""
-    return F.arrow_udf(_outline_rings, "array<array<struct<x: double, y: double>>>")(outline)
+    return F.arrow_udf(_in_portions(_outline_rings), "array<array<struct<x: double, y: double>>>")(outline)
+
+
+def _in_portions(kernel: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """A kernel needs many times its text in memory, so it gets a batch of long outlines bit by bit."""
+
+    def read_outlines(texts: pa.Array) -> pa.Array:
+        portion = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _BYTES_PER_PORTION
+        cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1), len(texts)]
+        return pa.concat_arrays([kernel(texts[start:stop]) for start, stop in itertools.pairwise(cuts)])
+
+    return read_outlines
 
 
 class _Shapes:

@@ -8,21 +8,16 @@ are contracted by random priority, so the number of passes is logarithmic even o
 
 import itertools
 import math
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.workspace import checkpoint, measure
 
-# Tasks carry the code they need with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 EDGES_PER_TASK = 1_000_000
 
 

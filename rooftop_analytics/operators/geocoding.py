@@ -91,9 +91,9 @@ def repair_zips(planes: DataFrame, zip_points: DataFrame, within_km: float = SEA
     is_near = distance_km("latitude", "longitude", "zip_latitude", "zip_longitude") <= within_km
     is_kept = F.col("zip_latitude").isNotNull() & (~is_valid_point() | is_near)
     located = zips_to_cells(outlines.with_centroids(planes), zip_points, prefix="zip_")
-    judged = checkpoint(located.select(*columns, "latitude", "longitude", is_kept.alias("kept")))
-    kept = judged.where("kept").select(*columns, padded_zip(), F.lit("kept"))
-    searched = with_nearest_zip(judged.where("NOT kept"), zip_points, within_km, "repaired_zip").selectExpr(
+    checked = checkpoint(located.select(*columns, "latitude", "longitude", is_kept.alias("kept")))
+    kept = checked.where("kept").select(*columns, padded_zip(), F.lit("kept"))
+    searched = with_nearest_zip(checked.where("NOT kept"), zip_points, within_km, "repaired_zip").selectExpr(
         *columns, "repaired_zip", "nvl2(repaired_zip, 'replaced', 'unresolved') AS outcome"
     )
     return searched.union(kept)

@@ -1,17 +1,12 @@
 """Planar convex hulls of groups of points of any size."""
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Tasks carry the code they need with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _BUFFER_ROWS = 1_000_000
 _MERGE_FAN_OUT = 64
 

@@ -43,14 +43,11 @@ def lookup_join(
     if lookup.fits_broadcast:
         return join_on(facts, lookup.for_join(), keys, how, null_safe)
 
-    # Salts come from row numbers, which are the same in a retried task only on checkpointed rows.
-    saved = measure(facts)
-    share = max(saved.rows / _SHARES, _MIN_SHARE_ROWS)
-    fan_outs = saved.frame.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_fan_out"))
-    hot_keys = F.broadcast(fan_outs.where("_fan_out > 1"))
+    hot_keys = F.broadcast(_hot_keys(facts, keys))
     fan_out = F.coalesce("_fan_out", F.lit(1))
-    dealt = join_on(saved.frame, hot_keys, keys, "left", null_safe=True).withColumn(
-        "_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), fan_out)
+    # Unlike a random salt this is the same in a retried task, and unlike a hash it parts identical rows.
+    dealt = join_on(facts, hot_keys, keys, "left", null_safe=True).withColumn(
+        "_salt", F.pmod(F.spark_partition_id(), fan_out)
     )
     copied = join_on(lookup.frame, hot_keys, keys, "left", null_safe=True).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), fan_out - 1))
@@ -59,3 +56,11 @@ def lookup_join(
         dealt.drop("_fan_out"), copied.drop("_fan_out").hint("merge"), [*keys, "_salt"], how, null_safe
     )
     return joined.drop("_salt")
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hot keys with the number of tasks, ``_fan_out``, that each needs. Only the keys are read."""
+    counts = facts.groupBy(*keys).agg(F.count("*").alias("_n"))
+    common = measure(counts.where(F.col("_n") > _MIN_SHARE_ROWS), n_rows=F.sum("_n"))
+    share = max((common.metrics["n_rows"] or 0) / _SHARES, _MIN_SHARE_ROWS)
+    return common.frame.select(*keys, F.ceil(F.col("_n") / share).alias("_fan_out")).where("_fan_out > 1")

@@ -1,16 +1,10 @@
 """The nearest-neighbour search that a task runs on one tile of bounded size; see ``operators.nearest``."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
 from rooftop_analytics.functions.sphere import EARTH_RADIUS_KM
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Far more than the rounding error of a distance, so that rounding never drops a winner or a tie.
 SLACK_KM = 1e-9
 

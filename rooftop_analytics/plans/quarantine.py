@@ -9,7 +9,7 @@ from rooftop_analytics.filesystem import join
 from rooftop_analytics.functions.places import FIRST_YEAR, LAST_YEAR
 from rooftop_analytics.operators import deliveries, feed
 from rooftop_analytics.sinks.parquet import write_dataset
-from rooftop_analytics.workspace import checkpoint, side_by_side
+from rooftop_analytics.workspace import side_by_side
 
 
 @dataclass(frozen=True)
@@ -32,30 +32,34 @@ def validate_planes(
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
 ) -> ValidatedPlanes:
-    """Write ``accepted`` planes by year, the ``quarantine`` and the ``counts`` of both per folder."""
-    judged = checkpoint(deliveries.with_faults(planes, zip_points, first_year, last_year))
-    is_accepted = F.col("reasons") == ""
-    counts = judged.groupBy("folder").agg(
-        F.count_if(is_accepted).alias("n_accepted"), F.count_if(~is_accepted).alias("n_quarantined")
-    )
-    stored = side_by_side(
+    """Write ``accepted`` planes by year, the ``quarantine`` and the ``counts`` of both per folder.
+
+    Each of the two outputs checks the planes for itself, which costs no more than saving them in between.
+    """
+    checked = deliveries.with_faults(planes, zip_points, first_year, last_year)
+    is_sound = F.col("reasons") == ""
+    accepted, quarantined = side_by_side(
         planes.sparkSession,
-        lambda: write_dataset(judged.where(is_accepted).drop("reasons"), join(output_dir, "accepted"), "year"),
-        lambda: write_dataset(judged.where(~is_accepted), join(output_dir, "quarantine")),
-        lambda: write_dataset(counts, join(output_dir, "counts")),
+        lambda: write_dataset(checked.where(is_sound).drop("reasons"), join(output_dir, "accepted"), "year"),
+        lambda: write_dataset(checked.where(~is_sound), join(output_dir, "quarantine")),
+    )
+    counts = (
+        accepted.unionByName(quarantined, allowMissingColumns=True)
+        .groupBy("folder")
+        .agg(F.count_if(F.isnull("reasons")).alias("n_accepted"), F.count("reasons").alias("n_quarantined"))
     )
-    return ValidatedPlanes(*stored)
+    return ValidatedPlanes(accepted, quarantined, write_dataset(counts, join(output_dir, "counts")))
 
 
 def merge_feed(
     readings: DataFrame, matrix: DataFrame, sites: DataFrame, files: DataFrame, output_dir: str
 ) -> MergedFeed:
     """Write the ``matrix`` with the feed merged in, by year, and the ``quarantine`` of rejected readings."""
-    judged = feed.with_rejection_reason(readings, sites, files)
-    merged = feed.merge_samples(matrix, judged.where("reason IS NULL"), files)
+    checked = feed.with_rejection_reason(readings, sites, files)
+    merged = feed.merge_samples(matrix, checked.where("reason IS NULL"), files)
     stored = side_by_side(
         readings.sparkSession,
         lambda: write_dataset(merged, join(output_dir, "matrix"), "year"),
-        lambda: write_dataset(judged.where("reason IS NOT NULL"), join(output_dir, "quarantine")),
+        lambda: write_dataset(checked.where("reason IS NOT NULL"), join(output_dir, "quarantine")),
     )
     return MergedFeed(*stored)

@@ -42,6 +42,8 @@ class IncrementalZipEstimates:
     An update commits twice: first the planes, with the last delivery time they include, and then the
     estimates, with the version of the planes they reflect. After a stop anywhere, the next update
     makes up whatever is missing.
+
+    Only deliveries cause updates. After a change of irradiance or gazetteer, start in a new folder.
     """
 
     def __init__(self, path: str, zip_points: DataFrame, annual: DataFrame, precision: int = DEFAULT_PRECISION):
@@ -74,6 +76,8 @@ class IncrementalZipEstimates:
     def _merge_estimates(self) -> None:
         group = potential.ZIP_GROUP
         progress = {"planes_version": self.planes.table.version, "delivered": self.planes.table.progress}
+        if progress == self.estimates.progress:
+            return
         touched = measure(self._changed_planes().select(*group).distinct(), years=F.collect_set("year"))
         in_years = F.col("year").isin(touched.metrics["years"]) | F.col("year").isNull()
         members = lookup_join(self.planes.read().where(in_years), touched, group, "left_semi", null_safe=True)

@@ -1,12 +1,12 @@
 -- uses: scaled_matrix, daily_samples
-WITH judged AS (
+WITH checked AS (
     SELECT site_id, year, step, CASE WHEN value BETWEEN 0 AND 10000 THEN {'step': step, 'ghi': value} END AS good
     FROM daily_samples
 ), flanked AS (
     SELECT *,
            last_value(good IGNORE NULLS) OVER (PARTITION BY site_id, year ORDER BY step) AS a,
            last_value(good IGNORE NULLS) OVER (PARTITION BY site_id, year ORDER BY step DESC) AS b
-    FROM judged
+    FROM checked
 ), repaired AS (
     SELECT site_id, year, good.ghi AS original,
            coalesce(a.ghi + (b.ghi - a.ghi) * (step - a.step) / nullif(b.step - a.step, 0), a.ghi, b.ghi) AS ghi

@@ -1,14 +1,12 @@
 """Exporting the irradiance tables as dense binary matrices, which ``sources.site_matrix`` reads."""
 
 import json
-import sys
 import uuid
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +15,6 @@ from rooftop_analytics.operators import irradiance
 from rooftop_analytics.operators.ranking import with_positions
 from rooftop_analytics.sources.site_matrix import HEADER, NULL_FLAG_SUFFIX, open_filesystem
 
-# Tasks carry the code they need with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SITES_PER_FILE = 4000
 
 
@@ -40,7 +35,7 @@ def write_site_matrices(
     headers = irradiance.usable_headers(files).where("n_steps > 0")
     headers = {row.year: row for row in matrix.select("year").distinct().join(headers, "year").collect()}
     folders = {y: filesystem.Folder(matrix.sparkSession, root).below(f"irradiance_{y:04d}") for y in headers}
-    if finished := [folder.path for folder in folders.values() if folder.names(HEADER)]:
+    if finished := [folder.path for folder in folders.values() if folder.exists(HEADER)]:
         raise FileExistsError(", ".join(finished))
     if not headers:
         return []

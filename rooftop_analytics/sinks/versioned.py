@@ -28,19 +28,32 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = filesystem.Folder(spark, path)
+        self._known = 0
 
     def last_number(self) -> int:
-        return max((int(name.removesuffix(".json")) for name in self._folder.names("*.json")), default=0)
+        """Found by probing ahead in growing strides, which stays quick however long the journal gets."""
+        stride = 1
+        while stride:
+            if self._folder.exists(self._name(self._known + stride)):
+                self._known += stride
+                stride *= 2
+            else:
+                stride //= 2
+        return self._known
 
     def entry(self, number: int | None = None) -> dict[str, Any]:
         """An entry, by default the last; empty before the first."""
         number = self.last_number() if number is None else number
-        return json.loads(self._folder.read_text(f"{number:010d}.json")) if number else {}
+        return json.loads(self._folder.read_text(self._name(number))) if number else {}
 
     def add(self, entry: dict[str, Any], after: int | None = None) -> None:
         """Add an entry. With ``after``, raise if another has been added since that number."""
         after = self.last_number() if after is None else after
-        self._folder.create_text(f"{after + 1:010d}.json", json.dumps(entry))
+        self._folder.create_text(self._name(after + 1), json.dumps(entry))
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"
 
 
 def id_bucket(id_column: str, ids_per_bucket: int, n_buckets: int = 4096) -> Column:

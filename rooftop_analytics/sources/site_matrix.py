@@ -15,7 +15,6 @@ In both, time is axis 0 and site is axis 1, and a site is identified only by its
 
 import json
 import re
-import sys
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,7 +22,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
@@ -31,9 +29,6 @@ from pyspark.sql.types import StructType
 
 from rooftop_analytics import filesystem
 
-# Tasks carry the code they need with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 HEADER = "header.json"
 NULL_FLAG_SUFFIX = "_is_null"
 SITES_PER_TASK = 1000

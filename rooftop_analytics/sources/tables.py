@@ -88,7 +88,9 @@ class Tables:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream, after checking that the files already there have its columns."""
-        self.read(table)
+        location = filesystem.Folder(self.spark, self._path(table))
+        if location.is_file() or location.names("[!_.]*"):
+            self.read(table)
         return stream_parquet(self.spark, TABLE_SCHEMAS[table], self._path(table), files_per_batch)
 
     def _path(self, table: str) -> str:

@@ -78,7 +78,6 @@ class PlaneEstimates(StreamJob):
 
 
 def _digest(rows: DataFrame) -> Column:
-    """A SHA-256 of all columns, with times to the microsecond and -0.0 the same as 0.0."""
-    exact = {"timestamp": F.unix_micros, "double": lambda name: F.col(name) + 0.0}
-    values = (exact.get(data_type, F.col)(name).alias(name) for name, data_type in rows.dtypes)
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    """A 128-bit hash of all columns. Spark's hash skips nulls, so where they are is hashed too."""
+    values = [*rows.columns, *(F.isnull(name) for name in rows.columns)]
+    return F.concat(*(F.unhex(F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0")) for seed in (1, 2)))

@@ -14,7 +14,8 @@ from tests.comparison import assert_same_rows
 @pytest.fixture
 def skewed(spark):
     """A third of the rows under one key and a third under null, and a lookup that lacks some keys."""
-    facts = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS key")
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS key"
+    facts = spark.range(0, 30_000, numPartitions=20).selectExpr("id", key)
     return facts, spark.range(400).selectExpr("nullif(id, 0) AS key", "id * 2 AS value")
 
 

@@ -1,5 +1,7 @@
 """Every query against the SQL that restates it, and on tables with nothing in them."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rooftop_analytics.queries import plain_sql
@@ -21,30 +23,50 @@ WITH_SKEWED_JOINS = [
 ]
 
 
-def assert_matches_sql(spark, name: str, data_dir: str) -> None:
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(plain_sql.statement(name), data_dir))
+@pytest.fixture(scope="class")
+def result_of(request, spark, data_dir):
+    """Runs the queries of a class's selected tests a few at a time, as each leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    results = {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+    yield lambda name: results.pop(name).result()
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(spark, name, sample_dir)
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(sample_dir):
+        return sample_dir
 
+    @pytest.mark.parametrize("name", STATED)
+    def test_result_matches_sql(self, result_of, data_dir, name):
+        assert_same_rows(result_of(name), run_sql(plain_sql.statement(name), data_dir))
 
-@pytest.mark.parametrize("name", [name for name in STATED if name != "jdbc_sink"])
-def test_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(spark, name, awkward_dir)
 
+class TestAwkwardTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(awkward_dir):
+        return awkward_dir
 
-def test_awkward_tables_through_a_database_without_nan(spark, awkward_dir):
-    expected = run_sql(plain_sql.statement("jdbc_sink"), awkward_dir)
-    assert_same_rows(QUERIES["jdbc_sink"](spark, awkward_dir), finite_or_null(expected))
+    @pytest.mark.parametrize("name", STATED)
+    def test_result_matches_sql(self, result_of, data_dir, name):
+        expected = run_sql(plain_sql.statement(name), data_dir)
+        assert_same_rows(result_of(name), finite_or_null(expected) if name == "jdbc_sink" else expected)
 
 
-@pytest.mark.parametrize("name", WITH_SKEWED_JOINS)
-def test_tables_too_large_to_broadcast(spark, awkward_dir, without_broadcasts, name):
-    assert_matches_sql(spark, name, awkward_dir)
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(tmp_path_factory):
+        return write_tables(tmp_path_factory.mktemp("empty"))
 
+    @pytest.mark.parametrize("name", sorted(QUERIES))
+    def test_result_is_empty(self, result_of, name):
+        assert result_of(name).num_rows == 0
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_empty_tables(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_tables(tmp_path)).collect() == []
+
+@pytest.mark.parametrize("name", WITH_SKEWED_JOINS)
+def test_tables_too_large_to_broadcast(spark, awkward_dir, without_broadcasts, name):
+    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(plain_sql.statement(name), awkward_dir))
