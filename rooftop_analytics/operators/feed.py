@@ -19,11 +19,8 @@ def with_rejection_reason(readings: DataFrame, sites: DataFrame, files: DataFram
             WHEN ghi_raw NOT BETWEEN -32768 AND 32767 THEN 'value_out_of_range'
         END
     """)
-    return (
-        lookup_join(readings, sites.select("site_id", F.lit(True).alias("is_known")), ["site_id"])
-        .join(irradiance.year_headers(files), "year", "left")
-        .select(*readings.columns, reason.alias("reason"))
-    )
+    sited = lookup_join(readings, sites.select("site_id", F.lit(True).alias("is_known")), ["site_id"])
+    return irradiance.with_year_length(sited, files).select(*readings.columns, reason.alias("reason"))
 
 
 def merge_samples(matrix: DataFrame, accepted: DataFrame, files: DataFrame) -> DataFrame:
@@ -33,13 +30,13 @@ def merge_samples(matrix: DataFrame, accepted: DataFrame, files: DataFrame) -> D
     A null reading erases its sample. While the edits fit a broadcast the matrix is not shuffled.
     """
     column = ["site_id", "year"]
-    edits = measure(
+    patches = (
         accepted.groupBy(*column, "step")
         .agg(F.expr("array(smallint(max(struct(received_at, ghi_raw)).ghi_raw)) AS values"))
         .groupBy(*column)
         .agg(F.expr("sort_array(collect_list(struct(step AS start, values))) AS patches"))
-        .join(irradiance.year_headers(files).select("year", "n_steps"), "year")
     )
+    edits = measure(irradiance.with_year_length(patches, files))
     stored = matrix.select(*column, "ghi_raw").join(edits.for_join(), column, "left")
     new = edits.frame.join(matrix.select(*column), column, "left_anti")
     whole_year = F.expr("""

@@ -17,13 +17,13 @@ _HAS_USABLE_FACTOR = "psm_scale_factor > 0 AND NOT isnan(psm_scale_factor)"
 
 
 def year_headers(files: DataFrame) -> DataFrame:
-    """``psm_scale_factor`` and ``n_steps`` per year, broadcast: there is one row per calendar year.
+    """``psm_scale_factor`` and ``n_steps`` per calendar year, so always few enough rows to broadcast.
 
     Should a year have several files, the last name among those with a usable factor counts.
     """
     preferred = f"max(struct({_HAS_USABLE_FACTOR}, file_name, psm_scale_factor, n_steps)) AS header"
     headers = files.where(f"year BETWEEN 0 AND {MAX_YEAR}").groupBy("year").agg(F.expr(preferred))
-    return F.broadcast(headers.select("year", "header.psm_scale_factor", "header.n_steps"))
+    return headers.select("year", "header.psm_scale_factor", "header.n_steps")
 
 
 def usable_headers(files: DataFrame) -> DataFrame:
@@ -33,7 +33,12 @@ def usable_headers(files: DataFrame) -> DataFrame:
 
 def with_scale_factor(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Add the ``psm_scale_factor`` of each row's year, leaving out years without a positive one."""
-    return rows.join(usable_headers(files).drop("n_steps"), "year")
+    return rows.join(F.broadcast(usable_headers(files).drop("n_steps")), "year")
+
+
+def with_year_length(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the ``n_steps`` of each row's year; null if the year has no header."""
+    return rows.join(F.broadcast(year_headers(files).drop("psm_scale_factor")), "year", "left")
 
 
 def site_totals(matrix: DataFrame, files: DataFrame) -> DataFrame:
@@ -71,10 +76,8 @@ def annual_irradiance(
 
 def site_count_report(matrix: DataFrame, sites: DataFrame, files: DataFrame) -> DataFrame:
     """Per year, how the matrix's columns line up with the site metadata and the file header."""
-    headers = year_headers(files).select("year", "n_steps")
     columns = (
-        matrix.select("site_id", "year", F.size("ghi_raw").alias("length"))
-        .join(headers, "year", "left")
+        with_year_length(matrix.select("site_id", "year", F.size("ghi_raw").alias("length")), files)
         .join(sites.select("site_id", F.lit(True).alias("known")), "site_id", "left")
         .selectExpr("year", "known IS NULL AS unknown", "NOT (length <=> n_steps) AS wrong_length")
     )

@@ -122,8 +122,6 @@ def _search_tasks(
         lists = nearest_lists(tile_points, tile_targets, details, within_km, k)
         return tile_points.append_column("nearest", lists).cast(to_arrow_schema(schema))
 
-    # New column identities, since a cogroup takes two sides drawn from one table for ambiguous.
-    targets = targets.toDF(*targets.columns)
     return points.groupBy(*keys).cogroup(targets.groupBy(*keys)).applyInArrow(search, schema)
 
 
@@ -176,10 +174,13 @@ def _wins_throughout_box(leader: str) -> str:
 
     The difference of two squared distances is linear in the point, so it is least at a corner.
     """
-    at_low, at_high = (f"({leader}{{a}} - {{a}}) * (2 * _{end}{{a}} - {leader}{{a}} - {{a}})" for end in ("min", "max"))
+    at_worse_end = """least(
+        ({leader}{a} - {a}) * (2 * _min{a} - {leader}{a} - {a}),
+        ({leader}{a} - {a}) * (2 * _max{a} - {leader}{a} - {a}))"""
     span = _sum_over_axes("greatest({a} - _min{a}, _max{a} - {a})")
-    return f"{_sum_over_axes(f'least({at_low}, {at_high})')} > {2 * SLACK_KM}d * {span}"
+    return f"{_sum_over_axes(at_worse_end, leader=leader)} > {2 * SLACK_KM}d * {span}"
 
 
-def _sum_over_axes(term: str) -> str:
-    return "(" + " + ".join(term.format(a=axis) for axis in _AXES) + ")"
+def _sum_over_axes(term: str, **names: str) -> str:
+    """SQL that adds up ``term`` with each axis in the place of ``{a}``."""
+    return "(" + " + ".join(term.format(a=axis, **names) for axis in _AXES) + ")"

@@ -110,5 +110,13 @@ def plane_potential(
 
 
 def _rounded(estimates: DataFrame, area: str) -> DataFrame:
-    decimals = {area: AREA_DECIMALS, "solar_power": ENERGY_DECIMALS, "avg_ghi": ENERGY_DECIMALS}
-    return estimates.withColumns({name: F.round(name, places) for name, places in decimals.items()})
+    # A mean often ends in an exact half. Shedding its last bits first keeps the order in which the
+    # totals were added from deciding which way that goes.
+    mean = F.round("avg_ghi", 8)
+    return estimates.withColumns(
+        {
+            area: F.round(area, AREA_DECIMALS),
+            "solar_power": F.round("solar_power", ENERGY_DECIMALS),
+            "avg_ghi": F.round(mean, ENERGY_DECIMALS),
+        }
+    )

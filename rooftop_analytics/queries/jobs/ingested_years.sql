@@ -1,7 +1,8 @@
 -- The years from 2005 up to the first whose matrix fails its check.
+-- uses: usable_headers
 WITH checked AS (
     SELECT year,
-           year IN (SELECT year FROM irradiance_files WHERE psm_scale_factor > 0 AND NOT isnan(psm_scale_factor))
+           year IN (SELECT year FROM usable_headers)
            AND (SELECT count(*) FROM ghi_matrix m WHERE m.year = y.year) = (SELECT count(*) FROM sites) AS passed
     FROM range(2005, 2015) y(year)
 )

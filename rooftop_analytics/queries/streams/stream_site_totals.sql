@@ -1,6 +1,6 @@
+-- uses: usable_headers
 WITH winners AS (
-    FROM readings JOIN irradiance_files USING (year)
-    WHERE psm_scale_factor > 0 AND NOT isnan(psm_scale_factor)
+    FROM readings JOIN usable_headers USING (year)
     QUALIFY row_number() OVER (PARTITION BY site_id, year, step ORDER BY received_at DESC, ghi_raw DESC) = 1
 )
 SELECT site_id, year, count(ghi_raw) AS n_samples, max(step) AS last_step,

@@ -70,7 +70,8 @@ class Measured:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Fresh column identities: Spark may fail to tell a checkpoint from its source when they are joined.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def measure(frame: DataFrame, **metrics: Column) -> Measured:

@@ -56,6 +56,7 @@ def build() -> dict[str, list]:
             header(2008, 3.0, 366),
             header(2009, 0.0),
             header(2010, -1.0),
+            header(2012, nan, 366),
             header(2013, 1.5),
             header(2014, 2.5),
             header(2015, 2.0),
@@ -108,7 +109,7 @@ def _sites(draw: random.Random) -> list[tuple]:
 
 def _matrix(draw: random.Random, site_ids: list[int]) -> list[tuple]:
     rows = []
-    for year in (2005, 2006, 2007, 2008, 2009, 2010, 2011, 2013, 2014):
+    for year in (2005, 2006, 2007, 2008, 2009, 2010, 2011, 2012, 2013, 2014):
         known = site_ids[:-1] + [9000] if year == 2006 else site_ids[2:] if year == 2008 else site_ids
         for site_id in known:
             length = draw.choice([0, 1, 40, 370, *[365 + calendar.isleap(year)] * 12])
@@ -132,7 +133,8 @@ def _readings(draw: random.Random, site_ids: list[int]) -> list[dict]:
         )
         for _ in range(700)
     ]
-    return rows + rows[:40]
+    extremes = [reading(1, step, 2**63 - 1) for step in (20, 21)] + [reading(4, 20, -(2**63))]
+    return rows + rows[:40] + extremes
 
 
 def _planes(draw: random.Random) -> list[dict]:
@@ -167,7 +169,7 @@ def _planes(draw: random.Random) -> list[dict]:
         "flatarea_m2": [None, 0.0, -1.0, -5000.0, nan, inf],
         "slopearea_m2": [None, None, 0.0, -0.0],
         "the_geom_4326": ODD_OUTLINES,
-        "folder": ["_05", "x", "velmarrow_kq_04", "velmarrow_kq05", "date line_qb_05", "sunless_kq_07"],
+        "folder": ["_05", "", "é/:%20{*}_05", "velmarrow_kq_04", "velmarrow_kq05", "date line_qb_05", "sunless_kq_07"],
     }
     for column, values in faults.items():
         for value in values:

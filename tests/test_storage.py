@@ -156,6 +156,14 @@ def test_checkpoints_go_to_the_configured_folder(spark):
     assert saved.rows == 10 and 10_000 < saved.size_bytes < 11_000
 
 
+@pytest.mark.parametrize("modern", ["true", "false"])
+def test_a_checkpoint_can_be_joined_with_its_source(spark, sample_dir, configure, modern):
+    configure({"spark.sql.adaptive.enabled": modern, "spark.sql.ansi.enabled": modern})
+    sites = read_parquet(spark, schemas.SITES, f"{sample_dir}/sites.parquet")
+    counts = workspace.checkpoint(sites.groupBy("site_id").count())
+    assert sites.join(counts, "site_id", "left").count() == sites.count()
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
