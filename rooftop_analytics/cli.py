@@ -135,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--irradiance", required=True, help="folder of the annual totals")
     command.add_argument("--zip-points", required=True, help="Parquet with zip, latitude and longitude")
     _add_estimate_options(command, needs_database=True)
-    command.add_argument("--mode", choices=database.SAVE_MODES, default="append")
+    command.add_argument("--mode", choices=parquet.SAVE_MODES, default="append")
     command.set_defaults(run=_publish)
 
     command = commands.add_parser("refresh", help="ingest and estimate years; safe to repeat and to restart")

@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 from rooftop_analytics import filesystem, schemas
 from rooftop_analytics.workspace import side_by_side
 
+# A stream works through a backlog in batches of this many files, so that a stop loses little.
+FILES_PER_BATCH = 5000
+
 TABLE_SCHEMAS = {
     "rooftop_planes": schemas.ROOFTOP_PLANES,
     "sites": schemas.SITES,
@@ -28,12 +31,10 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
 
 
 def stream_parquet(
-    spark: SparkSession, schema: StructType, path: str, files_per_batch: int | None = None
+    spark: SparkSession, schema: StructType, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream one file, or the files that are in a folder and that later arrive there."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if filesystem.Folder(spark, path).is_file():
         # The file source takes a plain path for a folder, but lets a pattern match a file.
         parent, slash, name = filesystem.escape_glob(path).rpartition("/")
@@ -86,7 +87,7 @@ class Tables:
         """Several tables, with their files listed and checked at the same time."""
         return side_by_side(self.spark, *(partial(self.read, table) for table in tables))
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as a stream, after checking that the files already there have its columns."""
         location = filesystem.Folder(self.spark, self._path(table))
         if location.is_file() or location.names("[!_.]*"):

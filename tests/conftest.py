@@ -8,6 +8,9 @@ from rooftop_analytics.workspace import BROADCAST_BYTES_SETTING
 from tests import awkward_tables
 from tests.builders import write_tables
 
+# The tests run thousands of tiny jobs, on which the optimizing compiler costs more than it saves.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +18,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {QUICK_START_JVM}",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, so that any reliance on the session's time zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",

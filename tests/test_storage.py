@@ -114,6 +114,9 @@ def test_a_database_keeps_text_and_nulls_exactly(spark):
     assert database.write(rows, "places") == database.write(rows, "places") == 8
     assert rows_of(database.read(spark, "places", range(2005, 2015))) == rows_of(rows.union(rows))
     database.write(rows.where("year = 5"), "places", "overwrite")
+    assert database.write(rows, "places", "ignore") == 0
+    with pytest.raises(FileExistsError):
+        database.write(rows, "places", "errorifexists")
     assert rows_of(database.read(spark, "places")) == [("", 5)]
 
 
