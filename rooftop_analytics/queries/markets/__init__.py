@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftop_analytics.functions.places import year_fits_folder
-from rooftop_analytics.operators import approximate, buildings, market, potential, siting
+from rooftop_analytics.operators import approximate, buildings, market, potential, siting, territories
 from rooftop_analytics.operators.siting import SERVICE_RADIUS_KM
 from rooftop_analytics.queries.inputs import Inputs
 from rooftop_analytics.sinks.parquet import write_dataset
@@ -88,7 +88,7 @@ def depot_placement(
 def balanced_territories(spark: SparkSession, data_dir: str, per_city: int = 4) -> DataFrame:
     """Each city's ZIPs divided into compact, connected sales territories of about equal market."""
     inputs = Inputs(spark, data_dir)
-    return siting.balanced_territories(inputs.latest_market(), inputs.zip_points, per_city)
+    return territories.balanced_territories(inputs.latest_market(), inputs.zip_points, per_city)
 
 
 def sampled_market_size(spark: SparkSession, data_dir: str, per_state: int = 2000) -> DataFrame:

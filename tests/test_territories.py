@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from rooftop_analytics import schemas
-from rooftop_analytics.operators.siting import balanced_territories
+from rooftop_analytics.operators.territories import balanced_territories
 from rooftop_analytics.queries import markets
 from tests.builders import frame, great_circle_km
 
@@ -27,6 +27,18 @@ def is_connected(squares: set) -> bool:
     return reached == squares
 
 
+def assert_connected(zips: list[tuple[complex, int]]) -> None:
+    """Each territory must hang together by steps that have no other ZIP in the circle around them."""
+    for territory in {territory for _, territory in zips}:
+        start, *left = (at for at, own in zips if own == territory)
+        reached = [start]
+        for a in reached:
+            steps = [b for b in left if all(abs(2 * at - a - b) > abs(a - b) - 1e-9 for at, _ in zips)]
+            reached += steps
+            left = [b for b in left if b not in steps]
+        assert not left
+
+
 @pytest.mark.parametrize(("per_city", "longitude", "ghi"), [(4, 0, 1e9), (4, 179.95, None), (3, 0, 1e9), (6, 0, 1e9)])
 def test_an_even_town_is_cut_into_equal_compact_connected_parts(spark, per_city, longitude, ghi):
     found = divide(spark, {(x, y): 1.0 for x in range(12) for y in range(12)}, per_city, longitude, ghi)
@@ -42,11 +54,18 @@ def test_one_huge_zip_leaves_the_other_territories_even(spark):
     assert sorted(Counter(found.values()).values()) == [1, 16, 16, 16]
 
 
+def test_no_territory_jumps_the_gap_of_a_horseshoe(spark):
+    horseshoe = [(x, y) for x in range(20) for y in range(7) if x == 0 or y in (0, 6)]
+    lake = [(x, 3) for x in range(1, 20)]
+    found = divide(spark, dict.fromkeys(horseshoe, 1.0) | dict.fromkeys(lake, 0.1), 3)
+    assert_connected([(complex(*square), territory) for square, territory in found.items()])
+
+
 def test_a_small_town_gets_one_territory_per_zip(spark):
     assert sorted(divide(spark, {(0, 0): 1.0, (1, 0): 9.0, (5, 5): 2.0}, 8).values()) == [1, 2, 3]
 
 
-def test_sample_cities_are_balanced_and_compact(spark, sample_dir):
+def test_sample_cities_are_connected_balanced_and_compact(spark, sample_dir):
     rows = markets.balanced_territories(spark, sample_dir).collect()
     market = markets.latest_survey_market(spark, sample_dir)
     placeable = market.where("geohash IS NOT NULL AND tot_developable_area > 0")
@@ -55,6 +74,8 @@ def test_sample_cities_are_balanced_and_compact(spark, sample_dir):
     for row in rows:
         cities[row.survey_area].append(row)
     for zips in cities.values():
+        shrink = math.cos(math.radians(sum(z.latitude for z in zips) / len(zips)))
+        assert_connected([(complex(z.longitude % 360 * shrink, z.latitude), z.territory) for z in zips])
         largest = max(z.tot_developable_area for z in zips) / sum(z.tot_developable_area for z in zips)
         assert all(abs(z.territory_share - 0.25) <= largest for z in zips)
         pairs = [(a.territory == b.territory, great_circle_km(*a[3:5], *b[3:5])) for a in zips for b in zips]
