@@ -50,13 +50,7 @@ def test_plane_size_quantiles(spark, data_dir):
 
 
 def test_sampled_market_size(spark, data_dir):
-    exact = f"""
-        SELECT state, count(*) AS n, sum(area) AS area, sum(area * coalesce(avg_ghi, 0)) / 1e9 AS power
-        FROM ({plain_sql.statement("located_planes")})
-        LEFT JOIN ({plain_sql.statement("cell_year_mean_ghi")}) USING (geohash, year)
-        WHERE area > 0 AND isfinite(area)
-        GROUP BY state
-    """
+    exact = plain_sql.statement("state_energy_by_outline")
     states = {row["state"]: row for row in run_sql(exact, data_dir).to_pylist()}
     found = {row.state: row for row in markets.sampled_market_size(spark, data_dir).collect()}
     assert found.keys() == states.keys()

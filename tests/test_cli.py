@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from rooftop_analytics import cli
@@ -19,6 +21,11 @@ def test_list_describes_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_the_documentation_lists_every_query(request):
+    listing = (request.config.rootpath / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(QUERIES)
+
+
 def test_query_takes_parameters(spark, data, tmp_path):
     assert cli.main(f"query top_zips --data {data} --set k=2 --output {tmp_path}/out".split(), spark) == 0
     assert spark.read.parquet(f"{tmp_path}/out").agg({"market_rank": "max"}).first()[0] == 2

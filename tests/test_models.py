@@ -16,29 +16,10 @@ from rooftop_analytics.sources.tables import Tables
 from tests.builders import frame, header, plane, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
-CLEAN_DAYS = f"(FROM ({plain_sql.statement('daily_samples')}) WHERE value BETWEEN 0 AND 10000 AND year(day) = year)"
-
-# What each model's result holds besides its prediction.
-KNOWN_COLUMNS = {
-    "site_ghi_model": f"""
-        SELECT site_id, CASE WHEN typical_ghi IS NULL THEN 'predict' WHEN site_id % 5 = 0 THEN 'test'
-                             ELSE 'train' END AS role, typical_ghi
-        FROM ({plain_sql.statement("points_to_cells")})
-        LEFT JOIN (SELECT site_id, median(ghi) AS typical_ghi FROM ({plain_sql.statement("site_annual_ghi")})
-                   GROUP BY site_id) USING (site_id)
-        WHERE geohash_4 IS NOT NULL""",
-    "unsurveyed_zip_model": f"""
-        SELECT zip, CASE WHEN surveyed_area IS NULL THEN 'predict' WHEN zip[-1] IN ('0', '5') THEN 'test'
-                         ELSE 'train' END AS role, surveyed_area
-        FROM zip_directory
-        LEFT JOIN (SELECT zip, tot_developable_area AS surveyed_area
-                   FROM ({plain_sql.statement("latest_survey_market")})
-                   WHERE surveyed_area > 0 AND isfinite(surveyed_area)) USING (zip)""",
-    "slope_area_imputation": f"""
-        SELECT gid, CASE WHEN slopearea_m2 > 0 AND isfinite(slopearea_m2) THEN if(gid % 5 = 0, 'test', 'train')
-                         ELSE 'predict' END AS role, flatarea_m2, slopearea_m2
-        FROM ({plain_sql.statement("rooftop_upsert")})
-        WHERE flatarea_m2 > 0 AND isfinite(flatarea_m2)""",
+LABELS = {
+    "site_ghi_model": "site_ghi_labels",
+    "unsurveyed_zip_model": "zip_area_labels",
+    "slope_area_imputation": "slope_area_labels",
 }
 
 
@@ -46,14 +27,14 @@ def reported(model_dir) -> dict:
     return json.loads((model_dir / REPORT_FILE).read_text())
 
 
-@pytest.mark.parametrize("name", KNOWN_COLUMNS)
+@pytest.mark.parametrize("name", LABELS)
 def test_every_awkward_row_gets_its_role_and_a_prediction(spark, awkward_dir, name):
     rows = getattr(learned, name)(spark, awkward_dir)
-    assert_same_rows(rows.select(rows.columns[:-1]), run_sql(KNOWN_COLUMNS[name], awkward_dir))
+    assert_same_rows(rows.select(rows.columns[:-1]), run_sql(plain_sql.statement(LABELS[name]), awkward_dir))
     assert all(0 < row[-1] < math.inf for row in rows.collect())
 
 
-@pytest.mark.parametrize("name", KNOWN_COLUMNS)
+@pytest.mark.parametrize("name", LABELS)
 def test_nothing_to_train_on_gives_null(spark, tmp_path, name):
     data_dir = write_tables(
         tmp_path,
@@ -129,15 +110,7 @@ def test_forecast_beats_last_year_without_seeing_this_one(spark, sample_dir, tmp
 
 
 def test_forecast_has_twelve_months_per_awkward_cell(spark, awkward_dir):
-    expected = f"""
-        WITH days AS (SELECT *, geohash_4 AS geohash, month(day)::INT AS month
-                      FROM {CLEAN_DAYS} JOIN ({plain_sql.statement("points_to_cells")}) USING (site_id)
-                      WHERE geohash_4 IS NOT NULL)
-        SELECT geohash, month, avg(value) FILTER (year = 2014) AS actual_ghi,
-               avg(value) FILTER (year = 2013) AS last_year_ghi
-        FROM (SELECT DISTINCT geohash, unnest(range(1, 13))::INT AS month FROM days WHERE year < 2014)
-        LEFT JOIN days USING (geohash, month)
-        GROUP BY ALL"""
+    expected = plain_sql.statement("measured_cell_months")
     rows = learned.monthly_ghi_forecast(spark, awkward_dir)
     assert_same_rows(rows.drop("forecast_ghi"), run_sql(expected, awkward_dir))
     assert all(0 <= row.forecast_ghi <= 10_000 for row in rows.collect())
@@ -158,10 +131,7 @@ def test_zones_are_tight_settled_and_repeatable(spark, sample_dir, tmp_path):
 
 
 def test_awkward_profiles(spark, awkward_dir):
-    expected = f"""
-        SELECT site_id, list(mean ORDER BY month) AS profile
-        FROM (SELECT site_id, month(day) AS month, avg(value) AS mean FROM {CLEAN_DAYS} GROUP BY ALL)
-        GROUP BY site_id HAVING count(*) = 12"""
+    expected = plain_sql.statement("seasonal_profiles")
     assert_same_rows(learned.solar_climate_zones(spark, awkward_dir).drop("zone"), run_sql(expected, awkward_dir))
 
 
