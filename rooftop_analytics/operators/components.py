@@ -58,13 +58,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         )
         if n_tasks == 1:
             break
-        parents = measure(
-            stars.groupBy("node").agg(F.expr(f"min_by(component, xxhash64(component, {seed})) AS parent"))
-        )
-        contractions.append(parents.frame)
-        half_moved = lookup_join(stars.where("node != component"), parents, ["node"])
-        edges = lookup_join(half_moved.selectExpr("parent AS a", "component AS node"), parents, ["node"])
-        edges = edges.selectExpr("a", "parent AS b")
+        parents, edges = _shrink(stars, seed)
+        contractions.append(parents)
 
     components = stars
     for parents in reversed(contractions):
@@ -79,6 +74,24 @@ def with_component(nodes: DataFrame, memberships: DataFrame, keys: Sequence[str]
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _shrink(stars: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each node's ``parent`` in the next, smaller graph, and that graph's edges.
+
+    Only the nodes that occur in several shares still connect anything, and they are usually few.
+    """
+    shared = measure(
+        stars.groupBy("node")
+        .agg(F.expr(f"min_by(component, xxhash64(component, {seed})) AS parent"), F.count("*").alias("n_shares"))
+        .where("n_shares > 1")
+        .drop("n_shares")
+    )
+    members = lookup_join(stars.toDF("member", "node"), shared, ["node"])
+    members = members.selectExpr("member AS node", "coalesce(parent, node) AS star_parent")
+    members = checkpoint(members.join(shared.for_join(), "node", "left"))
+    parents = shared.frame.union(members.where("parent IS NULL").select("node", "star_parent"))
+    return parents, members.where("parent IS NOT NULL").selectExpr("parent AS a", "star_parent AS b")
+
+
 def _join_up_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Map each node of a task's edges to the node of least priority that it is connected to."""
     batches = list(batches)

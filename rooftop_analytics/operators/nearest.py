@@ -145,42 +145,41 @@ def _possible_winners(
     boxes = (
         points.withColumns(cartesian)
         .groupBy(*by, "_parent", "_tile")
-        .agg(*(F.expr(f"{bound}({axis}) AS _{bound}{axis}") for axis in _AXES for bound in ("min", "max")))
+        .agg(
+            *(F.expr(f"(max({axis}) + min({axis})) / 2 AS _middle{axis}") for axis in _AXES),
+            *(F.expr(f"max({axis}) - min({axis}) AS _width{axis}") for axis in _AXES),
+        )
     )
     inherited = candidates.withColumnRenamed("_tile", "_parent").withColumns(
         cartesian | {"_team": F.pmod(F.hash(target_id), F.lit(k))}
     )
-    pairs = lookup_join(inherited, boxes, [*by, "_parent"], "inner")
-
-    off_centre = _sum_over_axes("pow(2 * {a} - _min{a} - _max{a}, 2)")
+    # From here on a candidate's position is relative to the middle of the tile's box.
+    pairs = (
+        lookup_join(inherited, boxes, [*by, "_parent"], "inner")
+        .withColumns({axis: F.expr(f"coalesce({axis} - _middle{axis}, 0d)") for axis in _AXES})
+        .withColumn("_square", F.expr(_sum_over_axes("{a} * {a}")))
+    )
     leaders = pairs.groupBy(*by, "_parent", "_tile").agg(
         *(
-            F.expr(f"min_by({axis}, if(_team = {team}, {off_centre}, NULL)) AS _leader{team}{axis}")
+            F.expr(f"min_by({name}, if(_team = {team}, _square, NULL)) AS _leader{team}{name}")
             for team in range(k)
-            for axis in _AXES
+            for name in (*_AXES, "_square")
         )
     )
-    squared_gap = _sum_over_axes("pow(greatest(_min{a} - {a}, {a} - _max{a}, 0d), 2)")
-    is_beaten = " AND ".join(_wins_throughout_box(f"_leader{team}") for team in range(k))
+    # The difference of two squared distances is linear in the point, so it is least at a corner of the box.
+    leads = [
+        F.zeroifnull(F.expr(f"_square - {it}_square - {_sum_over_axes('abs({it}{a} - {a}) * _width{a}', it=it)}"))
+        for it in (f"_leader{team}" for team in range(k))
+    ]
+    margin = F.expr(_sum_over_axes("2 * abs({a}) + _width{a}")) * SLACK_KM
+    gap = F.sqrt(F.expr(_sum_over_axes("pow(greatest(abs({a}) - _width{a} * 0.5d, 0d), 2)")))
     return (
         lookup_join(pairs, leaders, [*by, "_parent", "_tile"], "inner")
-        .where(f"sqrt({squared_gap}) <= {within_km + SLACK_KM}d AND ({is_beaten}) IS NOT TRUE")
+        .where((reduce(F.least, leads) <= margin) & (gap <= within_km + SLACK_KM))
         .select(*candidates.columns)
     )
 
 
-def _wins_throughout_box(leader: str) -> str:
-    """SQL for whether a leader is clearly nearer than the candidate to every point of the tile's box.
-
-    The difference of two squared distances is linear in the point, so it is least at a corner.
-    """
-    at_worse_end = """least(
-        ({leader}{a} - {a}) * (2 * _min{a} - {leader}{a} - {a}),
-        ({leader}{a} - {a}) * (2 * _max{a} - {leader}{a} - {a}))"""
-    span = _sum_over_axes("greatest({a} - _min{a}, _max{a} - {a})")
-    return f"{_sum_over_axes(at_worse_end, leader=leader)} > {2 * SLACK_KM}d * {span}"
-
-
 def _sum_over_axes(term: str, **names: str) -> str:
     """SQL that adds up ``term`` with each axis in the place of ``{a}``."""
     return "(" + " + ".join(term.format(a=axis, **names) for axis in _AXES) + ")"
