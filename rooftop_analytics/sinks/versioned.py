@@ -117,22 +117,26 @@ class VersionedTable:
         self,
         changes: DataFrame,
         keys: Sequence[str],
-        resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        resolve: Callable[[DataFrame, DataFrame], DataFrame] = lambda stored, changes: changes,
         progress: Any = None,
     ) -> None:
         """Replace the stored rows whose ``keys`` occur in ``changes``, where null is a key value too.
 
-        They are replaced by ``changes`` or, if given, by ``resolve(those stored rows, changes)``.
+        They are replaced by ``resolve(those stored rows, changes)``, which by default is ``changes``.
         A key must always fall in the same partition; only the partitions of ``changes`` are rewritten.
         """
         version = self.version
+        if not self.folders(version):
+            first = resolve(self.read(version=version), changes)
+            self._commit(version, first.hint("rebalance", self.partition_by), [], progress)
+            return
+
         changed = measure(changes, partitions=self.partitions_in())
         partitions = changed.metrics["partitions"]
         stored = self.read(partitions, version)
         changed_keys = changed.for_join().select(*keys)
         kept, matched = (join_on(stored, changed_keys, keys, how, True) for how in ("left_anti", "left_semi"))
-        new = resolve(matched, changed.frame) if resolve else changed.frame
-        new = new.select(*self.schema.names)
+        new = resolve(matched, changed.frame).select(*self.schema.names)
         # A broadcast join leaves the kept rows grouped by partition, so they need no shuffle.
         if changed.fits_broadcast:
             rows = kept.union(new.hint("rebalance", self.partition_by))
