@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftop_analytics.operators.joins import lookup_join
-from rooftop_analytics.workspace import checkpoint, measure
+from rooftop_analytics.workspace import checkpoint, measure, scratch_table
 
 EDGES_PER_TASK = 1_000_000
 
@@ -51,17 +51,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         )
         n_tasks = max(1, math.ceil(remaining.rows / edges_per_task))
         # Neighbours tend to have close ids, so ranges settle most components in the first pass.
-        stars = checkpoint(
+        stars = (
             remaining.frame.repartitionByRange(n_tasks, "a", "b")
             .selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_priority", f"xxhash64(b, {seed}) AS b_priority")
             .mapInArrow(_join_up_share, "node long, component long")
         )
         if n_tasks == 1:
             break
-        parents, edges = _shrink(stars, seed)
+        parents, edges = _shrink(scratch_table(stars), seed)
         contractions.append(parents)
 
-    components = stars
+    components = checkpoint(stars)
     for parents in reversed(contractions):
         components = lookup_join(parents, components.withColumnRenamed("node", "parent"), ["parent"])
         components = components.selectExpr("node", "coalesce(component, parent) AS component")

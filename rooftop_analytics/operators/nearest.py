@@ -25,7 +25,7 @@ from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.operators.ranking import top_per_group
 from rooftop_analytics.operators.spatial_joins import SearchGrid
 from rooftop_analytics.operators.tile_search import SLACK_KM, nearest_lists
-from rooftop_analytics.workspace import Measured, checkpoint, measure, side_by_side
+from rooftop_analytics.workspace import Measured, checkpoint, measure, scratch_table, side_by_side
 
 ROWS_PER_TASK = 100_000
 
@@ -80,8 +80,8 @@ def with_nearest(
         if len(found) == 1:
             # Of the targets at one place only the lowest ids can win, and no split would part them.
             crowd = checkpoint(top_per_group(crowd, [*keys, *_POINT], [target_id], k, "_rank").drop("_rank"))
-        parts = checkpoint(_split_tiles(placed.where("_crowded")).select(*pending.columns, "_parent"))
-        candidates = checkpoint(_possible_winners(parts, crowd, by, target_id, within_km, k))
+        parts = scratch_table(_split_tiles(placed.where("_crowded")).select(*pending.columns, "_parent"))
+        candidates = scratch_table(_possible_winners(parts, crowd, by, target_id, within_km, k))
         pending = parts.drop("_parent")
 
 

@@ -74,6 +74,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint()
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table. Use it for whatever a loop carries from pass to pass.
+
+    A checkpoint keeps the optimizer's size estimate, which every join multiplies. After a dozen passes
+    that number is so long that planning stalls. A table starts afresh from the size of its files.
+    """
+    path = output_folder(frame.sparkSession, None, "scratch")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def measure(frame: DataFrame, **metrics: Column) -> Measured:
     """Checkpoint ``frame``, taking its size and any further aggregates in the same pass."""
     row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)

@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import pytest
 
@@ -35,6 +36,12 @@ def test_components_equal_a_search(spark, edges, edges_per_task):
     assert all(component in nodes for component, nodes in found.items())
 
 
+def test_size_estimates_do_not_compound_over_the_passes(spark, capsys):
+    chain = spark.range(1000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+    connected_components(chain, edges_per_task=30).explain("cost")
+    assert not re.search(r"sizeInBytes=[\d.]+E\+\d{3}", capsys.readouterr().out)
+
+
 def test_a_shared_key_gives_a_star_and_not_all_pairs(spark):
     edges = edges_by_shared_key(spark.range(3000).selectExpr("id AS node", "id % 2 AS key"), ["key"])
     assert edges.where("a != b").distinct().count() == 2998
