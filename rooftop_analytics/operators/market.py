@@ -48,26 +48,30 @@ def _market_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("tot_developable_area", "solar_power")]
 
 
-def top_cities(estimates: DataFrame, k: int = 10) -> DataFrame:
-    """Each year's ``k`` largest city markets, for the ``scope`` of the nation and of each state."""
-    keys = ["year", "state", "city"]
-    listed = (
-        market_size(estimates.dropna(subset=keys), keys)
-        .selectExpr("*", "stack(2, 'nation', NULL, 'state', state) AS (scope, within)")
-    )
+def _by_period(estimates: DataFrame, per_year: bool) -> DataFrame:
+    """The rows that have a year or, to rank all years together, every row under a null year."""
+    return estimates.dropna(subset=["year"]) if per_year else estimates.withColumn("year", F.lit(None).cast("int"))
+
+
+def top_cities(estimates: DataFrame, k: int = 10, per_year: bool = True) -> DataFrame:
+    """The ``k`` largest city markets, for the ``scope`` of the nation and of each state."""
+    named = _by_period(estimates, per_year).dropna(subset=["state", "city"])
+    cities = market_size(named, ["year", "state", "city"])
+    listed = cities.selectExpr("*", "stack(2, 'nation', NULL, 'state', state) AS (scope, within)")
     order = [largest_first("solar_power"), "state", "city"]
     ranked = top_per_group(listed, ["year", "scope", "within"], order, k, "market_rank")
     return ranked.select("year", "scope", "state", "city", "solar_power", "market_rank")
 
 
-def top_zips(estimates: DataFrame, k: int = 10) -> DataFrame:
-    """Each year's ``k`` largest ZIP markets, for the ``scope`` of the nation, each state and each city.
+def top_zips(estimates: DataFrame, k: int = 10, per_year: bool = True) -> DataFrame:
+    """The ``k`` largest ZIP markets, for the ``scope`` of the nation, each state and each city.
 
     A ZIP that lies in two cities is added up for the nation and split between the cities.
     """
     scopes = "stack(3, 'nation', NULL, NULL, 'state', state, NULL, 'city', state, city)"
     listed = (
-        estimates.dropna(subset=["year", "zip"])
+        _by_period(estimates, per_year)
+        .dropna(subset=["zip"])
         .selectExpr("year", "zip", "solar_power", f"{scopes} AS (scope, state, city)")
         .where("scope = 'nation' OR (state IS NOT NULL AND (scope = 'state' OR city IS NOT NULL))")
     )

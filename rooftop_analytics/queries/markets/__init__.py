@@ -27,14 +27,14 @@ def state_market_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_size(Inputs(spark, data_dir).zip_estimates(), ["year", "state"])
 
 
-def top_cities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_cities(spark: SparkSession, data_dir: str, k: int = 10, per_year: bool = True) -> DataFrame:
     """Each year's largest city markets, for the nation and for each state."""
-    return market.top_cities(Inputs(spark, data_dir).zip_estimates(), k)
+    return market.top_cities(Inputs(spark, data_dir).zip_estimates(), k, per_year)
 
 
-def top_zips(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_zips(spark: SparkSession, data_dir: str, k: int = 10, per_year: bool = True) -> DataFrame:
     """Each year's largest ZIP markets, for the nation, each state and each city."""
-    return market.top_zips(Inputs(spark, data_dir).zip_estimates(), k)
+    return market.top_zips(Inputs(spark, data_dir).zip_estimates(), k, per_year)
 
 
 def top_buildings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

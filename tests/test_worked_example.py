@@ -73,3 +73,9 @@ def test_market_reports(spark, data_dir):
     assert {row.market_rank: row.zip for row in zips} == {1: "80202", 2: "2108"}
     chosen = markets.market_slice(spark, data_dir, year=2005, state="QB", city="Elsewhere").collect()
     assert sorted(row.selection for row in chosen) == ["state", "year", "year", "year"]
+
+
+@pytest.mark.parametrize("ranking", [markets.top_cities, markets.top_zips])
+def test_rankings_over_all_years(spark, data_dir, ranking):
+    [best] = ranking(spark, data_dir, k=1, per_year=False).where("scope = 'nation'").collect()
+    assert (best.year, best.solar_power) == (None, 27.0 + 11.0)
