@@ -74,6 +74,18 @@ def with_component(nodes: DataFrame, memberships: DataFrame, keys: Sequence[str]
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def lowest_connected(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For a graph held by one task, the lowest node of each node's component. ``ends`` has a column per edge."""
+    root = np.arange(n_nodes)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root
+
+
 def _shrink(stars: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Each node's ``parent`` in the next, smaller graph, and that graph's edges.
 
@@ -101,12 +113,4 @@ def _join_up_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     nodes, first_seen, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
     by_priority = np.argsort(np.concatenate([a_priority, b_priority])[first_seen])
     nodes, ends = nodes[by_priority], np.argsort(by_priority)[ends].reshape(2, -1)
-
-    root = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    yield pa.record_batch({"node": nodes, "component": nodes[lowest_connected(len(nodes), ends)]})
