@@ -45,6 +45,10 @@ class Folder:
         matches = self._fs.globStatus(self._hadoop_path(join(escape_glob(self.path), pattern)))
         return sorted(status.getPath().getName() for status in matches or [])
 
+    def create(self) -> None:
+        """Make the folder and its parents, if they are not there yet."""
+        self._fs.mkdirs(self._child())
+
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry, refusing a name that is taken."""
         target = self._child(new_name)

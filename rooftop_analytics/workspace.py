@@ -1,5 +1,6 @@
 """The cluster's shared folder, and checkpoints in it that outlive any executor."""
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -7,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,6 +109,16 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in started]
 
 
+def broadcast_object(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object together with its class, which executors may not have installed."""
+
+    class Parcel:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def _bytes(value: str, data_type: T.DataType) -> str:
     """SQL for roughly how many bytes a value takes up in a row."""
     if isinstance(data_type, (T.StringType, T.BinaryType)):
