@@ -2,8 +2,9 @@
 
 A hidden class makes each voter vote or abstain. Given the class, a voter may also depend on one
 other voter, so that two which echo each other are not counted as independent evidence. Expectation
-maximisation estimates the rates, and the dependencies as a Chow-Liu forest. Rows whose class is
-known keep it, which anchors the fit.
+maximisation estimates the rates, and the dependencies as a Chow-Liu forest. Only strong correlations
+become dependencies: with all of them, the model could explain away any agreement between voters.
+Rows whose class is known keep it, which anchors the fit.
 
 No such model is exactly right, and a wrong one can be led astray by unlabelled rows. So they are
 given less weight if the labelled rows are then predicted clearly better (Nigam et al., 2000).
@@ -26,6 +27,7 @@ UNKNOWN = -1
 # Before any data, each voter is taken to have voted once, and to be right this often.
 _PRIOR_ACCURACY = 0.9
 _PRIOR_POSITIVE_RATE = 0.05
+_STRONG_CORRELATION = 0.5
 _MAX_ITERATIONS = 100
 _UNLABELLED_WEIGHTS = (1.0, 0.1, 0.01, 0.001)
 _CLEARLY_BETTER = 3.0  # In log likelihood.
@@ -39,7 +41,7 @@ class LabelModel:
     positive_rate: float
     accuracies: np.ndarray  # Per voter, the share of its votes that are right.
     parents: np.ndarray  # Per voter, the voter that it depends on, or -1.
-    correlations: np.ndarray  # Per voter, its correlation with that parent within the classes.
+    correlations: np.ndarray  # Between each two voters, within the classes.
     vote_rates: np.ndarray  # The chance of a vote, by class, by whether the parent votes, and by voter.
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
@@ -120,26 +122,26 @@ def _most_likely_model(counts: np.ndarray, is_positive: np.ndarray) -> LabelMode
     other = alone.transpose(0, 2, 1)
     # Indexed by whether the other voter votes, whether this one does, class, other voter and this voter.
     tables = np.maximum([[totals - other - alone + both, alone - both], [other - both, both]], 0)
-    parents = _dependency_forest(tables)
+    covariances = (both - other * alone / np.maximum(totals, 1e-9)).sum(axis=0)
+    spreads = np.sqrt(np.maximum(covariances.diagonal(), 1e-9))
+    correlations = covariances / np.outer(spreads, spreads)
+    parents = _dependency_forest(tables, correlations >= _STRONG_CORRELATION)
     with_parent = tables[..., parents, voters]
 
     prior = np.where([~is_positive, is_positive], _PRIOR_ACCURACY, 1 - _PRIOR_ACCURACY)
     n_votes = alone[:, 0] + prior
     plain_rates = n_votes / (totals[:, 0] + 2)
     rates = (with_parent[:, 1] + 2 * plain_rates) / (with_parent.sum(axis=1) + 2)
-
-    covariance = (both - other * alone / np.maximum(totals, 1e-9)).sum(axis=0)
-    spread = np.sqrt(np.maximum(covariance.diagonal(), 1e-9))
     return LabelModel(
         positive_rate=float((totals[1].item() + _PRIOR_POSITIVE_RATE) / (totals.sum() + 1)),
         accuracies=n_votes[is_positive.astype(int), voters] / n_votes.sum(axis=0),
         parents=parents,
-        correlations=np.where(parents < 0, 0, covariance[parents, voters] / (spread * spread[parents])),
+        correlations=correlations,
         vote_rates=np.where(parents < 0, plain_rates, rates).transpose(1, 0, 2),
     )
 
 
-def _dependency_forest(tables: np.ndarray) -> np.ndarray:
+def _dependency_forest(tables: np.ndarray, is_allowed: np.ndarray) -> np.ndarray:
     """Each voter's parent in the forest of greatest likelihood, with the BIC's charge for every edge."""
     totals = tables.sum(axis=(0, 1))
     if_independent = tables.sum(axis=0, keepdims=True) * tables.sum(axis=1, keepdims=True) / (totals + 1e-9)
@@ -151,6 +153,6 @@ def _dependency_forest(tables: np.ndarray) -> np.ndarray:
     while waiting.any():
         voter = np.where(waiting, best, -1).argmax()
         waiting[voter] = False
-        improved = waiting & (gains[voter] > best)
+        improved = waiting & is_allowed[voter] & (gains[voter] > best)
         parents[improved], best[improved] = voter, gains[voter][improved]
     return parents

@@ -39,7 +39,7 @@ def test_accuracies_and_correlations_are_recovered_without_any_label(spark):
     model = fit_label_model(ballots, is_positive)
     assert model.positive_rate == pytest.approx(0.25, abs=0.02)
     assert model.accuracies == pytest.approx(accuracies, abs=0.03)
-    assert model.parents.tolist() == [-1, -1, -1, -1, -1, 0] and model.correlations[5] > 0.8
+    assert model.parents.tolist() == [-1, -1, -1, -1, -1, 0] and model.correlations[0, 5] > 0.8
     alone, echoed, confirmed = model.posterior(np.array([0b000001, 0b100001, 0b000011]))
     assert abs(echoed - alone) < 0.1 and confirmed > 0.9
 
