@@ -41,12 +41,17 @@ _CALIBRATION_SHARE = 5
 
 @dataclass(frozen=True)
 class Training:
-    """``precision`` is the share of accepted answers that should be right; ``bound`` limits the sample."""
+    """How to fit a model on a sample within ``bound``.
+
+    Answers with a calibrated confidence of ``min_confidence`` or less are rejected. That limit is raised
+    as far as needed for the share ``precision`` of the accepted answers on unseen texts to be right.
+    """
 
     buckets: int = 2**18
     dimensions: int = 16
     learning_rate: float = 0.5
     min_steps: int = 1000
+    min_confidence: float = 0.8
     precision: float = 0.99
     bound: SampleBound = SampleBound(max_rows=5_000, max_bytes=8 * 2**20)
 
@@ -56,10 +61,10 @@ class LanguageModel:
     languages: tuple[str, ...]
     embeddings: np.ndarray
     softmax: np.ndarray
+    min_confidence: float
     # The logits of a text with n subwords are multiplied by sharpness * n ** length_power.
     sharpness: float = 1.0
     length_power: float = 0.0
-    min_confidence: float = 0.5
 
     def logits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Uncalibrated logits of each text, and its number of subwords. A word is looked up only once."""
@@ -112,7 +117,7 @@ def fit_language_model(texts: pa.Array, languages: pa.Array, training: Training
     texts = texts.filter(has_letter)
     names, classes = np.unique(np.array(languages.filter(has_letter).to_pylist(), str), return_inverse=True)
     if not len(names):
-        return LanguageModel((), np.zeros((1, 1)), np.zeros((1, 0)))
+        return LanguageModel((), np.zeros((1, 1)), np.zeros((1, 0)), training.min_confidence)
 
     held_back = np.zeros(len(texts), bool)
     for language in range(len(names)):
@@ -122,7 +127,7 @@ def fit_language_model(texts: pa.Array, languages: pa.Array, training: Training
     if len(names) < training.dimensions:
         # Both layers are linear, so with few languages their product is the same model in fewer columns.
         embeddings, softmax = embeddings @ softmax, np.eye(len(names))
-    model = LanguageModel(tuple(names.tolist()), np.asfortranarray(embeddings), softmax)
+    model = LanguageModel(tuple(names.tolist()), np.asfortranarray(embeddings), softmax, training.min_confidence)
     return _calibrate(model, unseen, classes[held_back], training.precision) if held_back.any() else model
 
 
@@ -198,7 +203,7 @@ def _calibrate(model: LanguageModel, words: Words, classes: np.ndarray, precisio
     by_confidence = np.argsort(-chances.max(axis=1))
     is_right = (chances.argmax(axis=1) == classes)[by_confidence]
     n_accepted = np.flatnonzero(np.cumsum(is_right) >= precision * np.arange(1, len(classes) + 1)).max(initial=-1) + 1
-    return replace(model, min_confidence=float(chances[by_confidence[n_accepted:]].max(initial=0.5)))
+    return replace(model, min_confidence=float(chances[by_confidence[n_accepted:]].max(initial=model.min_confidence)))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
