@@ -38,6 +38,7 @@ _BODIES = {
 _WELL_FORMED = r"\A\s*(?:" + "|".join(keyword + body for keyword, body in _BODIES.items()) + r")\z"
 
 _BYTES_PER_PORTION = 2**20
+_RINGS = "array<array<struct<x: double, y: double>>>"
 _MEASURES = "kind string, latitude double, longitude double, south double, west double, area double"
 
 
@@ -52,7 +53,12 @@ def measures(outline: Column | str) -> Column:
 
 def rings(outline: Column | str) -> Column:
     """The closed rings of a readable polygon or multipolygon, holes included; otherwise null."""
-    return F.arrow_udf(_in_portions(_outline_rings), "array<array<struct<x: double, y: double>>>")(outline)
+    return F.arrow_udf(_in_portions(_outline_rings), _RINGS)(outline)
+
+
+def pieces(outline: Column | str) -> Column:
+    """As ``rings``, but grouped by piece. The first ring of each piece is its shell, and the others its holes."""
+    return F.arrow_udf(_in_portions(_outline_pieces), f"array<{_RINGS}>")(outline)
 
 
 def _in_portions(kernel: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
@@ -96,6 +102,13 @@ class _Shapes:
         is_sound = is_finite & (is_closed | ~self.is_polygon[self.shape_of_path])
         self.is_readable = np.asarray(well_formed) & np.logical_and.reduceat(is_sound, self.shape_offsets[:-1])
 
+    def paths(self) -> pa.Array:
+        return pa.ListArray.from_arrays(self.path_offsets, pa.StructArray.from_arrays(self.xy, ["x", "y"]))
+
+    def per_polygon(self, offsets: np.ndarray, parts: pa.Array) -> pa.Array:
+        """A list of ``parts`` for each shape; null unless it is a readable polygon."""
+        return pa.ListArray.from_arrays(offsets, parts, mask=pa.array(~(self.is_readable & self.is_polygon)))
+
 
 def _measure_outlines(texts: pa.Array) -> pa.Array:
     shapes = _Shapes(texts)
@@ -126,18 +139,29 @@ def _centroids_and_areas(shapes: _Shapes) -> tuple[np.ndarray, np.ndarray]:
         total = np.add.reduceat(signs * path_weights, first_paths)
         return np.add.reduceat(signs * moments, first_paths, axis=1) / total, total
 
-    triangles = (here[0] * ahead[1] - ahead[0] * here[1]) / 2
-    by_area, area = weighted_mean(triangles, (here + ahead) / 3, np.where(shapes.is_shell, 1, -1))
-    by_length, length = weighted_mean(np.hypot(*(ahead - here)), (here + ahead) / 2, 1)
+    triangles, edges = (here[0] * ahead[1] - ahead[0] * here[1]) / 2, np.hypot(*(ahead - here))
+    # Rounding moves each vertex a little, which gives a ring along a slanted line a sliver of area.
+    # Dividing by that would put its centroid anywhere, so an area that rounding can explain is none.
+    largest = np.maximum.reduceat(abs(shapes.xy).max(axis=0), path_starts)
+    noise = 2 * np.spacing(largest) * np.add.reduceat(edges, path_starts)
+    has_area = ~(abs(np.add.reduceat(triangles, path_starts)) <= noise)
+    by_area, area = weighted_mean(triangles, (here + ahead) / 3, np.where(shapes.is_shell, 1, -1) * has_area)
+    by_length, length = weighted_mean(edges, (here + ahead) / 2, 1)
     by_vertex = np.add.reduceat(shapes.xy - np.repeat(origin, n_vertices, axis=1), starts, axis=1) / n_vertices
 
-    area = np.where(shapes.is_polygon, area, 0.0)
+    is_all_hole = abs(area) <= np.add.reduceat(noise * has_area, first_paths)
+    area = np.where(shapes.is_polygon & ~is_all_hole, area, 0.0)
     has_length = (length != 0) & ~np.asarray(pc.ends_with(shapes.kind, "POINT"))
     return origin + np.where(area != 0, by_area, np.where(has_length, by_length, by_vertex)), area
 
 
 def _outline_rings(texts: pa.Array) -> pa.Array:
     shapes = _Shapes(texts)
-    paths = pa.ListArray.from_arrays(shapes.path_offsets, pa.StructArray.from_arrays(shapes.xy, ["x", "y"]))
-    has_rings = shapes.is_readable & shapes.is_polygon
-    return pa.ListArray.from_arrays(shapes.shape_offsets, paths, mask=pa.array(~has_rings))
+    return shapes.per_polygon(shapes.shape_offsets, shapes.paths())
+
+
+def _outline_pieces(texts: pa.Array) -> pa.Array:
+    shapes = _Shapes(texts)
+    bounds = np.union1d(np.flatnonzero(shapes.is_shell), shapes.shape_offsets)
+    all_pieces = pa.ListArray.from_arrays(bounds, shapes.paths())
+    return shapes.per_polygon(np.searchsorted(bounds, shapes.shape_offsets), all_pieces)

@@ -6,7 +6,8 @@ WITH edges AS (
     FROM outline_vertices
 ), paths AS (
     SELECT outline_id, any_value(wkt) AS wkt, kind,
-           if(kind LIKE '%POLYGON', if(is_shell, 1, -1) * abs(sum(triangle)), 0) AS area,
+           abs(sum(triangle)) > 3e-16 * max(greatest(abs(x), abs(y))) * sum(length) AS exceeds_rounding,
+           if(kind LIKE '%POLYGON' AND exceeds_rounding, if(is_shell, 1, -1) * abs(sum(triangle)), 0) AS area,
            x0 + sum(triangle * (x - x0 + (next_x - x0))) / nullif(3 * sum(triangle), 0) AS area_x,
            y0 + sum(triangle * (y - y0 + (next_y - y0))) / nullif(3 * sum(triangle), 0) AS area_y,
            if(kind LIKE '%POINT', 0, sum(length)) AS path_length,

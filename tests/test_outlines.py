@@ -16,6 +16,7 @@ CENTROIDS = {
     TWO_PIECES: (1.7, 2.5),
     " polygon\t( (0 0 ,\n3e0 +0,.0 3., -0 0) ) ": (1, 1),
     "POLYGON ((0 1, 1 1, 4 1, 0 1))": (2, 1),
+    "POLYGON ((.1 .1, .7 .1, .7 .3, .1 .3, .1 .1), (.7 .3, .7 .1, .1 .1, .1 .3, .7 .3))": (0.4, 0.2),
     "POLYGON ((7 8, 7 8, 7 8, 7 8))": (7, 8),
     "LINESTRING (0 0, 2 0, 2 1)": (4 / 3, 1 / 6),
     "LINESTRING (0 0, 3 0, 3 4, 0 0)": (2, 1.5),
@@ -87,6 +88,28 @@ def test_small_roofs_are_exact_from_any_start_in_either_direction(spark):
         assert centroid == pytest.approx(expected[text], rel=0, abs=1e-13)
 
 
+def test_slanted_rings_without_area_are_weighted_by_length(spark):
+    draw, expected = random.Random(3), {}
+    for _ in range(300):
+        x, y, east, north = (Fraction(draw.randint(-n, n), 10**7) for n in (179 * 10**7, 80 * 10**7, 99, 99))
+        steps = draw.sample(range(30), draw.randint(3, 7))
+        legs = list(zip(steps, steps[1:] + steps[:1]))
+        middle = Fraction(sum(abs(a - b) * (a + b) for a, b in legs), sum(2 * abs(a - b) for a, b in legs))
+        ring = [(float(x + step * east), float(y + step * north)) for step in steps]
+        for turned in (ring[start:] + ring[:start] for start in range(len(ring))):
+            for variant in (turned, turned[::-1]):
+                expected[polygon(variant)] = float(x + middle * east), float(y + middle * north)
+    for text, centroid in points_of(spark, expected).items():
+        assert centroid == pytest.approx(expected[text], rel=0, abs=1e-12)
+    planes = frame(spark, "gid long, flatarea_m2 double, the_geom_4326 string", [(1, 1.0, text) for text in expected])
+    assert outlines.audit_areas(planes).isEmpty()
+
+
+def test_a_sliver_a_hundredth_of_a_millimetre_wide_keeps_its_area(spark):
+    ring = [(-94.64, 42.12), (-94.6399, 42.1201), (-94.6399, 42.1201 + 1e-10)]
+    assert points_of(spark, [polygon(ring)])[polygon(ring)] == pytest.approx(exact_centroid(ring), rel=0, abs=1e-12)
+
+
 def test_a_very_long_outline_is_read_whole(spark):
     ring = [(3 + math.cos(math.tau * i / 50_000), 4 + math.sin(math.tau * i / 50_000)) for i in range(50_000)]
     whole = polygon(ring)
