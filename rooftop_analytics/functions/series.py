@@ -9,6 +9,9 @@ from rooftop_analytics.functions.columns import ColumnOrName, as_column
 
 MAX_DAILY_GHI = 10_000.0
 
+# A date is a 32-bit count of days, which reaches this many years either way.
+_DATED_YEARS = 5_800_000
+
 
 def is_plausible(daily_ghi: ColumnOrName) -> Column:
     """Whether a day's irradiance in Wh/m2 is physically possible."""
@@ -23,12 +26,17 @@ def is_flawless(raw: ColumnOrName, scale_factor: ColumnOrName) -> Column:
 
 
 def new_year(year: ColumnOrName = "year") -> Column:
-    """The day of sample 0."""
-    return F.make_date(year, F.lit(1), F.lit(1))
+    """The day of sample 0; null for a year so remote that no date can name it."""
+    return F.when(as_column(year).between(-_DATED_YEARS, _DATED_YEARS), F.make_date(year, F.lit(1), F.lit(1)))
+
+
+def first_of_month(month: ColumnOrName, year: ColumnOrName = "year") -> Column:
+    """That day in a year with the same calendar, which repeats every 400 years. So any ``year`` will do."""
+    return F.make_date(2000 + F.pmod(year, F.lit(400)), month, F.lit(1))
 
 
 def days_in_year(year: ColumnOrName = "year") -> Column:
-    return F.dayofyear(F.make_date(year, F.lit(12), F.lit(31)))
+    return F.dayofyear(F.last_day(first_of_month(F.lit(12), year)))
 
 
 def total(values: ColumnOrName, zero: int | float = 0) -> Column:

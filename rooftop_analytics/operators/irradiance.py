@@ -10,19 +10,18 @@ from rooftop_analytics.functions.geohash import DEFAULT_PRECISION, geohash
 from rooftop_analytics.functions.sphere import is_valid_point
 
 COORDINATES = ("latitude", "longitude")
-MAX_YEAR = 9999
 
 _SAMPLES_PER_BLOCK = 8
 _HAS_USABLE_FACTOR = "psm_scale_factor > 0 AND NOT isnan(psm_scale_factor)"
 
 
 def year_headers(files: DataFrame) -> DataFrame:
-    """``psm_scale_factor`` and ``n_steps`` per calendar year, so always few enough rows to broadcast.
+    """``psm_scale_factor`` and ``n_steps`` per year. Spark broadcasts this as long as its size allows.
 
     Should a year have several files, the last name among those with a usable factor counts.
     """
     preferred = f"max(struct({_HAS_USABLE_FACTOR}, file_name, psm_scale_factor, n_steps)) AS header"
-    headers = files.where(f"year BETWEEN 0 AND {MAX_YEAR}").groupBy("year").agg(F.expr(preferred))
+    headers = files.groupBy("year").agg(F.expr(preferred))
     return headers.select("year", "header.psm_scale_factor", "header.n_steps")
 
 
@@ -33,12 +32,12 @@ def usable_headers(files: DataFrame) -> DataFrame:
 
 def with_scale_factor(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Add the ``psm_scale_factor`` of each row's year, leaving out years without a positive one."""
-    return rows.join(F.broadcast(usable_headers(files).drop("n_steps")), "year")
+    return rows.join(usable_headers(files).drop("n_steps"), "year")
 
 
 def with_year_length(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Add the ``n_steps`` of each row's year; null if the year has no header."""
-    return rows.join(F.broadcast(year_headers(files).drop("psm_scale_factor")), "year", "left")
+    return rows.join(year_headers(files).drop("psm_scale_factor"), "year", "left")
 
 
 def site_totals(matrix: DataFrame, files: DataFrame) -> DataFrame:

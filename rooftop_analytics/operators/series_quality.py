@@ -104,6 +104,7 @@ def dark_spells(matrix: DataFrame, files: DataFrame, below: float = 1500.0, min_
     may_go_on = is_dark(_neighbour(-1)) | is_dark(_neighbour(1)) | (step == 0) | (step == last_step)
     dark_days = (
         irradiance.with_scale_factor(matrix, files)
+        .where(series.new_year().isNotNull())
         .withColumn("last_step", series.days_in_year() - 1)
         .selectExpr("*", "posexplode(ghi_raw) AS (step, sample)")
         .where(is_dark(sample) & (step <= last_step) & (may_go_on | F.lit(min_days < 2)))

@@ -16,7 +16,7 @@ def site_month_sums(matrix: DataFrame, files: DataFrame, clean: bool = False) ->
     As they are, the months add up to the annual total, with samples past the year's end counted in
     December. With ``clean``, those and all implausible samples are left out.
     """
-    first_day = F.make_date("year", "month", F.lit(1))
+    first_day = series.first_of_month("month")
     length = F.dayofmonth(F.last_day(first_day))
     samples = F.col("samples")
     if clean:
