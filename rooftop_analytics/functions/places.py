@@ -20,6 +20,11 @@ def survey_area(folder: ColumnOrName = "folder") -> Column:
     return F.left(as_column(folder), F.length(folder) - 3)
 
 
+def folder_year(folder: ColumnOrName = "folder") -> Column:
+    """The year from 2000 to 2099 that a folder's name ends in; null if it does not end in ``_<yy>``."""
+    return F.regexp_extract(folder, r"_([0-9]{2})\z", 1).try_cast("int") + 2000
+
+
 def year_fits_folder(first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> Column:
     """Whether ``year`` is in range and ends in the last two characters of ``folder``; never null."""
     same_ending = F.expr("right(CAST(year AS STRING), 2) <=> right(folder, 2)")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rooftop_analytics.functions.columns import is_positive_finite, largest_first
 from rooftop_analytics.functions.energy import developable_area, solar_energy
 from rooftop_analytics.functions.geohash import DEFAULT_PRECISION
-from rooftop_analytics.operators import deliveries, geocoding, irradiance, outlines, potential
+from rooftop_analytics.operators import deliveries, geocoding, irradiance, potential
 from rooftop_analytics.operators.ranking import top_per_group
 from rooftop_analytics.workspace import checkpoint
 
@@ -18,21 +18,22 @@ def building_potential(
 ) -> DataFrame:
     """One estimate per building of a survey, counting each plane and the footprint once.
 
-    The plane with the lowest ``gid`` stands for the building's place, so only its outline is parsed.
+    The plane with the lowest ``gid`` stands for the building's place.
     """
     buildings = (
-        deliveries.current_planes(planes)
+        deliveries.current_plane_facts(planes, lambda rows: geocoding.with_outline_cells(rows, precision))
         .where("bldg_fid IS NOT NULL")
         .groupBy(*BUILDING)
         .agg(
-            F.min_by(F.struct(*potential.ZIP_GROUP, outlines.OUTLINE), "gid").alias("place"),
+            F.min_by(F.struct(*potential.ZIP_GROUP, "outline_cell"), "gid").alias("place"),
             F.count("*").alias("n_planes"),
             F.max("footprint_m2").alias("footprint_m2"),
             developable_area(F.sum("flatarea_m2"), F.sum("slopearea_m2")).alias("dev_area"),
         )
         .select("*", "place.*")
     )
-    located = geocoding.geometries_to_cells(buildings, zip_points, precision)
+    located = geocoding.zips_to_cells(buildings, zip_points, precision)
+    located = located.withColumn("geohash", F.coalesce("outline_cell", "geohash"))
     return potential.with_cell_irradiance(located, irradiance.cell_year_means(annual, precision)).select(
         *BUILDING,
         *potential.ZIP_GROUP,

@@ -1,13 +1,17 @@
-"""The per-ZIP estimate after every repair that the other operators offer."""
+"""The per-ZIP estimate after repairing what can be repaired in the planes and the irradiance."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftop_analytics.functions.columns import is_finite
 from rooftop_analytics.functions.geohash import DEFAULT_PRECISION
-from rooftop_analytics.operators import deliveries, geocoding, irradiance, local_irradiance, series_quality
+from rooftop_analytics.functions.places import folder_year
+from rooftop_analytics.operators import deliveries, geocoding, irradiance, local_irradiance, outlines, series_quality
 from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.workspace import checkpoint
 
+SQUARE_FEET_PER_M2 = 1 / 0.3048**2
+
 _PLACE = ["state", "city"]
 
 
@@ -23,8 +27,18 @@ def place_spellings(planes: DataFrame) -> DataFrame:
 
 
 def repaired_planes(planes: DataFrame, zip_points: DataFrame) -> DataFrame:
-    """The current planes without outlines, each with a plausible ZIP or none, and its place's usual spelling."""
-    rezipped = geocoding.repair_zips(deliveries.current_planes(planes), zip_points)
+    """The current planes without outlines, with their years, areas, ZIPs and place names repaired.
+
+    - The year is that of the survey's folder, where the folder names one.
+    - Both areas are converted if the flat one is within 10% of the outline's area in square feet.
+    - An area that is negative or not finite becomes null.
+    - The ZIP is a plausible one or none, and the place gets its usual spelling.
+    """
+    measured = deliveries.current_plane_facts(planes, lambda rows: outlines.with_measures(rows, "latitude", "longitude", "area"))
+    in_feet = F.try_divide("flatarea_m2", outlines.area_m2() * SQUARE_FEET_PER_M2).between(0.9, 1.1)
+    unit = F.when(in_feet, SQUARE_FEET_PER_M2).otherwise(1.0)
+    areas = {name: F.when((F.col(name) >= 0) & is_finite(name), F.col(name) / unit) for name in ("flatarea_m2", "slopearea_m2")}
+    rezipped = geocoding.repair_zips(measured.withColumns(areas | {"year": F.coalesce(folder_year(), "year")}).drop("area"), zip_points)
     repairs = {"zip": "repaired_zip", "state": "usual_state", "city": "usual_city"}
     return (
         lookup_join(rezipped, place_spellings(planes).drop("n_planes"), _PLACE, null_safe=True)

@@ -1,5 +1,7 @@
 """Which of the delivered roof planes count: valid rows, current versions and latest surveys."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,22 +45,28 @@ def current_planes(planes: DataFrame) -> DataFrame:
     return current.select("gid", "version.*").select(*planes.columns)
 
 
-def current_plane_facts(planes: DataFrame) -> DataFrame:
+def current_plane_facts(planes: DataFrame, describe: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``current_planes`` without the outline, which is most of a plane's bytes, checkpointed.
 
-    Of the columns that remain, the outline can only decide ``folder``. So it is read only if some
-    plane was delivered under several folders, and shuffled only for those planes.
+    ``describe`` may add columns that it derives from the outline, such as a cell. It is applied before
+    the shuffle. Outlines are shuffled only for the few planes where they might decide the result: those
+    last delivered with two different outlines at once or, without ``describe``, under several folders.
     """
-    facts = planes.drop(outlines.OUTLINE)
+    if describe is None:
+        rows, in_doubt = planes, F.min("folder") != F.max("folder")
+    else:
+        rows, mark = describe(planes), F.xxhash64(outlines.OUTLINE, F.isnull(outlines.OUTLINE))
+        highest, lowest = (F.max(F.struct("delivered_at", m.alias("m")))["m"] for m in (mark, F.bitwise_not(mark)))
+        in_doubt = highest != F.bitwise_not(lowest)
+    facts = rows.drop(outlines.OUTLINE)
     current = measure(
-        facts.groupBy("gid").agg(_greatest_version(facts), F.expr("min(folder) != max(folder) AS moved")),
-        any_moved=F.bool_or("moved"),
+        rows.groupBy("gid").agg(_greatest_version(facts), in_doubt.alias("in_doubt")), any_doubt=F.bool_or("in_doubt")
     )
-    settled = current.frame.where("moved IS NOT TRUE").select("gid", "version.*").select(*facts.columns)
-    if not current.metrics["any_moved"]:
+    settled = current.frame.where("in_doubt IS NOT TRUE").select("gid", "version.*").select(*facts.columns)
+    if not current.metrics["any_doubt"]:
         return settled
-    moved = lookup_join(planes, current.frame.where("moved").select("gid"), ["gid"], "left_semi")
-    return settled.unionByName(checkpoint(current_planes(moved).drop(outlines.OUTLINE)))
+    decided = current_planes(lookup_join(planes, current.frame.where("in_doubt").select("gid"), ["gid"], "left_semi"))
+    return settled.unionByName(checkpoint((describe(decided) if describe else decided).drop(outlines.OUTLINE)))
 
 
 def _greatest_version(planes: DataFrame) -> Column:
@@ -69,9 +77,13 @@ def _greatest_version(planes: DataFrame) -> Column:
 def latest_survey_totals(planes: DataFrame) -> DataFrame:
     """Area totals of the current planes in each city's latest ``folder``, per padded ``zip``."""
     facts = current_plane_facts(planes).withColumn("zip", padded_zip())
-    totals = checkpoint(potential.area_totals(facts, ["folder", "zip"]))
-    latest = totals.groupBy(survey_area()).agg(F.max("folder").alias("folder")).select("folder")
-    return lookup_join(totals, latest, ["folder"], "left_semi")
+    return in_latest_surveys(checkpoint(potential.area_totals(facts, ["folder", "zip"])))
+
+
+def in_latest_surveys(rows: DataFrame) -> DataFrame:
+    """The rows of each city's latest ``folder``. They are read twice, so they should be stored."""
+    latest = rows.groupBy(survey_area()).agg(F.max("folder").alias("folder")).select("folder")
+    return lookup_join(rows, latest, ["folder"], "left_semi")
 
 
 def surveyed_zip_areas(planes: DataFrame) -> DataFrame:
@@ -103,5 +115,5 @@ def with_faults(
         "outline": is_valid_point(),
     }
     broken = (F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items())
-    located = geocoding.zips_to_cells(outlines.with_centroids(planes), zip_points, prefix="zip_")
+    located = outlines.with_centroids(geocoding.zips_to_cells(planes, zip_points, prefix="zip_"))
     return located.select(*planes.columns, F.concat_ws(",", *broken).alias("reasons"))

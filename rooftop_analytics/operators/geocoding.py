@@ -46,6 +46,13 @@ def zips_to_cells(
     return lookup_join(rows.withColumn("padded_zip", padded_zip()), lookup, ["padded_zip"]).drop("padded_zip")
 
 
+def with_outline_cells(planes: DataFrame, precision: int = DEFAULT_PRECISION, with_centroid: bool = False) -> DataFrame:
+    """Add ``outline_cell``, the cell of each outline's anchor or null, and if asked for its centroid too."""
+    cell = geohash(*outlines.anchor(), precision).alias("outline_cell")
+    centroid = ["latitude", "longitude"] if with_centroid else []
+    return outlines.with_measures(planes, *outlines.ANCHOR_MEASURES).select(*planes.columns, cell, *centroid)
+
+
 def geometries_to_cells(
     planes: DataFrame, zip_points: DataFrame, precision: int = DEFAULT_PRECISION
 ) -> DataFrame:
@@ -55,7 +62,7 @@ def geometries_to_cells(
     """
     by_outline = is_valid_point()
     by_zip = F.when(F.col("zip_geohash").isNotNull(), "zip")
-    return zips_to_cells(outlines.with_anchors(planes), zip_points, precision, prefix="zip_").select(
+    return outlines.with_anchors(zips_to_cells(planes, zip_points, precision, prefix="zip_")).select(
         *planes.columns,
         F.coalesce(geohash(precision=precision), "zip_geohash").alias("geohash"),
         F.when(by_outline, F.col("located_by")).otherwise(by_zip).alias("located_by"),
@@ -68,7 +75,7 @@ def with_plane_points(planes: DataFrame, zip_points: DataFrame) -> DataFrame:
         F.when(is_valid_point(), F.col(name)).otherwise(F.col(f"zip_{name}")).alias(name)
         for name in ("latitude", "longitude")
     )
-    located = zips_to_cells(outlines.with_centroids(planes), zip_points, prefix="zip_")
+    located = outlines.with_centroids(zips_to_cells(planes, zip_points, prefix="zip_"))
     return located.select(*planes.columns, *chosen)
 
 
@@ -80,17 +87,17 @@ def with_nearest_zip(
     return found.select(*points.columns, F.col("closest.zip").alias(name), "closest.distance_km")
 
 
-def repair_zips(planes: DataFrame, zip_points: DataFrame, within_km: float = SEARCH_RADIUS_KM) -> DataFrame:
-    """Swap each plane's outline for a ``repaired_zip`` and its ``outcome``.
+def repair_zips(centroids: DataFrame, zip_points: DataFrame, within_km: float = SEARCH_RADIUS_KM) -> DataFrame:
+    """Swap each plane's centroid, its ``latitude`` and ``longitude``, for a ``repaired_zip`` and its ``outcome``.
 
     A ZIP is ``kept`` if the gazetteer knows it and the outline does not lie too far from it. Otherwise
     it is ``replaced`` by the ZIP nearest to the outline, or is ``unresolved``. Only those planes enter
     the search.
     """
-    columns = planes.drop(outlines.OUTLINE).columns
+    columns = centroids.drop("latitude", "longitude").columns
     is_near = distance_km("latitude", "longitude", "zip_latitude", "zip_longitude") <= within_km
     is_kept = F.col("zip_latitude").isNotNull() & (~is_valid_point() | is_near)
-    located = zips_to_cells(outlines.with_centroids(planes), zip_points, prefix="zip_")
+    located = zips_to_cells(centroids, zip_points, prefix="zip_")
     checked = checkpoint(located.select(*columns, "latitude", "longitude", is_kept.alias("kept")))
     kept = checked.where("kept").select(*columns, padded_zip(), F.lit("kept"))
     searched = with_nearest_zip(checked.where("NOT kept"), zip_points, within_km, "repaired_zip").selectExpr(

@@ -32,15 +32,19 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     null_safe: bool = False,
+    costly_keys: bool = False,
 ) -> DataFrame:
     """Join a large, possibly skewed table to one that has few rows per key.
 
     The lookup is computed and measured first. If it is small it is broadcast, and ``facts`` is not
     shuffled at all. Otherwise both are shuffled, with the rows of each hot key dealt out over as
     many tasks as its size calls for.
+
+    Finding the hot keys takes a pass over the keys of ``facts``. If those are ``costly_keys``, such as
+    cells parsed from outlines, adaptive execution is left to split the hot partitions instead.
     """
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
-    if lookup.fits_broadcast:
+    if lookup.fits_broadcast or costly_keys:
         return join_on(facts, lookup.for_join(), keys, how, null_safe)
 
     hot_keys = F.broadcast(_hot_keys(facts, keys))
@@ -59,7 +63,7 @@ def lookup_join(
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hot keys with the number of tasks, ``_fan_out``, that each needs. Only the keys are read."""
+    """The hot keys with the number of tasks, ``_fan_out``, that each needs."""
     counts = facts.groupBy(*keys).agg(F.count("*").alias("_n"))
     common = measure(counts.where(F.col("_n") > _MIN_SHARE_ROWS), n_rows=F.sum("_n"))
     share = max((common.metrics["n_rows"] or 0) / _SHARES, _MIN_SHARE_ROWS)

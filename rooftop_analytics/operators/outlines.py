@@ -1,6 +1,6 @@
 """Centroids, anchors and areas of roof outlines. Unreadable text gives nulls, never an error."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftop_analytics.functions import wkt
@@ -8,6 +8,7 @@ from rooftop_analytics.functions.columns import once
 from rooftop_analytics.functions.sphere import METRES_PER_DEGREE
 
 OUTLINE = "the_geom_4326"
+ANCHOR_MEASURES = ("kind", "latitude", "longitude", "south", "west")
 
 
 def with_measures(frame: DataFrame, *names: str, outline: str = OUTLINE) -> DataFrame:
@@ -26,25 +27,37 @@ def with_centroids(frame: DataFrame, outline: str = OUTLINE) -> DataFrame:
     return with_measures(frame, "latitude", "longitude", outline=outline)
 
 
+def anchor() -> tuple[Column, Column]:
+    """The ``latitude`` and ``longitude`` of ``with_anchors``, from an outline's ``ANCHOR_MEASURES``."""
+    return (
+        F.expr("if(kind = 'MULTIPOLYGON', south, latitude) AS latitude"),
+        F.expr("if(kind = 'MULTIPOLYGON', west, longitude) AS longitude"),
+    )
+
+
 def with_anchors(frame: DataFrame, outline: str = OUTLINE) -> DataFrame:
     """Add the point that places a roof on the grid, and in ``located_by`` which point that is.
 
     It is the south-west ``corner`` of the bounding box for a multipolygon, else the ``centroid``.
     """
-    return with_measures(frame, "kind", "latitude", "longitude", "south", "west", outline=outline).select(
+    return with_measures(frame, *ANCHOR_MEASURES, outline=outline).select(
         *frame.columns,
-        F.expr("if(kind = 'MULTIPOLYGON', south, latitude) AS latitude"),
-        F.expr("if(kind = 'MULTIPOLYGON', west, longitude) AS longitude"),
+        *anchor(),
         F.expr("if(kind = 'MULTIPOLYGON', 'corner', nvl2(kind, 'centroid', NULL)) AS located_by"),
     )
 
 
+def area_m2() -> Column:
+    """An outline's area in square metres, from its measures ``area`` and ``latitude``."""
+    return F.col("area") * METRES_PER_DEGREE**2 * F.cos(F.radians("latitude"))
+
+
 def audit_areas(planes: DataFrame, low: float = 0.9, high: float = 1.1) -> DataFrame:
     """Compare each polygon's declared flat area with the area of its outline.
 
     ``verdict`` is ``missing``, ``low``, ``high`` or ``ok``. A ``ratio`` near 10.76 means square feet.
     """
-    outline_m2 = F.col("area") * METRES_PER_DEGREE**2 * F.cos(F.radians("latitude"))
+    outline_m2 = area_m2()
     ratio = F.when(~F.isnan("flatarea_m2"), F.try_divide("flatarea_m2", outline_m2))
     verdict = F.when(ratio.isNull(), "missing").when(ratio < low, "low").when(ratio > high, "high")
     return (

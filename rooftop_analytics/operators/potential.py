@@ -46,7 +46,7 @@ def cell_area_totals(
 def with_cell_irradiance(rows: DataFrame, means: DataFrame) -> DataFrame:
     """Add ``avg_ghi`` to any number of rows per cell, matching on ``year`` too if ``means`` has one."""
     keys = [key for key in ("geohash", "year") if key in means.columns]
-    return lookup_join(rows, means.select(*keys, "avg_ghi"), keys)
+    return lookup_join(rows, means.select(*keys, "avg_ghi"), keys, costly_keys=True)
 
 
 def with_plane_energy(planes: DataFrame) -> DataFrame:

@@ -106,8 +106,8 @@ def roof_turnover(planes: DataFrame, within_m: float = 3.0) -> DataFrame:
 
 
 def _current_centroids(planes: DataFrame) -> DataFrame:
-    located = outlines.with_centroids(deliveries.current_planes(planes))
-    return checkpoint(located.select("gid", "folder", "latitude", "longitude"))
+    located = deliveries.current_plane_facts(planes, outlines.with_centroids)
+    return located.select("gid", "folder", "latitude", "longitude")
 
 
 def _repeat_surveys(centroids: DataFrame) -> Measured:

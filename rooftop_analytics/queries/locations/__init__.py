@@ -44,8 +44,8 @@ def nearest_zip(spark: SparkSession, data_dir: str, within_km: float = SEARCH_RA
 def plane_zip_repair(spark: SparkSession, data_dir: str, within_km: float = SEARCH_RADIUS_KM) -> DataFrame:
     """A usable ZIP for roofs whose own is missing, unknown or far away, so that they can be estimated."""
     inputs = Inputs(spark, data_dir)
-    planes = inputs.planes.select("gid", "zip", outlines.OUTLINE)
-    return geocoding.repair_zips(planes, inputs.zip_points, within_km)
+    centroids = outlines.with_centroids(inputs.planes).select("gid", "zip", "latitude", "longitude")
+    return geocoding.repair_zips(centroids, inputs.zip_points, within_km)
 
 
 def place_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,10 @@ def test_every_repair_brings_its_plane_into_one_estimate(spark, tmp_path):
         plane(3, zip=None),
         plane(4, zip="2108"),
         plane(5, city="ALDER ", state="qa"),
+        plane(6, year=5),
+        plane(7, year=None, flatarea_m2=-1.0),
+        # The outline covers 95 square metres, or 1,023 square feet.
+        plane(8, flatarea_m2=95 / 0.3048**2, slopearea_m2=105 / 0.3048**2),
     ]
     data_dir = write_tables(
         tmp_path,
@@ -23,7 +27,8 @@ def test_every_repair_brings_its_plane_into_one_estimate(spark, tmp_path):
         irradiance_files=[header(2005)],
     )
     [found] = estimates.repaired_zip_potential(spark, data_dir).collect()
-    assert tuple(found) == (2005, "80202", "Alder", "QA", "9xj6", 5 * 90, 1, 10_000, pytest.approx(0.0045))
+    area = pytest.approx(6 * 90 + 50 + 200)
+    assert tuple(found) == (2005, "80202", "Alder", "QA", "9xj6", area, 1, 10_000, pytest.approx(0.0079))
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
