@@ -1,6 +1,7 @@
 """Fitting rows of rectangular panels into polygons, an Arrow batch at a time."""
 
 import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,16 +12,12 @@ from pyspark.sql import functions as F
 
 from rooftop_analytics.functions.sphere import METRES_PER_DEGREE
 
-# An outline that reaches further than this from its first vertex is a data error, not a roof.
-MAX_ROOF_METRES = 5000.0
-
 _UNIT = 1e-6
-_ROW_STRIDE = 2**35
-_EDGE_METRES_AT_ONCE = 1e6
-_LAYOUT = """
-    n_panels long, orientation string, row_angle double,
-    runs array<struct<latitude: double, longitude: double, n_panels: long>>
-"""
+# A row of any length on Earth fits into one stride of units, and a band's strides fit into 63 bits.
+_ROW_STRIDE = 2**47
+_CROSSINGS_PER_BAND = 2**16
+_OPTIONS = list(itertools.product(("portrait", "landscape"), (1, -1)))
+_RUNS = "array<struct<latitude: double, longitude: double, row_angle: double, orientation: string, n_panels: long>>"
 
 
 @dataclass(frozen=True)
@@ -37,107 +34,138 @@ class Panel:
             raise ValueError(f"a panel needs a positive size and a clearance of 0 or more: {self}")
 
 
-def layout(rings: Column, panel: Panel) -> Column:
-    """The fullest of four layouts of a polygon; null if it is null, out of range or too large.
+def layout(pieces: Column, panel: Panel, with_runs: bool = True) -> Column:
+    """A struct with the ``n_panels`` that fit on ``wkt.pieces``; null if those are null or out of range.
 
-    Rows run parallel to the longest edge, ``row_angle`` degrees anticlockwise from east. They are
-    tried in ``portrait`` and ``landscape``, flush with either side of the roof. ``runs`` lists each
-    unbroken row by the corner it starts at; its panels lie to the left of the line from there.
+    Each piece gets the fullest of four layouts: rows parallel to its longest edge, in portrait or
+    landscape, flush with either side. ``runs`` lists each unbroken row by the corner it starts at. The
+    row heads ``row_angle`` degrees anticlockwise from east, with its panels to the left.
     """
 
     def lay_out(polygons: pa.Array) -> pa.Array:
-        return _lay_out(polygons, panel)
-
-    return F.arrow_udf(lay_out, _LAYOUT)(rings)
-
-
-def _lay_out(polygons: pa.Array, panel: Panel) -> pa.Array:
-    n = len(polygons)
-    rings = polygons.flatten()
-    ring = np.asarray(pc.list_parent_indices(rings))
-    roof = np.repeat(np.arange(n), pc.list_value_length(polygons).fill_null(0))[ring]
-    x, y = (np.asarray(coordinate) for coordinate in rings.flatten().flatten())
-
-    # Vertices become complex numbers: metres east and north of the roof's first vertex.
-    origin, is_roof = np.zeros((2, n)), np.zeros(n, bool)
-    present, first = np.unique(roof, return_index=True)
-    origin[:, present], is_roof[present] = (x[first], y[first]), True
-    shrink = np.cos(np.radians(origin[1]))
-    with np.errstate(all="ignore"):
-        at = ((x - origin[0, roof]) * shrink[roof] + 1j * (y - origin[1, roof])) * METRES_PER_DEGREE
-    is_roof[roof[~((abs(at) <= MAX_ROOF_METRES) & (abs(x) <= 180) & (abs(y) < 90))]] = False
-
-    edges = np.flatnonzero((ring[:-1] == ring[1:]) & is_roof[roof[:-1]])
-    roof, start, end = roof[edges], at[edges], at[edges + 1]
-    longest = np.lexsort((-abs(end - start), roof))[np.unique(roof, return_index=True)[1]]
-    heading = np.ones(n, complex)
-    heading[roof[longest]] = np.exp(1j * np.angle((end - start)[longest]))
-
-    # Roofs are taken in lots of limited total edge length, which bounds the memory used.
-    lot = (np.cumsum(np.bincount(roof, abs(end - start), n)) // _EDGE_METRES_AT_ONCE)[roof]
-    lots = np.split(np.arange(len(roof)), np.flatnonzero(np.diff(lot)) + 1)
-    sizes = {"portrait": (panel.width_m, panel.length_m), "landscape": (panel.length_m, panel.width_m)}
-    options = list(itertools.product(sizes, (1, -1)))
-    found = []
-    for (option, (orientation, side)), chosen in itertools.product(enumerate(options), lots):
-        turn = side * heading[roof[chosen]]
-        owner, corner, count = _fit_rows(
-            roof[chosen], start[chosen] / turn, end[chosen] / turn, *sizes[orientation], panel.clearance_m
-        )
-        found.append((np.full(len(owner), option), owner, corner * side * heading[owner], count))
-    option, owner, corner, count = map(np.concatenate, zip(*found))
-
-    totals = np.zeros((len(options), n), np.int64)
-    np.add.at(totals, (option, owner), count)
-    best = totals.argmax(axis=0)
-    kept = np.flatnonzero(option == best[owner])
-    kept = kept[np.argsort(owner[kept], kind="stable")]
-    owner, degrees = owner[kept], corner[kept] / METRES_PER_DEGREE
-    runs = pa.StructArray.from_arrays(
-        [origin[1, owner] + degrees.imag, origin[0, owner] + degrees.real / shrink[owner], count[kept]],
-        ["latitude", "longitude", "n_panels"],
-    )
-    orientations, sides = map(np.array, zip(*options))
+        return _lay_out(_Pieces(polygons), panel, with_runs)
+
+    return F.arrow_udf(lay_out, f"n_panels long, runs {_RUNS}" if with_runs else "n_panels long")(pieces)
+
+
+class _Pieces:
+    """The edges of a batch of roofs as complex numbers: metres east and north of their piece's first vertex."""
+
+    def __init__(self, polygons: pa.Array):
+        pieces = polygons.flatten()
+        rings = pieces.flatten()
+        x, y = (np.asarray(coordinate) for coordinate in rings.flatten().flatten())
+        ring = np.asarray(pc.list_parent_indices(rings))
+        piece = np.asarray(pc.list_parent_indices(pieces))[ring]
+
+        self.roof = np.repeat(np.arange(len(polygons)), pc.list_value_length(polygons).fill_null(0))
+        self.is_roof = np.array(polygons.is_valid())
+        self.is_roof[self.roof[piece[(abs(x) > 180) | (abs(y) >= 90)]]] = False
+        self._origin = (x + 1j * y)[np.searchsorted(piece, np.arange(len(pieces)))]
+        self._shrink = np.cos(np.radians(self._origin.imag))
+
+        edges = np.flatnonzero((ring[:-1] == ring[1:]) & self.is_roof[self.roof[piece[:-1]]])
+        self._piece = piece[edges]
+        degrees = (x + 1j * y)[[edges, edges + 1]] - self._origin[self._piece]
+        self._ends = (degrees.real * self._shrink[self._piece] + 1j * degrees.imag) * METRES_PER_DEGREE
+
+        steps = self._ends[1] - self._ends[0]
+        longest = np.lexsort((-abs(steps), self._piece))[np.unique(self._piece, return_index=True)[1]]
+        self.heading = np.ones(len(pieces), complex)
+        self.heading[self._piece[longest]] = np.exp(1j * np.angle(steps[longest]))
+
+    def fit(self, chosen: np.ndarray, orientation: str, side: int, panel: Panel) -> Iterator[tuple]:
+        """Band by band, the piece, starting corner in degrees and panel count of each run on the chosen pieces."""
+        width, depth = (panel.width_m, panel.length_m)[:: 1 if orientation == "portrait" else -1]
+        piece, ends = self._piece[chosen[self._piece]], self._ends[:, chosen[self._piece]]
+        turned = ends / (side * self.heading[piece])
+        for owner, corner, count in _fit_rows(piece, *turned, width, depth, panel.clearance_m):
+            degrees = corner * side * self.heading[owner] / METRES_PER_DEGREE
+            yield owner, self._origin[owner] + degrees.real / self._shrink[owner] + 1j * degrees.imag, count
+
+
+def _lay_out(pieces: _Pieces, panel: Panel, with_runs: bool) -> pa.Array:
+    totals = np.zeros((len(_OPTIONS), len(pieces.roof)), np.int64)
+    for total, option in zip(totals, _OPTIONS):
+        for owner, _, count in pieces.fit(np.ones(len(total), bool), *option, panel):
+            np.add.at(total, owner, count)
+    fields = {"n_panels": np.zeros(len(pieces.is_roof), np.int64)}
+    np.add.at(fields["n_panels"], pieces.roof, totals.max(axis=0))
+    if with_runs:
+        fields["runs"] = _runs(pieces, totals.argmax(axis=0), panel)
+    return pa.StructArray.from_arrays(fields.values(), list(fields), mask=pa.array(~pieces.is_roof))
+
+
+def _runs(pieces: _Pieces, best: np.ndarray, panel: Panel) -> pa.Array:
+    bands = (band for number, option in enumerate(_OPTIONS) for band in pieces.fit(best == number, *option, panel))
+    owner, corner, count = map(np.concatenate, zip(*bands))
+    orientations, sides = zip(*_OPTIONS)
     fields = {
-        "n_panels": totals.max(axis=0),
-        "orientation": orientations[best],
-        "row_angle": np.angle(sides[best] * heading, deg=True),
-        "runs": pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(n + 1)), runs),
+        "latitude": corner.imag,
+        "longitude": corner.real,
+        "row_angle": np.angle(np.array(sides)[best] * pieces.heading, deg=True)[owner],
+        "orientation": pa.array(orientations).take(best[owner]),
+        "n_panels": count,
     }
-    return pa.StructArray.from_arrays(fields.values(), list(fields), mask=pa.array(~is_roof))
+    order = np.argsort(owner, kind="stable")
+    offsets = np.searchsorted(pieces.roof[owner[order]], np.arange(len(pieces.is_roof) + 1))
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields.values(), list(fields)).take(order))
 
 
 def _fit_rows(
-    roof: np.ndarray, start: np.ndarray, end: np.ndarray, width: float, depth: float, clearance: float
+    piece: np.ndarray, start: np.ndarray, end: np.ndarray, width: float, depth: float, clearance: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Piece, starting corner and panel count of every free stretch of the horizontal rows.
+
+    The rows of all pieces are numbered through, and taken in bands that bound the memory used.
+    """
+    low, high = np.minimum(start.imag, end.imag), np.maximum(start.imag, end.imag)
+    base, n_rows = np.full(piece.max(initial=0) + 1, np.inf), np.zeros(piece.max(initial=0) + 1, int)
+    np.minimum.at(base, piece, low + clearance)
+    first = np.floor((low - clearance + _UNIT - base[piece]) / depth).astype(int).clip(0)
+    last = np.ceil((high + clearance - _UNIT - base[piece]) / depth).astype(int).clip(first)
+    np.maximum.at(n_rows, piece, last)
+    rows_before = (np.cumsum(n_rows) - n_rows)[piece]
+
+    for edge, row in _bands(np.arange(len(piece)), first + rows_before, last + rows_before, 0, n_rows.sum()):
+        bottom = base[piece[edge]] + (row - rows_before[edge]) * depth
+        after, free_from, count = _free_stretches(row, bottom, start[edge], end[edge], width, depth, clearance)
+        yield piece[edge[after]], free_from + 1j * bottom[after], count
+
+
+def _bands(edges: np.ndarray, first: np.ndarray, last: np.ndarray, low: int, high: int) -> Iterator[tuple]:
+    """Each edge with each of its rows from ``first`` up to ``last``, in bands of whole rows."""
+    inside = (first < high) & (last > low)
+    edges, first, last = edges[inside], first[inside].clip(low), last[inside].clip(max=high)
+    n_rows = last - first
+    if n_rows.sum() > _CROSSINGS_PER_BAND and high - low > 1:
+        for band in itertools.pairwise([low, (low + high) // 2, high]):
+            yield from _bands(edges, first, last, *band)
+    else:
+        yield np.repeat(edges, n_rows), np.arange(n_rows.sum()) + np.repeat(last - np.cumsum(n_rows), n_rows)
+
+
+def _free_stretches(
+    row: np.ndarray, bottom: np.ndarray, start: np.ndarray, end: np.ndarray, width: float, depth: float, clearance: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Roof, starting corner and panel count of every free stretch of the horizontal rows.
+    """For each stretch with room for a panel: an edge before it, where it starts, and how many panels fit.
 
     Each edge blocks the stretch of a row that it passes through. A stretch between two blocked ones
     is on the roof if an odd number of edges cross the row's centre line to its left.
     """
-    low, high = np.minimum(start.imag, end.imag), np.maximum(start.imag, end.imag)
-    base = np.full(roof.max(initial=0) + 1, np.inf)
-    np.minimum.at(base, roof, low + clearance)
-    first = np.floor((low - clearance + _UNIT - base[roof]) / depth).astype(int).clip(0)
-    n_rows = (np.ceil((high + clearance - _UNIT - base[roof]) / depth).astype(int) - first).clip(0)
-    edge = np.repeat(np.arange(len(roof)), n_rows)
-    row = np.arange(len(edge)) + np.repeat(first - (np.cumsum(n_rows) - n_rows), n_rows)
-    roof, start, end = roof[edge], start[edge], end[edge]
-
-    bottom, step = base[roof] + row * depth, end - start
+    step = end - start
     is_level = abs(step.imag) < _UNIT
     bounds = np.array([bottom - clearance, bottom + depth + clearance])
     along = np.where(is_level, [[0], [1]], (bounds - start.imag) / np.where(is_level, 1, step.imag))
     blocked = np.sort(start.real + along.clip(0, 1) * step.real, axis=0) + [[-clearance], [clearance]]
     crosses = (start.imag <= bottom + depth / 2) != (end.imag <= bottom + depth / 2)
 
-    # With all rows laid end to end on one integer axis, a single sweep serves every roof.
-    lane = np.unique(roof * 2**32 + row, return_inverse=True)[1] * _ROW_STRIDE
+    # With all rows laid end to end on one integer axis, a single sweep serves the whole band.
+    lane = np.unique(row, return_inverse=True)[1] * _ROW_STRIDE
     left, right = lane + np.rint(blocked / _UNIT).astype(np.int64)
     order = np.argsort(left)
     free_from = np.maximum.accumulate(right[order])
     gap = np.flatnonzero(np.cumsum(crosses[order]) % 2)
     count = (left[order][gap + 1] - free_from[gap] + 1) // round(width / _UNIT)
     gap, count = gap[count > 0], count[count > 0]
-    before = order[gap]
-    return roof[before], (free_from[gap] - lane[before]) * _UNIT + 1j * bottom[before], count
+    return order[gap], (free_from[gap] - lane[order[gap]]) * _UNIT, count

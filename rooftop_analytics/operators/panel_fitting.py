@@ -14,16 +14,22 @@ from rooftop_analytics.workspace import checkpoint
 _ZIP_YEAR = ["year", "zip"]
 
 
-def plane_layouts(planes: DataFrame, panel: Panel = Panel()) -> DataFrame:
+def plane_layouts(planes: DataFrame, panel: Panel = Panel(), with_runs: bool = True) -> DataFrame:
     """Per current plane, its padded ``zip`` and the fields of ``functions.panels.layout``.
 
     Panels lie wholly inside the outline, clear of its holes and of each other. ``n_panels`` is 0 where
     none fits and null where the outline is no usable polygon. Outlines are seen from above, so a
     sloped plane has somewhat more room than is counted here.
     """
-    fitted = deliveries.current_planes(planes).withColumn(
-        "layout", once(panels.layout(wkt.rings(outlines.OUTLINE), panel))
-    )
+
+    def lay_out(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("layout", once(panels.layout(wkt.pieces(outlines.OUTLINE), panel, with_runs)))
+
+    # Whichever is smaller goes through the shuffle: a count, or else the outline rather than its runs.
+    if with_runs:
+        fitted = lay_out(deliveries.current_planes(planes))
+    else:
+        fitted = deliveries.current_plane_facts(planes, lay_out)
     n_panels = F.col("layout.n_panels")
     return fitted.select(
         "gid",

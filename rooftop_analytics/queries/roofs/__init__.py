@@ -39,14 +39,14 @@ def survey_extents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_layout(spark: SparkSession, data_dir: str, **panel: float) -> DataFrame:
-    """The whole panels that fit on each current plane, beside the total of its ZIP and year."""
+    """The whole panels that fit on each current plane and where they lie, beside the total of its ZIP and year."""
     layouts = panel_fitting.plane_layouts(Inputs(spark, data_dir).planes, Panel(**panel))
-    return panel_fitting.with_zip_panels(layouts.drop("runs"))
+    return panel_fitting.with_zip_panels(layouts)
 
 
 def zip_panel_capacity(spark: SparkSession, data_dir: str, **panel: float) -> DataFrame:
     """Installable panels and their peak power per year and ZIP."""
-    layouts = panel_fitting.plane_layouts(Inputs(spark, data_dir).planes, Panel(**panel))
+    layouts = panel_fitting.plane_layouts(Inputs(spark, data_dir).planes, Panel(**panel), with_runs=False)
     return panel_fitting.zip_capacity(layouts)
 
 

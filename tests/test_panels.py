@@ -48,7 +48,8 @@ def test_known_counts(spark):
         outline([0, 10, 10 + 2j, 2 + 2j, 2 + 6j, 6j]): 14,
         outline([0, 5, 9]): 0,
         outline(box(3000, 2000)): 3_000_000,
-        outline(box(30_000, 10)): None,
+        outline(box(30_000, 10)): 150_000,
+        outline(box(300_000, 200_000)): 30_000_000_000,
         "POLYGON ((39 -105, 39.0001 -105, 39 -105.0001, 39 -105))": None,
         "LINESTRING (0 0, 1 1)": None,
         "n/a": None,
@@ -57,6 +58,15 @@ def test_known_counts(spark):
     assert [row.n_panels for row in layouts_of(spark, list(cases), Panel(1, 2))] == list(cases.values())
 
 
+@pytest.mark.parametrize("apart", [3400j, 6000j, -4_000_000j])
+def test_the_pieces_of_a_roof_add_up_however_far_apart(spark, apart):
+    pieces = [outline(box(20.5, 9.5), degrees=20), outline(box(14.5, 12.5, apart))]
+    both = "MULTIPOLYGON (" + ", ".join(piece.removeprefix("POLYGON ") for piece in pieces) + ")"
+    first, second, whole = layouts_of(spark, [*pieces, both], Panel())
+    assert first.n_panels > 0 < second.n_panels
+    assert (whole.n_panels, whole.runs) == (first.n_panels + second.n_panels, first.runs + second.runs)
+
+
 def test_clearance_is_kept_on_every_side(spark):
     [layout] = layouts_of(spark, [outline(box(11, 5))], Panel(1, 2, clearance_m=0.5))
     assert (layout.n_panels, layout.panel_m2) == (20, 40)
@@ -82,13 +92,15 @@ def is_inside(point: complex, edges: list[tuple]) -> bool:
 
 @pytest.mark.parametrize("panel", [Panel(), Panel(0.8, 1.2, clearance_m=0.3)])
 def test_every_panel_lies_on_its_roof_and_clear_of_the_others(spark, sample_dir, panel):
-    texts = [row["the_geom_4326"] for row in read_rows(sample_dir, "rooftop_planes")[::23]]
+    texts = [row["the_geom_4326"] or "" for row in read_rows(sample_dir, "rooftop_planes")[::23]]
+    texts = [f"POLYGON {piece}" for text in texts for piece in re.findall(r"\(\([^()]+\)(?:, \([^()]+\))*\)", text)]
     layouts = [row for row in layouts_of(spark, texts, panel) if row.n_panels]
     assert len(layouts) > 0.9 * len(texts)
     for layout in layouts:
         rings = re.findall(r"\(([^()]+)\)", texts[layout.gid])
         rings = [[complex(*map(float, vertex.split())) for vertex in ring.split(",")] for ring in rings]
-        origin, turn = rings[0][0], cmath.rect(METRES_PER_DEGREE, -math.radians(layout.row_angle))
+        [(row_angle, orientation)] = {(run.row_angle, run.orientation) for run in layout.runs}
+        origin, turn = rings[0][0], cmath.rect(METRES_PER_DEGREE, -math.radians(row_angle))
         starts = [complex(run.longitude, run.latitude) for run in layout.runs]
         shrink = math.cos(math.radians(origin.imag))
         starts, *rings = (
@@ -96,7 +108,7 @@ def test_every_panel_lies_on_its_roof_and_clear_of_the_others(spark, sample_dir,
             for path in (starts, *rings)
         )
         edges = [edge for ring in rings for edge in itertools.pairwise(ring)]
-        width, depth = sorted((panel.width_m, panel.length_m), reverse=layout.orientation == "landscape")
+        width, depth = sorted((panel.width_m, panel.length_m), reverse=orientation == "landscape")
         rows = [(low, low + complex(width * run.n_panels, depth)) for low, run in zip(starts, layout.runs)]
         margin = (panel.clearance_m - TOLERANCE_M) * (1 + 1j)
 
@@ -114,6 +126,7 @@ def test_every_current_plane_counts_once_towards_its_zip(spark, request, tables)
     data_dir = request.getfixturevalue(tables)
     rows = roofs.panel_layout(spark, data_dir).collect()
     assert sorted(row.gid for row in rows) == sorted({p["gid"] for p in read_rows(data_dir, "rooftop_planes")})
+    assert all((row.n_panels or 0) == sum(run.n_panels for run in row.runs or []) for row in rows)
     totals = Counter()
     for row in rows:
         totals[row.year, row.zip] += row.n_panels or 0
