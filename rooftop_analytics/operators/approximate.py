@@ -10,7 +10,7 @@ from rooftop_analytics.functions.energy import developable_area, solar_energy
 from rooftop_analytics.functions.geohash import DEFAULT_PRECISION
 from rooftop_analytics.operators import geocoding, irradiance, outlines, potential
 from rooftop_analytics.operators.joins import join_on, lookup_join
-from rooftop_analytics.workspace import checkpoint, measure
+from rooftop_analytics.workspace import measure
 
 
 def building_counts(planes: DataFrame, sketch_bits: int = 14) -> DataFrame:
@@ -65,27 +65,21 @@ def sampled_market_size(
     per_state: int = 2000,
     precision: int = DEFAULT_PRECISION,
     seed: int = 0,
+    row_key: Sequence[str] = ("gid", "_metadata.file_name", "_metadata.row_index"),
 ) -> DataFrame:
     """Each state's energy by outline, from locating at most ``per_state`` of its planes.
 
     The area is exact, and only its mean irradiance comes from the sample. A state with no more
-    planes than ``per_state`` is located whole. The draw depends only on the rows and the seed.
+    planes than ``per_state`` is located whole. The draw depends only on the seed and on ``row_key``,
+    columns that tell all rows apart, copies too. By default that is a row's place in its Parquet file.
+
+    One scan of three narrow columns gives the totals. A second one draws the sample before any shuffle.
     """
-    needed = ["year", "zip", outlines.OUTLINE]
-    eligible = (
-        planes.select("gid", "state", developable_area().alias("area"), *needed)
-        .where(is_positive_finite("area"))
-        .withColumn("ticket", F.xxhash64(F.lit(seed), "gid", "state", "area", *needed))
-    )
-    # Copies of a row hold the same ticket. They are drawn as one, with the weight of them all.
-    tickets = checkpoint(
-        eligible.groupBy("state", "ticket").agg(F.count("*").alias("copies"), F.sum("area").alias("weight"))
-    )
-    states = measure(
-        tickets.groupBy("state").agg(F.sum("copies").alias("n_planes"), F.sum("weight").alias("dev_area"))
-    )
-    drawn = _priority_sample(lookup_join(tickets, states, ["state"], null_safe=True), per_state)
-    sample = lookup_join(eligible, drawn, ["state", "ticket"], "inner", null_safe=True).distinct()
+    ticket = F.xxhash64(F.lit(seed), *row_key).alias("ticket")
+    eligible = planes.select("state", developable_area().alias("area"), "year", "zip", outlines.OUTLINE, ticket)
+    eligible = eligible.where(is_positive_finite("area"))
+    states = measure(eligible.groupBy("state").agg(F.count("*").alias("n_planes"), F.sum("area").alias("dev_area")))
+    sample = _priority_sample(lookup_join(eligible, states, ["state"], "inner", null_safe=True), per_state)
     located = geocoding.geometries_to_cells(sample, zip_points, precision)
     sunshine = (
         potential.with_cell_irradiance(located, irradiance.cell_year_means(annual, precision))
@@ -105,21 +99,20 @@ def sampled_market_size(
     )
 
 
-def _priority_sample(tickets: DataFrame, size: int) -> DataFrame:
-    """Up to ``size`` tickets per state, drawn in proportion to weight, and the area each ``stands_for``.
+def _priority_sample(planes: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` planes per state, drawn in proportion to ``area``, and the area each ``stands_for``.
 
     This is priority sampling (Duffield, Lund and Thorup, 2007). A floor that about twice ``size``
-    tickets are expected to pass is applied first, so that only those have to be sorted.
+    planes are expected to pass is applied first, so that only those have to be shuffled and sorted.
     """
     uniform = (F.shiftrightunsigned("ticket", 11) + 1) / float(2**53)
     floor = F.when(F.col("n_planes") > size, F.col("dev_area") / (2 * size)).otherwise(0.0)
     state = Window.partitionBy("state")
     runner_up = F.max(F.when(F.col("rank") == size + 1, F.col("priority"))).over(state)
     return (
-        tickets.withColumn("priority", F.col("weight") / uniform)
+        planes.withColumn("priority", F.col("area") / uniform)
         .where(F.col("priority") > floor)
         .withColumn("rank", F.row_number().over(state.orderBy(F.desc("priority"), "ticket")))
-        .withColumn("stands_for", F.greatest("weight", floor, runner_up))
+        .withColumn("stands_for", F.greatest("area", floor, runner_up))
         .where(F.col("rank") <= size)
-        .select("state", "ticket", "stands_for")
     )
