@@ -2,7 +2,9 @@
 
 import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path behind a Hadoop URI, which has no escapes. For use inside Python tasks."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
+
+
 class Folder:
     """A folder, which need not exist yet, addressed through the session's Hadoop settings."""
 

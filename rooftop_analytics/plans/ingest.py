@@ -76,11 +76,8 @@ class MatrixFiles:
         found = site_matrix.find_parts(filesystem.Folder(self.spark, self.root).uri, years, **self.dataset_names)
         checks = []
         for year in years:
-            n_sites = n_columns = scale_factor = 0
-            for part in found.get(year, []):
-                with part.open() as (meta, ghi, scale_factor):
-                    n_sites, n_columns = n_sites + meta.shape[0], n_columns + ghi.shape[1]
-            checks.append(YearCheck(year, n_sites, n_columns, scale_factor > 0))
+            n_sites, n_columns, scale_factors = zip((0, 0, 0), *(part.sizes() for part in found.get(year, [])))
+            checks.append(YearCheck(year, sum(n_sites), sum(n_columns), scale_factors[-1] > 0))
         return checks
 
     def annual(self, years: Sequence[int], fields: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rooftop_analytics import filesystem
 from rooftop_analytics.operators import irradiance
 from rooftop_analytics.operators.ranking import with_positions
-from rooftop_analytics.sources.site_matrix import HEADER, NULL_FLAG_SUFFIX, open_filesystem
+from rooftop_analytics.sources.site_matrix import HEADER, NULL_FLAG_SUFFIX
 
 SITES_PER_FILE = 4000
 
@@ -44,7 +44,7 @@ def write_site_matrices(
     def write_part(key: tuple, columns: pa.Table) -> pa.Table:
         year, part = (value.as_py() for value in key)
         names = _write_part(columns.sort_by("position"), fields, *targets[year], part)
-        return pa.Table.from_pylist([{"year": year, "part": part, **names}])
+        return pa.Table.from_pylist([{"year": year, "part": part, **names, "n_sites": len(columns)}])
 
     written = (
         with_positions(sites.select("site_id", *fields), [], ["site_id"])
@@ -52,11 +52,12 @@ def write_site_matrices(
         .join(matrix, ["site_id", "year"], "left")
         .withColumn("part", F.expr(f"(position - 1) DIV {sites_per_file}"))
         .groupBy("year", "part")
-        .applyInArrow(write_part, "year long, part long, meta string, ghi string")
+        .applyInArrow(write_part, "year long, part long, meta string, ghi string, n_sites long")
         .collect()
     )
     for year, folder in folders.items():
-        parts = [{"meta": row.meta, "ghi": row.ghi} for row in sorted(written) if row.year == year]
+        of_year = sorted(row for row in written if row.year == year)
+        parts = [{"meta": row.meta, "ghi": row.ghi, "n_sites": row.n_sites} for row in of_year]
         header = {"psm_scale_factor": headers[year].psm_scale_factor, "parts": parts}
         folder.create_text(HEADER, json.dumps(header, indent=1))
     return sorted(headers)
@@ -70,7 +71,7 @@ def _write_part(columns: pa.Table, fields: Sequence[str], uri: str, n_steps: int
     # Saved as a transposed view, each site's samples stay together and a site range is one read.
     arrays = {"meta": np.rec.fromarrays(list(records.values()), names=list(records)), "ghi": by_site.T}
 
-    storage, folder = open_filesystem(uri)
+    storage, folder = filesystem.open_filesystem(uri)
     storage.create_dir(folder)
     names = {kind: f"{kind}-{part:06d}-{uuid.uuid4().hex[:12]}.npy" for kind in arrays}
     for kind, array in arrays.items():

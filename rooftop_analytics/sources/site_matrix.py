@@ -8,14 +8,15 @@ A root folder holds one entry per year, in either of two forms:
 
 ``<prefix>_<yyyy>/``
     ``header.json`` and the pairs of NumPy files that it lists, as ``sinks.site_matrix`` writes them.
-    Each pair holds the ``meta`` and ``ghi`` of consecutive sites.
+    Each pair holds the ``meta`` and ``ghi`` of consecutive sites. The header gives each pair's
+    ``n_sites``, so planning opens no other file. Tasks check that the files agree with it.
 
 In both, time is axis 0 and site is axis 1, and a site is identified only by its position.
 """
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -27,14 +28,14 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rooftop_analytics import filesystem
+from rooftop_analytics.filesystem import Folder, open_filesystem
 
 HEADER = "header.json"
 NULL_FLAG_SUFFIX = "_is_null"
 SITES_PER_TASK = 1000
 
-_STEPS_PER_READ = 8784
-_YEARLY_NAME = re.compile(r"[^_.].*_(\d{4})(\.h5)?")
+_SAMPLES_PER_READ = 2**23
+_YEARLY_NAME = re.compile(r"[^_.].*_(-?\d{4,}|-\d{3})(\.h5)?")
 
 
 class SiteCountError(ValueError):
@@ -62,24 +63,22 @@ def read_site_matrices(
     )
     if years is not None:
         reader = reader.option("years", ",".join(map(str, years)))
-    return reader.load(filesystem.Folder(spark, root).uri)
-
-
-def open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path behind a Hadoop URI, for use inside Python tasks."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return reader.load(Folder(spark, root).uri)
 
 
 @dataclass(frozen=True)
 class MatrixPart:
-    """Consecutive sites of one year. ``meta`` and ``ghi`` name datasets or files within ``uri``."""
+    """Consecutive sites of one year. ``meta`` and ``ghi`` name datasets or files within ``uri``.
+
+    ``n_sites`` and ``scale_factor`` are None unless a header gives them.
+    """
 
     year: int
     uri: str
     meta: str
     ghi: str
+    n_sites: int | None = None
+    scale_factor: float | None = None
 
     @contextmanager
     def open(self) -> Iterator[tuple]:
@@ -97,7 +96,14 @@ class MatrixPart:
                 files.open_input_file(f"{path}/{self.meta}") as meta,
                 files.open_input_file(f"{path}/{self.ghi}") as ghi,
             ):
-                yield _NumpyFile(meta), _NumpyFile(ghi), _read_header(self.uri)["psm_scale_factor"]
+                yield _NumpyFile(meta), _NumpyFile(ghi), self.scale_factor
+
+    def sizes(self) -> tuple[int, int, float]:
+        """The numbers of sites and of matrix columns, and the scale factor. Opens the part only if it must."""
+        if self.n_sites is not None:
+            return self.n_sites, self.n_sites, self.scale_factor
+        with self.open() as (meta, ghi, scale_factor):
+            return meta.shape[0], ghi.shape[1], scale_factor
 
 
 def find_parts(
@@ -115,7 +121,8 @@ def find_parts(
         if named[2]:
             parts = [MatrixPart(year, uri, meta, ghi)]
         elif files.get_file_info(f"{entry.path}/{HEADER}").is_file:
-            parts = [MatrixPart(year, uri, **names) for names in _read_header(uri)["parts"]]
+            header = _read_header(uri)
+            parts = [MatrixPart(year, uri, **part, scale_factor=header["psm_scale_factor"]) for part in header["parts"]]
         else:
             continue
         if found.setdefault(year, parts) is not parts:
@@ -135,14 +142,14 @@ class _NumpyFile:
     def __init__(self, file: pa.NativeFile):
         npy = np.lib.format
         read_header = npy.read_array_header_1_0 if npy.read_magic(file) == (1, 0) else npy.read_array_header_2_0
-        self.shape, self._by_column, self.dtype = read_header(file)
+        self.shape, self.by_column, self.dtype = read_header(file)
         self._file, self._data_start = file, file.tell()
 
     def __getitem__(self, where: slice | tuple[slice, slice]) -> np.ndarray:
         if isinstance(where, slice):
             return self._items(where.start, where.stop)
         (steps, sites), (n_steps, n_sites) = where, self.shape
-        if self._by_column:
+        if self.by_column:
             return self._items(sites.start * n_steps, sites.stop * n_steps).reshape(-1, n_steps).T[steps]
         starts = (step * n_sites for step in range(n_steps)[steps])
         return np.stack([self._items(start + sites.start, start + sites.stop) for start in starts])
@@ -179,7 +186,7 @@ class SiteMatrixSource(DataSource):
         return from_arrow_schema(pa.schema(columns))
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        return _SiteMatrixReader(self._parts(), schema, int(self.options.get("sites_per_task", SITES_PER_TASK)))
+        return _SiteMatrixReader(self._parts, schema, int(self.options.get("sites_per_task", SITES_PER_TASK)))
 
     def _parts(self) -> dict[int, list[MatrixPart]]:
         years = self.options.get("years")
@@ -198,21 +205,42 @@ def _field_type(record: np.dtype, name: str, part: MatrixPart) -> pa.DataType:
     return by_kind.get(record[name].kind, pa.string())
 
 
+def _column_sums(ghi, sites: slice) -> np.ndarray:
+    """Add up the sites' columns in blocks that follow the file's layout, so that each sample is fetched once."""
+    n_steps, wide = ghi.shape[0], np.result_type(ghi.dtype, np.int64)
+    if isinstance(ghi, _NumpyFile) and ghi.by_column:
+        width = max(1, _SAMPLES_PER_READ // max(n_steps, 1))
+        blocks = (slice(start, min(start + width, sites.stop)) for start in range(sites.start, sites.stop, width))
+        return np.concatenate([ghi[0:n_steps, block].sum(axis=0, dtype=wide) for block in blocks])
+    sums = np.zeros(sites.stop - sites.start, wide)
+    height = max(1, _SAMPLES_PER_READ // len(sums))
+    for step in range(0, n_steps, height):
+        sums += ghi[step : step + height, sites].sum(axis=0, dtype=wide)
+    return sums
+
+
+def _check_site_count(part: MatrixPart, n_sites: int, n_columns: int) -> None:
+    if n_sites != n_columns:
+        raise SiteCountError(f"{part.uri} describes {n_sites} sites but has {n_columns} columns")
+    if part.n_sites not in (None, n_sites):
+        raise SiteCountError(f"{part.uri}/{part.meta} has {n_sites} sites but the header says {part.n_sites}")
+
+
 class _SiteMatrixReader(DataSourceReader):
-    def __init__(self, parts: dict[int, list[MatrixPart]], schema: StructType, sites_per_task: int):
+    """Travels to every task, so it holds a way to list the parts rather than the list."""
+
+    def __init__(self, list_parts: Callable[[], dict[int, list[MatrixPart]]], schema: StructType, sites_per_task: int):
         if sites_per_task < 1:
             raise ValueError(f"sites_per_task must be at least 1, not {sites_per_task}")
-        self.parts, self.schema, self.sites_per_task = parts, to_arrow_schema(schema), sites_per_task
+        self.list_parts, self.schema, self.sites_per_task = list_parts, to_arrow_schema(schema), sites_per_task
 
     def partitions(self) -> list[InputPartition]:
         ranges = []
-        for parts in self.parts.values():
+        for parts in self.list_parts().values():
             position = 0
             for part in parts:
-                with part.open() as (meta, ghi, _):
-                    n_sites, n_columns = meta.shape[0], ghi.shape[1]
-                if n_sites != n_columns:
-                    raise SiteCountError(f"{part.uri} describes {n_sites} sites but has {n_columns} columns")
+                n_sites, n_columns, _ = part.sizes()
+                _check_site_count(part, n_sites, n_columns)
                 for start in range(0, n_sites, self.sites_per_task):
                     sites = slice(start, min(start + self.sites_per_task, n_sites))
                     ranges.append(_SiteRange(part, sites, position + start))
@@ -223,10 +251,8 @@ class _SiteMatrixReader(DataSourceReader):
         if partition is None:
             return
         with partition.part.open() as (meta, ghi, scale_factor):
-            records, n_steps = meta[partition.sites], ghi.shape[0]
-            sums = np.zeros(len(records), np.result_type(ghi.dtype, np.int64))
-            for step in range(0, n_steps, _STEPS_PER_READ):
-                sums += ghi[step : step + _STEPS_PER_READ, partition.sites].sum(axis=0, dtype=sums.dtype)
+            _check_site_count(partition.part, meta.shape[0], ghi.shape[1])
+            records, n_steps, sums = meta[partition.sites], ghi.shape[0], _column_sums(ghi, partition.sites)
             columns = {
                 "year": np.full(len(records), partition.part.year),
                 "site_position": partition.first_position + np.arange(len(records)),

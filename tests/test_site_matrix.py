@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import pickle
 import sys
 from contextlib import contextmanager
 from types import SimpleNamespace
@@ -87,6 +88,24 @@ def test_bad_files_and_requests_are_refused(spark, tmp_path, options, message):
         read_site_matrices(spark, tmp_path, **options).collect()
 
 
+def test_planning_opens_no_more_files_for_hundreds_of_parts(tmp_path, monkeypatch):
+    save_year(tmp_path, 2005, metadata(3), np.asfortranarray(np.ones((4, 3))))
+    np.save(tmp_path / "sun_2005" / "short.npy", np.ones((4, 2), np.int16))
+    parts = [{"meta": "meta.npy", "ghi": ghi, "n_sites": n} for ghi, n in [*[("ghi.npy", 3)] * 500, ("short.npy", 3), ("ghi.npy", 2)]]
+    (tmp_path / "sun_2005" / site_matrix.HEADER).write_text(json.dumps({"psm_scale_factor": 2.0, "parts": parts}))
+    visits, locate = [], site_matrix.open_filesystem
+    monkeypatch.setattr(site_matrix, "open_filesystem", lambda uri: visits.append(uri) or locate(uri))
+
+    source = SiteMatrixSource({"path": f"file:{tmp_path}"})
+    reader = source.reader(source.schema())
+    *sound, too_few_columns, more_than_listed = reader.partitions()
+    assert len(visits) <= 5 and len(pickle.dumps((reader, sound[-1]))) < 2000
+    assert next(reader.read(sound[-1]))["site_position"].to_pylist() == [1497, 1498, 1499]
+    for partition in too_few_columns, more_than_listed:
+        with pytest.raises(site_matrix.SiteCountError):
+            next(reader.read(partition))
+
+
 def test_an_ingest_from_files_stops_at_the_first_bad_year(spark, tmp_path):
     for year, n_columns in {2005: 3, 2006: 2, 2007: 3}.items():
         save_year(tmp_path / "in", year, metadata(3), np.full((4, n_columns), 5), factor=2.0)
