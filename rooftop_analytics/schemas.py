@@ -1,5 +1,7 @@
 """Declared schemas of the tables that the jobs read and store."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -58,8 +60,14 @@ ZIP_DIRECTORY = schema_of(
     bounds_east=_DOUBLE,
 )
 
+ZIP_BOUNDARIES = schema_of(zip=_TEXT, the_geom_4326=_TEXT)
+
 ANNUAL_IRRADIANCE = schema_of(latitude=_DOUBLE, longitude=_DOUBLE, ghi=_DOUBLE, year=_INT)
 
+SITE_TOTALS = schema_of(
+    site_id=_LONG, year=_INT, latitude=_DOUBLE, longitude=_DOUBLE, elevation_m=_DOUBLE, n_samples=_INT, ghi=_DOUBLE
+)
+
 ZIP_ESTIMATES = schema_of(
     geohash=_TEXT,
     year=_INT,
@@ -86,12 +94,15 @@ def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType([*schema, *schema_of(**columns)])
 
 
+def require_columns(columns: Iterable[str], required: Iterable[str], label: str) -> None:
+    present = {name.lower() for name in columns}
+    if missing := [name for name in required if name.lower() not in present]:
+        raise MissingColumnsError(f"{label} lacks the column(s) {', '.join(missing)}")
+
+
 def conform(frame: DataFrame, schema: T.StructType, label: str = "input") -> DataFrame:
     """The columns of ``schema``, in its order and types. Raises if ``frame`` lacks any of them."""
-    present = {name.lower() for name in frame.columns}
-    missing = [name for name in schema.names if name.lower() not in present]
-    if missing:
-        raise MissingColumnsError(f"{label} lacks the column(s) {', '.join(missing)}")
+    require_columns(frame.columns, schema.names, label)
     return frame.selectExpr(*(_cast(f"`{field.name}`", field) for field in schema))
 
 

@@ -10,6 +10,9 @@ from rooftop_analytics.sources.by_year import stored_years
 
 SAVE_MODES = ("errorifexists", "overwrite", "append", "ignore")
 
+# What Spark calls the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_dataset(frame: DataFrame, path: str, *partition_by: str, mode: str = "errorifexists") -> DataFrame:
     """Write a dataset and return it as read back."""

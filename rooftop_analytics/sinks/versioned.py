@@ -4,6 +4,9 @@ Overwriting a folder in place loses rows if the job stops halfway, and cannot re
 it writes. Here a change goes to a new folder and counts once a small journal entry names it. The
 same entry records how far the input has been processed, so rows and progress never disagree.
 
+Only the journal tells which folders are current. They are kept under a hidden name, so that a plain
+Parquet reader fails on the table instead of returning old rows beside new ones.
+
 There must be one writer at a time. Nothing is ever deleted: see ``VersionedTable.stale_folders``.
 """
 
@@ -18,10 +21,9 @@ from pyspark.sql.types import StructType
 
 from rooftop_analytics import filesystem, schemas
 from rooftop_analytics.operators.joins import join_on
+from rooftop_analytics.sinks.parquet import NULL_PARTITION
 from rooftop_analytics.workspace import measure
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class Journal:
     """Numbered JSON entries in a folder, from 1 up. An entry appears whole or not at all."""
@@ -66,7 +68,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str = "year"):
         self.spark, self.schema, self.partition_by = spark, schema, partition_by
-        self._folder = filesystem.Folder(spark, path)
+        self._folder = filesystem.Folder(spark, path).below("_versions")
         self._journal = Journal(spark, filesystem.join(path, "_journal"))
 
     @property
@@ -79,12 +81,16 @@ class VersionedTable:
         """What the writer last recorded about its input; None at first."""
         return self._journal.entry().get("progress")
 
+    def has_applied(self, batch_id: int) -> bool:
+        """For a table whose progress is a stream's batch id: whether it already holds that batch."""
+        return self.progress is not None and self.progress >= batch_id
+
     def folders(self, version: int | None = None) -> list[str]:
         """The folders ``commit=<id>/<partition>`` that make up a version, by default the current one."""
         return self._journal.entry(version).get("folders", [])
 
     def stale_folders(self) -> list[str]:
-        """The folders that the current version does not use. They may be removed while no job runs."""
+        """The folders in ``_versions`` that are no longer current. They may be removed while no job runs."""
         written = (
             f"{commit}/{partition}"
             for commit in self._folder.names("commit=*")
@@ -94,7 +100,7 @@ class VersionedTable:
 
     def partitions_in(self) -> Column:
         """An aggregate that names the partitions of some rows, for ``read``."""
-        value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
         return F.collect_set(F.concat(F.lit(f"{self.partition_by}="), value))
 
     def read(self, partitions: Iterable[str] | None = None, version: int | None = None) -> DataFrame:

@@ -7,15 +7,13 @@ rows seen is kept in Parquet.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from rooftop_analytics import filesystem
+from rooftop_analytics.sinks.batches import BatchDataset
 from rooftop_analytics.sinks.versioned import VersionedTable
 
-MAX_FOLDERS_PER_PARTITION = 64
-
 
 def triggered(writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> DataStreamWriter:
     """Run at an interval such as ``10 minutes`` or, without one, until the input is exhausted."""
@@ -23,9 +21,8 @@ def triggered(writer: DataStreamWriter, checkpoint_dir: str, every: str | None)
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def has_applied(table: VersionedTable, batch_id: int) -> bool:
-    """After a stop Spark replays the last batch, which the table may already hold."""
-    return table.progress is not None and table.progress >= batch_id
+def table_path(job_path: str) -> str:
+    return filesystem.join(job_path, "table")
 
 
 class StreamJob(ABC):
@@ -33,9 +30,8 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str = "year"):
-        self.spark, self.path = spark, path
-        self.table = VersionedTable(spark, filesystem.join(path, "table"), schema, partition_by)
+    def __init__(self, path: str, table: VersionedTable | BatchDataset):
+        self.path, self.table = path, table
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -50,7 +46,8 @@ class StreamJob(ABC):
         return self.table.read()
 
     def is_applied(self, batch_id: int) -> bool:
-        return has_applied(self.table, batch_id)
+        """After a stop Spark replays the last batch, which the table may already hold."""
+        return self.table.has_applied(batch_id)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         def store(batch: DataFrame, batch_id: int) -> None:

@@ -7,11 +7,11 @@ from pyspark.sql import types as T
 from rooftop_analytics import filesystem, schemas
 from rooftop_analytics.functions.geohash import DEFAULT_PRECISION
 from rooftop_analytics.operators import irradiance
+from rooftop_analytics.sinks.batches import BatchDataset
 from rooftop_analytics.sinks.versioned import VersionedTable
-from rooftop_analytics.streaming.job import MAX_FOLDERS_PER_PARTITION, StreamJob, has_applied
+from rooftop_analytics.streaming.job import StreamJob, table_path
 from rooftop_analytics.workspace import checkpoint
 
-SITE_TOTALS = schemas.extended(schemas.ANNUAL_IRRADIANCE, site_id=T.LongType(), n_samples=T.IntegerType())
 CELL_MEANS = schemas.schema_of(
     geohash=T.StringType(), year=T.IntegerType(), n_sites=T.LongType(), avg_ghi=T.DoubleType()
 )
@@ -21,15 +21,14 @@ class IrradianceIngest(StreamJob):
     """Appends each arriving matrix column's total to ``site_totals`` and keeps the cell means current."""
 
     def __init__(self, path: str, sites: DataFrame, files: DataFrame, precision: int = DEFAULT_PRECISION):
-        super().__init__(sites.sparkSession, path, CELL_MEANS)
-        self.site_totals = VersionedTable(self.spark, filesystem.join(path, "site_totals"), SITE_TOTALS)
+        spark = sites.sparkSession
+        super().__init__(path, VersionedTable(spark, table_path(path), CELL_MEANS))
+        self.site_totals = BatchDataset(spark, filesystem.join(path, "site_totals"), schemas.SITE_TOTALS)
         self._sites, self._files, self._precision = sites, files, precision
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        annual = checkpoint(irradiance.annual_irradiance(batch, self._sites, self._files))
-        if not has_applied(self.site_totals, batch_id):
-            self.site_totals.append(annual, batch_id)
-            self.site_totals.compact(MAX_FOLDERS_PER_PARTITION)
+        annual = checkpoint(irradiance.annual_irradiance(batch, self._sites, self._files, self._sites.columns))
+        self.site_totals.append(annual, batch_id)
         means = irradiance.cell_year_means(annual, self._precision)
         self.table.merge(means, ["geohash", "year"], _pooled_means, batch_id)
 

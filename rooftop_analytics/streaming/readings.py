@@ -10,10 +10,11 @@ from rooftop_analytics.functions.geohash import DEFAULT_PRECISION
 from rooftop_analytics.operators import irradiance
 from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.sinks.versioned import VersionedTable, id_bucket
-from rooftop_analytics.streaming.job import MAX_FOLDERS_PER_PARTITION, StreamJob, has_applied
+from rooftop_analytics.streaming.job import StreamJob, table_path
 from rooftop_analytics.workspace import checkpoint, measure
 
-SITES_PER_BUCKET = 2**16
+SITES_PER_BUCKET = 2**14
+MAX_FOLDERS_PER_BUCKET = 64
 
 _LONG, _INSTANT = T.LongType(), T.TimestampType()
 _MICROS_PER_HOUR = 3_600_000_000
@@ -26,43 +27,45 @@ class _RevisableSums(StreamJob):
     been in the lead, and the totals move by the difference between a new leader and the one it
     displaces. So a batch shuffles only its own samples, not their history. Values are exact numbers,
     which makes the totals independent of batch boundaries down to the last digit.
+
+    Totals and ledger are both partitioned by a ``bucket`` of groups. A batch reads and rewrites only
+    the buckets that it has samples for, so its cost does not grow with the history.
     """
 
     def __init__(self, spark: SparkSession, path: str, group: dict[str, T.DataType], value: T.DecimalType):
-        total = T.DecimalType(38, value.scale)
-        super().__init__(spark, path, schemas.schema_of(**group, n_samples=_LONG, total=total, last_moment=_LONG))
+        group, total = group | {"bucket": T.IntegerType()}, T.DecimalType(38, value.scale)
+        totals = schemas.schema_of(**group, n_samples=_LONG, total=total, last_moment=_LONG)
+        super().__init__(path, VersionedTable(spark, table_path(path), totals, "bucket"))
         sample = group | {"site_id": _LONG, "moment": _LONG}
         versions = schemas.schema_of(**sample, received_at=_INSTANT, value=value)
-        self.ledger = VersionedTable(spark, filesystem.join(path, "ledger"), versions)
+        self.ledger = VersionedTable(spark, filesystem.join(path, "ledger"), versions, "bucket")
         self._group, self._sample = list(group), list(sample)
 
     def is_applied(self, batch_id: int) -> bool:
-        return has_applied(self.ledger, batch_id)
+        return self.ledger.has_applied(batch_id)
 
     def add_samples(self, samples: DataFrame, batch_id: int) -> None:
         leader = F.max(F.struct("received_at", "value"))
         arrived = measure(
             schemas.conform(samples, self.ledger.schema).groupBy(*self._sample).agg(leader.alias("new")),
-            years=self.ledger.partitions_in(),
-            span=F.array(F.min("moment"), F.max("moment")),
+            buckets=self.ledger.partitions_in(),
         )
         known = (
-            self.ledger.read(arrived.metrics["years"])
-            .where(F.col("moment").between(*arrived.metrics["span"]))
+            self.ledger.read(arrived.metrics["buckets"])
             .join(arrived.for_join(), self._sample, "left_semi")
             .groupBy(*self._sample)
             .agg(leader.alias("old"))
         )
         revisions = checkpoint(arrived.frame.join(known, self._sample, "left").where("old IS NULL OR new > old"))
         # The totals go first: until the ledger is written, a replay finds the same revisions.
-        if not has_applied(self.table, batch_id):
+        if not self.table.has_applied(batch_id):
             signed = revisions.selectExpr("*", "stack(2, 1, new.value, -1, -old.value) AS (sign, total)")
             differences = signed.selectExpr("*", "nvl2(total, sign, 0) AS n_samples", "moment AS last_moment")
             self.table.merge(
                 self._added_up(differences), self._group, lambda a, b: self._added_up(a.union(b)), batch_id
             )
-        self.ledger.append(revisions.select(*self._sample, "new.*"), batch_id)
-        self.ledger.compact(MAX_FOLDERS_PER_PARTITION)
+        self.ledger.append(revisions.select(*self._sample, "new.*").hint("rebalance", "bucket"), batch_id)
+        self.ledger.compact(MAX_FOLDERS_PER_BUCKET)
 
     def _added_up(self, totals: DataFrame) -> DataFrame:
         return totals.groupBy(*self._group).agg(
@@ -81,7 +84,9 @@ class SiteTotals(_RevisableSums):
         self._files = files
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.add_samples(batch.withColumnsRenamed({"step": "moment", "ghi_raw": "value"}), batch_id)
+        bucket = F.pmod("year", F.lit(10_000)) * 10_000 + id_bucket("site_id", SITES_PER_BUCKET)
+        samples = batch.withColumnsRenamed({"step": "moment", "ghi_raw": "value"})
+        self.add_samples(samples.withColumn("bucket", bucket), batch_id)
 
     def read(self) -> DataFrame:
         """Totals are stored raw and scaled here, so a year shows up as soon as its header does."""
@@ -98,7 +103,7 @@ class CellWeeks(_RevisableSums):
     """The mean of the plausible daily samples per grid cell and week, from Monday 00:00 UTC."""
 
     def __init__(self, path: str, sites: DataFrame, files: DataFrame, precision: int = DEFAULT_PRECISION):
-        group = {"geohash": T.StringType(), "week_start": T.DateType(), "year": T.IntegerType()}
+        group = {"geohash": T.StringType(), "week_start": T.DateType()}
         super().__init__(sites.sparkSession, path, group, T.DecimalType(18, 13))
         self._site_cells = measure(irradiance.site_cells(sites, precision))
         self._files = files
@@ -112,7 +117,7 @@ class CellWeeks(_RevisableSums):
         # Counting days from the epoch keeps the session's time zone out of it.
         day = F.expr("date_from_unix_date(int(floor(unix_seconds(observed_at) / 86400)))")
         monday = F.trunc(day, "week")
-        dated = {"week_start": monday, "year": F.year(monday), "moment": F.unix_micros("observed_at")}
+        dated = {"week_start": monday, "bucket": F.unix_date(monday), "moment": F.unix_micros("observed_at")}
         self.add_samples(lookup_join(plausible, self._site_cells, ["site_id"], "inner").withColumns(dated), batch_id)
 
     def read(self) -> DataFrame:
@@ -131,7 +136,7 @@ class FeedGaps(StreamJob):
         spells = schemas.schema_of(
             site_id=_LONG, active_from=_INSTANT, silent_from=_INSTANT, silent_until=_INSTANT, bucket=T.IntegerType()
         )
-        super().__init__(spark, path, spells, "bucket")
+        super().__init__(path, VersionedTable(spark, table_path(path), spells, "bucket"))
         self._max_micros = max_hours * _MICROS_PER_HOUR
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

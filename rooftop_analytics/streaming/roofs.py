@@ -10,7 +10,9 @@ from pyspark.sql import types as T
 from rooftop_analytics import schemas
 from rooftop_analytics.functions.geohash import DEFAULT_PRECISION
 from rooftop_analytics.operators import geocoding, irradiance, potential
-from rooftop_analytics.streaming.job import MAX_FOLDERS_PER_PARTITION, StreamJob
+from rooftop_analytics.sinks.batches import BatchDataset
+from rooftop_analytics.sinks.versioned import VersionedTable
+from rooftop_analytics.streaming.job import StreamJob, table_path
 from rooftop_analytics.workspace import checkpoint, measure
 
 PLANE_ESTIMATES = schemas.schema_of(
@@ -30,7 +32,7 @@ class ZipEstimates(StreamJob):
     output_mode = "update"
 
     def __init__(self, path: str, zip_points: DataFrame, annual: DataFrame, precision: int = DEFAULT_PRECISION):
-        super().__init__(zip_points.sparkSession, path, schemas.ZIP_ESTIMATES)
+        super().__init__(path, VersionedTable(zip_points.sparkSession, table_path(path), schemas.ZIP_ESTIMATES))
         self._zip_points, self._precision = zip_points, precision
         self._cell_years = measure(irradiance.cell_year_means(annual, precision))
 
@@ -52,7 +54,7 @@ class PlaneEstimates(StreamJob):
 
     def __init__(self, path: str, zip_points: DataFrame, annual: DataFrame, precision: int = DEFAULT_PRECISION):
         stored = schemas.extended(PLANE_ESTIMATES, delivered_micros=T.LongType(), digest=T.BinaryType())
-        super().__init__(zip_points.sparkSession, path, stored)
+        super().__init__(path, BatchDataset(zip_points.sparkSession, table_path(path), stored))
         self._zip_points, self._precision = zip_points, precision
         self._cell_years = checkpoint(irradiance.cell_year_means(annual, precision))
 
@@ -65,13 +67,12 @@ class PlaneEstimates(StreamJob):
         estimates = potential.with_plane_energy(potential.with_cell_irradiance(located, self._cell_years))
         arrived = measure(
             estimates.select(*self.table.schema.names).distinct(),
-            years=self.table.partitions_in(),
+            years=F.collect_set("year"),
             span=F.array(F.min("delivered_micros"), F.max("delivered_micros")),
         )
-        seen = self.table.read(arrived.metrics["years"])
+        seen = self.table.read([*arrived.metrics["years"], None])
         seen = seen.where(F.col("delivered_micros").between(*arrived.metrics["span"]))
         self.table.append(arrived.frame.join(seen, "digest", "left_anti"), batch_id)
-        self.table.compact(MAX_FOLDERS_PER_PARTITION)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*PLANE_ESTIMATES.names)

@@ -5,21 +5,21 @@ from contextlib import contextmanager
 
 import pytest
 
-from rooftop_analytics.sinks.versioned import Journal
+from rooftop_analytics.filesystem import Folder
 
 
 @contextmanager
 def stopped_at_commit(number: int, just_after: bool = False):
-    """The job must fail at its ``number``-th journal entry: just before making it, or just after."""
-    add, commits = Journal.add, itertools.count(1)
+    """The job must fail at the ``number``-th rename that makes something count: just before it, or just after."""
+    rename, commits = Folder.rename, itertools.count(1)
 
-    def add_or_stop(*args, **kwargs):
+    def rename_or_stop(*args, **kwargs):
         is_due = next(commits) == number
         if just_after or not is_due:
-            add(*args, **kwargs)
+            rename(*args, **kwargs)
         if is_due:
             raise RuntimeError("stopped for the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(Journal, "add", add_or_stop)
+        patch.setattr(Folder, "rename", rename_or_stop)
         yield

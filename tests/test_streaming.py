@@ -8,10 +8,10 @@ import pytest
 from rooftop_analytics import schemas
 from rooftop_analytics.queries import plain_sql, streams
 from rooftop_analytics.queries.inputs import Inputs
+from rooftop_analytics.sinks.versioned import VersionedTable
 from rooftop_analytics.sources.tables import TABLE_SCHEMAS, stream_parquet
-from rooftop_analytics.streaming.matrices import IrradianceIngest
-from rooftop_analytics.streaming.readings import FeedGaps
-from tests.builders import arrow_table, read_rows, reading
+from rooftop_analytics.streaming.readings import SITES_PER_BUCKET, CellWeeks, FeedGaps, SiteTotals
+from tests.builders import arrow_table, frame, header, read_rows, reading
 from tests.comparison import assert_same_rows, run_sql
 from tests.stops import stopped_at_commit
 
@@ -49,12 +49,32 @@ def test_batches_stops_and_replays_change_nothing(spark, awkward_dir, tmp_path,
     with stopped_at_commit(1, just_after=True):
         catch_up()
     deliver(2)
-    assert_same_rows(catch_up(), run_sql(plain_sql.statement(name), awkward_dir))
+    result = catch_up()
+    assert_same_rows(result, run_sql(plain_sql.statement(name), awkward_dir))
 
+    # What is appended must be right for any Parquet reader.
     if name == "stream_ingest_irradiance":
-        inputs = Inputs(spark, awkward_dir)
-        appended = IrradianceIngest(output, inputs.sites, inputs.files).site_totals.read()
-        assert_same_rows(appended, inputs.annual().select(appended.columns))
+        annual = Inputs(spark, awkward_dir).annual()
+        assert_same_rows(spark.read.parquet(f"{output}/site_totals").select(annual.columns), annual)
+    if name == "stream_plane_estimates":
+        assert_same_rows(spark.read.parquet(f"{output}/table").select(result.columns), result)
+
+
+@pytest.mark.parametrize("kind", [SiteTotals, CellWeeks])
+def test_one_late_reading_reads_and_rewrites_one_bucket(spark, tmp_path, monkeypatch, kind):
+    site_ids = [n * SITES_PER_BUCKET for n in range(3)]
+    sites = frame(spark, schemas.SITES, [(site_id, 39.75, -105.0) for site_id in site_ids])
+    files = frame(spark, schemas.IRRADIANCE_FILES, [header(2015)])
+    job = SiteTotals(tmp_path, files) if kind is SiteTotals else CellWeeks(tmp_path, sites, files)
+    job.apply(frame(spark, schemas.READINGS, [reading(i, step, 10) for i in site_ids for step in (0, 100, 200)]), 0)
+    before, opened = set(job.table.folders() + job.ledger.folders()), []
+
+    read_folders = VersionedTable._read_folders
+    monkeypatch.setattr(VersionedTable, "_read_folders", lambda self, some: opened.extend(some) or read_folders(self, some))
+    job.apply(frame(spark, schemas.READINGS, [reading(0, 100, 40, days_late=90)]), 1)
+    assert len(before) == 6 and len(opened) == 2
+    assert len(before.difference(job.table.folders(), job.ledger.folders())) == 1
+    assert job.table.read().selectExpr("sum(total)").first()[0] == 8 * 10 + 40
 
 
 def test_a_running_stream_splits_and_closes_gaps(spark, tmp_path):
