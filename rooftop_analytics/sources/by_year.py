@@ -1,17 +1,17 @@
 """Reading chosen years, without touching the files of the others."""
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from rooftop_analytics import filesystem, schemas
-from rooftop_analytics.sources.tables import read_parquet
+from rooftop_analytics.sources.tables import read_parquet, require_in_every_file
 
-SURVEY_PLANES = schemas.extended(
-    schemas.without(schemas.ROOFTOP_PLANES, "folder", "delivered_at"), survey_year=IntegerType()
-)
+SURVEY_FILE = schemas.without(schemas.ROOFTOP_PLANES, "folder", "delivered_at")
+SURVEY_PLANES = schemas.extended(SURVEY_FILE, survey_year=IntegerType())
 
 
 def stored_years(spark: SparkSession, path: str) -> list[int]:
@@ -29,12 +29,29 @@ def read_years(spark: SparkSession, path: str, schema: StructType, years: Iterab
     return schemas.conform(spark.read.option("basePath", str(path)).parquet(*folders), schema, str(path))
 
 
-def read_irradiance_years(spark: SparkSession, root: str, years: range) -> DataFrame:
-    """Stored annual irradiance, from datasets named ``*<yyyy>.parquet`` or else ``year=<yyyy>`` folders."""
-    pattern = f"*{_any_of(map(str, years))}.parquet"
-    if years and _existing(spark, root).names(pattern):
-        return read_parquet(spark, schemas.ANNUAL_IRRADIANCE, _below(root, pattern))
-    return read_years(spark, root, schemas.ANNUAL_IRRADIANCE, years)
+def read_irradiance_years(spark: SparkSession, root: str, years: Iterable[int] | None = None) -> DataFrame:
+    """Stored annual irradiance of some years or all. Each is in ``*<yyyy>.parquet`` or in ``year=<yyyy>``, not both."""
+    names = _existing(spark, root).names("[!_.]*.parquet")
+    endings = (name.removesuffix(".parquet")[-4:] for name in names)
+    named, partitioned = {int(ending) for ending in endings if ending.isdecimal()}, set(stored_years(spark, root))
+    wanted = named | partitioned if years is None else set(years)
+    if twice := sorted(wanted & named & partitioned):
+        raise ValueError(f"{root} holds the years {twice} both as named datasets and as year= folders")
+    parts = [read_years(spark, root, schemas.ANNUAL_IRRADIANCE, wanted)]
+    for year in sorted(wanted & named):
+        parts.append(read_parquet(spark, schemas.ANNUAL_IRRADIANCE, _below(root, f"*{year:04d}.parquet")))
+    annual = reduce(DataFrame.union, parts)
+    require_in_every_file(annual, annual.columns)
+    return annual
+
+
+def read_surveys(spark: SparkSession, root: str) -> DataFrame:
+    """The planes in all folders of ``root``, whatever they are called."""
+    if not _existing(spark, root).names("*/[!_.]*"):
+        return schemas.empty_frame(spark, SURVEY_FILE)
+    planes = read_parquet(spark, SURVEY_FILE, _below(root, "*/[!_.]*.parquet"))
+    require_in_every_file(planes, planes.columns)
+    return planes
 
 
 def read_survey_years(spark: SparkSession, root: str, years: range) -> DataFrame:
@@ -50,6 +67,7 @@ def read_survey_years(spark: SparkSession, root: str, years: range) -> DataFrame
     ending = F.regexp_extract("_metadata.file_path", r"_(\d\d)/[^/]+$", 1).cast("int")
     survey_year = years.start + F.pmod(ending - years.start, F.lit(100))
     planes = spark.read.parquet(_below(root, pattern)).withColumn("survey_year", survey_year)
+    require_in_every_file(planes, SURVEY_FILE.names)
     return schemas.conform(planes, SURVEY_PLANES, str(root))
 
 

@@ -1,7 +1,12 @@
 """Parquet inputs, checked against their declared schemas."""
 
+import math
+from collections.abc import Iterator, Sequence
 from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,6 +15,7 @@ from rooftop_analytics.workspace import side_by_side
 
 # A stream works through a backlog in batches of this many files, so that a stop loses little.
 FILES_PER_BATCH = 5000
+_FOOTERS_PER_TASK = 200
 
 TABLE_SCHEMAS = {
     "rooftop_planes": schemas.ROOFTOP_PLANES,
@@ -19,6 +25,7 @@ TABLE_SCHEMAS = {
     "irradiance_files": schemas.IRRADIANCE_FILES,
     "zip_points": schemas.ZIP_POINTS,
     "zip_directory": schemas.ZIP_DIRECTORY,
+    "zip_boundaries": schemas.ZIP_BOUNDARIES,
 }
 
 
@@ -30,6 +37,37 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return schemas.conform(spark.read.parquet(*map(str, paths)), schema, label=str(paths[0]))
 
 
+def require_in_every_file(frame: DataFrame, columns: Sequence[str], footers_per_task: int = _FOOTERS_PER_TASK) -> None:
+    """Raise if any file behind a Parquet scan lacks one of the columns.
+
+    Spark takes the schema from one file, and gives null for what another one lacks. So all footers are
+    read, by tasks if there are many. A file that Arrow finds wanting or cannot reach is put to Spark.
+    """
+    spark, uris = frame.sparkSession, sorted(map(unquote, frame.inputFiles()))
+
+    def expected_in(uri: str) -> list[str]:
+        return [name.lower() for name in columns if f"/{name}=" not in uri]
+
+    def is_suspect(uri: str) -> bool:
+        try:
+            store, path = filesystem.open_filesystem(uri)
+            return not {name.lower() for name in pq.read_schema(path, filesystem=store).names} >= set(expected_in(uri))
+        except (OSError, pa.ArrowException):
+            return True
+
+    def keep_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter([is_suspect(uri) for uri in batch["uri"].to_pylist()])
+
+    if len(uris) <= footers_per_task:
+        suspects = filter(is_suspect, uris)
+    else:
+        listed = spark.createDataFrame(pa.table({"uri": uris})).repartition(math.ceil(len(uris) / footers_per_task))
+        suspects = sorted(row.uri for row in listed.mapInArrow(keep_suspects, listed.schema).collect())
+    for uri in suspects:
+        schemas.require_columns(spark.read.parquet(filesystem.escape_glob(uri)).columns, expected_in(uri), uri)
+
+
 def stream_parquet(
     spark: SparkSession, schema: StructType, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -78,6 +116,10 @@ class Tables:
     def zip_directory(self) -> DataFrame:
         return self.read("zip_directory")
 
+    @property
+    def zip_boundaries(self) -> DataFrame:
+        return self.read("zip_boundaries")
+
     def read(self, table: str) -> DataFrame:
         if table not in self._opened:
             self._opened[table] = read_parquet(self.spark, TABLE_SCHEMAS[table], self._path(table))

@@ -63,6 +63,7 @@ def build() -> dict[str, list]:
         ],
         "zip_points": zips,
         "zip_directory": _zip_directory(draw, zips),
+        "zip_boundaries": _zip_boundaries(),
     }
 
 
@@ -100,6 +101,16 @@ def _zip_directory(draw: random.Random, zips: list[tuple]) -> list[tuple]:
     return rows + [(code, 39.7, -105.0, None, None, None, None, None, *box) for code, box in boxes.items()]
 
 
+def _zip_boundaries() -> list[tuple]:
+    """Overlapping areas with holes and detached pieces around each town, and unusable ones."""
+    rows = [(f"9{number:04d}", text) for number, text in enumerate(ODD_OUTLINES)]
+    for town, (_, _, y, x) in enumerate(TOWNS.values()):
+        west, lake = rectangle(x - 0.07, y - 0.07, 0.08, 0.14), rectangle(x - 0.05, y - 0.03, 0.04, 0.06)
+        east, isle = rectangle(x - 0.005, y - 0.04, 0.05, 0.1), rectangle(x - 0.04, y - 0.02, 0.02, 0.04)
+        rows += [(f"{town}0002", f"POLYGON ({west}, {lake})"), (f"{town}0001", f"MULTIPOLYGON (({east}), ({isle}))")]
+    return rows + [("99998", f"POLYGON ({rectangle(30, -110, 20, 10)})")]
+
+
 def _sites(draw: random.Random) -> list[tuple]:
     points = [_near(draw, lat, lon, 0.15) for _, _, lat, lon in list(TOWNS.values())[:4] for _ in range(7)]
     points += [points[0], points[0], (0.0, 0.0), (90.0, 180.0), (-90.0, -180.0), (51.8, 180.0), (51.8, -180.0)]

@@ -5,13 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 
 from rooftop_analytics import schemas, workspace
 from rooftop_analytics.sinks.database import Database
 from rooftop_analytics.sinks.parquet import write_survey_folders, write_years
 from rooftop_analytics.sinks.versioned import Journal, VersionedTable
 from rooftop_analytics.sources import by_year
-from rooftop_analytics.sources.tables import read_parquet
+from rooftop_analytics.sources.tables import read_parquet, require_in_every_file
 from tests.builders import frame, plane
 
 TOTALS = "ghi double, year int"
@@ -27,6 +28,30 @@ def test_a_missing_column_is_named(spark, tmp_path):
         read_parquet(spark, schemas.SITES, f"{tmp_path}/sites")
 
 
+@pytest.mark.parametrize("footers_per_task", [1, 100])
+def test_a_column_missing_from_one_of_many_files_is_noticed(spark, tmp_path, footers_per_task):
+    root, planes = tmp_path / "100% [of] it", frame(spark, schemas.ROOFTOP_PLANES, [plane(1), plane(2)])
+    planes.write.parquet(f"{root}/alder_qa_05")
+    require_in_every_file(by_year.read_surveys(spark, root), planes.columns, footers_per_task)
+    planes.drop("delivered_at").write.parquet(f"{root}/birch_qb_05")
+    with pytest.raises(schemas.MissingColumnsError, match="birch_qb_05.* delivered_at"):
+        require_in_every_file(by_year.read_surveys(spark, root), planes.columns, footers_per_task)
+    planes.drop("slopearea_m2").write.parquet(f"{root}/cedar_qb_05")
+    with pytest.raises(schemas.MissingColumnsError, match="cedar_qb_05.* slopearea_m2"):
+        by_year.read_survey_years(spark, root, range(2005, 2006))
+
+
+def test_each_year_of_irradiance_has_its_own_layout(spark, tmp_path):
+    annual = frame(spark, schemas.ANNUAL_IRRADIANCE, [(1.0, 2.0, 3.0, year) for year in (2005, 2006)])
+    annual.where("year = 2005").write.parquet(f"{tmp_path}/x_2005.parquet")
+    write_years(annual, tmp_path, [2006])
+    for years in None, range(2005, 2015):
+        assert rows_of(by_year.read_irradiance_years(spark, tmp_path, years)) == rows_of(annual)
+    write_years(annual, tmp_path, [2005])
+    with pytest.raises(ValueError, match=r"\[2005\] both"):
+        by_year.read_irradiance_years(spark, tmp_path)
+
+
 def test_irradiance_named_by_year_is_read_and_cast(spark, tmp_path):
     for year in (2005, 2006):
         row = f"SELECT {year}L AS year, 1.5f AS latitude, 2f AS longitude, 3 AS ghi, 'x' AS extra"
@@ -84,6 +109,15 @@ def test_a_merge_rewrites_only_its_partitions(spark, table):
     assert (table.progress, table.read(version=1).count()) == (1, 3)
 
 
+def test_a_plain_reader_fails_on_a_merged_table_rather_than_doubling_it(spark, tmp_path):
+    rows = frame(spark, TOTALS, [(1.0, 2005)])
+    table = VersionedTable(spark, tmp_path, rows.schema)
+    table.merge(rows, ["year"])
+    table.merge(rows, ["year"])
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     before = rows_of(table.read())
     failing = spark.range(8).selectExpr("'x' AS key", "2005 AS year", "if(id = 7, raise_error('lost'), 1) AS value")
@@ -153,6 +187,12 @@ def test_credentials_are_not_shown_and_table_names_are_checked(spark):
         database.write(spark.range(1), "a; DROP TABLE b")
 
 
+def test_the_jdbc_class_follows_from_the_url_unless_it_is_given():
+    url = "jdbc:postgresql://db.example.com/solar"
+    assert Database(url, {"user": "me"}).properties == {"driver": "org.postgresql.Driver", "user": "me"}
+    assert Database(url, {"driver": "other.Driver"}).properties == {"driver": "other.Driver"}
+
+
 def test_checkpoints_go_to_the_configured_folder(spark):
     saved = workspace.measure(spark.range(10).selectExpr("repeat('x', 1000) AS text"))
     assert spark.conf.get(workspace.SHARED_FOLDER_SETTING) in workspace.shared_folder(spark)
