@@ -1,128 +1,179 @@
 """Dividing each city's ZIPs into compact, connected sales territories of about equal market.
 
-Spark has by then reduced the roofs to one row per ZIP, so the size of a city is bounded by the
-gazetteer. Cities are divided side by side, each within one task.
+A city is cut in two along the best of many straight lines, and each side again, until there are enough
+pieces. Each round cuts all pieces of all cities at once with running sums and aggregates, and mends
+the cuts with connected components. So no task holds a whole city, and the work grows with its ZIPs.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rooftop_analytics import schemas
 from rooftop_analytics.functions.columns import is_positive_finite
+from rooftop_analytics.functions.sphere import EARTH_RADIUS_KM
 from rooftop_analytics.operators import geocoding
+from rooftop_analytics.operators.components import connected_components
+from rooftop_analytics.operators.joins import lookup_join
+from rooftop_analytics.operators.nearest import with_nearest
+from rooftop_analytics.operators.ranking import with_positions
+from rooftop_analytics.workspace import checkpoint, scratch_table
 
-_DIRECTIONS = np.exp(2j * np.pi * np.arange(36) / 36)
+_N_DIRECTIONS = 36
 # How much a cut's imbalance counts against it, beside the share of the spread that it leaves.
-_IMBALANCE_COST = 4.0
+_IMBALANCE_COST = 6.0
+_N_NEAREST = 24
+_PLACES_PER_TASK = 5_000
+
+_PLACE = ["survey_area", "latitude", "longitude"]
+# A piece is named by the first of the territories that it is to become, which number ``parts``.
+_PIECE = ["survey_area", "territory"]
+_CUT = [*_PIECE, "direction"]
+_STATE = ["node", "island", "x", "y", "weight", *_PIECE, "parts"]
+_NEAR_SHARE = "(parts DIV 2) / parts"
 
 
 def balanced_territories(market: DataFrame, zip_points: DataFrame, per_city: int = 4) -> DataFrame:
-    """Give every ZIP of ``latest_survey_market`` that has a point and a positive area a ``territory``.
+    """Every row of ``latest_survey_market`` with its ``territory``, or with the ``reason`` why it has none.
 
-    Territories count from 1 to ``per_city`` in each ``survey_area``, or to its number of distinct ZIP
-    points if that is less. ``territory_share`` is the territory's part of the city's market. A ZIP
+    The reason is ``no_point`` or ``no_area``. Territories count from 1 to ``per_city`` in each
+    ``survey_area``, or to its number of distinct ZIP points if that is less. ``territory_share`` is the
+    territory's part of the city's whole market, in which the ZIPs without one are a group too. A ZIP
     without irradiance is weighed with its city's mean; a city without any is balanced by roof area.
 
-    Two ZIPs are neighbours if no third one of the city lies inside the circle between them (the Gabriel
-    graph). Within a territory, every ZIP can be reached from every other through neighbours.
+    Two ZIPs are neighbours if one is among the other's 24 nearest in the city and no third lies inside
+    the circle between them (the Gabriel graph). Every territory is connected through neighbours, except
+    where the city itself falls into islands.
     """
     if per_city < 1:
         raise ValueError(f"per_city must be at least 1, not {per_city}")
-    city, territory = Window.partitionBy("survey_area"), Window.partitionBy("survey_area", "territory")
-    ghi = F.when(F.col("avg_ghi") > 0, F.col("avg_ghi"))
-    value = F.col("tot_developable_area") * F.coalesce(ghi, F.avg(ghi).over(city), F.lit(1.0))
-    described = ["zip", "latitude", "longitude", "tot_developable_area", "solar_power"]
-    zips = (
-        market.where(is_positive_finite("tot_developable_area"))
-        .join(geocoding.usable_zip_points(zip_points), "zip")
-        .select("survey_area", *described, value.alias("value"))
+    zips = _weighed_zips(market, zip_points)
+    places = _places(zips.where("reason IS NULL"), per_city)
+    edges = scratch_table(_neighbours(places))
+    places = scratch_table(_with_component(places, "node", edges, "island").select(*_STATE, "latitude", "longitude"))
+
+    pieces = places.select(*_STATE)
+    while not pieces.where("parts > 1").isEmpty():
+        cuts = _straight_cuts(pieces.where("parts > 1"))
+        for side in (True, False):
+            cuts = _mend(cuts, edges, side)
+        pieces = scratch_table(pieces.where("parts = 1").union(_split_by_best(cuts)))
+
+    territories = pieces.select("node", "territory").join(places.select("node", *_PLACE), "node")
+    assigned = checkpoint(lookup_join(zips, territories, _PLACE).withColumn("territory", F.expr("nvl2(reason, NULL, territory)")))
+    totals = assigned.groupBy(*_PIECE).agg(
+        F.count("*").alias("territory_zips"),
+        F.sum("solar_power").alias("territory_power"),
+        F.sum("share").alias("territory_share"),
+    )
+    return lookup_join(assigned, totals, _PIECE, null_safe=True).select(
+        *(*_PIECE, "zip", "latitude", "longitude", "tot_developable_area", "solar_power"),
+        *("territory_zips", "territory_power", "territory_share", "reason"),
     )
 
-    def divide(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("zip")
-        labels = _divide_city(*(rows[name].to_numpy() for name in ("latitude", "longitude", "value")), per_city)
-        return rows.append_column("territory", pa.array(labels, pa.int32()))
-
-    labelled = schemas.extended(zips.schema, territory=T.IntegerType())
-    divided = zips.groupBy("survey_area").applyInArrow(divide, labelled)
-    return divided.select(
-        "survey_area",
-        "territory",
-        *described,
-        F.count("*").over(territory).alias("territory_zips"),
-        F.sum("solar_power").over(territory).alias("territory_power"),
-        (F.sum("value").over(territory) / F.sum("value").over(city)).alias("territory_share"),
+
+def _weighed_zips(market: DataFrame, zip_points: DataFrame) -> DataFrame:
+    """Each ZIP with its point, its ``share`` of its city's market, and any ``reason`` to leave it unassigned."""
+    ghi, area = (F.when(is_positive_finite(name), F.col(name)) for name in ("avg_ghi", "tot_developable_area"))
+    zips = checkpoint(market.join(geocoding.usable_zip_points(zip_points), "zip", "left"))
+    usual_ghi = F.coalesce(F.avg(ghi), F.lit(1.0))
+    cities = zips.groupBy("survey_area").agg(
+        usual_ghi.alias("usual_ghi"),
+        (F.zeroifnull(F.sum(area * ghi)) + usual_ghi * F.zeroifnull(F.sum(F.when(ghi.isNull(), area)))).alias("total"),
+    )
+    return lookup_join(zips, cities, ["survey_area"]).withColumns(
+        {
+            "share": F.try_divide(area * F.coalesce(ghi, "usual_ghi"), "total"),
+            "reason": F.when(F.isnull("latitude"), "no_point").when(area.isNull(), "no_area"),
+        }
+    )
+
+
+def _places(zips: DataFrame, per_city: int) -> DataFrame:
+    """A ``node`` per distinct point of a city, at ``x`` and ``y`` on a plane, with the ``weight`` of its ZIPs."""
+    places = checkpoint(zips.groupBy(*_PLACE).agg(F.sum("share").alias("weight")))
+    cities = places.groupBy("survey_area").agg(
+        F.avg("latitude").alias("middle"),
+        F.min("longitude").alias("meridian"),
+        F.least(F.count("*"), F.lit(per_city)).cast("int").alias("parts"),
+    )
+    return lookup_join(places, cities, ["survey_area"]).selectExpr(
+        *_PLACE,
+        f"xxhash64({', '.join(_PLACE)}) AS node",
+        "(pmod(longitude - meridian + 180, 360) - 180) * cos(radians(middle)) AS x",
+        "latitude - middle AS y",
+        "weight",
+        "1 AS territory",
+        "parts",
     )
 
 
-def _divide_city(latitude: np.ndarray, longitude: np.ndarray, value: np.ndarray, n_parts: int) -> np.ndarray:
-    """Cut the city in two, and each side again, until there are enough pieces."""
-    east = ((longitude - longitude[0] + 180) % 360 - 180) * np.cos(np.radians(latitude.mean()))
-    places, place_of_zip = np.unique(east + 1j * latitude, return_inverse=True)
-    weights, neighbours = np.bincount(place_of_zip, value), _neighbours(places)
-
-    labels, n_done = np.zeros(len(places), int), 0
-    pieces = [(np.ones(len(places), bool), min(n_parts, len(places)))]
-    while pieces:
-        piece, parts = pieces.pop()
-        if parts == 1:
-            n_done += 1
-            labels[piece] = n_done
-        else:
-            side, side_parts = _best_cut(piece, parts, places, weights, neighbours)
-            pieces += [(piece & ~side, parts - side_parts), (side, side_parts)]
-    return labels[place_of_zip]
-
-
-def _neighbours(places: np.ndarray) -> list[list[int]]:
-    found = []
-    for place in places:
-        offsets = places - place
-        others = candidates = np.argsort(abs(offsets))[1:]
-        # The few nearest places rule out almost everything, which leaves little for the full test.
-        for between in (offsets[others[:16], None], offsets[others, None]):
-            candidates = candidates[((between.conj() * (between - offsets[candidates])).real >= 0).all(axis=0)]
-        found.append(candidates.tolist())
-    return found
-
-
-def _best_cut(
-    piece: np.ndarray, parts: int, places: np.ndarray, weights: np.ndarray, neighbours: list[list[int]]
-) -> tuple[np.ndarray, int]:
-    """One side of the best of many straight cuts, with the number of parts that it is to become."""
-    members, shares = np.flatnonzero(piece), weights / weights[piece].sum()
-
-    def mended(chosen: np.ndarray, wanted_parts: int) -> tuple[np.ndarray, int]:
-        """Stray patches change sides, which leaves both sides connected."""
-        near = _largest_patch(np.isin(np.arange(len(piece)), chosen), neighbours)
-        far = _largest_patch(piece & ~near, neighbours)
-        return piece & ~far, int(np.clip(wanted_parts, parts - far.sum(), len(members) - far.sum()))
-
-    def cost(cut: tuple[np.ndarray, int]) -> float:
-        side, side_parts = cut
-        near, far, whole = (places[some].var() * some.sum() for some in (side, piece & ~side, piece))
-        return round(_IMBALANCE_COST * abs(shares[side].sum() - side_parts / parts) + (near + far) / whole, 9)
+def _neighbours(places: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b``. Whatever lies in the circle between two places is nearer to each than the other is."""
+    points = places.select(*_PLACE, "node", "x", "y")
+    found = with_nearest(points, points, "node", math.pi * EARTH_RADIUS_KM, _N_NEAREST + 1, ["survey_area"], _PLACES_PER_TASK)
+    in_circle = "(c.x - x) * (c.x - b.x) + (c.y - y) * (c.y - b.y) < 0"
+    unblocked = f"filter(nearest, b -> b.node != node AND NOT exists(nearest, c -> {in_circle}))"
+    return found.selectExpr("node AS a", f"explode({unblocked}.node) AS b")
 
+
+def _with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
+    return rows.join(connected_components(edges).toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
+
+
+def _straight_cuts(places: DataFrame) -> DataFrame:
+    """Each place once per ``direction``, and whether it is ``near``: before the line that parts its piece fairly."""
+    angle = f"direction * {2 * math.pi / _N_DIRECTIONS}d"
+    swept = places.withColumn("direction", F.explode(F.lit(list(range(_N_DIRECTIONS))))).selectExpr(
+        "*", f"round(x * cos({angle}) + y * sin({angle}), 9) AS along", f"y * cos({angle}) - x * sin({angle}) AS across"
+    )
+    ordered = with_positions(swept, _CUT, ["along", "across"], accumulate="weight")
+    heaviest = places.groupBy(*_PIECE).agg(F.expr("max(struct(round(weight, 12) AS weight, node)) AS heaviest"))
     # A place cannot be split, so one that exceeds a fair share becomes a territory by itself.
-    if shares[members].max() > 1 / parts:
-        return mended(members[shares[members].argmax()], 1)
-    cuts = []
-    for direction in _DIRECTIONS:
-        order = members[np.argsort((places[members] / direction).real, kind="stable")]
-        n_near = abs(np.cumsum(shares[order])[:-1] - parts // 2 / parts).argmin() + 1
-        cuts.append(mended(order[:n_near], parts // 2))
-    return min(cuts, key=cost)
-
-
-def _largest_patch(members: np.ndarray, neighbours: list[list[int]]) -> np.ndarray:
-    unseen, patches = set(np.flatnonzero(members).tolist()), []
-    while unseen:
-        patch = [unseen.pop()]
-        for place in patch:
-            patch += unseen.intersection(neighbours[place])
-            unseen.difference_update(neighbours[place])
-        patches.append(patch)
-    return np.isin(np.arange(len(members)), max(patches, key=len))
+    is_near = f"""
+        if(round(heaviest.weight / group_sum * parts, 9) > 1, node = heaviest.node,
+           position = 1 OR (position < group_rows AND sum_before + weight / 2 < group_sum * {_NEAR_SHARE}))
+    """
+    return checkpoint(lookup_join(ordered, heaviest, _PIECE).selectExpr(*_STATE, "direction", f"{is_near} AS near"))
+
+
+def _mend(cuts: DataFrame, edges: DataFrame, side: bool) -> DataFrame:
+    """Of one side's patches on each island, all but the largest change sides."""
+    members = cuts.where(F.col("near") == side).withColumn("member", F.xxhash64("node", "direction"))
+    from_a, from_b = (members.selectExpr(f"node AS {end}", f"member AS member_{end}", *_CUT) for end in "ab")
+    uncut = edges.join(from_a, "a").join(from_b, ["b", *_CUT]).selectExpr("member_a AS a", "member_b AS b")
+    members = checkpoint(_with_component(members, "member", uncut, "patch"))
+    largest = (
+        members.groupBy(*_CUT, "island", "patch")
+        .agg(F.struct(F.round(F.sum("weight"), 9), F.min("node")).alias("size"))
+        .groupBy(*_CUT, "island")
+        .agg(F.max_by("patch", "size").alias("largest"))
+    )
+    mended = lookup_join(members, largest, [*_CUT, "island"]).withColumn("near", F.expr(f"(patch = largest) = {side}"))
+    return scratch_table(cuts.where(F.col("near") != side).union(mended.select(*cuts.columns)))
+
+
+def _split_by_best(cuts: DataFrame) -> DataFrame:
+    """Make a piece of each side of the best cut, with its due of territories as far as it has the places."""
+
+    def spread(side: str) -> str:
+        return f"count_if({side}) * (var_pop(if({side}, x, NULL)) + var_pop(if({side}, y, NULL)))"
+
+    share = "sum(if(near, weight, 0)) / sum(weight)"
+    looseness = f"try_divide({spread('near')} + {spread('NOT near')}, {spread('true')})"
+    at_least, at_most = "greatest(1, parts - count_if(NOT near))", "least(parts - 1, count_if(near))"
+    best = (
+        cuts.groupBy(*_CUT, "parts")
+        .agg(
+            F.expr(f"round({_IMBALANCE_COST} * abs({share} - {_NEAR_SHARE}) + {looseness}, 9) AS cost"),
+            F.expr(f"int(least(greatest(round(parts * {share}), {at_least}), {at_most})) AS near_parts"),
+        )
+        .groupBy(*_PIECE)
+        .agg(F.min(F.struct("cost", "direction", "near_parts")).alias("best"))
+    )
+    return (
+        lookup_join(cuts, best.select(*_PIECE, "best.*"), _CUT, "inner")
+        .withColumn("territory", F.expr("if(near, territory, territory + near_parts)"))
+        .withColumn("parts", F.expr("if(near, near_parts, parts - near_parts)"))
+        .select(*_STATE)
+    )

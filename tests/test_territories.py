@@ -65,19 +65,30 @@ def test_a_small_town_gets_one_territory_per_zip(spark):
     assert sorted(divide(spark, {(0, 0): 1.0, (1, 0): 9.0, (5, 5): 2.0}, 8).values()) == [1, 2, 3]
 
 
-def test_sample_cities_are_connected_balanced_and_compact(spark, sample_dir):
-    rows = markets.balanced_territories(spark, sample_dir).collect()
-    market = markets.latest_survey_market(spark, sample_dir)
-    placeable = market.where("geohash IS NOT NULL AND tot_developable_area > 0")
-    assert sorted(row.zip for row in rows) == sorted(row.zip for row in placeable.collect())
+def test_a_large_city_is_divided_evenly(spark):
+    found = divide(spark, {(x, y): 1.0 for x in range(80) for y in range(80)}, 4)
+    assert Counter(found.values()) == dict.fromkeys([1, 2, 3, 4], 1600)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_sample_cities_are_whole_connected_balanced_and_compact(spark, data_root, scale):
+    rows = markets.balanced_territories(spark, data_root / scale).collect()
+    reason = "CASE WHEN geohash IS NULL THEN 'no_point' WHEN (tot_developable_area > 0) IS NOT TRUE THEN 'no_area' END"
+    market = markets.latest_survey_market(spark, data_root / scale).selectExpr("zip", reason)
+    assert Counter((row.zip, row.reason) for row in rows) == Counter(map(tuple, market.collect()))
+    assert all((row.territory is None) == bool(row.reason) for row in rows)
     cities = defaultdict(list)
-    for row in rows:
+    for row in filter(lambda row: row.territory, rows):
         cities[row.survey_area].append(row)
     for zips in cities.values():
         shrink = math.cos(math.radians(sum(z.latitude for z in zips) / len(zips)))
         assert_connected([(complex(z.longitude % 360 * shrink, z.latitude), z.territory) for z in zips])
         largest = max(z.tot_developable_area for z in zips) / sum(z.tot_developable_area for z in zips)
-        assert all(abs(z.territory_share - 0.25) <= largest for z in zips)
+        shares = {z.territory: z.territory_share for z in zips}
+        assert all(abs(share / sum(shares.values()) - 1 / len(shares)) <= largest for share in shares.values())
+        # Where one territory is over twice another, a single ZIP is larger than the gap between them.
+        least, most = min(shares.values()), max(shares.values())
+        assert most <= 2 * least or (most - least) / sum(shares.values()) <= largest
         pairs = [(a.territory == b.territory, great_circle_km(*a[3:5], *b[3:5])) for a in zips for b in zips]
         within = [km for together, km in pairs if together]
         assert sum(within) / len(within) < 0.75 * sum(km for _, km in pairs) / len(pairs)
@@ -85,5 +96,5 @@ def test_sample_cities_are_connected_balanced_and_compact(spark, sample_dir):
 
 def test_awkward_tables_give_whole_cities(spark, awkward_dir):
     shares = markets.balanced_territories(spark, awkward_dir).dropDuplicates(["survey_area", "territory"])
-    totals = [total for _, total in shares.groupBy("survey_area").sum("territory_share").collect()]
+    totals = [total for _, total in shares.groupBy("survey_area").sum("territory_share").dropna().collect()]
     assert totals and totals == pytest.approx([1] * len(totals))
