@@ -7,13 +7,13 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rooftop_analytics import schemas
 from rooftop_analytics.functions.geohash import DEFAULT_PRECISION, MAX_PRECISION
 from rooftop_analytics.functions.places import FIRST_YEAR, LAST_YEAR
-from rooftop_analytics.operators import irradiance
-from rooftop_analytics.plans import ingest, publish, refresh
+from rooftop_analytics.operators import irradiance, market
+from rooftop_analytics.plans import ingest, publish, refresh, stored_estimates
 from rooftop_analytics.queries.catalog import QUERIES
 from rooftop_analytics.session import build_session
 from rooftop_analytics.sinks import database, parquet
@@ -49,7 +49,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
     report = publish.publish_years(
         args.surveys,
         args.irradiance,
-        read_parquet(spark, schemas.without(schemas.ZIP_POINTS, "place_name", "state"), args.zip_points),
+        _zip_points(spark, args),
         args.first_year,
         args.last_year,
         _database(args),
@@ -80,8 +80,28 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     return EXIT_YEAR_FAILED_CHECK if report.failure else 0
 
 
+def _estimate(spark: SparkSession, args: argparse.Namespace) -> int:
+    stored = stored_estimates.store_estimates(
+        args.surveys, args.irradiance, _zip_points(spark, args), args.output, args.precision, args.methods
+    )
+    print(f"stored the estimates {list(stored)} in {args.output}")
+    return 0
+
+
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> int:
+    if args.jdbc_url:
+        stored = _database(args).read(spark, args.table, range(FIRST_YEAR, LAST_YEAR + 1))
+        estimates = schemas.conform(stored, schemas.ZIP_ESTIMATES, args.table)
+    else:
+        estimates = stored_estimates.read_zip_estimates(spark, args.estimates)
+    return _present(market.dashboard_graphs(estimates, args.year, args.state, args.city), args)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
-    result = QUERIES[args.name](spark, args.data, **{name: _literal(text) for name, text in args.set})
+    return _present(QUERIES[args.name](spark, args.data, **{name: _literal(text) for name, text in args.set}), args)
+
+
+def _present(result: DataFrame, args: argparse.Namespace) -> int:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -89,6 +109,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _zip_points(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_parquet(spark, schemas.without(schemas.ZIP_POINTS, "place_name", "state"), args.zip_points)
+
+
 def _irradiance_source(spark: SparkSession, args: argparse.Namespace) -> ingest.IrradianceSource:
     if args.matrix_files:
         return ingest.MatrixFiles(spark, args.matrix_files, {"meta": args.meta_dataset, "ghi": args.ghi_dataset})
@@ -131,9 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(run=_ingest)
 
     command = commands.add_parser("publish", help="estimate survey years and write them to a database")
-    command.add_argument("--surveys", required=True, help="folder of <city>_<state>_<yy> folders")
-    command.add_argument("--irradiance", required=True, help="folder of the annual totals")
-    command.add_argument("--zip-points", required=True, help="Parquet with zip, latitude and longitude")
+    _add_stored_inputs(command)
     _add_estimate_options(command, needs_database=True)
     command.add_argument("--mode", choices=parquet.SAVE_MODES, default="append")
     command.set_defaults(run=_publish)
@@ -147,12 +169,29 @@ def _parser() -> argparse.ArgumentParser:
     _add_estimate_options(command, needs_database=False)
     command.set_defaults(run=_refresh)
 
+    command = commands.add_parser("estimate", help="store estimates from survey files and annual totals")
+    _add_stored_inputs(command)
+    _add_precision(command)
+    methods = list(stored_estimates.METHODS)
+    command.add_argument("--methods", nargs="+", choices=methods, default=methods)
+    command.add_argument("--output", required=True, help="folder for the estimates")
+    command.set_defaults(run=_estimate)
+
+    command = commands.add_parser("dashboard", help="build the dashboard's graphs from stored estimates")
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--estimates", help="folder of per-ZIP estimates")
+    _add_database_options(command, source, required=False)
+    command.add_argument("--year", type=int)
+    command.add_argument("--state")
+    command.add_argument("--city")
+    _add_result_options(command)
+    command.set_defaults(run=_dashboard)
+
     command = commands.add_parser("query", help="run a ready-made query")
     command.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     command.add_argument("--data", required=True, help=data_help)
     command.add_argument("--set", type=_assignment, action="append", default=[], metavar="PARAMETER=VALUE")
-    command.add_argument("--output", help="write the result here as Parquet instead of showing it")
-    command.add_argument("--show", type=int, default=20, metavar="ROWS")
+    _add_result_options(command)
     command.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the ready-made queries")
@@ -170,11 +209,30 @@ def _add_matrix_options(command: argparse.ArgumentParser, sources) -> None:
     command.add_argument("--ghi-dataset", default="ghi", help="name of the matrix in an HDF5 file")
 
 
-def _add_estimate_options(command: argparse.ArgumentParser, needs_database: bool) -> None:
-    _add_year_options(command)
+def _add_stored_inputs(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--surveys", required=True, help="folder of <city>_<state>_<yy> folders")
+    command.add_argument("--irradiance", required=True, help="folder of the annual totals")
+    command.add_argument("--zip-points", required=True, help="Parquet with zip, latitude and longitude")
+
+
+def _add_result_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS")
+
+
+def _add_precision(command: argparse.ArgumentParser) -> None:
     precisions = range(1, MAX_PRECISION + 1)
     command.add_argument("--precision", type=int, choices=precisions, default=DEFAULT_PRECISION, metavar="N")
+
+
+def _add_database_options(command: argparse.ArgumentParser, sources, required: bool) -> None:
     credentials = f"credentials come from {' and '.join(CREDENTIAL_VARIABLES.values())}"
-    command.add_argument("--jdbc-url", required=needs_database, help=f"database to write to; {credentials}")
+    sources.add_argument("--jdbc-url", required=required, help=f"database of the estimates; {credentials}")
     command.add_argument("--jdbc-option", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
     command.add_argument("--table", default=publish.DEFAULT_TABLE)
+
+
+def _add_estimate_options(command: argparse.ArgumentParser, needs_database: bool) -> None:
+    _add_year_options(command)
+    _add_precision(command)
+    _add_database_options(command, command, needs_database)

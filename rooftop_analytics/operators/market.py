@@ -80,6 +80,29 @@ def top_zips(estimates: DataFrame, k: int = 10, per_year: bool = True) -> DataFr
     return top_per_group(totals, one_list, [largest_first("solar_power"), "zip"], k, "market_rank")
 
 
+def dashboard_graphs(
+    estimates: DataFrame, year: int | None = None, state: str | None = None, city: str | None = None, k: int = 10
+) -> DataFrame:
+    """The rows of each ``graph`` of the dashboard: ``states``, top ``cities`` and top ``zips``.
+
+    Without selectors they cover every choice, told apart by ``scope``. A ``year`` narrows all three
+    graphs, a ``state`` the cities and ZIPs, and a ``city`` the ZIPs. The estimates are read once.
+    """
+    totals = checkpoint(market_size(market_slice(estimates, year), potential.ZIP_GROUP))
+    cities, zips = top_cities(market_slice(totals, state=state), k), top_zips(market_slice(totals, None, state, city), k)
+    if state is not None:
+        cities = cities.where("scope = 'state'")
+    if (state, city) != (None, None):
+        zips = zips.where(F.col("scope") == ("state" if city is None else "city"))
+    return (
+        market_size(totals)
+        .selectExpr("'states' AS graph", "'nation' AS scope", "*")
+        .unionByName(cities.withColumn("graph", F.lit("cities")), allowMissingColumns=True)
+        .unionByName(zips.withColumn("graph", F.lit("zips")), allowMissingColumns=True)
+        .select("graph", "year", "scope", "state", "city", "zip", "tot_developable_area", "solar_power", "market_rank")
+    )
+
+
 def market_rollup(estimates: DataFrame) -> DataFrame:
     """Yearly totals at every ``level`` from nation to ZIP, each with its share of the level above."""
     keys = ["year", "state", "city", "zip"]

@@ -11,7 +11,7 @@ from rooftop_analytics.workspace import measure
 
 BOX = ("south", "north", "west", "east")
 
-_CELL_DEGREES = [0.125, 0.5, 2.0, 8.0, 32.0, 180.0]
+_CELL_DEGREES = [2**-7, 2**-5, 0.125, 0.5, 2.0, 8.0, 32.0, 180.0]
 _SLACK_DEGREES = 1e-9
 
 

@@ -13,6 +13,7 @@ from rooftop_analytics.plans.ingest import IrradianceSource, YearCheck, years_to
 from rooftop_analytics.sinks.parquet import write_years
 from rooftop_analytics.sinks.versioned import Journal
 from rooftop_analytics.sources.by_year import read_years
+from rooftop_analytics.workspace import measure
 
 log = logging.getLogger(__name__)
 
@@ -21,10 +22,14 @@ YEARS_PER_STEP = 5
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """``years_computed`` leaves out those that a stopped attempt at the same run had finished."""
+    """``years_computed`` leaves out those that a stopped attempt at the same run had finished.
+
+    ``stale_years`` could not be ingested this time, but still have the estimates of an earlier run.
+    """
 
     years_computed: list[int]
     years_not_ingested: list[int]
+    stale_years: list[int]
     failure: YearCheck | None
     n_planes_outside_range: int
 
@@ -45,7 +50,7 @@ def refresh_years(
     Years go in steps: ingest, then estimate from what was stored. A journal lists the years that are
     whole, and a year leaves that list while it is being rewritten. If the same run was stopped
     before, it goes on from its first unfinished year. Fewer ``years_per_step`` lose less work in a
-    stop; more scan the planes less often.
+    stop; more need fewer Spark jobs. The planes are scanned once per run either way.
     """
     if years_per_step < 1:
         raise ValueError(f"years_per_step must be at least 1, not {years_per_step}")
@@ -58,6 +63,11 @@ def refresh_years(
     run = {"first_year": first_year, "last_year": last_year, "precision": precision}
     whole_years = set(last.get("whole_years", []))
     to_do = [year for year in years if last.get("open_run") != run or year >= last["next_year"]]
+    is_outside = ~F.col("year").between(first_year, last_year).eqNullSafe(True)
+    totals = measure(
+        potential.locate_totals(potential.area_totals(planes), zip_points, precision),
+        n_outside=F.zeroifnull(F.sum(F.when(is_outside, F.col("n_planes")))),
+    )
     for start in range(0, len(to_do), years_per_step):
         step = to_do[start : start + years_per_step]
         journal.add({"open_run": run, "next_year": step[0], "whole_years": sorted(whole_years)})
@@ -65,14 +75,15 @@ def refresh_years(
 
         journal.add({"open_run": run, "next_year": step[0], "whole_years": sorted(whole_years.difference(step))})
         annual = read_years(spark, irradiance_dir, schemas.ANNUAL_IRRADIANCE, step)
-        estimates = potential.zip_potential(planes, zip_points, annual, precision)
+        estimates = potential.estimate_totals(totals.frame, irradiance.cell_year_means(annual, precision))
         write_years(estimates, estimates_dir, step, "overwrite")
         whole_years.update(step)
     journal.add({"whole_years": sorted(whole_years)})
 
-    n_outside = planes.where(~F.col("year").between(first_year, last_year).eqNullSafe(True)).count()
-    report = RefreshReport(to_do, [year for year in requested if year not in years], failure, n_outside)
-    log.info("%s", report)
+    n_outside = totals.metrics["n_outside"]
+    not_ingested = [year for year in requested if year not in years]
+    report = RefreshReport(to_do, not_ingested, sorted(whole_years.intersection(not_ingested)), failure, n_outside)
+    log.log(logging.WARNING if report.stale_years else logging.INFO, "%s", report)
     return report
 
 
@@ -82,5 +93,10 @@ def read_estimates(spark: SparkSession, estimates_dir: str) -> DataFrame:
     return read_years(spark, estimates_dir, schemas.ZIP_ESTIMATES, years)
 
 
+def is_store(spark: SparkSession, estimates_dir: str) -> bool:
+    """Whether a refresh has written to this folder."""
+    return "whole_years" in _journal(spark, estimates_dir).entry()
+
+
 def _journal(spark: SparkSession, estimates_dir: str) -> Journal:
     return Journal(spark, filesystem.join(estimates_dir, "_journal"))

@@ -1,4 +1,7 @@
-"""Solar energy per plane, building and ZIP, the steps that lead to it, and how far it can be trusted."""
+"""Solar energy per plane, building and ZIP, the steps that lead to it, and how far it can be trusted.
+
+Given ``irradiance_dir``, a folder that an ingest has filled, an estimate does not read the raw matrices.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,24 +20,32 @@ from rooftop_analytics.operators import (
 from rooftop_analytics.queries.inputs import Inputs
 
 
-def zip_potential(spark: SparkSession, data_dir: str, precision: int = DEFAULT_PRECISION) -> DataFrame:
+def zip_potential(
+    spark: SparkSession, data_dir: str, precision: int = DEFAULT_PRECISION, irradiance_dir: str | None = None
+) -> DataFrame:
     """The main estimate: GWh on developable roofs per year, ZIP, city and state."""
-    return Inputs(spark, data_dir).zip_estimates(precision)
+    return Inputs(spark, data_dir, irradiance_dir).zip_estimates(precision)
 
 
-def zip_cell_potential(spark: SparkSession, data_dir: str, precision: int = DEFAULT_PRECISION) -> DataFrame:
+def zip_cell_potential(
+    spark: SparkSession, data_dir: str, precision: int = DEFAULT_PRECISION, irradiance_dir: str | None = None
+) -> DataFrame:
     """GWh per year, ZIP and grid cell, with each roof located by its own outline."""
-    return potential.zip_cell_potential(*Inputs(spark, data_dir).roofs_and_sun(), precision)
+    return potential.zip_cell_potential(*Inputs(spark, data_dir, irradiance_dir).roofs_and_sun(), precision)
 
 
-def plane_potential(spark: SparkSession, data_dir: str, precision: int = DEFAULT_PRECISION) -> DataFrame:
+def plane_potential(
+    spark: SparkSession, data_dir: str, precision: int = DEFAULT_PRECISION, irradiance_dir: str | None = None
+) -> DataFrame:
     """GWh for every roof plane, under its cell's mean sunshine over all years."""
-    return potential.plane_potential(*Inputs(spark, data_dir).roofs_and_sun(), precision)
+    return potential.plane_potential(*Inputs(spark, data_dir, irradiance_dir).roofs_and_sun(), precision)
 
 
-def building_potential(spark: SparkSession, data_dir: str, precision: int = DEFAULT_PRECISION) -> DataFrame:
+def building_potential(
+    spark: SparkSession, data_dir: str, precision: int = DEFAULT_PRECISION, irradiance_dir: str | None = None
+) -> DataFrame:
     """GWh per building, with each plane and the footprint counted once."""
-    return buildings.building_potential(*Inputs(spark, data_dir).roofs_and_sun(), precision)
+    return buildings.building_potential(*Inputs(spark, data_dir, irradiance_dir).roofs_and_sun(), precision)
 
 
 def nearest_site_potential(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +59,7 @@ def neighbour_fill_potential(spark: SparkSession, data_dir: str, steps: int = 5)
 
 
 def repaired_zip_potential(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-ZIP estimate with repeats, bad ZIPs, misspellings, bad samples and empty cells repaired."""
+    """The per-ZIP estimate with repeats, years, units, ZIPs, spellings, bad samples and empty cells repaired."""
     inputs = Inputs(spark, data_dir)
     return cleaning.repaired_zip_potential(inputs.planes, inputs.zip_points, *inputs.sun())
 

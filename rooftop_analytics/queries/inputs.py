@@ -1,29 +1,45 @@
 """The input tables, with the intermediate results that many queries start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rooftop_analytics.functions.geohash import DEFAULT_PRECISION
 from rooftop_analytics.operators import irradiance, market, potential
+from rooftop_analytics.plans.stored_estimates import read_zip_estimates
+from rooftop_analytics.sources.by_year import read_irradiance_years
 from rooftop_analytics.sources.tables import Tables
 
 _SUN_TABLES = ("ghi_matrix", "sites", "irradiance_files")
 
 
 class Inputs(Tables):
+    """Annual totals come from ``irradiance_dir`` and per-ZIP estimates from ``estimates_dir``, if those are given."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, irradiance_dir: str | None = None, estimates_dir: str | None = None
+    ):
+        super().__init__(spark, data_dir)
+        self._irradiance_dir, self._estimates_dir = irradiance_dir, estimates_dir
+
     def sun(self) -> list[DataFrame]:
         """Matrix, sites and file headers."""
         return self.read_all(*_SUN_TABLES)
 
     def annual(self) -> DataFrame:
         """Every site's annual irradiance, with its coordinates."""
+        if self._irradiance_dir:
+            return read_irradiance_years(self.spark, self._irradiance_dir)
         return irradiance.annual_irradiance(*self.sun())
 
     def roofs_and_sun(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Planes, gazetteer and annual irradiance: the first three arguments of every estimate."""
+        if self._irradiance_dir:
+            return self.planes, self.zip_points, self.annual()
         planes, zip_points, *sun = self.read_all("rooftop_planes", "zip_points", *_SUN_TABLES)
         return planes, zip_points, irradiance.annual_irradiance(*sun)
 
     def zip_estimates(self, precision: int = DEFAULT_PRECISION) -> DataFrame:
+        if self._estimates_dir:
+            return read_zip_estimates(self.spark, self._estimates_dir)
         return potential.zip_potential(*self.roofs_and_sun(), precision)
 
     def latest_market(self) -> DataFrame:

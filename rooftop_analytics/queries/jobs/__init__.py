@@ -1,5 +1,6 @@
 """The batch jobs, sources and sinks run from end to end. Each returns the rows that it stored."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,13 @@ from rooftop_analytics.functions.geohash import DEFAULT_PRECISION
 from rooftop_analytics.functions.places import FIRST_YEAR, LAST_YEAR
 from rooftop_analytics.operators import irradiance
 from rooftop_analytics.plans import ingest, publish, quarantine, refresh
+from rooftop_analytics.plans.restatement import RestatedEstimates
 from rooftop_analytics.plans.roof_store import IncrementalZipEstimates, PlaneStore
 from rooftop_analytics.queries.inputs import Inputs
 from rooftop_analytics.sinks.database import Database
 from rooftop_analytics.sinks.parquet import write_years
 from rooftop_analytics.sources.by_year import read_years
+from rooftop_analytics.sources.tables import require_in_every_file
 from rooftop_analytics.workspace import output_folder
 
 
@@ -27,13 +30,15 @@ def parquet_year_sink(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    first_year: int = FIRST_YEAR,
-    last_year: int = LAST_YEAR,
+    years: Sequence[int] | None = None,
     mode: str = "errorifexists",
 ) -> DataFrame:
-    """Store the annual irradiance as one Parquet dataset per year, without checking site counts."""
-    path, years = output_folder(spark, output_dir, "irradiance"), range(first_year, last_year + 1)
-    annual = Inputs(spark, data_dir).annual().select(*schemas.ANNUAL_IRRADIANCE.names)
+    """Store the annual irradiance as one Parquet dataset per year, by default of all, without checking site counts."""
+    inputs, path = Inputs(spark, data_dir), output_folder(spark, output_dir, "irradiance")
+    if years is None:
+        present = irradiance.with_scale_factor(inputs.matrix.select("year").distinct(), inputs.files)
+        years = [row.year for row in present.collect()]
+    annual = inputs.annual().select(*schemas.ANNUAL_IRRADIANCE.names)
     write_years(annual, path, years, mode)
     return read_years(spark, path, schemas.ANNUAL_IRRADIANCE, years)
 
@@ -89,6 +94,7 @@ def refresh_years(
 def rooftop_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sound planes and quarantine the others; return which those are, and why."""
     inputs = Inputs(spark, data_dir)
+    require_in_every_file(inputs.planes, inputs.planes.columns)
     path = output_folder(spark, output_dir, "validation")
     validated = quarantine.validate_planes(inputs.planes, inputs.zip_points, path)
     return validated.quarantined.select("gid", "folder", "reasons")
@@ -123,3 +129,11 @@ def matrix_merge(spark: SparkSession, data_dir: str, output_dir: str | None = No
     inputs = Inputs(spark, data_dir)
     path = output_folder(spark, output_dir, "merged")
     return quarantine.merge_feed(inputs.readings, *inputs.sun(), path).matrix
+
+
+def restate_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry the feed's corrections through to stored totals and estimates; return the figures before and after."""
+    inputs = Inputs(spark, data_dir)
+    store = RestatedEstimates(spark, output_folder(spark, output_dir, "restated"))
+    store.load(inputs.planes, inputs.zip_points, *inputs.sun())
+    return store.restate(inputs.readings, *inputs.sun())

@@ -1,2 +1,2 @@
 -- uses: attach_site_metadata
-SELECT * FROM attach_site_metadata WHERE year BETWEEN 2005 AND 2014
+SELECT * FROM attach_site_metadata

@@ -1,10 +1,10 @@
--- Every vertex of every distinct readable outline, with the vertex that follows it on its path.
+-- Every vertex of every distinct readable roof outline or ZIP area, with the vertex that follows it on its path.
 WITH skeletons AS MATERIALIZED (
     SELECT row_number() OVER () AS outline_id, wkt, regexp_extract(upper(wkt), '[A-Z]+') AS kind,
            regexp_replace(regexp_replace(upper(wkt),
                '[-+]?(\d+\.?\d*|\.\d+)(E[-+]?\d+)?\s+[-+]?(\d+\.?\d*|\.\d+)(E[-+]?\d+)?', 'v', 'g'),
                '^\s+|\s*([(),])\s*', '\1', 'g') AS skeleton
-    FROM (SELECT DISTINCT the_geom_4326 AS wkt FROM rooftop_planes)
+    FROM (SELECT the_geom_4326 AS wkt FROM rooftop_planes UNION SELECT the_geom_4326 FROM zip_boundaries)
 ), paths AS (
     SELECT outline_id, kind, unnest(found) AS path, unnest(range(len(found))) AS path_id
     FROM (SELECT *, regexp_extract_all(wkt, '\([(\s]*[^()\s][^()]*') AS found FROM skeletons)

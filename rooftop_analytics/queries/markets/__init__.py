@@ -1,9 +1,12 @@
-"""Market sizes, rankings and maps for a dashboard, and where to sell from."""
+"""Market sizes, rankings and maps for a dashboard, and where to sell from.
+
+Given ``estimates_dir``, a folder of stored per-ZIP estimates, a report reads neither roofs nor irradiance.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftop_analytics.functions.places import year_fits_folder
-from rooftop_analytics.operators import approximate, buildings, market, potential, siting, territories
+from rooftop_analytics.operators import approximate, buildings, market, potential, siting, territories, zip_areas
 from rooftop_analytics.operators.siting import SERVICE_RADIUS_KM
 from rooftop_analytics.queries.inputs import Inputs
 from rooftop_analytics.sinks.parquet import write_dataset
@@ -11,7 +14,12 @@ from rooftop_analytics.workspace import output_folder
 
 
 def market_slice(
-    spark: SparkSession, data_dir: str, year: int = 2005, state: str | None = "KQ", city: str | None = "Velmarrow"
+    spark: SparkSession,
+    data_dir: str,
+    year: int = 2005,
+    state: str | None = "KQ",
+    city: str | None = "Velmarrow",
+    estimates_dir: str | None = None,
 ) -> DataFrame:
     """The estimates at each step of a drill-down: a ``year``, a ``state`` in it and a ``city`` in that."""
     selections = {
@@ -19,22 +27,26 @@ def market_slice(
         "state": market.is_selected(year, state),
         "city": market.is_selected(year, state, city),
     }
-    return market.named_slices(market.market_slice(Inputs(spark, data_dir).zip_estimates(), year), selections)
+    return market.named_slices(market.market_slice(_estimates(spark, data_dir, estimates_dir), year), selections)
 
 
-def state_market_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_market_size(spark: SparkSession, data_dir: str, estimates_dir: str | None = None) -> DataFrame:
     """Roof area and solar energy per year and state."""
-    return market.market_size(Inputs(spark, data_dir).zip_estimates(), ["year", "state"])
+    return market.market_size(_estimates(spark, data_dir, estimates_dir), ["year", "state"])
 
 
-def top_cities(spark: SparkSession, data_dir: str, k: int = 10, per_year: bool = True) -> DataFrame:
+def top_cities(
+    spark: SparkSession, data_dir: str, k: int = 10, per_year: bool = True, estimates_dir: str | None = None
+) -> DataFrame:
     """Each year's largest city markets, for the nation and for each state."""
-    return market.top_cities(Inputs(spark, data_dir).zip_estimates(), k, per_year)
+    return market.top_cities(_estimates(spark, data_dir, estimates_dir), k, per_year)
 
 
-def top_zips(spark: SparkSession, data_dir: str, k: int = 10, per_year: bool = True) -> DataFrame:
+def top_zips(
+    spark: SparkSession, data_dir: str, k: int = 10, per_year: bool = True, estimates_dir: str | None = None
+) -> DataFrame:
     """Each year's largest ZIP markets, for the nation, each state and each city."""
-    return market.top_zips(Inputs(spark, data_dir).zip_estimates(), k, per_year)
+    return market.top_zips(_estimates(spark, data_dir, estimates_dir), k, per_year)
 
 
 def top_buildings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -42,15 +54,19 @@ def top_buildings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return buildings.top_buildings(buildings.building_potential(*Inputs(spark, data_dir).roofs_and_sun()), k)
 
 
-def market_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def market_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, estimates_dir: str | None = None
+) -> DataFrame:
     """Store, by year, the drill-down extract of nation, state, city and ZIP totals."""
-    extract = market.market_rollup(Inputs(spark, data_dir).zip_estimates())
+    extract = market.market_rollup(_estimates(spark, data_dir, estimates_dir))
     return write_dataset(extract.hint("rebalance", "year"), output_folder(spark, output_dir, "rollup"), "year")
 
 
-def market_concentration(spark: SparkSession, data_dir: str, core_share: float = 0.8) -> DataFrame:
+def market_concentration(
+    spark: SparkSession, data_dir: str, core_share: float = 0.8, estimates_dir: str | None = None
+) -> DataFrame:
     """All ZIPs of each year by rank, marking the few that make up most of the market."""
-    return market.market_concentration(Inputs(spark, data_dir).zip_estimates(), core_share)
+    return market.market_concentration(_estimates(spark, data_dir, estimates_dir), core_share)
 
 
 def city_market_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +110,13 @@ def balanced_territories(spark: SparkSession, data_dir: str, per_city: int = 4)
 def sampled_market_size(spark: SparkSession, data_dir: str, per_state: int = 2000) -> DataFrame:
     """Each state's market by outline, estimated from locating only a sample of its roofs."""
     return approximate.sampled_market_size(*Inputs(spark, data_dir).roofs_and_sun(), per_state)
+
+
+def misfiled_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's market per ZIP that roofs are filed under and ZIP area that they really stand in."""
+    inputs = Inputs(spark, data_dir)
+    return zip_areas.misfiled_market(*inputs.roofs_and_sun(), inputs.zip_boundaries)
+
+
+def _estimates(spark: SparkSession, data_dir: str, estimates_dir: str | None) -> DataFrame:
+    return Inputs(spark, data_dir, estimates_dir=estimates_dir).zip_estimates()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftop_analytics.functions.geohash import DEFAULT_PRECISION
-from rooftop_analytics.operators import diagnostics, irradiance, local_irradiance, series_quality
+from rooftop_analytics.operators import diagnostics, irradiance, local_irradiance, series_quality, typical_year
 from rooftop_analytics.queries.inputs import Inputs
 from rooftop_analytics.sinks.parquet import write_dataset
 from rooftop_analytics.workspace import output_folder
@@ -74,6 +74,12 @@ def dark_spells(spark: SparkSession, data_dir: str, below: float = 1500.0, min_d
     return series_quality.dark_spells(inputs.matrix, inputs.files, below, min_days)
 
 
+def typical_weather_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's most representative recorded months, which together make a year to size installations by."""
+    inputs = Inputs(spark, data_dir)
+    return typical_year.typical_months(inputs.matrix, inputs.files)
+
+
 def zip_interpolated_ghi(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Annual irradiance at every ZIP's point from its nearest sites, without jumps at cell edges."""
     inputs = Inputs(spark, data_dir)

@@ -3,7 +3,7 @@ import re
 import pytest
 
 from rooftop_analytics import cli
-from rooftop_analytics.queries import estimates
+from rooftop_analytics.queries import estimates, markets
 from rooftop_analytics.queries.catalog import QUERIES
 from rooftop_analytics.sinks.database import Database
 from rooftop_analytics.sinks.parquet import write_survey_folders
@@ -41,6 +41,14 @@ def test_ingest_then_publish(spark, data, tmp_path):
     published = database.read(spark, "roofs").collect()
     assert {len(row.geohash) for row in published if row.solar_power} == {3}
 
+    command = f"""estimate --surveys {tmp_path}/surveys --irradiance {tmp_path}/sun --methods zip
+        --zip-points {data}/zip_points.parquet --output {tmp_path}/estimates"""
+    assert cli.main(command.split(), spark) == cli.main(command.split(), spark) == 0
+    command = f"dashboard --estimates {tmp_path}/estimates/zip --year 2005 --output {tmp_path}/graphs"
+    assert cli.main(command.split(), spark) == 0
+    expected = markets.state_market_size(spark, data).where("year = 2005")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/graphs").where("graph = 'states'").select(expected.columns), expected)
+
 
 def test_refresh_mirrors_its_store_to_a_database(spark, data, tmp_path):
     database = Database.in_process(spark)
@@ -49,3 +57,9 @@ def test_refresh_mirrors_its_store_to_a_database(spark, data, tmp_path):
     assert cli.main(command.split(), spark) == cli.main(command.split(), spark) == 0
     expected = estimates.zip_potential(spark, data).where("year BETWEEN 2005 AND 2009")
     assert_same_rows(database.read(spark, "solar_power"), expected)
+
+    command = f"dashboard --jdbc-url {database.url} --year 2005 --state KQ --city Velmarrow --output {tmp_path}/graphs"
+    assert cli.main(command.split(), spark) == 0
+    expected = markets.top_zips(spark, data).where("year = 2005 AND state = 'KQ' AND city = 'Velmarrow'")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/graphs").where("graph = 'zips'").select(expected.columns), expected)
+    assert not expected.isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rooftop_analytics import schemas
 from rooftop_analytics.plans import ingest, publish, quarantine, refresh
 from rooftop_analytics.plans.roof_store import GIDS_PER_BUCKET, IncrementalZipEstimates, PlaneStore
-from rooftop_analytics.queries import plain_sql, sunshine
+from rooftop_analytics.queries import jobs, plain_sql, sunshine
 from rooftop_analytics.queries.inputs import Inputs
 from rooftop_analytics.sinks.database import Database
 from rooftop_analytics.sinks.parquet import write_survey_folders, write_years
@@ -44,6 +44,17 @@ def test_two_headers_for_a_year_do_not_double_its_rows(spark, tmp_path):
     assert [row.ghi for row in sunshine.site_annual_ghi(spark, data_dir).collect()] == [2.0]
 
 
+def test_no_year_is_too_early_or_too_late(spark, tmp_path):
+    years = [-1, 2005, 2015, 10_000, 2**31 - 1]
+    columns, files = [(1, year, [2] * 31) for year in years], [header(year, n_steps=31) for year in years]
+    data_dir = write_tables(tmp_path, sites=[(1,)], ghi_matrix=columns, irradiance_files=files)
+    for query in sunshine.site_annual_ghi, jobs.parquet_year_sink:
+        assert {row.year: row.ghi for row in query(spark, data_dir).collect()} == dict.fromkeys(years, 62)
+    assert [row.n_wrong_length for row in sunshine.site_count_check(spark, data_dir).collect()] == [0] * 5
+    assert [row.n_years for row in sunshine.typical_weather_year(spark, data_dir).collect()] == [5]
+    assert sunshine.dark_spells(spark, data_dir).count() == 4
+
+
 def test_publish_goes_by_folder_and_appends_or_overwrites(spark, tmp_path):
     planes = [plane(1), plane(2, folder="alder_qa_07"), plane(3, folder="alder_qa_09", year=2009)]
     write_survey_folders(frame(spark, schemas.ROOFTOP_PLANES, planes), tmp_path / "surveys")
@@ -92,6 +103,14 @@ def test_a_refresh_replaces_its_own_years_only(spark, inputs, tmp_path):
     assert refresh.read_estimates(spark, tmp_path / "estimates").where("year < 2007").count() == 1
 
 
+def test_a_year_that_fails_its_check_later_is_reported_as_stale(spark, inputs, tmp_path):
+    assert run_refresh(inputs, tmp_path, 2005, 2006).stale_years == []
+    cut_short = ingest.MatrixTables(inputs.matrix.where("year != 2006 OR site_id > 0"), inputs.sites, inputs.files)
+    folders = tmp_path / "sun", tmp_path / "estimates"
+    report = refresh.refresh_years(cut_short, inputs.planes, inputs.zip_points, 2005, 2007, *folders)
+    assert (report.years_not_ingested, report.stale_years) == ([2006, 2007], [2006])
+
+
 def test_upserts_in_any_order_repeated_or_stopped_give_one_table(spark, inputs, tmp_path):
     store = PlaneStore(spark, tmp_path)
     lots = [inputs.planes.where(F.pmod(F.hash("*"), F.lit(3)) == lot) for lot in range(3)]

@@ -7,6 +7,7 @@ import pytest
 from rooftop_analytics.operators import market
 from rooftop_analytics.queries.catalog import QUERIES
 from rooftop_analytics.sinks.parquet import write_dataset
+from tests.builders import instant, plane, write_tables
 
 
 @pytest.fixture
@@ -50,11 +51,37 @@ def test_a_slice_of_stored_estimates_prunes_partitions(spark, sample_dir, plan_o
     assert re.search(r"PartitionFilters: \[[^\]]*= 2005", plan) and "EqualTo(state,KQ)" in plan
 
 
-@pytest.mark.parametrize("name", ["nearest_zip", "zip_bounds_ghi", "catchment_market", "survey_extents"])
-def test_no_step_of_a_spatial_join_compares_two_tables_in_full(spark, plan_of, monkeypatch, name):
+@pytest.fixture
+def explained_checkpoints(spark, monkeypatch):
+    """Make ``plan_of`` include the steps that a query stores on its way."""
     frames = type(spark.range(1))
     checkpoint = frames.checkpoint
     monkeypatch.setattr(frames, "checkpoint", lambda step: step.explain() or checkpoint(step))
+
+
+@pytest.mark.parametrize("name", ["nearest_zip", "zip_bounds_ghi", "catchment_market", "survey_extents", "misfiled_market"])
+def test_no_step_of_a_spatial_join_compares_two_tables_in_full(plan_of, explained_checkpoints, name):
     plans = plan_of(name)
     assert plans.count("Physical Plan") > 1
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plans)
+
+
+def test_outlines_are_parsed_once_even_if_no_lookup_fits_a_broadcast(plan_of, explained_checkpoints, without_broadcasts):
+    assert plan_of("plane_potential").count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("name", ["building_potential", "resurvey_matches", "repaired_zip_potential", "zip_panel_capacity"])
+def test_outlines_are_shuffled_only_to_settle_a_tie(spark, tmp_path, plan_of, explained_checkpoints, name):
+    planes = [plane(1), plane(1), plane(2), plane(2, the_geom_4326="POINT (1 1)", delivered_at=instant(2007))]
+    untied = plan_of(QUERIES[name](spark, write_tables(tmp_path / "a", rooftop_planes=planes)))
+    tied = plan_of(QUERIES[name](spark, write_tables(tmp_path / "b", rooftop_planes=[*planes, plane(1, the_geom_4326=None)])))
+    carries_outline = r"partial_max\(struct\(.*the_geom_4326, the_geom_4326"
+    assert not re.search(carries_outline, untied) and re.search(rf"{carries_outline}(?s:.*)LeftSemi", tied)
+
+
+def test_a_sample_is_drawn_before_the_first_shuffle_and_parsed_after_it(plan_of, explained_checkpoints):
+    lines = plan_of("sampled_market_size").splitlines()
+    [scan] = (i for i, line in enumerate(lines) if "FileScan" in line and "the_geom_4326" in line)
+    [parse] = (i for i, line in enumerate(lines) if "ArrowEvalPython" in line)
+    [shuffle] = (i for i in range(parse, scan) if re.search(r"\bExchange", lines[i]))
+    assert any(re.search("ticket.* > CASE", line) for line in lines[shuffle:scan])
