@@ -8,30 +8,27 @@
 5. A task verifies its candidate pairs on their full n-gram sets. It returns a count of links and one
    spanning edge per text, never the pairs, and connected components turn those edges into classes.
 
-No bucket is capped. Rows and memory stay small for any group, but counting the links among m
+No bucket is capped, and a task's memory stays small for any group. Counting the links among m
 different near copies does take m squared comparisons, done as matrix products across the cluster.
+Classes alone need far fewer: once each block has been compared within itself, most of such a group is
+known to be one class, its *core*, and only the pairs with a text outside the core are left to try.
 """
 
-import itertools
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftop_analytics.llm.jaccard_tiles import TILE, verify_tiles
 from rooftop_analytics.llm.minhash import Banding, choose_banding, signature
 from rooftop_analytics.llm.rows import text_of, unwrap, wrap
-from rooftop_analytics.llm.words import distinct_pairs, ranges, scramble, split_words
-from rooftop_analytics.operators.components import connected_components, lowest_connected
+from rooftop_analytics.operators.components import connected_components
 from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.workspace import measure, scratch_table
 
-_TILE = ("leader", "low", "high")
 _TEXTS_PER_BLOCK = 512
-_GRAMS_PER_PRODUCT = 2048
 
 
 @dataclass(frozen=True)
@@ -66,7 +63,8 @@ def similarity_classes(
     Null counts as empty text, and all texts without words are copies of each other, as are repeated
     rows. Texts are compared whole, however long. An empty table gives no rows. Other columns are ignored.
     """
-    return _classify(docs, id_column, text, similarity).select("doc_id", "class_id", "class_size", "n_links")
+    classes = _classify(docs, id_column, text, similarity, _all_links)
+    return classes.select("doc_id", "class_id", "class_size", "n_links")
 
 
 def keep_one_per_class(
@@ -78,7 +76,7 @@ def keep_one_per_class(
     """
     keys = ["doc_id", "text_key"]
     surplus = measure(
-        _classify(docs, id_column, text, similarity)
+        _classify(docs, id_column, text, similarity, _connecting_links)
         .where("class_size > 1")
         .groupBy(*keys, "stays")
         .agg(F.count("*").alias("n_rows"))
@@ -98,7 +96,7 @@ def _text_key(text: str) -> Column:
     return F.unhex(F.substring(F.sha2(text_of(text), 256), 1, 32))
 
 
-def _classify(docs: DataFrame, id_column: str, text: str, similarity: Similarity) -> DataFrame:
+def _classify(docs: DataFrame, id_column: str, text: str, similarity: Similarity, find_links: Callable) -> DataFrame:
     signed = scratch_table(
         docs.select(
             F.col(id_column).alias("doc_id"),
@@ -114,11 +112,7 @@ def _classify(docs: DataFrame, id_column: str, text: str, similarity: Similarity
     candidates = scratch_table(_candidates(nodes))
     texts = docs.select(_text_key(text).alias("text_key"), text_of(text).alias("text"))
     texts = lookup_join(texts, candidates.select("text_key"), ["text_key"], "semi").dropDuplicates(["text_key"])
-    links = scratch_table(
-        _tiles(candidates, texts, similarity).mapInArrow(
-            partial(_verify_tiles, similarity), "node long, root long, n_links long"
-        )
-    )
+    links = find_links(_group_members(scratch_table(candidates.join(texts, "text_key")), similarity), similarity)
     members = lookup_join(signed.select("doc_id", "text_key"), _classes_of_texts(nodes, links), ["text_key"])
     return members.selectExpr(
         "doc_id",
@@ -147,43 +141,86 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     return leaders.join(nodes.select("node", "text_key", "copies", "n_words"), "node")
 
 
-def _tiles(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per text and tile that it is in, with the rows of a tile next to each other in one task."""
-    each_leader = F.explode(F.array_distinct(F.map_values("leaders")))
-    share_of_block = F.greatest(F.col("n_words") / similarity.words_per_block, F.lit(1 / _TEXTS_PER_BLOCK))
-    large_groups = (
-        candidates.withColumn("leader", each_leader)
+def _group_members(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row per text and group that it is in, with the ``share`` of a block that it takes up."""
+    return candidates.selectExpr(
+        "node",
+        "copies",
+        "text",
+        f"least(greatest(n_words / {similarity.words_per_block}, 1 / {_TEXTS_PER_BLOCK}), 1) AS share",
+        # A node that is alone in a bucket leads it.
+        f"transform(sequence(0, {similarity.banding.bands - 1}), band -> coalesce(leaders[band], node)) AS leaders",
+        "array_distinct(map_values(leaders)) AS leader",
+    ).withColumn("leader", F.explode("leader"))
+
+
+def _all_links(members: DataFrame, similarity: Similarity) -> DataFrame:
+    return _links_outside_cores(members.withColumn("in_core", F.lit(False)), similarity)
+
+
+def _connecting_links(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough of the links to connect every class."""
+    crowds = measure(members.groupBy("leader").agg(F.ceil(F.sum("share")).alias("n_blocks")).where("n_blocks > 1"))
+    # The leader joins every block of its group, to tie them together.
+    blocks = "if(node = leader, sequence(0L, n_blocks - 1), array(pmod(xxhash64(node, leader), n_blocks)))"
+    within_blocks = lookup_join(members, crowds, ["leader"]).fillna(1, "n_blocks")
+    within_blocks = within_blocks.selectExpr("*", f"explode({blocks}) AS block").selectExpr("*", "block AS other")
+    links = _verify(within_blocks, similarity)
+    if not crowds.rows:
+        return links
+
+    crowded = lookup_join(members, crowds, ["leader"], "semi").join(_components(links), "node", "left")
+    cores = (
+        crowded.where("component IS NOT NULL")
+        .groupBy("leader", "component")
+        .count()
         .groupBy("leader")
-        .agg(F.ceil(F.sum(F.least(share_of_block, F.lit(1.0)))).alias("n_blocks"))
-        .where("n_blocks > 1")
+        .agg(F.max_by("component", "count").alias("core"))
+    )
+    crowded = lookup_join(crowded, cores, ["leader"]).withColumn("in_core", F.expr("(component = core) IS TRUE"))
+    return links.union(_links_outside_cores(crowded, similarity))
+
+
+def _links_outside_cores(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Verify every pair of a group's blocks, unless both are ``in_core``. Those blocks get negative numbers."""
+    sizes = members.groupBy("leader").agg(
+        F.expr("ceil(sum(if(in_core, share, 0))) AS n_core"), F.expr("ceil(sum(if(in_core, 0, share))) AS n_rest")
     )
-    members = candidates.join(texts, "text_key").withColumn("leader", each_leader)
-    return (
-        lookup_join(members, large_groups, ["leader"])
+    tiles = (
+        lookup_join(members, sizes.where("n_core > 0 OR n_rest > 1"), ["leader"])
+        .fillna({"n_core": 0, "n_rest": 1})
+        .where("n_rest > 0")
         .selectExpr(
-            "node",
-            "copies",
-            "text",
-            "leader",
-            # A node that is alone in a bucket leads it.
-            f"transform(sequence(0, {similarity.banding.bands - 1}), band -> coalesce(leaders[band], node)) AS leaders",
-            "pmod(xxhash64(node), coalesce(n_blocks, 1L)) AS block",
-            "explode(sequence(0L, coalesce(n_blocks, 1L) - 1)) AS other",
+            "*",
+            "if(in_core, -1 - pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_rest)) AS block",
+            "explode(sequence(if(in_core, 0L, -n_core), n_rest - 1)) AS other",
         )
+    )
+    return _verify(tiles, similarity)
+
+
+def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare each ``block`` with its ``other``. Ranges, unlike hashes, keep full tiles out of each other's tasks."""
+    return scratch_table(
+        tiles.select("node", "copies", "text", "leaders", "leader", "block", "other")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("other")
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE)
+        .repartitionByRange(*TILE)
+        .sortWithinPartitions(*TILE)
+        .mapInArrow(partial(verify_tiles, similarity.n, similarity.threshold), "node long, root long, n_links long")
     )
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("node AS a", "root AS b"))
+
+
 def _classes_of_texts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``n_links``, ``class_size`` and the class's ``head`` for each ``text_key`` that has a copy or a link."""
     grouped = scratch_table(
         nodes.select("node", "text_key", "first_id", "copies")
         .join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .where("copies > 1 OR n_links > 0")
-        .join(connected_components(links.selectExpr("node AS a", "root AS b")), "node", "left")
+        .join(_components(links), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
         .withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1)
     )
@@ -192,62 +229,3 @@ def _classes_of_texts(nodes: DataFrame, links: DataFrame) -> DataFrame:
         F.sum("copies").alias("class_size"),
     )
     return lookup_join(grouped, classes, ["component"]).select("text_key", "head", "class_size", "n_links")
-
-
-def _verify_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text with links in a tile: how many rows they lead to, and the ``root`` they connect it to."""
-    for _, parts in itertools.groupby(_parts_of_tiles(batches), key=lambda part: part[0]):
-        tile = pa.concat_batches([rows for _, rows in parts])
-        pairs = _own_candidate_pairs(tile)
-        if pairs.size:
-            pairs = pairs[:, jaccard_of_pairs(tile["text"], pairs, similarity.n) >= similarity.threshold]
-        if pairs.size:
-            nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-            n_links = np.bincount(pairs.ravel(), copies[pairs[::-1].ravel()], len(nodes)).astype(np.int64)
-            roots = nodes[lowest_connected(len(nodes), pairs)]
-            yield pa.record_batch({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
-
-
-def _parts_of_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
-    for batch in batches:
-        keys = np.column_stack([batch[name].to_numpy() for name in _TILE])
-        starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
-        for start, end in itertools.pairwise([*starts, len(batch)]):
-            yield keys[start].tolist(), batch[start:end]
-
-
-def _own_candidate_pairs(tile: pa.RecordBatch) -> np.ndarray:
-    """The pairs of rows whose first shared bucket is one of this group's, so that no pair counts twice."""
-    leader, low, high = (tile[name][0].as_py() for name in _TILE)
-    left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    leaders = tile["leaders"].flatten().to_numpy().reshape(len(tile), -1)
-    meet = leaders[left, None, :] == leaders[None, right, :]
-    is_own = meet.any(axis=2) & (np.take_along_axis(leaders[left], meet.argmax(axis=2), axis=1) == leader)
-    first, second = np.nonzero(np.triu(is_own, 1) if low == high else is_own)
-    return np.stack([left[first], right[second]])
-
-
-def jaccard_of_pairs(texts: pa.Array, pairs: np.ndarray, n: int) -> np.ndarray:
-    """The exact similarity of pairs of texts, given as two rows of positions."""
-    words = split_words(texts).lowercased()
-    text, starts, ends = words.windows(n, keep_short=True)
-    gram, holder = distinct_pairs(words.number_runs(starts, ends), text)
-    sizes = np.bincount(holder)
-
-    # N-grams with the same holders, such as those of a shared passage, become one weighted column.
-    n_holders = np.bincount(gram)
-    first_holder = np.cumsum(n_holders) - n_holders
-    shared = np.flatnonzero(n_holders > 1)
-    holder_sets = np.add.reduceat(scramble(holder), first_holder)[shared]
-    _, examples, weights = np.unique(holder_sets, return_index=True, return_counts=True)
-
-    overlap = np.zeros((len(texts), len(texts)))
-    for start in range(0, len(examples), _GRAMS_PER_PRODUCT):
-        part = slice(start, start + _GRAMS_PER_PRODUCT)
-        grams = shared[examples[part]]
-        holds = np.zeros((len(grams), len(texts)))
-        column = np.repeat(np.arange(len(grams)), n_holders[grams])
-        holds[column, holder[ranges(first_holder[grams], n_holders[grams])]] = 1
-        overlap += (holds.T * weights[part]) @ holds
-    common = overlap[pairs[0], pairs[1]]
-    return common / (sizes[pairs].sum(axis=0) - common)

@@ -21,7 +21,8 @@ def brute_force(texts: list[str]) -> list[tuple]:
 
 
 def classes(docs, **options) -> list[tuple]:
-    return sorted(map(tuple, jaccard_join.similarity_classes(docs, **options).collect()), key=lambda r: (r[0] or 0, r[2]))
+    rows = jaccard_join.similarity_classes(docs, **options).orderBy("doc_id").collect()
+    return list(map(tuple, rows))
 
 
 @pytest.mark.parametrize("words_per_block, joins", [(2**18, "configure"), (2000, "without_broadcasts")])
@@ -31,9 +32,23 @@ def test_links_and_classes_equal_brute_force(spark, request, words_per_block, jo
     while len(family) < 150:
         family.append(edited(pick.choice(family), len(family), pick.randint(1, 4)))
     boilerplate = [f"{prose('shared', 80)} {prose(i, 5 + i)}" for i in range(30)]
-    texts = [*family, *boilerplate, *[family[3]] * 40, *map(prose, range(100, 130)), prose(100).upper(), "a b", "a  b", "a"]
+    texts = [*family, *boilerplate, *[family[3]] * 40, *map(prose, range(100, 130))]
+    texts += [prose(100).upper(), "a b", "a  b", "a"]
     pick.shuffle(texts)
-    assert classes(documents(spark, texts), similarity=Similarity(words_per_block=words_per_block)) == brute_force(texts)
+    docs, similarity = documents(spark, texts), Similarity(words_per_block=words_per_block)
+    expected = brute_force(texts)
+    assert classes(docs, similarity=similarity) == expected
+    kept = jaccard_join.keep_one_per_class(docs, similarity=similarity)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({class_id for _, class_id, _, _ in expected})
+
+
+def test_thinning_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
+    verify, n_rows = jaccard_join._verify, []
+    monkeypatch.setattr(jaccard_join, "_verify", lambda tiles, how: n_rows.append(tiles.count()) or verify(tiles, how))
+    docs = documents(spark, [f"{prose('template', 100)} number{i}" for i in range(4000)])
+    assert jaccard_join.keep_one_per_class(docs, similarity=Similarity(words_per_block=4000)).count() == 1
+    # Comparing all 101 blocks with each other would take 101 rows per text.
+    assert sum(n_rows) < 3 * 4000
 
 
 def test_the_threshold_itself_is_a_link(spark):
