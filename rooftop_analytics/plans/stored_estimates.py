@@ -9,7 +9,7 @@ from rooftop_analytics import filesystem, schemas
 from rooftop_analytics.functions.geohash import DEFAULT_PRECISION
 from rooftop_analytics.operators import potential
 from rooftop_analytics.plans import refresh
-from rooftop_analytics.sinks.parquet import write_dataset
+from rooftop_analytics.sinks.parquet import last_finished_run, new_run_folder, write_dataset
 from rooftop_analytics.sources.by_year import read_irradiance_years, read_surveys
 from rooftop_analytics.sources.tables import read_parquet
 from rooftop_analytics.workspace import side_by_side
@@ -36,10 +36,8 @@ def store_estimates(
     planes, annual = read_surveys(spark, surveys_dir), read_irradiance_years(spark, irradiance_dir)
 
     def store(method: str) -> DataFrame:
-        runs = filesystem.Folder(spark, output_dir).below(method)
-        number = max((int(name.removeprefix("run-")) for name in runs.names("run-*")), default=0) + 1
         estimates = METHODS[method](planes, zip_points, annual, precision)
-        return write_dataset(estimates, runs.below(f"run-{number:06d}").path, "year")
+        return write_dataset(estimates, new_run_folder(spark, filesystem.join(output_dir, method)), "year")
 
     chosen = list(dict.fromkeys(methods))
     return dict(zip(chosen, side_by_side(spark, *(partial(store, method) for method in chosen))))
@@ -47,14 +45,9 @@ def store_estimates(
 
 def read_zip_estimates(spark: SparkSession, path: str) -> DataFrame:
     """Per-ZIP estimates: the whole years of a refresh, the last finished of several runs, or plain Parquet."""
-    folder = filesystem.Folder(spark, path)
     if refresh.is_store(spark, path):
         return refresh.read_estimates(spark, path)
-    if runs := folder.names("run-*"):
-        finished = [run for run in runs if folder.exists(run, "_SUCCESS")]
-        if not finished:
-            raise FileNotFoundError(f"no run in {path} has finished")
-        folder = folder.below(finished[-1])
+    folder = filesystem.Folder(spark, last_finished_run(spark, path) or path)
     if folder.exists("_SUCCESS") and not folder.names("[!_.]*"):
         return schemas.empty_frame(spark, schemas.ZIP_ESTIMATES)
     return read_parquet(spark, schemas.ZIP_ESTIMATES, filesystem.escape_glob(folder.path))

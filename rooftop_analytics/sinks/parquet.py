@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rooftop_analytics import filesystem, schemas
@@ -21,6 +21,19 @@ def write_dataset(frame: DataFrame, path: str, *partition_by: str, mode: str = "
     return stored.select(*frame.columns)
 
 
+def new_run_folder(spark: SparkSession, root: str) -> str:
+    """The next folder ``run-<n>`` of ``root``. Writing there, a rerun neither doubles nor destroys anything."""
+    runs = filesystem.Folder(spark, root).names("run-*")
+    return filesystem.join(root, f"run-{max((int(run.removeprefix('run-')) for run in runs), default=0) + 1:06d}")
+
+
+def last_finished_run(spark: SparkSession, root: str) -> str | None:
+    """The latest of those folders that Spark has marked as complete."""
+    folder = filesystem.Folder(spark, root)
+    finished = (filesystem.join(root, run) for run in reversed(folder.names("run-*")) if folder.exists(run, "_SUCCESS"))
+    return next(finished, None)
+
+
 def write_years(frame: DataFrame, path: str, years: Iterable[int], mode: str = "errorifexists") -> list[int]:
     """Write the rows of ``years``, one folder per year, and return the years written.
 

@@ -1,9 +1,11 @@
-"""Stopping a job at a chosen point."""
+"""Stopping a job or a task at a chosen point."""
 
 import itertools
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from rooftop_analytics.filesystem import Folder
 
@@ -23,3 +25,14 @@ def stopped_at_commit(number: int, just_after: bool = False):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(Folder, "rename", rename_or_stop)
         yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after handing them all on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost for the test")
+
+    return rows.repartition(2).mapInArrow(pass_on, rows.schema)

@@ -1,7 +1,5 @@
 """Results stay exact when tasks fail after doing their work and are run again."""
 
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftop_analytics.operators import local_irradiance, potential
@@ -11,17 +9,7 @@ from rooftop_analytics.sinks.database import Database
 from rooftop_analytics.sinks.versioned import VersionedTable
 from rooftop_analytics.workspace import measure
 from tests.comparison import assert_same_rows, run_sql
-
-
-def failing_once(rows: DataFrame) -> DataFrame:
-    """The same rows, from tasks whose first attempt dies after handing them all on."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("lost for the test")
-
-    return rows.repartition(2).mapInArrow(pass_on, rows.schema)
+from tests.stops import failing_once
 
 
 def test_measured_figures_count_each_row_once(spark):
