@@ -14,6 +14,7 @@ import gzip
 import io
 import itertools
 import json
+import math
 import posixpath
 import uuid
 import zlib
@@ -24,12 +25,11 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftop_analytics.filesystem import Folder, escape_glob, join
+from rooftop_analytics.filesystem import Folder, escape_glob, join, open_filesystem
 from rooftop_analytics.llm import warc_format
 from rooftop_analytics.llm.rows import text_of
 from rooftop_analytics.llm.words import portions
@@ -110,22 +110,25 @@ def normalise_archives(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The sidecars below a folder: ``archive``, ``offset``, ``length``, ``record_type``, ``record_id``, ``target_uri``."""
+    """The sidecars below a folder: each record's ``archive``, ``offset`` and ``length``, type, id and URI."""
     uri = Folder(spark, folder).uri
     reader = spark.read.schema(_INDEX).options(pathGlobFilter=f"*{INDEX_SUFFIX}", recursiveFileLookup=True)
     index = reader.json(escape_glob(uri), mode="FAILFAST")
     return index.select(F.concat(F.lit(f"{uri}/"), "file").alias("archive"), *index.columns[1:])
 
 
-def read_records(index: DataFrame, bytes_per_run: int = 2**20) -> DataFrame:
+def read_records(index: DataFrame, bytes_per_task: int = 64 * 2**20) -> DataFrame:
     """Fetch the records that rows of ``read_index`` point to. Filter the index to read only some.
 
-    Returns ``archive``, ``offset``, ``fields`` (by lower-case name) and ``payload``. Neighbouring records
-    are read together in runs of ``bytes_per_run``, and the runs of one archive go to many tasks.
+    Returns ``archive``, ``offset``, ``fields`` (by lower-case name) and ``payload``. Each task reads a run
+    of neighbouring records, so a large archive is shared among many.
     """
-    places = index.select("archive", "offset", "length")
-    runs = places.repartition("archive", F.expr(f"offset DIV {bytes_per_run}"))
-    return runs.sortWithinPartitions("archive", "offset").mapInArrow(_fetch_records, _RECORDS)
+    # Spark would size the tasks by the index rows, which are tiny beside the records.
+    places = measure(index.select("archive", "offset", "length"), n_bytes=F.zeroifnull(F.sum("length")))
+    n_cores = index.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(places.metrics["n_bytes"] / bytes_per_task), n_cores)
+    runs = places.frame.repartitionByRange(n_tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
+    return runs.mapInArrow(_fetch_records, _RECORDS)
 
 
 def page_id_of(fields: Column) -> Column:
@@ -134,7 +137,7 @@ def page_id_of(fields: Column) -> Column:
 
 
 def summarise_pages(records: DataFrame) -> DataFrame:
-    """Per record of ``write_archives``: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
+    """Each archived page's ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``.
 
     Size and SHA-1 are taken from the bytes that were read. A revisit gets those of the response that it
     names, and that response's page as ``refers_to``; all three are null if the response is missing.
@@ -167,15 +170,10 @@ def _empty_folder(spark: SparkSession, path: str) -> str:
     return folder.uri
 
 
-def _locate(uri: str) -> tuple[pa.fs.FileSystem, str]:
-    """Hadoop writes URIs without escapes, and Arrow expects them."""
-    return pa.fs.FileSystem.from_uri(quote(uri, safe=":/@"))
-
-
 @contextlib.contextmanager
 def _new_file(uri: str) -> Iterator[BinaryIO]:
     """Write to a hidden draft of this attempt's own, which takes the file's name if all goes well."""
-    store, path = _locate(uri)
+    store, path = open_filesystem(uri)
     store.create_dir(posixpath.dirname(path))
     draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
     try:
@@ -209,7 +207,13 @@ def _write_archive(
 
 
 def _page_record(
-    date: str, page_id: str | None, url: str, payload: bytes, digest: bytes, record_key: bytes, original_key: bytes | None
+    date: str,
+    page_id: str | None,
+    url: str,
+    payload: bytes,
+    digest: bytes,
+    record_key: bytes,
+    original_key: bytes | None,
 ) -> bytes:
     http_head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     fields = {
@@ -244,7 +248,7 @@ def _normalise_files(
 
 def _normalise_file(path: str, target: str, name: str, level: int) -> int:
     """The index is closed last, so an archive that has one is complete."""
-    store, inner_path = _locate(path)
+    store, inner_path = open_filesystem(path)
     n_records = offset = 0
     with (
         store.open_input_stream(inner_path, compression=None, buffer_size=_BUFFER_BYTES) as compressed,
@@ -271,12 +275,12 @@ def _normalise_file(path: str, target: str, name: str, level: int) -> int:
 
 def _fetch_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch(list(map(pa.array, zip(*rows), _RECORD_TYPES)), ["archive", "offset", "fields", "payload"])
+        return pa.record_batch([*map(pa.array, zip(*rows), _RECORD_TYPES)], ["archive", "offset", "fields", "payload"])
 
     rows, n_bytes = [], 0
     places = (place for batch in batches for place in zip(*(column.to_pylist() for column in batch.columns)))
     for archive, run in itertools.groupby(places, key=lambda place: place[0]):
-        store, path = _locate(archive)
+        store, path = open_filesystem(archive)
         with io.BufferedReader(store.open_input_file(path), _BUFFER_BYTES) as file:
             for _, offset, length in run:
                 file.seek(offset)

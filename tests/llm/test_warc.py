@@ -11,15 +11,17 @@ from rooftop_analytics.llm import warc
 from rooftop_analytics.llm.queries import TABLES
 from tests.builders import frame
 from tests.llm.corpus import prose, with_clashing_columns
+from tests.stops import failing_once
 
 
 def record(kind: str, block: bytes, more: str = "") -> bytes:
     return f"WARC/1.0\r\nWARC-Type: {kind}\r\n{more}content-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
+DECOY = record("decoy", b"a record inside a block")
 RECORDS = [
     record("warcinfo", b"software: none"),
-    record("resource", record("decoy", b"a record inside a block"), "WARC-Target-URI: http://a.example/\r\n  folded\r\n"),
+    record("resource", DECOY, "WARC-Target-URI: http://a.example/\r\n  folded\r\n"),
     record("metadata", b""),
     record("resource", random.Random(0).randbytes(3_000_000)),
 ]
@@ -49,14 +51,15 @@ def test_normalising_keeps_every_byte_however_the_source_was_compressed(spark, t
     assert all(members(target / name) == RECORDS for name in layouts)
 
     wanted = warc.read_index(spark, str(target)).where("target_uri = 'http://a.example/ folded'")
-    assert [row.payload for row in warc.read_records(wanted).collect()] == [record("decoy", b"a record inside a block")] * 3
+    assert [row.payload for row in warc.read_records(wanted).collect()] == [DECOY] * 3
     with pytest.raises(FileExistsError):
         warc.normalise_archives(spark, str(source), str(target))
 
 
 def test_damaged_archives_fail_or_are_reported_and_leave_nothing_behind(spark, tmp_path):
     whole = gzip.compress(b"".join(RECORDS))
-    damaged = [whole[:-5000], whole[:-8] + bytes(8), b"plain", gzip.compress(RECORDS[1][:-20]), gzip.compress(b"WARC/1.0\r\n\r\n")]
+    damaged = [whole[:-5000], whole[:-8] + bytes(8), b"plain"]
+    damaged += [gzip.compress(RECORDS[1][:-20]), gzip.compress(b"WARC/1.0\r\n\r\n")]
     (tmp_path / "in").mkdir()
     for number, data in enumerate([whole, *damaged]):
         (tmp_path / "in" / f"{number}.warc.gz").write_bytes(data)
@@ -83,15 +86,16 @@ def test_pages_make_the_round_trip(spark, request, tmp_path, whole_file_gzip, jo
         (-8, "http://a.example/", tied): "0",
         (0, "http://b.example/", tied): None,
     }
-    table = with_clashing_columns(frame(spark, TABLES["pages"], [*pages, *pages]))
+    table = failing_once(with_clashing_columns(frame(spark, TABLES["pages"], [*pages, *pages])))
     written = warc.write_archives(table, str(tmp_path / "raw"), whole_file_gzip=whole_file_gzip)
     assert sum(row.n_records for row in written.collect()) == 2 * len(pages)
     warc.normalise_archives(spark, str(tmp_path / "raw"), str(tmp_path / "seekable"))
-    records = warc.read_records(warc.read_index(spark, str(tmp_path / "seekable")), bytes_per_run=500)
+    records = warc.read_records(warc.read_index(spark, str(tmp_path / "seekable")), bytes_per_task=100_000)
 
     expected = []
     for (page_id, _, html), original in pages.items():
         payload, kind = (html or "").encode(), "revisit" if original else "response"
-        expected += [(None if page_id is None else str(page_id), len(payload), hashlib.sha1(payload).hexdigest(), kind, original)] * 2
+        name = None if page_id is None else str(page_id)
+        expected += [(name, len(payload), hashlib.sha1(payload).hexdigest(), kind, original)] * 2
     assert sorted(map(tuple, warc.summarise_pages(records).collect()), key=str) == sorted(expected, key=str)
     assert {row.payload for row in records.where("fields['warc-type'] = 'revisit'").collect()} == {b""}
