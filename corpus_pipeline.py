@@ -5,12 +5,16 @@ tables. All but the last return the columns they were given, whatever else those
 sources and texts, repeated rows and empty tables are all valid input for every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftop_analytics import filesystem
 from rooftop_analytics.llm import decontamination, host_rules, jaccard_join, packing, secret_scan
 from rooftop_analytics.llm.queries import read_table
+from rooftop_analytics.session import build_session
+from rooftop_analytics.sinks.parquet import last_finished_run, new_run_folder
 from rooftop_analytics.workspace import output_folder
 
 
@@ -51,13 +55,24 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents`` and return the last one's result.
 
-    Each result is stored as Parquet below ``output_dir``, by default a new folder in the shared one,
-    and read back for the next stage. So a lost executor costs no more than part of one stage.
+    Each result is stored as Parquet in ``<stage>/run-<n>`` below ``output_dir``, by default a new folder
+    in the shared one, and read back for the next stage. Started again with the same ``output_dir``, the
+    pipeline goes on from its first unfinished stage.
     """
     output_dir = output_folder(spark, output_dir, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result, path = stage(spark, docs, sf_dir), filesystem.join(output_dir, name)
-        result.write.parquet(path)
-        docs = spark.read.parquet(path)
+        runs = filesystem.join(output_dir, name)
+        if not (path := last_finished_run(spark, runs)):
+            path = new_run_folder(spark, runs)
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(filesystem.escape_glob(path))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the results of the stages")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
