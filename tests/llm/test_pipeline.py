@@ -2,12 +2,13 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, odd_documents, prose, with_clashing_columns, write_corpus
+from tests.stops import failing_once
 
 # Made up for the test.
 CREDENTIAL = "password = madeUpValue123"
 
 
-def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
+def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, monkeypatch):
     texts = {
         0: prose(0, 2000),
         1: "too short",
@@ -20,9 +21,12 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     }
     docs = [(number, text, "en", "a", len(text)) for number, text in texts.items()]
     data_dir = write_corpus(tmp_path, documents=docs, benchmark=[(1, prose("item", 30))])
-    pieces = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out"))
+    with monkeypatch.context() as without_tokenizer, pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        without_tokenizer.delenv("TOKENIZER_DIR")
+        corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out")
+    pieces = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out")
 
-    stored = [spark.read.parquet(str(tmp_path / "out" / name)).collect() for name, _ in corpus_pipeline.STAGES[:-1]]
+    stored = [spark.read.parquet(f"{tmp_path}/out/{name}/run-*").collect() for name, _ in corpus_pipeline.STAGES[:-1]]
     kept = [sorted(row.doc_id for row in rows) for rows in stored]
     assert kept == [[0, 2, 3, 4, 5, 6, 7], [0, 2, 5, 6, 7], [0, 2, 6, 7], [0, 2, 6, 7]]
     texts[6] = f"{prose(6)} password = [REDACTED]"
@@ -32,8 +36,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 @pytest.mark.parametrize("stage, n_odd_rows_left", [*zip(dict(corpus_pipeline.STAGES).values(), [6, 8, 10, 12, 16])])
-def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, stage, n_odd_rows_left, rows):
-    docs = with_clashing_columns(documents(spark, rows))
+def test_each_stage_takes_odd_rows_clashing_columns_and_retries(spark, tmp_path, stage, n_odd_rows_left, rows):
+    docs = failing_once(with_clashing_columns(documents(spark, rows))).selectExpr("*", "NULL AS `a.b c`")
     result = stage(spark, docs, write_corpus(tmp_path, benchmark=[(1, prose("twice")), (None, None)]))
     assert len(result.collect()) == (n_odd_rows_left if rows else 0)
     assert stage is corpus_pipeline.pack_sequences or result.dtypes == docs.dtypes
