@@ -12,27 +12,29 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rooftop_analytics.llm.bin_packing import Pattern, plan_bins
-from rooftop_analytics.llm.rows import text_of
+from rooftop_analytics.llm.rows import text_of, unwrap, wrap
 from rooftop_analytics.llm.tokenizer import TokenizerFile
 from rooftop_analytics.llm.words import portions
 from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.workspace import broadcast_object, checkpoint, scratch_table
 
-_PIECES = "piece int, start long, length long, token_ids binary, task int, rank_in_task long"
-_PIECE_TYPES = (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
+CAPACITY = 2048
+
+_PIECES = "piece int, start long, length long, token_ids binary"
+_PIECE_TYPES = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
 _SLOTS = ("length", "first_rank", "n_slots", "per_sequence", "first_sequence", "first_offset")
 
 
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str | None = None,
-    capacity: int = 2048,
+    capacity: int = CAPACITY,
     separator_id: int = 0,
     id_column: str = "doc_id",
     text: str = "text",
@@ -48,36 +50,49 @@ def pack_documents(
     Which of several equally long pieces gets which place depends on how the input is partitioned;
     the number of sequences does not. An empty table gives no rows. Other columns are ignored.
     """
+    return place_pieces(cut_documents(docs, tokenizer_file, capacity, separator_id, id_column, text), capacity)
+
+
+def cut_documents(
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    capacity: int = CAPACITY,
+    separator_id: int = 0,
+    id_column: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """The pieces of ``pack_documents``, not yet placed."""
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, not {capacity}")
-    spark = docs.sparkSession
-    tokenizer = broadcast_object(spark, TokenizerFile(tokenizer_file))
+    tokenizer = broadcast_object(docs.sparkSession, TokenizerFile(tokenizer_file))
     texts = docs.select(F.col(id_column).alias("doc_id"), text_of(text).alias("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECES)])
-    cut = partial(_cut_into_pieces, tokenizer, capacity, separator_id, schema.names)
-    pieces = scratch_table(texts.mapInArrow(cut, schema))
+    return texts.mapInArrow(partial(_cut_into_pieces, tokenizer, capacity, separator_id, schema.names), schema)
 
-    counts = checkpoint(pieces.groupBy("length", "task").count())
-    histogram = dict(counts.groupBy("length").sum("count").collect())
-    slots = _slots(spark, plan_bins(histogram, capacity))
 
+def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to any rows with a ``length`` from 1 to ``capacity``."""
+    stored = scratch_table(
+        wrap(pieces, length=F.col("length").cast("long"))
+        .sortWithinPartitions("length")
+        .withColumns({"task": F.spark_partition_id(), "number": F.monotonically_increasing_id()})
+    )
+    # A task numbers its pieces of one length consecutively, so one shift turns those numbers into ranks.
+    runs = checkpoint(stored.groupBy("length", "task").agg(F.count("*").alias("n"), F.min("number").alias("first")))
     earlier_tasks = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("length", "task", F.zeroifnull(F.sum("count").over(earlier_tasks)).alias("n_before"))
-    return (
-        lookup_join(pieces, before, ["length", "task"], "inner")
-        .join(F.broadcast(slots), "length")
-        .withColumn("slot", F.expr("n_before + rank_in_task - first_rank"))
+    n_before = F.zeroifnull(F.sum("n").over(earlier_tasks))
+    shifts = runs.select("length", "task", (n_before - F.col("first")).alias("shift"))
+
+    histogram = dict(runs.groupBy("length").sum("n").collect())
+    placed = (
+        lookup_join(stored, shifts, ["length", "task"], "inner")
+        .join(F.broadcast(_slots(pieces.sparkSession, plan_bins(histogram, capacity))), "length")
+        .withColumn("slot", F.expr("number + shift - first_rank"))
         .where("slot >= 0 AND slot < n_slots")
-        .selectExpr(
-            "doc_id",
-            "piece",
-            "start",
-            "length",
-            "token_ids",
-            "first_sequence + slot DIV per_sequence AS sequence_id",
-            "first_offset + slot % per_sequence * length AS offset",
-        )
+        .withColumn("sequence_id", F.expr("first_sequence + slot DIV per_sequence"))
+        .withColumn("offset", F.expr("first_offset + slot % per_sequence * length"))
     )
+    return unwrap(placed, "sequence_id", "offset")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -98,10 +113,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def _cut_into_pieces(
     tokenizer: Broadcast, capacity: int, separator_id: int, names: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The pieces of a task's documents, each ranked among the task's pieces of its length."""
-    encode, task = tokenizer.value.encoder(), TaskContext.get().partitionId()
-    separator = separator_id.to_bytes(4, "little")
-    n_seen = Counter()
+    encode, separator = tokenizer.value.encoder(), separator_id.to_bytes(4, "little")
     for docs in (batch[portion] for batch in batches if len(batch) for portion in portions(batch["text"])):
         owners, pieces = [], []
         for row, text in enumerate(docs["text"].to_pylist()):
@@ -109,8 +121,7 @@ def _cut_into_pieces(
             cuts = [0, *reversed(range(len(ids) // 4, 0, -capacity))]
             for piece, (start, end) in enumerate(itertools.pairwise(cuts)):
                 owners.append(row)
-                pieces.append((piece, start, end - start, ids[4 * start : 4 * end], task, n_seen[end - start]))
-                n_seen[end - start] += 1
+                pieces.append((piece, start, end - start, ids[4 * start : 4 * end]))
         yield pa.record_batch([docs["doc_id"].take(owners), *map(pa.array, zip(*pieces), _PIECE_TYPES)], names)
 
 

@@ -42,9 +42,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document goes in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    pieces = packing.cut_documents(read_table(spark, data_dir, "documents"), tokenizer_file)
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:

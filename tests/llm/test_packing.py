@@ -125,7 +125,8 @@ def test_odd_rows_survive_a_round_trip_through_sequences(spark, request, joins):
     pieces = packing.pack_documents(with_clashing_columns(documents(spark, rows, 5)), capacity=64)
     placed = pieces.collect()
     assert_gapless(placed, 64)
-    assert [row.length for row in sorted(row for row in placed if row.doc_id in (20, 21, 22, 23))] == [63, 64, 1, 64, 64, 64]
+    around_capacity = sorted(row for row in placed if row.doc_id in (20, 21, 22, 23))
+    assert [row.length for row in around_capacity] == [63, 64, 1, 64, 64, 64]
 
     sequences = {row.sequence_id: row.token_ids for row in packing.assemble_sequences(pieces).collect()}
     tokens = Counter(
