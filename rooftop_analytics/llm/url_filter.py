@@ -28,14 +28,16 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _HITS = "host string, path string, depth int, rule string, verdict string"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow", bare_hosts: bool = False
+) -> DataFrame:
     """Add each row's ``host`` and ``path``, the ``rule`` that decides it, and the ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case. The path
     follows it up to ``?`` or ``#``. ``rules`` has the columns ``host``, ``path`` and ``verdict``. A rule
     fits its host and all subdomains if the path starts with its own. The longest ``host + path`` wins,
     then the one with more labels in its host, then ``block``. If none fits, ``rule`` is null and the
-    verdict is ``default``.
+    verdict is ``default``. ``bare_hosts`` strips logins, ports and final dots, which could dodge a rule.
 
     A URL that is null or lacks ``://`` has an empty host and path. A rule's null path is empty, and a
     rule without a host or a known verdict is an error. Repeated rows are all returned, an empty table
@@ -44,6 +46,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}, not {default!r}")
     host, path = (F.regexp_extract(text_of(url), _HOST_AND_PATH, group) for group in (1, 2))
+    if bare_hosts:
+        host = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?\z", "")
     located = wrap(pages, host=_ascii_lower(host), path=path)
     winners = (
         _range_join(located.select("host", "path").distinct(), _intervals(rules))

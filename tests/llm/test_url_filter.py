@@ -16,6 +16,7 @@ def judged(spark, urls, rules, **options) -> list[tuple]:
 
 
 def test_cases_worked_by_hand(spark):
+    long_host, long_path = "a." * 5000 + "net", "/es/" + "x" * 500_000
     cases = {
         "https://WWW.Example.com/en/a?x=/b#c": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
         "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
@@ -25,7 +26,7 @@ def test_cases_worked_by_hand(spark):
         "http://example.com?to=http://a.net/es/": ("example.com", "", None, "block"),
         "ftp://É.net/fr/\n": ("É.net", "/fr/\n", "net/fr/", "block"),
         "http://a.net:80/es/": ("a.net:80", "/es/", None, "block"),
-        f"http://{'a.' * 5000}net/es/{'x' * 500_000}": (f"{'a.' * 5000}net", f"/es/{'x' * 500_000}", "net/es/", "block"),
+        f"http://{long_host}{long_path}": (long_host, long_path, "net/es/", "block"),
         "example.com/en/": ("", "", None, "block"),
         "": ("", "", None, "block"),
         None: ("", "", None, "block"),
@@ -46,12 +47,22 @@ def test_nested_rules_equal_brute_force_across_slices(spark, configure, without_
     addresses = [address(4, 6) for _ in range(1500)] + [("a.b", "/x")] * 800
     expected = []
     for host, path in addresses:
-        fitting = [(len(h + p), h.count("."), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(domain + prefix), domain.count("."), verdict, domain + prefix)
+            for domain, prefix, verdict in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
         *_, verdict, rule = max(fitting, default=("allow", None))
         expected.append((host, path, rule, verdict))
     assert judged(spark, [f"http://{host}{path}" for host, path in addresses], rules) == expected
 
 
+def test_logins_ports_and_final_dots_need_not_dodge_a_rule(spark):
+    urls = ["http://www.example.com@A.net.:8080/es/", "http://a.net:/es/", "http://[::1]:80/es/"]
+    blocked = ("a.net", "/es/", "net/es/", "block")
+    assert judged(spark, urls, URL_RULES, bare_hosts=True) == [blocked, blocked, ("[::1]", "/es/", None, "allow")]
+
+
 def test_odd_rules(spark):
     rules = [("A.org", None, "allow"), ("a.org", "", "block"), ("a.org", "", "block")]
     assert judged(spark, ["x://a.org"], rules) == [("a.org", "", "a.org", "block")]
@@ -63,5 +74,6 @@ def test_odd_rules(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     pages = with_clashing_columns(frame(spark, PAGES, [(None, "http://a.net/es/")] * 2 + [(1, None)]))
-    result = judge_urls(pages, with_clashing_columns(frame(spark, RULES, URL_RULES).toDF("h", "path", "verdict")).drop("host").withColumnRenamed("h", "host"))
-    assert sorted(result.select("key", "host", "verdict").collect()) == [("mine", "", "allow"), *[("mine", "a.net", "block")] * 2]
+    result = judge_urls(pages, frame(spark, RULES, URL_RULES).selectExpr("*", "'mine' AS key", "'mine' AS rule"))
+    expected = [("mine", "", "allow"), ("mine", "a.net", "block"), ("mine", "a.net", "block")]
+    assert sorted(result.select("key", "host", "verdict").collect()) == expected
