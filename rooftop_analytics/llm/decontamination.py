@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 
 from rooftop_analytics.llm.edit_distance import closest_span
 from rooftop_analytics.llm.rows import text_of
-from rooftop_analytics.llm.words import ALPHANUMERIC, SpanHashes, map_texts, ranges, split_words, utf8_bytes
+from rooftop_analytics.llm.words import (
+    ALPHANUMERIC,
+    SpanHashes,
+    map_texts,
+    ranges,
+    running_offsets,
+    split_words,
+    sums_between,
+    utf8_bytes,
+)
 from rooftop_analytics.workspace import broadcast_object, measure, scratch_table
 
 _MATCH_FIELDS = ("item", "distance", "start", "end")
@@ -127,10 +136,11 @@ class _PieceIndex:
         found = [[] for _ in range(len(texts))]
         for text in np.flatnonzero(np.diff(first_hits)):
             own, hits = slice(*words.offsets[text : text + 2]), slice(*first_hits[text : text + 2])
-            starts, ends = words.byte_spans[:, own]
-            for item, distance, start, end in self._verify(hashes[own], places[hits] - own.start, runs[hits]):
-                span = (len(data[bounds[text] : byte].tobytes().decode()) for byte in (starts[start], ends[end - 1]))
-                found[text].append((self._keys[item], distance, *span))
+            if matches := list(self._verify(hashes[own], places[hits] - own.start, runs[hits])):
+                item, distance, start, end = np.array(matches).T
+                spans = words.byte_spans[[[0], [1]], own.start + np.array([start, end - 1])] - bounds[text]
+                continuation_bytes = np.flatnonzero(data[bounds[text] : bounds[text + 1]] & 0xC0 == 0x80)
+                found[text] = list(zip(self._keys[item], distance, *spans - np.searchsorted(continuation_bytes, spans)))
         return pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in _MATCH_FIELDS])))
 
     def _piece_hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,27 +150,38 @@ class _PieceIndex:
         for length in self._piece_lengths:
             all_runs = spans.between(slice(None, -length), slice(length, None))
             likely = np.flatnonzero(self._may_be_piece[all_runs % _FILTER_SLOTS])
-            nearest = self._hashes.take(np.searchsorted(self._hashes, all_runs[likely]), mode="clip")
-            hits = likely[nearest == all_runs[likely]]
+            hits = likely[_is_among(all_runs[likely], self._hashes)]
             places, runs = np.append(places, hits), np.append(runs, all_runs[hits])
         order = np.argsort(places)
         return places[order], runs[order]
 
     def _verify(self, text: np.ndarray, places: np.ndarray, runs: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """The item, distance, start and end of each item that is within its budget around the hits in one text."""
-        for item, windows in self._windows(places, runs).items():
+        for item, windows in self._windows(places, runs, self._promising_pieces(text, runs)).items():
             pattern = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
             spans = ((low, closest_span(pattern, text[low:high].tolist())) for low, high in windows)
             distance, end, start = min((edits, low + end, -(low + start)) for low, (edits, start, end) in spans)
             if distance <= self._budgets[item]:
                 yield item, distance, -start, end
 
-    def _windows(self, places: np.ndarray, runs: np.ndarray) -> dict[int, list[tuple[int, int]]]:
+    def _promising_pieces(self, text: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """The pieces that were hit, less those of items of which the text lacks more words than they have edits.
+
+        Thousands of items may share a stock phrase, and this rules out nearly all of them in one step.
+        """
+        firsts, lasts = (np.searchsorted(self._hashes, np.unique(runs), side) for side in ("left", "right"))
+        pieces = ranges(firsts, lasts - firsts)
+        items, item_of_piece = np.unique(self._item_of_piece[pieces], return_inverse=True)
+        is_absent = ~_is_among(self._words[ranges(self._offsets[items], self._sizes[items])], np.sort(text))
+        is_possible = sums_between(is_absent, running_offsets(self._sizes[items])) <= self._budgets[items]
+        return pieces[is_possible[item_of_piece]]
+
+    def _windows(self, places: np.ndarray, runs: np.ndarray, pieces: np.ndarray) -> dict[int, list[tuple[int, int]]]:
         """Per item, the stretches that could hold it. Overlapping ones are merged, so each word is read once."""
-        windows = defaultdict(list)
-        firsts, lasts = (np.searchsorted(self._hashes, runs, side).tolist() for side in ("left", "right"))
+        windows, items, offsets = defaultdict(list), self._item_of_piece[pieces], self._start_of_piece[pieces]
+        firsts, lasts = (np.searchsorted(self._hashes[pieces], runs, side).tolist() for side in ("left", "right"))
         for place, first, last in zip(places.tolist(), firsts, lasts):
-            for item, offset in zip(self._item_of_piece[first:last], self._start_of_piece[first:last]):
+            for item, offset in zip(items[first:last], offsets[first:last]):
                 low = max(0, place - offset - self._budgets[item])
                 high = place - offset + self._sizes[item] + self._budgets[item]
                 while windows[item] and windows[item][-1][1] >= low:
@@ -168,3 +189,7 @@ class _PieceIndex:
                     low, high = min(low, earlier[0]), max(high, earlier[1])
                 windows[item].append((low, high))
         return windows
+
+
+def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
