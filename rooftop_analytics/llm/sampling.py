@@ -29,14 +29,9 @@ def labelled_sample(
     drawn first, so no other text is shuffled. Null ids and labels are left out, and copies of a text
     count once for each label they have. ``balanced`` gives rare labels the same share as common ones.
     """
-    labels = labels.select("doc_id", "label").dropna().join(docs.select("doc_id").distinct(), "doc_id").distinct()
-    priority = F.expr("abs(double(xxhash64(doc_id)))")
-    if balanced:
-        labels, priority = lookup_join(labels, labels.groupBy("label").count(), ["label"]), priority * F.col("count")
-    drawn = labels.select(priority.alias("priority"), "doc_id", "label").orderBy("priority", "doc_id", "label")
     examples = scratch_table(
         docs.select("doc_id", "text")
-        .join(F.broadcast(drawn.limit(bound.max_rows)), "doc_id")
+        .join(F.broadcast(_draw_ids(docs, labels, bound.max_rows, balanced)), "doc_id")
         .select("priority", "label", text_of("text").alias("text"))
         .selectExpr("*", "xxhash64(text, label) AS content", "octet_length(text) AS size")
         .where(F.col("size") <= bound.max_bytes // 4)
@@ -52,5 +47,19 @@ def labelled_sample(
     )
     n_taken = np.searchsorted(np.cumsum(queue["size"].to_numpy()), bound.max_bytes, "right")
     taken = docs.sparkSession.createDataFrame(queue.select(["example"])[:n_taken])
-    sample = examples.join(F.broadcast(taken), "example").select("content", "text", "label").toArrow().sort_by("content")
+    sample = examples.join(F.broadcast(taken), "example").orderBy("content").select("text", "label").toArrow()
     return sample["text"].combine_chunks(), sample["label"].combine_chunks()
+
+
+def _draw_ids(docs: DataFrame, labels: DataFrame, max_rows: int, balanced: bool) -> DataFrame:
+    """The ``max_rows`` labelled ids of lowest ``priority``: about their rank in a shuffle of their stratum."""
+    labels = labels.select("doc_id", "label").dropna().join(docs.select("doc_id").distinct(), "doc_id").distinct()
+    labels = labels.withColumn("stratum", F.col("label") if balanced else F.isnull("label"))
+    return (
+        lookup_join(labels, labels.groupBy("stratum").count(), ["stratum"], "inner")
+        .selectExpr(f"abs(xxhash64(doc_id) / {2.0**63}d) * count AS priority", "doc_id", "label")
+        # This leaves the final sort little more than it needs, however many labels there are.
+        .where(F.col("priority") <= 2 * max_rows + 100)
+        .orderBy("priority", "doc_id", "label")
+        .limit(max_rows)
+    )
