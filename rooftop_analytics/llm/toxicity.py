@@ -3,8 +3,8 @@
 1. Lexicon and pattern voters vote on every document. Where some documents are labelled, further
    lexicons are induced from them, for the abuse that the given voters miss.
 2. The label model estimates the voters' accuracies and correlations from the votes on the whole corpus.
-3. A logistic regression on words and stems is trained on that model's posterior labels. It can pick
-   up terms that no voter knows, because they occur together with those that one does.
+3. A logistic regression on words and stems is trained on that model's posterior labels. It weighs each
+   term by itself, whether or not a voter knows it, and is all that scoring needs.
 """
 
 from collections.abc import Sequence
@@ -59,8 +59,7 @@ def train_toxicity_model(
     voters = tuple(voters)
     if labels is not None:
         labels = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.expr("max(int(label = 1)) AS label"))
-        texts, classes = labelled_sample(docs, labels, bound)
-        voters += induce_voters(texts, np.asarray(classes) == 1, voters)
+        voters += induce_voters(*labelled_sample(docs, labels, bound), voters)
 
     ballots = docs.select("doc_id", map_texts(lambda t: pa.array(cast_votes(voters, t)), "long", "text").alias("votes"))
     if labels is None:
@@ -82,24 +81,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return docs.withColumn("score", map_texts(lambda texts: pa.array(model.score(texts)), "double", text))
 
 
-def induce_voters(texts: pa.Array, is_toxic: np.ndarray, voters: Sequence[Voter]) -> tuple[Voter, ...]:
+def induce_voters(texts: pa.Array, labels: pa.Array, voters: Sequence[Voter]) -> tuple[Voter, ...]:
     """Lexicons for the toxic texts on which no toxic voter votes, chosen by greedy set cover.
 
-    A term is worth the texts that it newly covers, less the harmless texts that it occurs in.
+    The label model learns from agreement, so each such text is covered twice, by terms of which neither
+    starts the other. A term is worth the texts that still need it, less the harmless ones that have it.
+    Second covers count only beyond a tenth of the texts, or any word of a few near copies would do.
     """
+    is_toxic = np.asarray(labels) == 1
     missed = is_toxic & (_votes([voter for voter in voters if voter.toxic], texts) == 0)
     texts, missed = texts.filter(missed | ~is_toxic), missed[missed | ~is_toxic]
     terms = _telling_terms(texts, missed.astype(float))
-    holders = _holders(texts, terms)
-    false_alarms = np.array([(~missed[rows]).sum() for rows in holders])
+    candidates, n_needed, n_missed = dict(zip(terms, _holders(texts, terms))), 2 * missed, missed.sum()
+
+    def gain(term: str) -> float:
+        rows = candidates[term]
+        second_covers = max((n_needed[rows] == 1).sum() - n_missed / 10, 0)
+        return (n_needed[rows] == 2).sum() + second_covers - (~missed[rows]).sum()
 
     chosen = []
-    while terms:
-        gains = np.array([missed[rows].sum() for rows in holders]) - false_alarms
-        if gains.max() < _MIN_SUPPORT:
-            break
-        chosen.append(terms[gains.argmax()])
-        missed[holders[gains.argmax()]] = False
+    while candidates and gain(best := max(candidates, key=gain)) >= _MIN_SUPPORT:
+        chosen.append(best)
+        n_needed[candidates[best]] -= 1
+        candidates = {term: rows for term, rows in candidates.items() if not _share_a_stem(term, best)}
     n_voters = min(len(chosen), _MAX_INDUCED_VOTERS, MAX_VOTERS - len(voters))
     return tuple(Voter(f"induced_{number}", tuple(chosen[number::n_voters])) for number in range(n_voters))
 
@@ -127,6 +131,11 @@ def fit_classifier(texts: pa.Array, voters: Sequence[Voter], label_model: LabelM
     return ToxicityModel(tuple(terms[i] for i in used), weights[used], bias, tuple(voters), label_model)
 
 
+def _share_a_stem(*terms: str) -> bool:
+    shorter, longer = sorted((term.rstrip("*") for term in terms), key=len)
+    return longer.startswith(shorter)
+
+
 def _votes(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
     return np.concatenate([cast_votes(voters, texts[portion]) for portion in portions(texts)])
 
