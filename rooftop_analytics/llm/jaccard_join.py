@@ -1,9 +1,10 @@
 """Self-join of a corpus on the Jaccard similarity of word n-grams, by MinHash banding.
 
 1. Equal texts are collapsed into one *node*, so copies cost no comparisons.
-2. Nodes are shuffled on their band hashes. The lowest node of a shared bucket is its *leader*.
-3. All buckets with one leader form a *group*. Similar texts meet in most bands under the same few
-   leaders, so a text travels to a few groups rather than once per band.
+2. Nodes are shuffled on their band hashes. A shared bucket's *leader* is the lowest node that shares
+   any bucket with its own lowest node.
+3. All buckets with one leader form a *group*. Similar texts meet in many bands under the same leader,
+   so a text travels to one or two groups rather than once per band.
 4. A large group is cut into blocks, and each pair of blocks, a *tile*, goes to a task of its own.
 5. A task verifies its candidate pairs on their full n-gram sets. It returns a count of links and one
    spanning edge per text, never the pairs, and connected components turn those edges into classes.
@@ -133,10 +134,17 @@ def _candidates(nodes: DataFrame) -> DataFrame:
         .where("n_nodes > 1")
         .drop("n_nodes")
     )
+    memberships = scratch_table(lookup_join(memberships, shared, ["bucket"], "inner").drop("bucket"))
+    superiors = (
+        memberships.groupBy("node")
+        .agg(F.min("leader").alias("superior"), F.expr("bool_or(node = leader) AS leads"))
+        .where("leads AND superior < node")
+        .selectExpr("node AS leader", "superior")
+    )
     leaders = (
-        lookup_join(memberships, shared, ["bucket"], "inner")
+        lookup_join(memberships, superiors, ["leader"])
         .groupBy("node")
-        .agg(F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("leaders"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("band", F.coalesce("superior", "leader")))).alias("leaders"))
     )
     return leaders.join(nodes.select("node", "text_key", "copies", "n_words"), "node")
 
@@ -148,8 +156,8 @@ def _group_members(candidates: DataFrame, similarity: Similarity) -> DataFrame:
         "copies",
         "text",
         f"least(greatest(n_words / {similarity.words_per_block}, 1 / {_TEXTS_PER_BLOCK}), 1) AS share",
-        # A node that is alone in a bucket leads it.
-        f"transform(sequence(0, {similarity.banding.bands - 1}), band -> coalesce(leaders[band], node)) AS leaders",
+        # In a band where a node is alone, it gets a number that no other has.
+        f"transform(sequence(0, {similarity.banding.bands - 1}), i -> coalesce(leaders[i], -1 - node)) AS leaders",
         "array_distinct(map_values(leaders)) AS leader",
     ).withColumn("leader", F.explode("leader"))
 
@@ -161,9 +169,10 @@ def _all_links(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _connecting_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough of the links to connect every class."""
     crowds = measure(members.groupBy("leader").agg(F.ceil(F.sum("share")).alias("n_blocks")).where("n_blocks > 1"))
-    # The leader joins every block of its group, to tie them together.
-    blocks = "if(node = leader, sequence(0L, n_blocks - 1), array(pmod(xxhash64(node, leader), n_blocks)))"
-    within_blocks = lookup_join(members, crowds, ["leader"]).fillna(1, "n_blocks")
+    # Each text of a crowd goes into two of twice as many blocks, which ties the blocks together.
+    drawn = ", ".join(f"pmod(xxhash64(node, {draw}), 2 * n_blocks)" for draw in range(2))
+    blocks = f"if(n_blocks IS NULL, array(0L), array_distinct(array({drawn})))"
+    within_blocks = lookup_join(members, crowds, ["leader"])
     within_blocks = within_blocks.selectExpr("*", f"explode({blocks}) AS block").selectExpr("*", "block AS other")
     links = _verify(within_blocks, similarity)
     if not crowds.rows:

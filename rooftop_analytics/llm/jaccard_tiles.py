@@ -38,7 +38,7 @@ def _parts_of_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[in
 
 
 def _own_candidate_pairs(tile: pa.RecordBatch) -> np.ndarray:
-    """The pairs of rows whose first shared bucket is one of this group's, so that no pair counts twice."""
+    """The pairs of rows that meet in this group before any other, band by band, so that no pair counts twice."""
     leader, low, high = (tile[name][0].as_py() for name in TILE)
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     leaders = tile["leaders"].flatten().to_numpy().reshape(len(tile), -1)

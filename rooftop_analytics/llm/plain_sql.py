@@ -26,7 +26,8 @@ WITH texts AS MATERIALIZED (
         if(100 * n_dup_lines > 50 * len(lines), 'repeated_lines', NULL)) AS failed_rules
     FROM signals
 ), hosts AS (
-    SELECT source, count(*) AS n, count_if(failed_rules != '') AS failed FROM judged WHERE source IS NOT NULL GROUP BY source
+    SELECT source, count(*) AS n, count_if(failed_rules != '') AS failed
+    FROM judged WHERE source IS NOT NULL GROUP BY source
 ), corpus AS (
     SELECT count(*) AS n_hosts, sum(n) AS n_docs, sum(failed) / sum(n) AS mean FROM hosts
 ), prior AS (

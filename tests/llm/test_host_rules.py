@@ -26,7 +26,8 @@ def test_a_figure_exactly_at_its_limit_passes(spark):
     def with_ten_repeated_words(n_words):
         return f"a b c d e {prose(1, n_words - 10)} a b c d e"
 
-    rows = judged(documents(spark, [with_ten_repeated_words(50), with_ten_repeated_words(49), prose(2, 10), prose(3, 9)]))
+    texts = [with_ten_repeated_words(50), with_ten_repeated_words(49), prose(2, 10), prose(3, 9)]
+    rows = judged(documents(spark, texts))
     assert [rows[i].failed_rules for i in range(4)] == [[], ["repeated_words"], [], ["too_short"]]
 
 
@@ -62,4 +63,4 @@ def test_odd_rows_and_clashing_columns(spark):
     assert result.count() == docs.count() and dict(result.dtypes)["kept"] == "boolean" and "KEPT" not in result.columns
     kept = host_rules.drop_rejected(docs)
     assert kept.dtypes == docs.dtypes
-    assert sorted(str(row.doc_id) for row in kept.where("host = 'mine'").collect()) == ["-7", "4", "4", "5", "5", "None"]
+    assert sorted(row.doc_id or 0 for row in kept.where("host = 'mine'").collect()) == [-7, 0, 4, 4, 5, 5]

@@ -44,8 +44,9 @@ def test_calibration_recovers_known_odds():
 def test_junk_is_known_in_words_that_training_never_saw():
     def corpus(seeds, syllables):
         good = [prose(seed, random.Random(seed).randint(30, 200), syllables) for seed in seeds]
-        spoilers = [lambda t: t.upper().replace(" ", "!! "), lambda t: t.replace(" ", " | "), lambda t: (t[:30] + " ") * 20]
-        return pa.array(good + [spoilers[i % 3](text) for i, text in enumerate(good)]), np.repeat([True, False], len(good))
+        bad = [text.upper().replace(" ", "!! ") for text in good[::3]]
+        bad += [text.replace(" ", " | ") for text in good[1::3]] + [(text[:30] + " ") * 20 for text in good[2::3]]
+        return pa.array(good + bad), np.repeat([True, False], len(good))
 
     model = quality_classifier.fit_quality_model(*corpus(range(60), "ba de fi go hu ka".split()))
     texts, is_good = corpus(range(100, 130), "ñu ça öl wy zé qi".split())
@@ -73,9 +74,12 @@ def test_the_sample_keeps_to_its_bounds_and_ignores_partitioning_and_copies(spar
     assert len(classes) <= 30 and sum(classes) >= 9
 
 
-@pytest.mark.parametrize("labels, constant", [([], 0.5), ([(4, 1)], 2 / 3), ([(4, 1), (4, 0), (1, 0), (5, 1), (None, 0)], None)])
+@pytest.mark.parametrize(
+    "labels, constant", [([], 0.5), ([(4, 1)], 2 / 3), ([(4, 1), (4, 0), (1, 0), (5, 1), (None, 0)], None)]
+)
 def test_odd_rows_few_labels_and_clashing_columns(spark, labels, constant):
-    docs = with_clashing_columns(documents(spark, [*odd_documents(), (9, prose(9, 300_000))])).selectExpr("*", "'x' AS score")
+    docs = documents(spark, [*odd_documents(), (9, prose(9, 300_000))])
+    docs = with_clashing_columns(docs).selectExpr("*", "'mine' AS score")
     model = quality_classifier.train_quality_model(docs, frame(spark, LABELS, labels))
     scores = [(row.text or "", row.score) for row in quality_classifier.score_quality(docs, model).collect()]
     assert len(scores) == docs.count() and len(set(scores)) == len(dict(scores))

@@ -28,7 +28,9 @@ def test_queries_match_their_sql(spark, request, query, tables):
     assert_same_rows(query(spark, data_dir), run_sql(STATED[query], data_dir))
 
 
-@pytest.mark.parametrize("query", [*STATED, *LEARNED, queries.packed_pieces, queries.secret_findings, queries.benchmark_leaks])
+@pytest.mark.parametrize(
+    "query", [*STATED, *LEARNED, queries.packed_pieces, queries.secret_findings, queries.benchmark_leaks]
+)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
@@ -40,7 +42,8 @@ def test_held_out_labels_and_sources_do_not_reach_the_scores(spark, data_root, t
     def is_held_out(row) -> bool:
         return zlib.crc32(str(row["doc_id"]).encode()) % n_folds == fold
 
-    docs = [row | {"source": "other"} | ({"lang": "xx"} if is_held_out(row) else {}) for row in read_rows(data_dir, "documents")]
+    docs = [row | {"source": "other"} for row in read_rows(data_dir, "documents")]
+    docs = [row | ({"lang": "xx"} if is_held_out(row) else {}) for row in docs]
     labels = [row | ({"quality": 0, "toxic": 1} if is_held_out(row) else {}) for row in read_rows(data_dir, "labels")]
     result = query(spark, data_dir).toArrow()
     assert all(row["held_out"] == is_held_out(row) for row in result.to_pylist())

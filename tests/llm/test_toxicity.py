@@ -15,8 +15,9 @@ LABELS = "doc_id long, label int"
 
 def test_lexicons_and_patterns_vote():
     texts = ["You are such an IDIOT.", "“Idiotic” trash; thank you", "sh1t, shut up", "a scumble, foolproof", ""]
-    names = [{voter.name for bit, voter in enumerate(VOTERS) if votes >> bit & 1} for votes in cast_votes(VOTERS, pa.array(texts))]
-    assert names == [{"stupidity", "name_calling"}, {"stupidity", "disgust", "courtesy"}, {"masked_abuse", "dismissal"}, set(), set()]
+    ballots = cast_votes(VOTERS, pa.array(texts))
+    names = [" ".join(voter.name for bit, voter in enumerate(VOTERS) if votes >> bit & 1) for votes in ballots]
+    assert names == ["stupidity name_calling", "stupidity disgust courtesy", "dismissal masked_abuse", "", ""]
     with pytest.raises(ValueError, match="stem"):
         Voter("too long", ("preposterous*",))
 
