@@ -146,7 +146,13 @@ def _bands(edges: np.ndarray, first: np.ndarray, last: np.ndarray, low: int, hig
 
 
 def _free_stretches(
-    row: np.ndarray, bottom: np.ndarray, start: np.ndarray, end: np.ndarray, width: float, depth: float, clearance: float
+    row: np.ndarray,
+    bottom: np.ndarray,
+    start: np.ndarray,
+    end: np.ndarray,
+    width: float,
+    depth: float,
+    clearance: float,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each stretch with room for a panel: an edge before it, where it starts, and how many panels fit.
 

@@ -34,11 +34,15 @@ def repaired_planes(planes: DataFrame, zip_points: DataFrame) -> DataFrame:
     - An area that is negative or not finite becomes null.
     - The ZIP is a plausible one or none, and the place gets its usual spelling.
     """
-    measured = deliveries.current_plane_facts(planes, lambda rows: outlines.with_measures(rows, "latitude", "longitude", "area"))
+    measured = deliveries.current_plane_facts(
+        planes, lambda rows: outlines.with_measures(rows, "latitude", "longitude", "area")
+    )
     in_feet = F.try_divide("flatarea_m2", outlines.area_m2() * SQUARE_FEET_PER_M2).between(0.9, 1.1)
     unit = F.when(in_feet, SQUARE_FEET_PER_M2).otherwise(1.0)
-    areas = {name: F.when((F.col(name) >= 0) & is_finite(name), F.col(name) / unit) for name in ("flatarea_m2", "slopearea_m2")}
-    rezipped = geocoding.repair_zips(measured.withColumns(areas | {"year": F.coalesce(folder_year(), "year")}).drop("area"), zip_points)
+    figures = {"year": F.coalesce(folder_year(), "year")}
+    for area in "flatarea_m2", "slopearea_m2":
+        figures[area] = F.when((F.col(area) >= 0) & is_finite(area), F.col(area) / unit)
+    rezipped = geocoding.repair_zips(measured.withColumns(figures).drop("area"), zip_points)
     repairs = {"zip": "repaired_zip", "state": "usual_state", "city": "usual_city"}
     return (
         lookup_join(rezipped, place_spellings(planes).drop("n_planes"), _PLACE, null_safe=True)

@@ -89,7 +89,8 @@ def dashboard_graphs(
     graphs, a ``state`` the cities and ZIPs, and a ``city`` the ZIPs. The estimates are read once.
     """
     totals = checkpoint(market_size(market_slice(estimates, year), potential.ZIP_GROUP))
-    cities, zips = top_cities(market_slice(totals, state=state), k), top_zips(market_slice(totals, None, state, city), k)
+    cities = top_cities(market_slice(totals, state=state), k)
+    zips = top_zips(market_slice(totals, state=state, city=city), k)
     if state is not None:
         cities = cities.where("scope = 'state'")
     if (state, city) != (None, None):

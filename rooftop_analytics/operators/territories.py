@@ -60,7 +60,8 @@ def balanced_territories(market: DataFrame, zip_points: DataFrame, per_city: int
         pieces = scratch_table(pieces.where("parts = 1").union(_split_by_best(cuts)))
 
     territories = pieces.select("node", "territory").join(places.select("node", *_PLACE), "node")
-    assigned = checkpoint(lookup_join(zips, territories, _PLACE).withColumn("territory", F.expr("nvl2(reason, NULL, territory)")))
+    assigned = lookup_join(zips, territories, _PLACE)
+    assigned = checkpoint(assigned.withColumn("territory", F.expr("nvl2(reason, NULL, territory)")))
     totals = assigned.groupBy(*_PIECE).agg(
         F.count("*").alias("territory_zips"),
         F.sum("solar_power").alias("territory_power"),
@@ -111,14 +112,16 @@ def _places(zips: DataFrame, per_city: int) -> DataFrame:
 def _neighbours(places: DataFrame) -> DataFrame:
     """Edges ``a``, ``b``. Whatever lies in the circle between two places is nearer to each than the other is."""
     points = places.select(*_PLACE, "node", "x", "y")
-    found = with_nearest(points, points, "node", math.pi * EARTH_RADIUS_KM, _N_NEAREST + 1, ["survey_area"], _PLACES_PER_TASK)
+    anywhere_km = math.pi * EARTH_RADIUS_KM
+    found = with_nearest(points, points, "node", anywhere_km, _N_NEAREST + 1, ["survey_area"], _PLACES_PER_TASK)
     in_circle = "(c.x - x) * (c.x - b.x) + (c.y - y) * (c.y - b.y) < 0"
     unblocked = f"filter(nearest, b -> b.node != node AND NOT exists(nearest, c -> {in_circle}))"
     return found.selectExpr("node AS a", f"explode({unblocked}.node) AS b")
 
 
 def _with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
-    return rows.join(connected_components(edges).toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
+    labelled = rows.join(connected_components(edges).toDF(node, name), node, "left")
+    return labelled.withColumn(name, F.coalesce(name, node))
 
 
 def _straight_cuts(places: DataFrame) -> DataFrame:

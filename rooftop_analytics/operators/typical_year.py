@@ -45,7 +45,8 @@ def _distances(competitions: pa.Array) -> pa.Array:
     candidates = competitions.flatten()
     candidate = pc.list_parent_indices(candidates.field("samples")).to_numpy()
     pool = pc.list_parent_indices(competitions).to_numpy()[candidate]
-    values = candidates.field("samples").flatten().to_numpy() / candidates.field("psm_scale_factor").to_numpy()[candidate]
+    factor = candidates.field("psm_scale_factor").to_numpy()[candidate]
+    values = candidates.field("samples").flatten().to_numpy() / factor
     rank = np.unique(values, return_inverse=True)[1]
 
     def share_at_most(group: np.ndarray) -> np.ndarray:

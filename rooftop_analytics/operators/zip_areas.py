@@ -22,7 +22,8 @@ _IS_ON_EDGE = f"""
 """
 _RAY_CROSSES_EDGE = f"(e.a.y > y) != (e.b.y > y) AND ({_TURN} > 0) = (e.b.y > y)"
 _PIECE_HOLDS_POINT = f"""
-    NOT array_contains(transform(rings, (ring, i) -> size(filter(ring, e -> {_RAY_CROSSES_EDGE})) % 2 = int(i = 0)), false)
+    NOT array_contains(
+        transform(rings, (ring, i) -> size(filter(ring, e -> {_RAY_CROSSES_EDGE})) % 2 = int(i = 0)), false)
     OR exists(rings, ring -> exists(ring, e -> {_IS_ON_EDGE}))
 """
 
@@ -57,13 +58,18 @@ def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
             *(_clamped("west", 180, "west"), _clamped("east", 180, "east")),
         )
     )
-    probes = points.dropna(subset=["x", "y"]).selectExpr("*", _clamped("y", 90, "latitude"), _clamped("x", 180, "longitude"))
+    on_globe = _clamped("y", 90, "latitude"), _clamped("x", 180, "longitude")
+    probes = points.dropna(subset=["x", "y"]).selectExpr("*", *on_globe)
     in_one_strip = points_in_boxes(probes, strips).where("y >= low AND (y < high OR is_top)")
     return in_one_strip.where(_PIECE_HOLDS_POINT).select(*points.columns, *details)
 
 
 def misfiled_market(
-    planes: DataFrame, zip_points: DataFrame, annual: DataFrame, boundaries: DataFrame, precision: int = DEFAULT_PRECISION
+    planes: DataFrame,
+    zip_points: DataFrame,
+    annual: DataFrame,
+    boundaries: DataFrame,
+    precision: int = DEFAULT_PRECISION,
 ) -> DataFrame:
     """Planes, area and energy of the latest surveys per ``filed_zip`` and ``located_zip``.
 
@@ -83,11 +89,16 @@ def misfiled_market(
         .groupBy(padded_zip().alias("zip"), "located_zip", "outline_cell")
         .agg(F.count("*").alias("n_planes"), F.sum(developable_area()).alias("dev_area"))
     )
-    cells = geocoding.zips_to_cells(totals, zip_points, precision).withColumn("geohash", F.coalesce("outline_cell", "geohash"))
+    cells = geocoding.zips_to_cells(totals, zip_points, precision)
+    cells = cells.withColumn("geohash", F.coalesce("outline_cell", "geohash"))
     return (
         potential.with_cell_irradiance(cells, irradiance.cell_means(annual, precision))
         .groupBy(F.col("zip").alias("filed_zip"), "located_zip")
-        .agg(*(F.sum(name).alias(name) for name in ("n_planes", "dev_area")), F.sum(solar_energy("dev_area")).alias("solar_power"))
+        .agg(
+            F.sum("n_planes").alias("n_planes"),
+            F.sum("dev_area").alias("dev_area"),
+            F.sum(solar_energy("dev_area")).alias("solar_power"),
+        )
     )
 
 

@@ -33,7 +33,9 @@ class RestatedEstimates:
         self.log = BatchDataset(spark, filesystem.join(path, "log"), LOG)
         self._precision = precision
 
-    def load(self, planes: DataFrame, zip_points: DataFrame, matrix: DataFrame, sites: DataFrame, files: DataFrame) -> None:
+    def load(
+        self, planes: DataFrame, zip_points: DataFrame, matrix: DataFrame, sites: DataFrame, files: DataFrame
+    ) -> None:
         """Store the first totals and estimates, unless that has been done."""
         if not self.totals.version:
             self.totals.append(irradiance.annual_irradiance(matrix, sites, files, sites.columns))
@@ -47,8 +49,10 @@ class RestatedEstimates:
         with the number of such sites and samples, and its irradiance and energy before and after.
         """
         accepted = feed.with_rejection_reason(readings, sites, files).where("reason IS NULL")
-        corrected = measure(feed.merge_samples(matrix, accepted, files).where("n_applied > 0"), years=F.collect_set("year"))
-        self.totals.merge(irradiance.annual_irradiance(corrected.frame, sites, files, sites.columns), ["site_id", "year"])
+        merged = feed.merge_samples(matrix, accepted, files)
+        corrected = measure(merged.where("n_applied > 0"), years=F.collect_set("year"))
+        annual = irradiance.annual_irradiance(corrected.frame, sites, files, sites.columns)
+        self.totals.merge(annual, ["site_id", "year"])
 
         years, cell_year = [f"year={year}" for year in corrected.metrics["years"]], ["geohash", "year"]
         means = irradiance.cell_year_means(self.totals.read(years), self._precision)

@@ -69,10 +69,11 @@ def test_a_heap_of_copies_is_weighed_in_full_and_reruns_agree(spark):
     rows = [plane(gid) for gid in range(1, 2001)] + [in_the_dark] * 1000
     no_zips = frame(spark, schemas.ZIP_POINTS, [])
     annual = frame(spark, schemas.ANNUAL_IRRADIANCE, [(39.75, -105.0, 1e9, 2005)])
+    schema = schemas.extended(schemas.ROOFTOP_PLANES, number=LongType())
     numbered = [row | {"number": number} for number, row in enumerate(rows)]
     first, second = (
         approximate.sampled_market_size(planes, no_zips, annual, per_state=400, row_key=["number"])
-        for planes in (frame(spark, schemas.extended(schemas.ROOFTOP_PLANES, number=LongType()), numbered, n) for n in (2, 5))
+        for planes in (frame(spark, schema, numbered, n) for n in (2, 5))
     )
     assert first.first().solar_power == pytest.approx(2000 * 90, rel=0.05)
     assert_same_rows(first, second)

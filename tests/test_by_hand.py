@@ -96,7 +96,7 @@ def test_weather_year_quantiles_are_interpolated(check):
 
 
 def test_coverage_gives_the_first_reason_that_applies(check):
-    filed = [(None, 1), ("", 2), ("77777", 4), ("00009", None), ("00002", None), ("1", None), ("00001", 8), ("00001", 8)]
+    filed = [(None, 1), ("", 2), ("77777", 4), ("00009", None), ("00002", None), ("1", None), *[("00001", 8)] * 2]
     statuses = [("no_zip", 2, 2, 3), ("unknown_zip", 1, 1, 4), ("no_point", 1, 1, None)]
     statuses += [("no_irradiance", 1, 1, None), ("no_area", 1, 1, None), ("estimated", 1, 2, 16)]
     tables = sun((0.1, 0.1, {2005: 2})) | {"rooftop_planes": [roof(1, *row) for row in filed]}
@@ -105,7 +105,8 @@ def test_coverage_gives_the_first_reason_that_applies(check):
 
 def test_location_methods_are_reconciled(check):
     planes = [roof(1, "00001", 10), roof(2, "00001", 10, (0.1, 0.5)), roof(3, "00001", 5, (0.1, 0.9)), roof(4, None, 1)]
-    expected = [(2005, "00001", "Alder", "QA", 3, 3, 2, 50, 80, 1.6), (2005, None, "Alder", "QA", 1, 1, 1, None, 2, None)]
+    expected = [(2005, "00001", "Alder", "QA", 3, 3, 2, 50, 80, 1.6)]
+    expected += [(2005, None, "Alder", "QA", 1, 1, 1, None, 2, None)]
     check("location_method_gap", expected, rooftop_planes=planes, **sun((0.1, 0.1, {2005: 2}), (0.1, 0.5, {2005: 6})))
 
 
@@ -199,7 +200,8 @@ def test_a_site_is_predicted_from_the_others_in_its_cell(check):
 def test_a_null_ends_a_stuck_run_and_the_limit_itself_is_good(check):
     samples = [7, 7, None, 7, 7, 7, None, None, -1, 0, 20_000, 20_001]
     columns = [(1, 2005, samples), (2, 2005, [None]), (3, 2005, [5, 6]), (4, 2005, [])]
-    expected = [(1, 2005, 3, 1, 1, 7, 2, 3), (2, 2005, 1, 0, 0, 0, 1, 0), (3, 2005, 0, 0, 0, 2, 0, 1), (4, 2005, *[0] * 6)]
+    expected = [(1, 2005, 3, 1, 1, 7, 2, 3), (2, 2005, 1, 0, 0, 0, 1, 0)]
+    expected += [(3, 2005, 0, 0, 0, 2, 0, 1), (4, 2005, 0, 0, 0, 0, 0, 0)]
     check("irradiance_quality", expected, ghi_matrix=columns, irradiance_files=[header(2005, 2.0)])
 
 
@@ -231,7 +233,8 @@ def test_a_box_across_longitude_180_holds_both_sides_and_its_edges(check):
 
 
 def test_gazetteers_are_merged_with_the_first_preferred(check):
-    points, directory = [("00001", 0.1, 0.1), ("00002", math.nan, 0.0), ("00003",)], [("00001", 1.1, 0.1), ("00002", 5.0, 6.0)]
+    points = [("00001", 0.1, 0.1), ("00002", math.nan, 0.0), ("00003",)]
+    directory = [("00001", 1.1, 0.1), ("00002", 5.0, 6.0)]
     expected = [
         ("00001", 0.1, 0.1, "points", KM_PER_DEGREE, False, 2),
         ("00002", 5, 6, "directory", None, None, 0),
@@ -252,14 +255,17 @@ def test_declared_areas_are_held_against_the_outline_less_its_hole(check):
 
 def test_roofs_are_chained_by_shared_vertices_only(check):
     rings = {5: "0 0, 2 0, 0 2, 0 0", 3: "2.0 0e0, 4 0, 4 2, 2 0", 9: "4 2, 5 2, 5 3, 4 2", 1: "1 -1, 1 3, 1.5 3, 1 -1"}
-    planes = [roof(gid, "1", None if gid == 1 else gid, the_geom_4326=f"POLYGON (({ring}))") for gid, ring in rings.items()]
+    areas = {5: 5, 3: 3, 9: 9, 1: None}
+    planes = [roof(gid, "1", areas[gid], the_geom_4326=f"POLYGON (({ring}))") for gid, ring in rings.items()]
     planes.append(planes[0] | {"gid": 2, "folder": "alder_qa_09"})
     expected = [(gid, "alder_qa_05", 3, 3, 17) for gid in (3, 5, 9)]
-    check("contiguous_roofs", [*expected, (1, "alder_qa_05", 1, 1, None), (2, "alder_qa_09", 2, 1, 5)], rooftop_planes=planes)
+    expected += [(1, "alder_qa_05", 1, 1, None), (2, "alder_qa_09", 2, 1, 5)]
+    check("contiguous_roofs", expected, rooftop_planes=planes)
 
 
 def test_dense_cells_are_joined_at_a_corner_across_longitude_180(check):
-    areas = [(600, (0.01, 179.99)), (400, (0.02, 179.98)), (2000, (-0.01, -179.99)), (1500, (0.01, 0.01)), (999, (0.01, 0.05))]
+    areas = [(600, (0.01, 179.99)), (400, (0.02, 179.98)), (2000, (-0.01, -179.99))]
+    areas += [(1500, (0.01, 0.01)), (999, (0.01, 0.05))]
     expected = [(2005, "xbpbp", 1000, "2pbpb", 2, 3000), (2005, "2pbpb", 2000, "2pbpb", 2, 3000)]
     planes = [roof(1, "1", *row) for row in areas]
     check("market_regions", [*expected, (2005, "s0000", 1500, "s0000", 1, 1500)], rooftop_planes=planes)

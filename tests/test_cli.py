@@ -47,7 +47,8 @@ def test_ingest_then_publish(spark, data, tmp_path):
     command = f"dashboard --estimates {tmp_path}/estimates/zip --year 2005 --output {tmp_path}/graphs"
     assert cli.main(command.split(), spark) == 0
     expected = markets.state_market_size(spark, data).where("year = 2005")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/graphs").where("graph = 'states'").select(expected.columns), expected)
+    graphs = spark.read.parquet(f"{tmp_path}/graphs")
+    assert_same_rows(graphs.where("graph = 'states'").select(expected.columns), expected)
 
 
 def test_refresh_mirrors_its_store_to_a_database(spark, data, tmp_path):
@@ -61,5 +62,6 @@ def test_refresh_mirrors_its_store_to_a_database(spark, data, tmp_path):
     command = f"dashboard --jdbc-url {database.url} --year 2005 --state KQ --city Velmarrow --output {tmp_path}/graphs"
     assert cli.main(command.split(), spark) == 0
     expected = markets.top_zips(spark, data).where("year = 2005 AND state = 'KQ' AND city = 'Velmarrow'")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/graphs").where("graph = 'zips'").select(expected.columns), expected)
+    graphs = spark.read.parquet(f"{tmp_path}/graphs")
+    assert_same_rows(graphs.where("graph = 'zips'").select(expected.columns), expected)
     assert not expected.isEmpty()

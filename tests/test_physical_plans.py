@@ -59,22 +59,27 @@ def explained_checkpoints(spark, monkeypatch):
     monkeypatch.setattr(frames, "checkpoint", lambda step: step.explain() or checkpoint(step))
 
 
-@pytest.mark.parametrize("name", ["nearest_zip", "zip_bounds_ghi", "catchment_market", "survey_extents", "misfiled_market"])
+@pytest.mark.parametrize(
+    "name", ["nearest_zip", "zip_bounds_ghi", "catchment_market", "survey_extents", "misfiled_market"]
+)
 def test_no_step_of_a_spatial_join_compares_two_tables_in_full(plan_of, explained_checkpoints, name):
     plans = plan_of(name)
     assert plans.count("Physical Plan") > 1
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plans)
 
 
-def test_outlines_are_parsed_once_even_if_no_lookup_fits_a_broadcast(plan_of, explained_checkpoints, without_broadcasts):
+def test_outlines_are_parsed_once_without_broadcasts_too(plan_of, explained_checkpoints, without_broadcasts):
     assert plan_of("plane_potential").count("ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize("name", ["building_potential", "resurvey_matches", "repaired_zip_potential", "zip_panel_capacity"])
+@pytest.mark.parametrize(
+    "name", ["building_potential", "resurvey_matches", "repaired_zip_potential", "zip_panel_capacity"]
+)
 def test_outlines_are_shuffled_only_to_settle_a_tie(spark, tmp_path, plan_of, explained_checkpoints, name):
     planes = [plane(1), plane(1), plane(2), plane(2, the_geom_4326="POINT (1 1)", delivered_at=instant(2007))]
     untied = plan_of(QUERIES[name](spark, write_tables(tmp_path / "a", rooftop_planes=planes)))
-    tied = plan_of(QUERIES[name](spark, write_tables(tmp_path / "b", rooftop_planes=[*planes, plane(1, the_geom_4326=None)])))
+    planes.append(plane(1, the_geom_4326=None))
+    tied = plan_of(QUERIES[name](spark, write_tables(tmp_path / "b", rooftop_planes=planes)))
     carries_outline = r"partial_max\(struct\(.*the_geom_4326, the_geom_4326"
     assert not re.search(carries_outline, untied) and re.search(rf"{carries_outline}(?s:.*)LeftSemi", tied)
 

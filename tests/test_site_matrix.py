@@ -91,7 +91,8 @@ def test_bad_files_and_requests_are_refused(spark, tmp_path, options, message):
 def test_planning_opens_no_more_files_for_hundreds_of_parts(tmp_path, monkeypatch):
     save_year(tmp_path, 2005, metadata(3), np.asfortranarray(np.ones((4, 3))))
     np.save(tmp_path / "sun_2005" / "short.npy", np.ones((4, 2), np.int16))
-    parts = [{"meta": "meta.npy", "ghi": ghi, "n_sites": n} for ghi, n in [*[("ghi.npy", 3)] * 500, ("short.npy", 3), ("ghi.npy", 2)]]
+    listed = [*[("ghi.npy", 3)] * 500, ("short.npy", 3), ("ghi.npy", 2)]
+    parts = [{"meta": "meta.npy", "ghi": ghi, "n_sites": n_sites} for ghi, n_sites in listed]
     (tmp_path / "sun_2005" / site_matrix.HEADER).write_text(json.dumps({"psm_scale_factor": 2.0, "parts": parts}))
     visits, locate = [], site_matrix.open_filesystem
     monkeypatch.setattr(site_matrix, "open_filesystem", lambda uri: visits.append(uri) or locate(uri))

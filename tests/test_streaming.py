@@ -70,7 +70,7 @@ def test_one_late_reading_reads_and_rewrites_one_bucket(spark, tmp_path, monkeyp
     before, opened = set(job.table.folders() + job.ledger.folders()), []
 
     read_folders = VersionedTable._read_folders
-    monkeypatch.setattr(VersionedTable, "_read_folders", lambda self, some: opened.extend(some) or read_folders(self, some))
+    monkeypatch.setattr(VersionedTable, "_read_folders", lambda *args: opened.extend(args[1]) or read_folders(*args))
     job.apply(frame(spark, schemas.READINGS, [reading(0, 100, 40, days_late=90)]), 1)
     assert len(before) == 6 and len(opened) == 2
     assert len(before.difference(job.table.folders(), job.ledger.folders())) == 1

@@ -11,12 +11,33 @@ from tests.builders import frame, great_circle_km
 MARKET = "zip string, survey_area string, tot_developable_area double, avg_ghi double, solar_power double"
 
 
-def divide(spark, areas: dict[tuple, float], per_city: int, longitude: float = 0.0, ghi=1e9) -> dict[tuple, int]:
-    """The territory of each square of a town laid out as a chessboard."""
-    market = [(f"{x} {y}", "town", area, ghi, ghi and area) for (x, y), area in areas.items()]
-    points = [(f"{x} {y}", y / 100, (longitude + x / 100 + 180) % 360 - 180) for x, y in areas]
+def divide(spark, per_city: int, **towns: tuple) -> dict[str, dict[tuple, int]]:
+    """The territory of each square of towns laid out as chessboards: areas by square, longitude and irradiance."""
+    market, points = [], []
+    for town, (areas, longitude, ghi) in towns.items():
+        market += [(f"{town} {x} {y}", town, area, ghi, ghi and area) for (x, y), area in areas.items()]
+        points += [(f"{town} {x} {y}", y / 100, (longitude + x / 100 + 180) % 360 - 180) for x, y in areas]
     rows = balanced_territories(frame(spark, MARKET, market), frame(spark, schemas.ZIP_POINTS, points), per_city)
-    return {tuple(map(int, row.zip.split())): row.territory for row in rows.collect()}
+    found = defaultdict(dict)
+    for row in rows.collect():
+        found[row.survey_area][tuple(map(int, row.zip.split()[1:]))] = row.territory
+    return found
+
+
+def even(side: int) -> dict[tuple, float]:
+    return {(x, y): 1.0 for x in range(side) for y in range(side)}
+
+
+@pytest.fixture(scope="module")
+def divided(spark) -> dict[int, dict]:
+    """All towns, by their number of territories and name."""
+    plain, huge = (even(12), 0, 1e9), (even(7) | {(0, 0): 500.0}, 0, 1e9)
+    shore = {(x, y): 1.0 for x in range(20) for y in range(7) if x == 0 or y in (0, 6)}
+    return {
+        3: divide(spark, 3, plain=plain, horseshoe=(shore | {(x, 3): 0.1 for x in range(1, 20)}, 0, 1e9)),
+        4: divide(spark, 4, plain=plain, date_line=(even(12), 179.95, None), large=(even(72), 0, 1e9), huge=huge),
+        6: divide(spark, 6, plain=plain, small=({(0, 0): 1.0, (1, 0): 9.0, (5, 5): 2.0}, 0, 1e9)),
+    }
 
 
 def is_connected(squares: set) -> bool:
@@ -39,9 +60,9 @@ def assert_connected(zips: list[tuple[complex, int]]) -> None:
         assert not left
 
 
-@pytest.mark.parametrize(("per_city", "longitude", "ghi"), [(4, 0, 1e9), (4, 179.95, None), (3, 0, 1e9), (6, 0, 1e9)])
-def test_an_even_town_is_cut_into_equal_compact_connected_parts(spark, per_city, longitude, ghi):
-    found = divide(spark, {(x, y): 1.0 for x in range(12) for y in range(12)}, per_city, longitude, ghi)
+@pytest.mark.parametrize(("per_city", "town"), [(4, "plain"), (4, "date_line"), (3, "plain"), (6, "plain")])
+def test_an_even_town_is_cut_into_equal_compact_connected_parts(divided, per_city, town):
+    found = divided[per_city][town]
     assert Counter(found.values()) == dict.fromkeys(range(1, per_city + 1), 144 / per_city)
     for territory in set(found.values()):
         squares = {square for square in found if found[square] == territory}
@@ -49,25 +70,20 @@ def test_an_even_town_is_cut_into_equal_compact_connected_parts(spark, per_city,
         assert max(math.dist(a, b) for a in squares for b in squares) < 1.9 * math.sqrt(len(squares))
 
 
-def test_one_huge_zip_leaves_the_other_territories_even(spark):
-    found = divide(spark, {(x, y): 1.0 if x or y else 500.0 for x in range(7) for y in range(7)}, 4)
-    assert sorted(Counter(found.values()).values()) == [1, 16, 16, 16]
+def test_one_huge_zip_leaves_the_other_territories_even(divided):
+    assert sorted(Counter(divided[4]["huge"].values()).values()) == [1, 16, 16, 16]
 
 
-def test_no_territory_jumps_the_gap_of_a_horseshoe(spark):
-    horseshoe = [(x, y) for x in range(20) for y in range(7) if x == 0 or y in (0, 6)]
-    lake = [(x, 3) for x in range(1, 20)]
-    found = divide(spark, dict.fromkeys(horseshoe, 1.0) | dict.fromkeys(lake, 0.1), 3)
-    assert_connected([(complex(*square), territory) for square, territory in found.items()])
+def test_no_territory_jumps_the_gap_of_a_horseshoe(divided):
+    assert_connected([(complex(*square), territory) for square, territory in divided[3]["horseshoe"].items()])
 
 
-def test_a_small_town_gets_one_territory_per_zip(spark):
-    assert sorted(divide(spark, {(0, 0): 1.0, (1, 0): 9.0, (5, 5): 2.0}, 8).values()) == [1, 2, 3]
+def test_a_small_town_gets_one_territory_per_zip(divided):
+    assert sorted(divided[6]["small"].values()) == [1, 2, 3]
 
 
-def test_a_large_city_is_divided_evenly(spark):
-    found = divide(spark, {(x, y): 1.0 for x in range(80) for y in range(80)}, 4)
-    assert Counter(found.values()) == dict.fromkeys([1, 2, 3, 4], 1600)
+def test_a_city_too_large_for_one_task_is_divided_evenly(divided):
+    assert Counter(divided[4]["large"].values()) == dict.fromkeys([1, 2, 3, 4], 36 * 36)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -86,9 +102,10 @@ def test_sample_cities_are_whole_connected_balanced_and_compact(spark, data_root
         largest = max(z.tot_developable_area for z in zips) / sum(z.tot_developable_area for z in zips)
         shares = {z.territory: z.territory_share for z in zips}
         assert all(abs(share / sum(shares.values()) - 1 / len(shares)) <= largest for share in shares.values())
-        # Where one territory is over twice another, a single ZIP is larger than the gap between them.
+        # A territory is over twice another only because ZIPs cannot be split: each of the three cuts
+        # may miss by half of the largest one.
         least, most = min(shares.values()), max(shares.values())
-        assert most <= 2 * least or (most - least) / sum(shares.values()) <= largest
+        assert most <= 2 * least or (most - least) / sum(shares.values()) <= 3 * largest / 2
         pairs = [(a.territory == b.territory, great_circle_km(*a[3:5], *b[3:5])) for a in zips for b in zips]
         within = [km for together, km in pairs if together]
         assert sum(within) / len(within) < 0.75 * sum(km for _, km in pairs) / len(pairs)
