@@ -46,7 +46,7 @@ class Similarity:
     n: int = 5
     threshold: float = 0.8
     recall: float = 0.9999
-    words_per_block: int = 2**18
+    words_per_block: int = 2**17
 
     @property
     def banding(self) -> Banding:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from rooftop_analytics.llm.bin_packing import Pattern, plan_bins
 from rooftop_analytics.llm.rows import text_of, unwrap, wrap
 from rooftop_analytics.llm.tokenizer import TokenizerFile
-from rooftop_analytics.llm.words import portions
+from rooftop_analytics.llm.words import portions, prefer_small_batches
 from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.workspace import broadcast_object, checkpoint, scratch_table
 
@@ -64,6 +64,7 @@ def cut_documents(
     """The pieces of ``pack_documents``, not yet placed."""
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, not {capacity}")
+    prefer_small_batches(docs.sparkSession)
     tokenizer = broadcast_object(docs.sparkSession, TokenizerFile(tokenizer_file))
     texts = docs.select(F.col(id_column).alias("doc_id"), text_of(text).alias("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECES)])
@@ -113,7 +114,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def _cut_into_pieces(
     tokenizer: Broadcast, capacity: int, separator_id: int, names: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode, separator = tokenizer.value.encoder(), separator_id.to_bytes(4, "little")
+    encode, separator = tokenizer.value.encode, separator_id.to_bytes(4, "little")
     for docs in (batch[portion] for batch in batches if len(batch) for portion in portions(batch["text"])):
         owners, pieces = [], []
         for row, text in enumerate(docs["text"].to_pylist()):

@@ -2,8 +2,7 @@
 
 import json
 import os
-from collections.abc import Callable
-from functools import cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -30,32 +29,30 @@ class TokenizerFile:
         self._added_tokens = [token["content"] for token in definition["added_tokens"]]
         self._ranks = _merge_ranks(definition) if _is_plain_byte_bpe(definition) else None
 
-    def encoder(self) -> Callable[[str], np.ndarray]:
-        """A function that gives the ids of ``tokenizers`` for a whole text, adding no special tokens.
+    def encode(self, text: str) -> np.ndarray:
+        """The ids that ``tokenizers`` gives for a whole text, adding no special tokens.
 
         ``tiktoken`` applies the merges of a plain byte-level vocabulary four times as fast, with the same
         result, so it takes the texts that hold neither an added token nor an endless word.
         """
-        import tiktoken
-        import tokenizers
+        if self._ranks and not _has_long_run(text) and not any(token in text for token in self._added_tokens):
+            return self._fast.encode_to_numpy(text, disallowed_special=())
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
-        @cache
-        def general() -> tokenizers.Tokenizer:
-            tokenizer = tokenizers.Tokenizer.from_str(self._json)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            return tokenizer
+    @cached_property
+    def _fast(self):
+        import tiktoken
 
-        fast = self._ranks and tiktoken.Encoding(
-            "byte-level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
-        )
+        return tiktoken.Encoding("bytes", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
 
-        def encode(text: str) -> np.ndarray:
-            if fast and not _has_long_run(text) and not any(token in text for token in self._added_tokens):
-                return fast.encode_to_numpy(text, disallowed_special=())
-            return np.array(general().encode(text, add_special_tokens=False).ids, np.uint32)
+    @cached_property
+    def _general(self):
+        import tokenizers
 
-        return encode
+        tokenizer = tokenizers.Tokenizer.from_str(self._json)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
 
 def _has_long_run(text: str) -> bool:

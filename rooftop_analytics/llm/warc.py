@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from rooftop_analytics.filesystem import Folder, escape_glob, join, open_filesystem
 from rooftop_analytics.llm import warc_format
 from rooftop_analytics.llm.rows import text_of
-from rooftop_analytics.llm.words import portions
+from rooftop_analytics.llm.words import portions, prefer_small_batches
 from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.workspace import measure, scratch_table
 
@@ -64,6 +64,7 @@ def write_archives(
     Null HTML is an empty payload, and a null or empty URL is ``about:blank``. A null id is the lowest.
     Rows that tie on the largest id are all responses. No rows give no archives. Other columns are ignored.
     """
+    prefer_small_batches(pages.sparkSession)
     folder = _empty_folder(pages.sparkSession, folder)
     records = (
         pages.select("page_id", text_of("url").alias("url"), text_of("html").cast("binary").alias("payload"))

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rooftop_analytics.llm.rows import text_of
@@ -20,10 +20,20 @@ NON_SPACE = r"[^\x20\x09-\x0D]"
 ALPHANUMERIC = r"[\p{L}\p{M}\p{N}]"
 LETTERS = r"[\p{L}\p{M}]"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_PORTION = 2**20
 _BASE = 0x9E3779B97F4A7C15
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has its own limit.
+
+    Spark's default allows 64 MB, and a task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * _BYTES_PER_PORTION)
+
+
 def portions(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about a megabyte, since a kernel needs many times its input."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_PER_PORTION
@@ -37,6 +47,7 @@ def map_texts(kernel: Callable[[pa.Array], pa.Array], return_type: str, text: st
     def in_portions(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[portion]) for portion in portions(texts)])
 
+    prefer_small_batches(SparkSession.active())
     return F.arrow_udf(in_portions, return_type)(text_of(text))
 
 

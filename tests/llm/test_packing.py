@@ -76,7 +76,7 @@ def test_the_plan_for_trillions_of_items_is_small_and_tight():
 
 @pytest.fixture(scope="module")
 def encode():
-    return TokenizerFile().encoder()
+    return TokenizerFile().encode
 
 
 @settings(deadline=None, max_examples=500)
@@ -92,7 +92,7 @@ def test_encoder_on_every_character_and_on_endless_runs(encode):
 
 
 def test_another_kind_of_tokenizer():
-    encode = TokenizerFile(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).encoder()
+    encode = TokenizerFile(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).encode
     assert encode("Some  Words").tolist() == ids_of("Some  Words", "word_bpe_49k.json")
 
 
