@@ -5,7 +5,8 @@
    any bucket with its own lowest node.
 3. All buckets with one leader form a *group*. Similar texts meet in many bands under the same leader,
    so a text travels to one or two groups rather than once per band.
-4. A large group is cut into blocks, and each pair of blocks, a *tile*, goes to a task of its own.
+4. A large group loses the texts that provably have no link in it. The rest are cut into blocks, and
+   each pair of blocks, a *tile*, goes to a task of its own.
 5. A task verifies its candidate pairs on their full n-gram sets. It returns a count of links and one
    spanning edge per text, never the pairs, and connected components turn those edges into classes.
 
@@ -22,6 +23,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftop_analytics.llm.jaccard_loners import without_loners
 from rooftop_analytics.llm.jaccard_tiles import TILE, verify_tiles
 from rooftop_analytics.llm.minhash import Banding, choose_banding, signature
 from rooftop_analytics.llm.rows import text_of, unwrap, wrap
@@ -29,8 +31,6 @@ from rooftop_analytics.operators.components import connected_components
 from rooftop_analytics.operators.joins import lookup_join
 from rooftop_analytics.workspace import measure, scratch_table
 
-_TEXTS_PER_BLOCK = 512
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -40,12 +40,13 @@ class Similarity:
     more. Words are separated by white space and compared in lower case, and a text of fewer than
     ``n`` words is one run. A pair right at the threshold is found with probability ``recall``, a more
     similar pair more surely, and a less similar pair is never linked. A task compares two blocks of
-    about ``words_per_block`` words at a time.
+    up to about ``texts_per_block`` texts and ``words_per_block`` words at a time.
     """
 
     n: int = 5
     threshold: float = 0.8
     recall: float = 0.9999
+    texts_per_block: int = 256
     words_per_block: int = 2**17
 
     @property
@@ -113,9 +114,10 @@ def _classify(docs: DataFrame, id_column: str, text: str, similarity: Similarity
     candidates = scratch_table(_candidates(nodes))
     texts = docs.select(_text_key(text).alias("text_key"), text_of(text).alias("text"))
     texts = lookup_join(texts, candidates.select("text_key"), ["text_key"], "semi").dropDuplicates(["text_key"])
-    links = find_links(_group_members(scratch_table(candidates.join(texts, "text_key")), similarity), similarity)
-    members = lookup_join(signed.select("doc_id", "text_key"), _classes_of_texts(nodes, links), ["text_key"])
-    return members.selectExpr(
+    members = _group_members(scratch_table(candidates.join(texts, "text_key")), similarity)
+    links = find_links(without_loners(members, similarity.n, similarity.threshold), similarity)
+    rows = lookup_join(signed.select("doc_id", "text_key"), _classes_of_texts(nodes, links), ["text_key"])
+    return rows.selectExpr(
         "doc_id",
         "text_key",
         "coalesce(head.first_id, doc_id) AS class_id",
@@ -146,7 +148,7 @@ def _candidates(nodes: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.map_from_entries(F.collect_list(F.struct("band", F.coalesce("superior", "leader")))).alias("leaders"))
     )
-    return leaders.join(nodes.select("node", "text_key", "copies", "n_words"), "node")
+    return leaders.join(nodes.select("node", "text_key", "copies", "n_grams"), "node")
 
 
 def _group_members(candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -155,7 +157,7 @@ def _group_members(candidates: DataFrame, similarity: Similarity) -> DataFrame:
         "node",
         "copies",
         "text",
-        f"least(greatest(n_words / {similarity.words_per_block}, 1 / {_TEXTS_PER_BLOCK}), 1) AS share",
+        f"least(greatest(n_grams / {similarity.words_per_block}, 1 / {similarity.texts_per_block}), 1) AS share",
         # In a band where a node is alone, it gets a number that no other has.
         f"transform(sequence(0, {similarity.banding.bands - 1}), i -> coalesce(leaders[i], -1 - node)) AS leaders",
         "array_distinct(map_values(leaders)) AS leader",
@@ -169,8 +171,8 @@ def _all_links(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _connecting_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough of the links to connect every class."""
     crowds = measure(members.groupBy("leader").agg(F.ceil(F.sum("share")).alias("n_blocks")).where("n_blocks > 1"))
-    # Each text of a crowd goes into two of twice as many blocks, which ties the blocks together.
-    drawn = ", ".join(f"pmod(xxhash64(node, {draw}), 2 * n_blocks)" for draw in range(2))
+    # Each text of a crowd goes into two half-size blocks, which ties the blocks together.
+    drawn = ", ".join(f"pmod(xxhash64(node, {draw}), 4 * n_blocks)" for draw in range(2))
     blocks = f"if(n_blocks IS NULL, array(0L), array_distinct(array({drawn})))"
     within_blocks = lookup_join(members, crowds, ["leader"])
     within_blocks = within_blocks.selectExpr("*", f"explode({blocks}) AS block").selectExpr("*", "block AS other")
@@ -209,11 +211,12 @@ def _links_outside_cores(members: DataFrame, similarity: Similarity) -> DataFram
 
 
 def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each ``block`` with its ``other``. Ranges, unlike hashes, keep full tiles out of each other's tasks."""
+    """Compare each ``block`` with its ``other``. A group's tiles are dealt out in turn, so that none pile up."""
+    n_tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return scratch_table(
         tiles.select("node", "copies", "text", "leaders", "leader", "block", "other")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartitionByRange(*TILE)
+        .repartitionById(n_tasks, F.expr(f"int(pmod(hash(leader) + high * (high + 1) DIV 2 + low, {n_tasks}))"))
         .sortWithinPartitions(*TILE)
         .mapInArrow(partial(verify_tiles, similarity.n, similarity.threshold), "node long, root long, n_links long")
     )

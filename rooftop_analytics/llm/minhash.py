@@ -33,15 +33,20 @@ def choose_banding(threshold: float, recall: float, max_hashes: int = 256) -> Ba
     raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall} at a similarity of {threshold}")
 
 
+def hashed_grams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and hash of every run of ``n`` lower-case words. A shorter text is one run."""
+    words = split_words(texts).lowercased()
+    text, starts, ends = words.windows(n, keep_short=True)
+    return text, SpanHashes(words.hashes()).between(starts, ends)
+
+
 def signature(text: str, n: int, banding: Banding) -> Column:
-    """A struct of the text's ``n_words`` and its ``buckets``, a hash per band. Different bands share no bucket."""
+    """A struct of the text's ``n_grams`` and its ``buckets``, a hash per band. Different bands share no bucket."""
     multipliers = scramble(np.arange(banding.bands * banding.rows)).astype(np.uint32) | 1
 
     def sign(texts: pa.Array) -> pa.Array:
-        words = split_words(texts).lowercased()
-        text_of_gram, starts, ends = words.windows(n, keep_short=True)
-        grams = SpanHashes(words.hashes()).between(starts, ends).astype(np.uint32)
-        first_grams = np.searchsorted(text_of_gram, np.arange(len(texts)))
+        text_of_gram, hashes = hashed_grams(texts, n)
+        grams, first_grams = hashes.astype(np.uint32), np.searchsorted(text_of_gram, np.arange(len(texts)))
         # The n-gram hashes are random already, so multiplying by an odd number is permutation enough.
         minima = np.stack([np.minimum.reduceat(grams * multiplier, first_grams) for multiplier in multipliers])
         buckets = scramble(np.arange(banding.bands))[:, None]
@@ -49,7 +54,8 @@ def signature(text: str, n: int, banding: Banding) -> Column:
             buckets = scramble(buckets ^ row)
         offsets = np.arange(len(texts) + 1) * banding.bands
         return struct_array(
-            n_words=words.counts, buckets=pa.ListArray.from_arrays(offsets, buckets.T.ravel().view(np.int64))
+            n_grams=np.diff(first_grams, append=len(grams)),
+            buckets=pa.ListArray.from_arrays(offsets, buckets.T.ravel().view(np.int64)),
         )
 
-    return map_texts(sign, "n_words long, buckets array<long>", text)
+    return map_texts(sign, "n_grams long, buckets array<long>", text)

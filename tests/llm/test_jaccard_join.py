@@ -42,9 +42,23 @@ def test_links_and_classes_equal_brute_force(spark, request, words_per_block, jo
     assert sorted(row.doc_id for row in kept.collect()) == sorted({class_id for _, class_id, _, _ in expected})
 
 
-def test_thinning_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
-    verify, n_rows = jaccard_join._verify, []
-    monkeypatch.setattr(jaccard_join, "_verify", lambda tiles, how: n_rows.append(tiles.count()) or verify(tiles, how))
+@pytest.fixture
+def n_rows(monkeypatch) -> list[int]:
+    """How many rows each pass sends to its tiles."""
+    verify, counts = jaccard_join._verify, []
+    monkeypatch.setattr(jaccard_join, "_verify", lambda tiles, how: counts.append(tiles.count()) or verify(tiles, how))
+    return counts
+
+
+def test_texts_that_only_share_a_passage_are_never_compared(spark, n_rows):
+    passage = prose("passage", 84)
+    texts = [passage, f"{passage} {prose('a fifth', 20)}", *(f"{passage} {prose(i, 30)}" for i in range(2000))]
+    found = classes(documents(spark, texts))
+    assert found[:2] == [(0, 0, 2, 1), (1, 0, 2, 1)] and not any(n_links for *_, n_links in found[2:])
+    assert sum(n_rows) < 200
+
+
+def test_thinning_a_crowd_of_near_copies_takes_linear_work(spark, n_rows):
     docs = documents(spark, [f"{prose('template', 100)} number{i}" for i in range(4000)])
     assert jaccard_join.keep_one_per_class(docs, similarity=Similarity(words_per_block=4000)).count() == 1
     # Comparing all 101 blocks with each other would take 101 rows per text.
