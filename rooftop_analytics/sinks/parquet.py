@@ -50,6 +50,7 @@ def write_years(frame: DataFrame, path: str, years: Iterable[int], mode: str = "
     if mode == "ignore":
         years -= taken
     if not years:
+        filesystem.Folder(spark, path).create()
         return []
 
     rows = frame.where(F.col("year").isin(sorted(years)))

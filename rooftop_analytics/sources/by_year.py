@@ -47,9 +47,10 @@ def read_irradiance_years(spark: SparkSession, root: str, years: Iterable[int] |
 
 def read_surveys(spark: SparkSession, root: str) -> DataFrame:
     """The planes in all folders of ``root``, whatever they are called."""
-    if not _existing(spark, root).names("*/[!_.]*"):
+    visible_files = "*/[!_.]*"
+    if not _existing(spark, root).names(visible_files):
         return schemas.empty_frame(spark, SURVEY_FILE)
-    planes = read_parquet(spark, SURVEY_FILE, _below(root, "*/[!_.]*.parquet"))
+    planes = read_parquet(spark, SURVEY_FILE, _below(root, visible_files))
     require_in_every_file(planes, planes.columns)
     return planes
 
