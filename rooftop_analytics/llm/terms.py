@@ -1,7 +1,7 @@
 """Which terms occur in which texts.
 
-A term is a lower-case word (``idiot``), a stem that starts any word (``idiot*``), or a stem that
-starts at least two different words of the text (``idiot**``).
+A term is a lower-case word (``idiot``), a stem that starts any word (``idiot*``), a stem that starts at
+least two different words of the text (``idiot**``), or an RE2 pattern between slashes (``/shut +up/``).
 """
 
 import numpy as np
@@ -27,7 +27,11 @@ def find_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray
     term_of_form[np.asarray(pc.ends_with(terms, "**")).astype(int), forms.indices.to_numpy()] = np.arange(len(terms))
     text, form, n_words, _ = _count_forms(texts, forms.dictionary)
     found = np.where(n_words > [[0], [1]], term_of_form[:, form], -1)
-    return np.broadcast_to(text, found.shape)[found >= 0], found[found >= 0]
+    text, term = np.broadcast_to(text, found.shape)[found >= 0], found[found >= 0]
+    for pattern in np.flatnonzero(pc.starts_with(terms, "/")).tolist():
+        matching = np.flatnonzero(pc.match_substring_regex(texts, terms[pattern].as_py()[1:-1], ignore_case=True))
+        text, term = np.append(text, matching), np.append(term, np.full(len(matching), pattern))
+    return text, term
 
 
 def _count_forms(texts: pa.Array, wanted: pa.Array | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:

@@ -3,8 +3,8 @@
 1. Lexicon and pattern voters vote on every document. Where some documents are labelled, further
    lexicons are induced from them, for the abuse that the given voters miss.
 2. The label model estimates the voters' accuracies and correlations from the votes on the whole corpus.
-3. A logistic regression on words and stems is trained on that model's posterior labels. It weighs each
-   term by itself, whether or not a voter knows it, and is all that scoring needs.
+3. A logistic regression on words, stems and patterns is trained on that model's posterior labels. It
+   weighs each term by itself, whether or not a voter knows it, and is all that scoring needs.
 """
 
 from collections.abc import Sequence

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from rooftop_analytics.llm.terms import STEM_LENGTHS, find_terms
 
@@ -14,21 +13,25 @@ MAX_VOTERS = 63
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes ``toxic`` or harmless on a text with any of its ``terms`` or its RE2 ``pattern``, and else abstains."""
+    """Votes ``toxic`` or harmless on a text with any of its ``terms``, and else abstains."""
 
     name: str
-    terms: tuple[str, ...] = ()
-    pattern: str | None = None
+    terms: tuple[str, ...]
     toxic: bool = True
 
     def __post_init__(self):
         for term in self.terms:
-            if term != term.lower() or (term.endswith("*") and len(term.rstrip("*")) not in STEM_LENGTHS):
-                raise ValueError(f"{term!r} is neither a lower-case word nor a stem of 3 to 8 letters")
+            is_odd_stem = term.endswith("*") and len(term.rstrip("*")) not in STEM_LENGTHS
+            if is_odd_stem or not (term.startswith("/") or term == term.lower()):
+                raise ValueError(f"{term!r} is not a lower-case word, a stem of 3 to 8 letters or a pattern")
 
 
-def _lexicon(name: str, terms: str, toxic: bool = True) -> Voter:
-    return Voter(name, tuple(terms.split()), toxic=toxic)
+def _lexicon(name: str, terms: str) -> Voter:
+    return Voter(name, tuple(terms.split()))
+
+
+def _pattern(name: str, pattern: str, toxic: bool = True) -> Voter:
+    return Voter(name, (f"/{pattern}/",), toxic)
 
 
 # A starter set of common abuse and of signs of civility. Deployments add their own, slurs among them.
@@ -41,12 +44,12 @@ VOTERS = (
     _lexicon("german", "abschaum arschloch dummkopf trottel* vollidiot"),
     _lexicon("french", "abruti* connard* crétin* imbécile salaud*"),
     _lexicon("spanish", "cabrón estúpid* gilipollas imbécil pendej*"),
-    Voter("name_calling", pattern=r"\byou(?:'re| are)?(?: such| so)?(?: an?)? (?:idiot|moron|loser|stupid|pathetic)"),
-    Voter("dismissal", pattern=r"\b(?:shut up|get lost|go to hell|nobody likes you)\b"),
-    Voter("threat", pattern=r"\b(?:kill yourself|drop dead|i(?:'ll| will) (?:kill|hurt) you)\b"),
-    Voter("masked_abuse", pattern=r"\b(?:f[*#]+c?k|sh[*1!]t\b|b[*1!]tch|[1!]d[i1!][o0]t|id[1!][o0]t|idi0t|m0r[o0]n)"),
-    Voter("courtesy", pattern=r"\b(?:thank you|many thanks|kind regards|much appreciated)\b", toxic=False),
-    Voter("legal_notice", pattern=r"\b(?:all rights reserved|licensed under|released under)\b", toxic=False),
+    _pattern("name_calling", r"\byou(?:'re| are)?(?: such| so)?(?: an?)? (?:idiot|moron|loser|stupid|pathetic)"),
+    _pattern("dismissal", r"\b(?:shut up|get lost|go to hell|nobody likes you)\b"),
+    _pattern("threat", r"\b(?:kill yourself|drop dead|i(?:'ll| will) (?:kill|hurt) you)\b"),
+    _pattern("masked_abuse", r"\b(?:f[*#]+c?k|sh[*1!]t\b|b[*1!]tch|[1!]d[i1!][o0]t|id[1!][o0]t|idi0t|m0r[o0]n)"),
+    _pattern("courtesy", r"\b(?:thank you|many thanks|kind regards|much appreciated)\b", toxic=False),
+    _pattern("legal_notice", r"\b(?:all rights reserved|licensed under|released under)\b", toxic=False),
 )
 
 
@@ -55,12 +58,10 @@ def cast_votes(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
     if len(voters) > MAX_VOTERS:
         raise ValueError(f"there is room for {MAX_VOTERS} voters, not {len(voters)}")
     voters_of_term: dict[str, int] = {}
-    votes = np.zeros(len(texts), np.int64)
     for number, voter in enumerate(voters):
         for term in voter.terms:
             voters_of_term[term] = voters_of_term.get(term, 0) | 1 << number
-        if voter.pattern:
-            votes[np.asarray(pc.match_substring_regex(texts, voter.pattern, ignore_case=True))] |= 1 << number
     text, term = find_terms(texts, pa.array(voters_of_term, pa.string()))
+    votes = np.zeros(len(texts), np.int64)
     np.bitwise_or.at(votes, text, np.array(list(voters_of_term.values()), np.int64)[term])
     return votes

@@ -84,4 +84,4 @@ def test_odd_rows_and_clashing_columns(spark):
     scores = [(row.text or "", row.score) for row in toxicity.score_toxicity(docs, model).collect()]
     assert len(scores) == docs.count() and len(set(scores)) == len(dict(scores))
     assert all(0 < score < 0.5 for _, score in scores)
-    assert model.score(pa.array(["you worthless idiot"]))[0] > 0.5
+    assert (model.score(pa.array(["you worthless idiot", "Just drop dead."])) > 0.5).all()

@@ -40,8 +40,8 @@ def test_portions_cover_a_batch_with_whole_texts():
 
 def test_terms_are_words_stems_and_repeated_stems():
     texts = pa.array(["Grumbled, grumbled!", "“grumbly” grumbles", "", "grum ungrumble"])
-    terms = pa.array(["grum", "grumb*", "grumb**", "grumbles", "absent*"])
-    assert sorted(zip(*find_terms(texts, terms))) == [(0, 1), (1, 1), (1, 2), (1, 3), (3, 0)]
+    terms = pa.array(["grum", "grumb*", "grumb**", "grumbles", "absent*", "/M UN/"])
+    assert sorted(zip(*find_terms(texts, terms))) == [(0, 1), (1, 1), (1, 2), (1, 3), (3, 0), (3, 5)]
     assert sorted(all_terms(pa.array(["été étés"])).to_pylist()) == ["été", "été*", "été**", "étés", "étés*"]
 
 
