@@ -1,7 +1,7 @@
 """Dividing each city's ZIPs into compact, connected sales territories of about equal market.
 
 A city is cut in two along the best of many straight lines, and each side again, until there are enough
-pieces. Each round cuts all pieces of all cities at once with running sums and aggregates, and mends
+pieces. Each pass cuts all pieces of all cities at once with running sums and aggregates, and mends
 the cuts with connected components. So no task holds a whole city, and the work grows with its ZIPs.
 """
 
