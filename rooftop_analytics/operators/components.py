@@ -51,11 +51,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         )
         n_tasks = max(1, math.ceil(remaining.rows / edges_per_task))
         # Neighbours tend to have close ids, so ranges settle most components in the first pass.
-        stars = (
-            remaining.frame.repartitionByRange(n_tasks, "a", "b")
-            .selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_priority", f"xxhash64(b, {seed}) AS b_priority")
-            .mapInArrow(_join_up_share, "node long, component long")
-        )
+        shares = remaining.frame.repartitionByRange(n_tasks, "a", "b") if n_tasks > 1 else remaining.frame.coalesce(1)
+        priorities = (f"xxhash64({end}, {seed}) AS {end}_priority" for end in "ab")
+        stars = shares.selectExpr("a", "b", *priorities).mapInArrow(_join_up_share, "node long, component long")
         if n_tasks == 1:
             break
         parents, edges = _shrink(scratch_table(stars), seed)
