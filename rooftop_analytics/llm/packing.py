@@ -75,7 +75,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to any rows with a ``length`` from 1 to ``capacity``."""
     stored = scratch_table(
         wrap(pieces, length=F.col("length").cast("long"))
-        .sortWithinPartitions("length")
+        # Parquet sizes its pages by the rows so far, and would make huge ones if the short pieces came first.
+        .sortWithinPartitions(F.desc("length"))
         .withColumns({"task": F.spark_partition_id(), "number": F.monotonically_increasing_id()})
     )
     # A task numbers its pieces of one length consecutively, so one shift turns those numbers into ranks.
