@@ -174,9 +174,8 @@ def _connecting_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     # Each text of a crowd goes into two half-size blocks, which ties the blocks together.
     drawn = ", ".join(f"pmod(xxhash64(node, {draw}), 4 * n_blocks)" for draw in range(2))
     blocks = f"if(n_blocks IS NULL, array(0L), array_distinct(array({drawn})))"
-    within_blocks = lookup_join(members, crowds, ["leader"])
-    within_blocks = within_blocks.selectExpr("*", f"explode({blocks}) AS block").selectExpr("*", "block AS other")
-    links = _verify(within_blocks, similarity)
+    within_blocks = lookup_join(members, crowds, ["leader"]).selectExpr("*", f"explode({blocks}) AS block")
+    links = _verify(within_blocks.selectExpr("*", "block AS other", "block AS turn"), similarity)
     if not crowds.rows:
         return links
 
@@ -206,17 +205,18 @@ def _links_outside_cores(members: DataFrame, similarity: Similarity) -> DataFram
             "if(in_core, -1 - pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_rest)) AS block",
             "explode(sequence(if(in_core, 0L, -n_core), n_rest - 1)) AS other",
         )
+        .withColumn("turn", F.expr("greatest(block, other) * (n_core + n_rest) + least(block, other)"))
     )
     return _verify(tiles, similarity)
 
 
 def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each ``block`` with its ``other``. A group's tiles are dealt out in turn, so that none pile up."""
+    """Compare each ``block`` with its ``other``. A group's tiles are dealt out by ``turn``, so none pile up."""
     n_tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return scratch_table(
         tiles.select("node", "copies", "text", "leaders", "leader", "block", "other")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartitionById(n_tasks, F.expr(f"int(pmod(hash(leader) + high * (high + 1) DIV 2 + low, {n_tasks}))"))
+        .repartitionById(n_tasks, F.expr(f"int(pmod(hash(leader) + turn, {n_tasks}))"))
         .sortWithinPartitions(*TILE)
         .mapInArrow(partial(verify_tiles, similarity.n, similarity.threshold), "node long, root long, n_links long")
     )
