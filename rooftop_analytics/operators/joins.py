@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftop_analytics.workspace import Measured, measure
+from rooftop_analytics.operators.key_filter import can_filter, flag_possible_keys
+from rooftop_analytics.workspace import Measured, measure, scratch_table
 
 # A key is hot if it holds more than one of this many equal shares of the rows. So there are fewer
 # hot keys than shares, which bounds the list of them that is broadcast.
@@ -62,6 +63,26 @@ def lookup_join(
     return joined.drop("_salt")
 
 
+def sparse_lookup_join(
+    facts: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "left", null_safe: bool = False
+) -> DataFrame:
+    """``lookup_join`` for wide ``facts`` of which most have no match, on keys of equal types.
+
+    Of a lookup that is too large to broadcast, a Bloom filter is broadcast instead, and only the rows that
+    get through it are shuffled. The result is exact. If even the filter is too large, all rows are shuffled.
+    """
+    lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
+    if lookup.fits_broadcast or not can_filter(lookup):
+        return lookup_join(facts, lookup, keys, how, null_safe)
+
+    flagged = flag_possible_keys(facts, lookup, keys, "_may_match")
+    possible, unmatched = (flagged.where(F.col("_may_match") == flag).drop("_may_match") for flag in (True, False))
+    joined = lookup_join(scratch_table(possible), lookup, keys, how, null_safe)
+    if how == "inner" or how.endswith("semi"):
+        return joined
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hot keys with the number of tasks, ``_fan_out``, that each needs."""
     counts = facts.groupBy(*keys).agg(F.count("*").alias("_n"))

@@ -45,6 +45,11 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return str(chosen) if chosen else filesystem.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes a table may take up if it is to be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed table, with figures gathered while it was written."""
@@ -56,8 +61,7 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
-        limit = self.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.size_bytes <= int(limit)
+        return self.size_bytes <= broadcast_limit(self.frame.sparkSession)
 
     @property
     def join_hint(self) -> str:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from rooftop_analytics.session import build_session
-from rooftop_analytics.workspace import BROADCAST_BYTES_SETTING
+from rooftop_analytics.workspace import BROADCAST_BYTES_SETTING, Measured
 from tests import awkward_tables
 from tests.builders import write_tables
 
@@ -69,3 +69,10 @@ def configure(spark):
 def without_broadcasts(configure):
     """Make every join take the path that it takes on tables too large to broadcast."""
     configure({BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def with_key_filters_only(configure, monkeypatch):
+    """Treat every table as too large to broadcast, but not the Bloom filter of its keys."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(Measured, "fits_broadcast", False)

@@ -5,8 +5,8 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from rooftop_analytics.operators import ranking
-from rooftop_analytics.operators.joins import join_on, lookup_join
+from rooftop_analytics.operators import joins, ranking
+from rooftop_analytics.operators.joins import join_on, lookup_join, sparse_lookup_join
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 
@@ -31,6 +31,18 @@ def test_hot_keys_are_spread_over_tasks(skewed, without_broadcasts, configure):
     assert max(row["count"] for row in sizes) < 30_000 / 8
 
 
+@pytest.mark.parametrize("how, null_safe", [("left", False), ("inner", True), ("semi", False), ("anti", True)])
+def test_a_filtered_join_equals_a_plain_one(skewed, with_key_filters_only, how, null_safe):
+    assert_same_rows(sparse_lookup_join(*skewed, ["key"], how, null_safe), join_on(*skewed, ["key"], how, null_safe))
+
+
+def test_rows_without_a_match_stay_out_of_the_shuffle(spark, with_key_filters_only, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(joins, "lookup_join", lambda facts, *rest: shuffled.append(facts) or lookup_join(facts, *rest))
+    joined = sparse_lookup_join(spark.range(100_000), spark.range(0, 100_000, 50), ["id"], "anti")
+    assert joined.count() == 98_000 and 2_000 <= shuffled[0].count() < 2_500
+
+
 @pytest.fixture(scope="module")
 def scores():
     draw = random.Random(3)
