@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from rooftop_analytics.filesystem import Folder
 from rooftop_analytics.llm.rows import text_of, unwrap, wrap
-from rooftop_analytics.operators.joins import lookup_join
+from rooftop_analytics.operators.joins import sparse_lookup_join
+from rooftop_analytics.operators.key_filter import flag_possible_keys
 from rooftop_analytics.workspace import measure, output_folder
 
 # A row stands by itself, so a run that stops while appending, or two runs at once, do no harm.
@@ -78,7 +79,8 @@ def scan_history(
     spark = versions.sparkSession
     ledger_dir = output_folder(spark, ledger_dir, "secret-ledger")
     update_ledger(versions, ledger_dir, rules, text)
-    found = lookup_join(wrap(versions, blob=_blob(text)), _findings(read_ledger(spark, ledger_dir), rules), ["blob"])
+    findings = _findings(read_ledger(spark, ledger_dir), rules)
+    found = sparse_lookup_join(wrap(versions, blob=_blob(text)), findings, ["blob"])
     return unwrap(found.withColumn("findings", F.coalesce("findings", F.array().cast(_FINDINGS))), "findings")
 
 
@@ -115,8 +117,9 @@ def update_ledger(versions: DataFrame, ledger_dir: str, rules: Sequence[Rule] =
     spark = versions.sparkSession
     blobs = versions.select(_blob(text).alias("blob"), text_of(text).alias("text"))
     current = F.lit([rule.version for rule in rules])
+    matches = F.concat(*map(_matches, rules))
     if not Folder(spark, ledger_dir).names("*.parquet"):
-        unseen = blobs.dropDuplicates(["blob"]).withColumn("rules", current)
+        scanned = _scan_each_once(blobs.withColumn("rules", current), matches)
     else:
         seen = read_ledger(spark, ledger_dir).groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
         due = measure(
@@ -128,20 +131,29 @@ def update_ledger(versions: DataFrame, ledger_dir: str, rules: Sequence[Rule] =
         )
         if not due.rows:
             return
-        # After a small change, only the new texts are shuffled.
-        if due.fits_broadcast:
-            unseen = blobs.join(due.for_join(), "blob").dropDuplicates(["blob"])
-        else:
-            unseen = blobs.dropDuplicates(["blob"]).join(due.for_join(), "blob")
-    _scan(unseen, rules).write.mode("append").parquet(ledger_dir)
+        unseen = flag_possible_keys(blobs, due, ["blob"], "may_be_due").where("may_be_due").dropDuplicates(["blob"])
+        scanned = unseen.join(due.for_join(), "blob").withColumn("matches", matches)
+    _ledger_rows(scanned).write.mode("append").parquet(ledger_dir)
 
 
 def _blob(text: str) -> Column:
     return F.unhex(F.sha2(text_of(text), 256))
 
 
-def _scan(unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Ledger rows for blobs with their ``text`` and the ``rules`` that are due.
+def _scan_each_once(blobs: DataFrame, matches: Column) -> DataFrame:
+    """A row per blob with its ``matches``. A text without copies is scanned where it is read, and never shuffled."""
+    repeated = measure(blobs.groupBy("blob").count().where("count > 1").select("blob"))
+    may_repeat = F.col("may_repeat")
+    return (
+        flag_possible_keys(blobs, repeated, ["blob"], "may_repeat")
+        .withColumns({"matches": F.when(~may_repeat, matches), "text": F.when(may_repeat, F.col("text"))})
+        .dropDuplicates(["blob"])
+        .withColumn("matches", F.when(may_repeat, matches).otherwise(F.col("matches")))
+    )
+
+
+def _ledger_rows(scanned: DataFrame) -> DataFrame:
+    """Ledger rows for blobs with the ``rules`` that were due and their ``matches``.
 
     Spark tells what matches but not where, so a match's end is the running sum of the lengths of
     the matches and of the gaps before them.
@@ -149,7 +161,7 @@ def _scan(unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     so_far = Window.partitionBy("blob", "match.rule").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     span = F.struct("match.rule", (F.col("end") - F.col("match.length")).alias("start"), "end")
     return (
-        unseen.select("blob", "rules", F.posexplode_outer(F.concat(*map(_matches, rules))).alias("number", "match"))
+        scanned.select("blob", "rules", F.posexplode_outer("matches").alias("number", "match"))
         .withColumn("end", F.sum("match.advance").over(so_far))
         .groupBy("blob", "rules")
         .agg(F.collect_list(F.when(F.col("match.is_secret"), span)).alias("spans"))
