@@ -24,7 +24,7 @@ from rooftop_analytics.llm.words import (
     sums_between,
     utf8_bytes,
 )
-from rooftop_analytics.operators.joins import lookup_join
+from rooftop_analytics.operators.joins import lookup_join, sparse_lookup_join
 from rooftop_analytics.workspace import checkpoint, scratch_table
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -77,12 +77,7 @@ def judge_documents(
     own, with a null rate. Repeated rows are all counted and returned, a figure exactly at a limit
     passes, and an empty table gives no rows. Result columns replace input columns of their names.
     """
-    failures = F.array_compact(F.array(*(F.when(F.expr(broken), name) for name, broken in rules.items())))
-    measured = scratch_table(
-        wrap(docs, columns, host=F.col(host).cast("string"), signals=text_signals(text))
-        .select("row", "host", "signals.*")
-        .withColumn("failed_rules", failures.cast("array<string>"))
-    )
+    measured = scratch_table(_apply_rules(docs, text, host, rules, columns))
     verdicts = judge_hosts(measured, max_failure_rate).select("host", "host_failure_rate", "host_rejected")
     judged = (
         lookup_join(measured, verdicts, ["host"])
@@ -92,10 +87,22 @@ def judge_documents(
     return unwrap(judged, *SIGNALS, "failed_rules", "host_failure_rate", "host_rejected", "kept")
 
 
-def drop_rejected(docs: DataFrame, text: str = "text", host: str = "source", **options) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with exactly the columns they came with."""
-    nested = docs.select(F.struct("*").alias("document"), F.col(text).alias("text"), F.col(host).alias("host"))
-    return judge_documents(nested, "text", "host", columns=["document"], **options).where("kept").select("document.*")
+def drop_rejected(
+    docs: DataFrame,
+    text: str = "text",
+    host: str = "source",
+    rules: Mapping[str, str] = RULES,
+    max_failure_rate: float = 0.5,
+) -> DataFrame:
+    """The rows that ``judge_documents`` keeps, with exactly the columns they came with.
+
+    Only the rejected hosts are joined back, so the number of good ones never causes a shuffle of the texts.
+    """
+    passes = F.size("failed_rules") == 0
+    measured = _apply_rules(docs, text, host, rules)
+    measured = scratch_table(measured.select(F.when(passes, F.col("row")).alias("row"), "host", "failed_rules"))
+    rejected = judge_hosts(measured, max_failure_rate).where("host_rejected").select("host")
+    return unwrap(sparse_lookup_join(measured.where(passes), rejected, ["host"], "anti"))
 
 
 def judge_hosts(measured: DataFrame, max_failure_rate: float = 0.5) -> DataFrame:
@@ -136,6 +143,18 @@ def fit_beta_prior(hosts: DataFrame) -> BetaPrior:
     return BetaPrior(mean, max(1 / max(correlation, 1 / (n_docs + 1)) - 1, 1.0))
 
 
+def _apply_rules(
+    docs: DataFrame, text: str, host: str, rules: Mapping[str, str], columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Each ``row`` with its ``host``, its ``SIGNALS`` and its ``failed_rules``."""
+    failures = F.array_compact(F.array(*(F.when(F.expr(broken), name) for name, broken in rules.items())))
+    return (
+        wrap(docs, columns, host=F.col(host).cast("string"), signals=text_signals(text))
+        .select("row", "host", "signals.*")
+        .withColumn("failed_rules", failures.cast("array<string>"))
+    )
+
+
 def _count_signals(texts: pa.Array) -> pa.Array:
     words = split_words(texts)
     data, bounds = utf8_bytes(texts)

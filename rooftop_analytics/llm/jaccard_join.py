@@ -28,7 +28,7 @@ from rooftop_analytics.llm.jaccard_tiles import TILE, verify_tiles
 from rooftop_analytics.llm.minhash import Banding, choose_banding, signature
 from rooftop_analytics.llm.rows import text_of, unwrap, wrap
 from rooftop_analytics.operators.components import connected_components
-from rooftop_analytics.operators.joins import lookup_join
+from rooftop_analytics.operators.joins import lookup_join, sparse_lookup_join
 from rooftop_analytics.workspace import measure, scratch_table
 
 
@@ -86,9 +86,9 @@ def keep_one_per_class(
         any_repeated=F.bool_or("stays"),
     )
     rows = wrap(docs, doc_id=F.col(id_column), text_key=_text_key(text))
-    kept = lookup_join(rows, surplus, keys, "anti", null_safe=True)
+    kept = sparse_lookup_join(rows, surplus, keys, "anti", null_safe=True)
     if surplus.metrics["any_repeated"]:
-        repeated = lookup_join(rows, surplus.frame.where("stays"), keys, "semi", null_safe=True)
+        repeated = sparse_lookup_join(rows, surplus.frame.where("stays"), keys, "semi", null_safe=True)
         kept = kept.unionByName(repeated.dropDuplicates(keys))
     return unwrap(kept)
 
@@ -113,7 +113,7 @@ def _classify(docs: DataFrame, id_column: str, text: str, similarity: Similarity
     )
     candidates = scratch_table(_candidates(nodes))
     texts = docs.select(_text_key(text).alias("text_key"), text_of(text).alias("text"))
-    texts = lookup_join(texts, candidates.select("text_key"), ["text_key"], "semi").dropDuplicates(["text_key"])
+    texts = sparse_lookup_join(texts, candidates.select("text_key"), ["text_key"], "semi").dropDuplicates(["text_key"])
     members = _group_members(scratch_table(candidates.join(texts, "text_key")), similarity)
     links = find_links(without_loners(members, similarity.n, similarity.threshold), similarity)
     rows = lookup_join(signed.select("doc_id", "text_key"), _classes_of_texts(nodes, links), ["text_key"])

@@ -36,7 +36,7 @@ def test_a_repeat_at_the_far_end_of_a_very_long_text_counts(spark):
     assert judged(documents(spark, [text]), columns=["doc_id"])[0].n_repeat_words == 10
 
 
-@pytest.mark.parametrize("joins", ["configure", "without_broadcasts"])
+@pytest.mark.parametrize("joins", ["configure", "with_key_filters_only", "without_broadcasts"])
 def test_a_bad_host_takes_its_good_documents_with_it_but_a_small_one_does_not(spark, request, joins):
     request.getfixturevalue(joins)
     sizes = {"farm": (90, 10), "tiny": (2, 1), None: (30, 1)} | {f"site{i}": (i, 40) for i in range(12)}
@@ -47,6 +47,8 @@ def test_a_bad_host_takes_its_good_documents_with_it_but_a_small_one_does_not(sp
     assert 0.85 < good["farm"].host_failure_rate < 0.9
     assert good["tiny"].host_failure_rate < 0.6 and good["site0"].host_failure_rate > 0
     assert good[None].host_failure_rate is None
+    n_kept = dict(host_rules.drop_rejected(documents(spark, rows)).groupBy("source").count().collect())
+    assert n_kept == {host: n_good for host, (_, n_good) in sizes.items() if host != "farm"}
 
 
 def test_the_prior_is_recovered_from_simulated_hosts(spark):

@@ -95,7 +95,9 @@ def test_bands_agree_as_often_as_theory_says(spark):
     assert agreeing.var() == pytest.approx(31 * 0.8**6 * (1 - 0.8**6), rel=0.2)
 
 
-def test_odd_rows_and_clashing_columns(spark):
+@pytest.mark.parametrize("joins", ["configure", "with_key_filters_only"])
+def test_odd_rows_and_clashing_columns(spark, request, joins):
+    request.getfixturevalue(joins)
     extra = [(None, prose("twice")), (9, prose("nine", 200)), (9, edited(prose("nine", 200), 0, 1))]
     docs = with_clashing_columns(documents(spark, odd_documents() + extra))
     found = classes(docs)
