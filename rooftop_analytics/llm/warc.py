@@ -33,7 +33,7 @@ from rooftop_analytics.filesystem import Folder, escape_glob, join, open_filesys
 from rooftop_analytics.llm import warc_format
 from rooftop_analytics.llm.rows import text_of
 from rooftop_analytics.llm.words import portions, prefer_small_batches
-from rooftop_analytics.operators.joins import lookup_join
+from rooftop_analytics.operators.joins import lookup_join, sparse_lookup_join
 from rooftop_analytics.workspace import measure, scratch_table
 
 PAGE_ID_FIELD = "Page-ID"
@@ -77,7 +77,7 @@ def write_archives(
         .agg(F.max(F.struct("page_id", "record_key")).alias("original"), F.count("*").alias("n_pages"))
         .where("n_pages > 1")
     )
-    records = lookup_join(records, originals, ["digest", "size"]).selectExpr(
+    records = sparse_lookup_join(records, originals, ["digest", "size"]).selectExpr(
         "string(page_id) AS page_id",
         "url",
         "payload",

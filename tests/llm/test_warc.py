@@ -71,7 +71,9 @@ def test_damaged_archives_fail_or_are_reported_and_leave_nothing_behind(spark, t
         warc.normalise_archives(spark, str(tmp_path / "in"), str(tmp_path / "strict"))
 
 
-@pytest.mark.parametrize("whole_file_gzip, joins", [(True, "configure"), (False, "without_broadcasts")])
+@pytest.mark.parametrize(
+    "whole_file_gzip, joins", [(True, "configure"), (True, "with_key_filters_only"), (False, "without_broadcasts")]
+)
 def test_pages_make_the_round_trip(spark, request, tmp_path, whole_file_gzip, joins):
     request.getfixturevalue(joins)
     large, small, tied = "é" * 500, "é" * 499 + "x", prose(0, 400_000)
