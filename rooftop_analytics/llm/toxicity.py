@@ -7,6 +7,7 @@
    weighs each term by itself, whether or not a voter knows it, and is all that scoring needs.
 """
 
+import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,15 +19,16 @@ from pyspark.sql import functions as F
 
 from rooftop_analytics.llm.label_model import UNKNOWN, LabelModel, fit_label_model
 from rooftop_analytics.llm.logistic import fit_sparse_logistic, sigmoid
+from rooftop_analytics.llm.minhash import hashed_grams
 from rooftop_analytics.llm.sampling import SampleBound, labelled_sample
 from rooftop_analytics.llm.terms import all_terms, find_terms
 from rooftop_analytics.llm.voters import MAX_VOTERS, VOTERS, Voter, cast_votes
-from rooftop_analytics.llm.words import distinct_pairs, map_texts, portions
+from rooftop_analytics.llm.words import map_texts, portions, scramble
 
-_MAX_TERMS = 2000
 _MAX_INDUCED_VOTERS = 16
 _MIN_SUPPORT = 3
 _L1_PENALTY = 0.25
+_GRAM_WORDS, _N_MIN_HASHES = 3, 31
 
 
 @dataclass(frozen=True)
@@ -86,24 +88,30 @@ def induce_voters(texts: pa.Array, labels: pa.Array, voters: Sequence[Voter]) ->
 
     The label model learns from agreement, so each such text is covered twice, by terms of which neither
     starts the other. A term is worth the texts that still need it, less the harmless ones that have it.
-    Second covers count only beyond a tenth of the texts, or any word of a few near copies would do.
+    Second covers count near copies once, and only beyond a tenth of the texts, or any word that some
+    texts happen to share would do.
     """
     is_toxic = np.asarray(labels) == 1
     missed = is_toxic & (_votes([voter for voter in voters if voter.toxic], texts) == 0)
     texts, missed = texts.filter(missed | ~is_toxic), missed[missed | ~is_toxic]
     terms = _telling_terms(texts, missed.astype(float))
-    candidates, n_needed, n_missed = dict(zip(terms, _holders(texts, terms))), 2 * missed, missed.sum()
+    shares = np.zeros(len(texts))
+    shares[missed] = 1 / _n_near_copies(texts.filter(missed))
+    holders, n_needed, n_missed = _holders(texts, terms), 2 * missed, shares.sum()
 
-    def gain(term: str) -> float:
-        rows = candidates[term]
-        second_covers = max((n_needed[rows] == 1).sum() - n_missed / 10, 0)
+    def gain(rows: np.ndarray) -> float:
+        second_covers = max(shares[rows][n_needed[rows] == 1].sum() - n_missed / 10, 0)
         return (n_needed[rows] == 2).sum() + second_covers - (~missed[rows]).sum()
 
-    chosen = []
-    while candidates and gain(best := max(candidates, key=gain)) >= _MIN_SUPPORT:
-        chosen.append(best)
-        n_needed[candidates[best]] -= 1
-        candidates = {term: rows for term, rows in candidates.items() if not _share_a_stem(term, best)}
+    # Gains never rise, so the head of the queue is the best of all terms if its own gain has not fallen.
+    chosen, queue = [], sorted((-gain(rows), number) for number, rows in enumerate(holders))
+    while queue and -queue[0][0] >= _MIN_SUPPORT:
+        priority, best = heapq.heappop(queue)
+        if (current := gain(holders[best])) < -priority:
+            heapq.heappush(queue, (-current, best))
+        elif not any(_share_a_stem(terms[best], term) for term in chosen):
+            chosen.append(terms[best])
+            n_needed[holders[best]] -= 1
     n_voters = min(len(chosen), _MAX_INDUCED_VOTERS, MAX_VOTERS - len(voters))
     return tuple(Voter(f"induced_{number}", tuple(chosen[number::n_voters])) for number in range(n_voters))
 
@@ -136,12 +144,23 @@ def _share_a_stem(*terms: str) -> bool:
     return longer.startswith(shorter)
 
 
+def _n_near_copies(texts: pa.Array) -> np.ndarray:
+    """Per text, about how many of the texts are nearly the same: the median number that share one of its MinHashes."""
+    salts, minima = scramble(np.arange(_N_MIN_HASHES)), []
+    for portion in portions(texts):
+        text, grams = hashed_grams(texts[portion], _GRAM_WORDS)
+        first_grams = np.flatnonzero(np.diff(text, prepend=-1))
+        minima.append(np.stack([np.minimum.reduceat(scramble(grams ^ salt), first_grams) for salt in salts]))
+    _, group, sizes = np.unique(np.hstack(minima), return_inverse=True, return_counts=True)
+    return np.median(sizes[group].reshape(_N_MIN_HASHES, len(texts)), axis=0)
+
+
 def _votes(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
     return np.concatenate([cast_votes(voters, texts[portion]) for portion in portions(texts)])
 
 
 def _telling_terms(texts: pa.Array, targets: np.ndarray) -> list[str]:
-    """The terms whose texts are more likely toxic than not: the best supported first, and then the longest."""
+    """All terms whose texts are more likely toxic than not: the best supported first, and then the longest."""
     toxic_texts = texts.filter(targets >= 0.5)
     tally = pa.chunked_array([all_terms(toxic_texts[portion]) for portion in portions(toxic_texts)]).value_counts()
     candidates = tally.field("values").filter(tally.field("counts").to_numpy() >= _MIN_SUPPORT).sort()
@@ -150,16 +169,17 @@ def _telling_terms(texts: pa.Array, targets: np.ndarray) -> list[str]:
     for portion in portions(texts):
         text, term = find_terms(texts[portion], candidates)
         support += np.bincount(term, 2 * targets[portion][text] - 1, len(candidates))
-    best = np.lexsort([-pc.utf8_length(pc.utf8_rtrim(candidates, "*")).to_numpy(), -support.round(6)])[:_MAX_TERMS]
+    best = np.lexsort([-pc.utf8_length(pc.utf8_rtrim(candidates, "*")).to_numpy(), -support.round(6)])
     return candidates.take(best[support[best] > _MIN_SUPPORT - 1]).to_pylist()
 
 
 def _holders(texts: pa.Array, terms: list[str]) -> list[np.ndarray]:
     """For each term, the texts that it occurs in."""
-    wanted, rows, columns = pa.array(terms, pa.string()), [], []
+    wanted, pairs = pa.array(terms, pa.string()), []
     for portion in portions(texts):
         text, term = find_terms(texts[portion], wanted)
-        rows.append(text + portion.start)
-        columns.append(term)
-    term, text = distinct_pairs(np.concatenate(columns), np.concatenate(rows))
-    return np.split(text, np.searchsorted(term, np.arange(len(terms))))[1:]
+        pairs.append(term << 32 | (text + portion.start))
+    # Near copies of a long text give millions of pairs, so these are packed, and sorted in place.
+    pairs = np.concatenate(pairs)
+    pairs.sort()
+    return np.split(pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(terms)) << 32))[1:]

@@ -8,7 +8,7 @@ from rooftop_analytics.llm import queries, toxicity
 from rooftop_analytics.llm.label_model import UNKNOWN, fit_label_model
 from rooftop_analytics.llm.voters import VOTERS, Voter, cast_votes
 from tests.builders import frame
-from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns
+from tests.llm.corpus import SYLLABLES, documents, edited, odd_documents, prose, with_clashing_columns
 
 LABELS = "doc_id long, label int"
 
@@ -71,6 +71,37 @@ def test_voters_are_induced_for_abuse_that_no_lexicon_knows(spark):
     assert (model.score(pa.array(list(map(text, unseen)))) >= 0.5).tolist() == [i % 7 < 2 for i in unseen]
 
 
+def test_near_copies_of_one_long_text_do_not_hide_the_abuse_of_other_languages(spark):
+    # Three languages made up for the test, each with its own syllables and its own abusive stem.
+    stems = ["zorgl", "kwarx", "fnyrp"]
+
+    def text(i, n_words=60):
+        syllables = [syllable + "lnr"[i % 3] for syllable in SYLLABLES]
+        return f"{prose(i, n_words, syllables)} {stems[i % 3] + prose(i, 1, syllables) if i % 5 == 0 else ''}"
+
+    copies = [edited(text(0, 2000), seed, 5) for seed in range(300)]
+    docs = documents(spark, [*map(text, range(1500)), *copies])
+    labels = [(i, int(i % 5 == 0)) for i in range(450)] + [(i, 1) for i in range(1500, 1800)]
+    model = toxicity.train_toxicity_model(docs, frame(spark, LABELS, labels))
+
+    unseen = np.arange(3000, 3600)
+    flagged = model.score(pa.array(list(map(text, unseen.tolist())))) >= 0.5
+    recall = [flagged[(unseen % 5 == 0) & (unseen % 3 == language)].mean() for language in range(3)]
+    assert recall == [1, 1, 1]
+    assert flagged[unseen % 5 != 0].sum() == 0
+
+
+def test_the_classifier_weighs_a_rare_term_behind_thousands_of_common_ones(spark):
+    # Made up for the test: "zorgl" is all that the texts with these many insults have in common.
+    insults = [f"{first}{second}x" for first in SYLLABLES[:2] for second in SYLLABLES]
+    voters = [Voter("rare", tuple(insults)), Voter("common", ("kwarx",))]
+    ballots = frame(spark, "votes long, label int", [(1, 1)] * 30 + [(2, 1)] * 50 + [(0, 0)] * 500)
+    copies = [f"{edited(prose('long', 2000), seed, 5)} kwarx" for seed in range(50)]
+    texts = pa.array([*copies, *(f"zorgl {insult}" for insult in insults), *["good morning"] * 500])
+    model = toxicity.fit_classifier(texts, voters, fit_label_model(ballots, [True, True]))
+    assert any(term.startswith("zor") and weight > 0 for term, weight in zip(model.terms, model.weights))
+
+
 def test_held_out_accuracy_on_the_sample(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scores = queries.toxicity_scores(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")
