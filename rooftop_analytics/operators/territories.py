@@ -11,25 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftop_analytics.functions.columns import is_positive_finite
-from rooftop_analytics.functions.sphere import EARTH_RADIUS_KM
 from rooftop_analytics.operators import geocoding
 from rooftop_analytics.operators.components import connected_components
+from rooftop_analytics.operators.gabriel import gabriel_edges
 from rooftop_analytics.operators.joins import lookup_join
-from rooftop_analytics.operators.nearest import with_nearest
 from rooftop_analytics.operators.ranking import with_positions
 from rooftop_analytics.workspace import checkpoint, scratch_table
 
 _N_DIRECTIONS = 36
 # How much a cut's imbalance counts against it, beside the share of the spread that it leaves.
 _IMBALANCE_COST = 6.0
-_N_NEAREST = 24
-_PLACES_PER_TASK = 5_000
 
 _PLACE = ["survey_area", "latitude", "longitude"]
 # A piece is named by the first of the territories that it is to become, which number ``parts``.
 _PIECE = ["survey_area", "territory"]
 _CUT = [*_PIECE, "direction"]
-_STATE = ["node", "island", "x", "y", "weight", *_PIECE, "parts"]
+_STATE = ["node", "x", "y", "weight", *_PIECE, "parts"]
 _NEAR_SHARE = "(parts DIV 2) / parts"
 
 
@@ -41,16 +38,14 @@ def balanced_territories(market: DataFrame, zip_points: DataFrame, per_city: int
     territory's part of the city's whole market, in which the ZIPs without one are a group too. A ZIP
     without irradiance is weighed with its city's mean; a city without any is balanced by roof area.
 
-    Two ZIPs are neighbours if one is among the other's 24 nearest in the city and no third lies inside
-    the circle between them (the Gabriel graph). Every territory is connected through neighbours, except
-    where the city itself falls into islands.
+    Two ZIPs of a city are neighbours, however far apart, if no third lies inside the circle between
+    them (the Gabriel graph). Every territory is connected through neighbours.
     """
     if per_city < 1:
         raise ValueError(f"per_city must be at least 1, not {per_city}")
     zips = _weighed_zips(market, zip_points)
-    places = _places(zips.where("reason IS NULL"), per_city)
-    edges = scratch_table(_neighbours(places))
-    places = scratch_table(_with_component(places, "node", edges, "island").select(*_STATE, "latitude", "longitude"))
+    places = scratch_table(_places(zips.where("reason IS NULL"), per_city))
+    edges = scratch_table(gabriel_edges(places, ["survey_area"]))
 
     pieces = places.select(*_STATE)
     while not pieces.where("parts > 1").isEmpty():
@@ -109,16 +104,6 @@ def _places(zips: DataFrame, per_city: int) -> DataFrame:
     )
 
 
-def _neighbours(places: DataFrame) -> DataFrame:
-    """Edges ``a``, ``b``. Whatever lies in the circle between two places is nearer to each than the other is."""
-    points = places.select(*_PLACE, "node", "x", "y")
-    anywhere_km = math.pi * EARTH_RADIUS_KM
-    found = with_nearest(points, points, "node", anywhere_km, _N_NEAREST + 1, ["survey_area"], _PLACES_PER_TASK)
-    in_circle = "(c.x - x) * (c.x - b.x) + (c.y - y) * (c.y - b.y) < 0"
-    unblocked = f"filter(nearest, b -> b.node != node AND NOT exists(nearest, c -> {in_circle}))"
-    return found.selectExpr("node AS a", f"explode({unblocked}.node) AS b")
-
-
 def _with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
     labelled = rows.join(connected_components(edges).toDF(node, name), node, "left")
     return labelled.withColumn(name, F.coalesce(name, node))
@@ -141,18 +126,18 @@ def _straight_cuts(places: DataFrame) -> DataFrame:
 
 
 def _mend(cuts: DataFrame, edges: DataFrame, side: bool) -> DataFrame:
-    """Of one side's patches on each island, all but the largest change sides."""
+    """Of one side's patches, all but the largest change sides."""
     members = cuts.where(F.col("near") == side).withColumn("member", F.xxhash64("node", "direction"))
     from_a, from_b = (members.selectExpr(f"node AS {end}", f"member AS member_{end}", *_CUT) for end in "ab")
     uncut = edges.join(from_a, "a").join(from_b, ["b", *_CUT]).selectExpr("member_a AS a", "member_b AS b")
     members = checkpoint(_with_component(members, "member", uncut, "patch"))
     largest = (
-        members.groupBy(*_CUT, "island", "patch")
+        members.groupBy(*_CUT, "patch")
         .agg(F.struct(F.round(F.sum("weight"), 9), F.min("node")).alias("size"))
-        .groupBy(*_CUT, "island")
+        .groupBy(*_CUT)
         .agg(F.max_by("patch", "size").alias("largest"))
     )
-    mended = lookup_join(members, largest, [*_CUT, "island"]).withColumn("near", F.expr(f"(patch = largest) = {side}"))
+    mended = lookup_join(members, largest, _CUT).withColumn("near", F.expr(f"(patch = largest) = {side}"))
     return scratch_table(cuts.where(F.col("near") != side).union(mended.select(*cuts.columns)))
 
 

@@ -78,6 +78,14 @@ def test_no_territory_jumps_the_gap_of_a_horseshoe(divided):
     assert_connected([(complex(*square), territory) for square, territory in divided[3]["horseshoe"].items()])
 
 
+def test_territories_are_connected_in_a_town_of_separate_clusters(spark):
+    # The only way from one row of ZIPs to the other leads through the huge ZIP at the gap.
+    road = {(x + gap, 0): 1.0 for gap in (0, 200) for x in range(30)} | {(29, 0): 100.0}
+    found = divide(spark, 2, road=(road, 0, 1e9))["road"]
+    assert len(found) == 60 and set(found.values()) == {1, 2}
+    assert_connected([(complex(*square), territory) for square, territory in found.items()])
+
+
 def test_a_small_town_gets_one_territory_per_zip(divided):
     assert sorted(divided[6]["small"].values()) == [1, 2, 3]
 
